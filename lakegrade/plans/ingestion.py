@@ -58,9 +58,13 @@ def bronze_to_silver(
 
 
 def bronze_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the raw customers as CSV folders by entity, and return what a reader gets back from the files."""
+    """Export the raw customers as CSV folders by entity, and return what a reader gets back from the files.
+
+    Most tools cannot tell an empty text from a null, so both are written as an empty cell.
+    """
     output = output or new_folder(spark, "export")
-    write_deliveries(read_bronze(spark, data_dir, CUSTOMER), output, CUSTOMER, keep_others=False)
+    customers = read_bronze(spark, data_dir, CUSTOMER).replace("", None, subset=list(CUSTOMER.columns))
+    write_deliveries(customers, output, CUSTOMER, keep_others=False)
     return read_deliveries(spark, output, CUSTOMER)
 
 

@@ -1,4 +1,7 @@
-"""CSV folders that other tools can read and write: entity deliveries and exported reports."""
+"""CSV folders that other tools can read and write: entity deliveries and exported reports.
+
+Every cell survives the trip as it is. A null is an empty cell, and an empty text is a pair of quotes.
+"""
 
 from __future__ import annotations
 
@@ -34,7 +37,7 @@ _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_report(rows: DataFrame, path: str) -> None:
-    """Replace the CSV report at `path`. A null is an empty cell, and an empty text a pair of quotes."""
+    """Replace the CSV report at `path`."""
     _writer(rows).csv(path)
 
 
@@ -42,18 +45,16 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """A CSV report, be it a file or a folder of files. A missing report has no rows."""
     if not folders.exists(spark, path):
         return literal_table(spark, [], schema)
-    # With a null marker that no cell holds, only cells that are empty and unquoted are read as null.
-    return _reader(spark, schema).option("nullValue", "\0").csv(folders.literal(path))
+    return _reader(spark, schema).csv(folders.literal(path))
 
 
 def write_deliveries(bronze: DataFrame, root: str, domain: Domain, *, keep_others: bool = True) -> None:
     """Export bronze rows under a folder per entity and, within it, one for the domain.
 
-    Every cell is kept as it is, except that null and '' both become an empty cell. Earlier files of the same entity
-    and domain are replaced; without `keep_others`, so is everything else under `root`.
+    Earlier files of the same entity and domain are replaced; without `keep_others`, so is all else under `root`.
     """
     writer = _writer(bronze.withColumn("domain", F.lit(domain.name))).partitionBy("source_entity", "domain")
-    writer.options(emptyValue="", partitionOverwriteMode="dynamic" if keep_others else "static").csv(root)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(root)
 
 
 def read_deliveries(
@@ -63,7 +64,7 @@ def read_deliveries(
 
     A delivery is `<entity>/<domain>.csv`, a folder `<entity>/<domain>` of files, or what `write_deliveries` wrote.
     A header that differs from the declared columns is an error. Files that are not `numbered` have no `row_id`
-    column; their records are given ids that ascend within each file.
+    column; their records are given ids that ascend within each file. Cells among `null_markers` become null.
     """
     name = domain.name
     paths = folders.matching(spark, root, f"[!._]*/{{{name},{name}.csv,domain={name}}}")
@@ -90,4 +91,5 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False)
+    # With a null marker that no cell holds, only cells that are empty and unquoted are read as null.
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False, nullValue="\0")

@@ -1,6 +1,7 @@
 """Plain DuckDB SQL that states what a job returns, with no regard for scale. The tests compare the jobs with it.
 
-Each statement lies in the `sql` folder beside its job. A line `-- uses: a, b` names others that it builds on.
+Each statement lies in the `sql` folder beside its job. A line `-- uses: a, b` names others that it builds on, and
+a line `-- insert: a` stands for the text of another one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def names() -> list[str]:
 
 def sql_for(name: str) -> str:
     """The named statement as one query over the input tables."""
-    return with_dependencies(_files()[name].read_text(encoding="utf-8"))
+    return with_dependencies(_text(name))
 
 
 def with_dependencies(statement: str) -> str:
@@ -28,7 +29,7 @@ def with_dependencies(statement: str) -> str:
         for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for name in line.split(", "):
                 if name not in used:
-                    body = _files()[name].read_text(encoding="utf-8")
+                    body = _text(name)
                     gather(body)
                     used[name] = body
 
@@ -37,6 +38,11 @@ def with_dependencies(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if used else statement
 
 
+def _text(name: str) -> str:
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"^-- insert: (\w+)$", lambda line: _text(line[1]), text, flags=re.MULTILINE)
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -39,6 +39,9 @@ def keep_scoreboard(bronze: DataFrame, domain: Domain, rules: Sequence[Rule], ou
     keys = ["entity", domain.key]
     silver = cleanse_rows(bronze, domain, as_of)
     marks = silver.select(F.col(DELIVERED_BY).alias("entity"), domain.key, *named(conditions))
+    # Checks without a rule are counted too, so that their figures are whole if a rule is added later.
+    configured = {rule.check_name: rule for rule in rules}
+    thresholds = [configured.get(name, Rule(name, domain.name)) for name in checks]
     board = LiveTable(bronze.sparkSession, f"{output}/scoreboard", _SCOREBOARD_SCHEMA)
 
     def repeated(copies: Column) -> Column:
@@ -63,10 +66,13 @@ def keep_scoreboard(bronze: DataFrame, domain: Domain, rules: Sequence[Rule], ou
         totals = both.groupBy("entity", "check_name").agg(*named(sums), F.lit(number).cast("long").alias("last_batch"))
         offending = F.col("offending_rows")
         failed = F.when(F.col("check_name") == uniqueness, pairs(offending)).otherwise(offending)
-        board.replace(grade(totals.withColumn("rows_failed", failed), rules))
+        board.replace(grade(totals.withColumn("rows_failed", failed), thresholds))
 
-    writers = {"scoreboard": on_each_update(with_key_totals(marks, keys, _copies=F.count("*")), update)}
-    return StreamJob(output, writers, lambda: board.read().select("entity", "check_name", *GRADE_COLUMNS))
+    def read() -> DataFrame:
+        return board.read().where(F.col("check_name").isin(*configured)).select("entity", "check_name", *GRADE_COLUMNS)
+
+    writers = {"scoreboard": on_each_update(with_key_totals(marks, keys, _copies=F.count(domain.key)), update)}
+    return StreamJob(output, writers, read)
 
 
 def keep_daily_claim_quality(bronze: DataFrame, output: str, as_of: datetime) -> StreamJob:
