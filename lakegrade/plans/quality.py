@@ -151,7 +151,8 @@ def failed_rows_quarantine(
     output = output or new_folder(spark, "quarantine")
 
     def sort_out(domain: Domain) -> DataFrame:
-        judged = with_failed_checks(_checkable(spark, data_dir, domain, as_of), standard_checks(domain, as_of))
+        rows = _checkable(spark, data_dir, domain, as_of)
+        judged = with_failed_checks(rows, standard_checks(domain, as_of)).drop("_expected_country")
         verdict = F.when(F.size("failed_checks") > 0, "quarantined").otherwise("clean")
         write_partitions(judged.withColumn("verdict", verdict), f"{output}/{domain.name}", "verdict")
         return read_parquet(spark, f"{output}/{domain.name}/verdict=quarantined", judged.schema).select(

@@ -101,10 +101,15 @@ class ApproximateIndex:
         store(index.members, f"{self.path}/members")
         store(literal_table(self.spark, cells, self._CELLS).coalesce(1), f"{self.path}/cells")
 
+    def load(self) -> tuple[VectorIndex, float]:
+        """The stored cells with their members, and the margin within which a search looks."""
+        table = read_parquet(self.spark, f"{self.path}/cells", self._CELLS).limit(MAX_CELLS).toArrow().sort_by("cell")
+        if not table:
+            raise FileNotFoundError(f"no search structure has been built at {self.path}")
+        cells = Cells(to_matrix(table["centre"]), table["radius"].to_numpy(), table["size"].to_numpy())
+        members = read_parquet(self.spark, f"{self.path}/members", self._MEMBERS)
+        return VectorIndex(members, cells), table["margin"][0].as_py()
+
     def search(self, questions: DataFrame, k: int = 4) -> DataFrame:
         """Near neighbours of a batch of embedded questions: `question_id`, `hit_rank`, `id` and the true `cosine`."""
-        stored = self.spark.read.schema(self._CELLS).parquet(f"{self.path}/cells").limit(MAX_CELLS)
-        table = stored.toArrow().sort_by("cell")
-        cells = Cells(to_matrix(table["centre"]), table["radius"].to_numpy(), table["size"].to_numpy())
-        index = VectorIndex(read_parquet(self.spark, f"{self.path}/members", self._MEMBERS), cells)
-        return approximate_neighbours(questions, index, table["margin"][0].as_py(), k)
+        return approximate_neighbours(questions, *self.load(), k)

@@ -39,9 +39,12 @@ class Warehouse(Protocol):
     def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Store the rows in place of the table's old ones, laid out by the column `split_by` if it can."""
 
-    def replace_view(self, name: str, query: str) -> None:
+    def create_view(self, name: str, query: str) -> None:
         """Define a view by standard SQL with columns in backticks and tables written `{name}`."""
 
+    def drop_view(self, name: str) -> None:
+        """Remove a view if there is one."""
+
     def table(self, name: str) -> DataFrame:
         """A table or view. Filters and column choices are pushed into the read."""
 
@@ -61,8 +64,11 @@ class CatalogWarehouse:
         writer = rows.write.format("parquet").options(path=f"{self.location}/{name}", partitionOverwriteMode="static")
         writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=split_by)
 
-    def replace_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {_name_tables(query, self._qualified)}")
+    def create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE VIEW {self._qualified(name)} AS {_name_tables(query, self._qualified)}")
+
+    def drop_view(self, name: str) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self._qualified(name)}")
 
     def table(self, name: str) -> DataFrame:
         path = f"{self.location}/{name}"
@@ -78,8 +84,7 @@ class CatalogWarehouse:
 class JdbcWarehouse:
     """A database at a JDBC address that all executors can reach.
 
-    `options` are those of Spark's JDBC source, such as user and password. `text_type` is the column type for text,
-    where the database's default cannot be compared or grouped.
+    `options` are those of Spark's JDBC source, such as user and password.
     """
 
     def __init__(
@@ -88,14 +93,12 @@ class JdbcWarehouse:
         url: str,
         options: Mapping[str, str] | None = None,
         *,
-        text_type: str | None = None,
         batch_size: int = 10_000,
         max_connections: int = 16,
     ):
         self.spark = spark
         self.url = url
         self.options = dict(options or {})
-        self.text_type = text_type
         self.batch_size = batch_size
         self.max_connections = max_connections
 
@@ -113,14 +116,12 @@ class JdbcWarehouse:
         """Add rows to a table."""
         self._write(name, rows, "append")
 
-    def replace_view(self, name: str, query: str) -> None:
-        self.drop_view(name)
+    def create_view(self, name: str, query: str) -> None:
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             connection.createStatement().execute(f"CREATE VIEW {name} AS {_name_tables(query, str).replace('`', quote)}")
 
     def drop_view(self, name: str) -> None:
-        """Remove a view if there is one."""
         with self._connection() as connection:
             if any(connection.getMetaData().getTables(None, None, form, None).next() for form in (name, name.upper())):
                 connection.createStatement().execute(f"DROP VIEW {name}")
@@ -145,9 +146,6 @@ class JdbcWarehouse:
         return reader.options(**self.options).load()
 
     def _write(self, name: str, rows: DataFrame, mode: str, **options: object) -> None:
-        texts = [f"`{column}` {self.text_type}" for column, kind in rows.dtypes if kind == "string"]
-        if self.text_type and texts:
-            options["createTableColumnTypes"] = ", ".join(texts)
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections, **options)
         writer.jdbc(self.url, name, mode, self.options)
 
