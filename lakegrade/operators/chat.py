@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegrade.operators.prompts import QUESTION_HEADING
 from lakegrade.operators.routing import Keywords, classify
-from lakegrade.operators.skew import once_per_value
+from lakegrade.operators.skew import once_per_value, shuffle_width
 from lakegrade.workspace import checkpointed
 
 # A model takes instructions and a message, and returns its reply. A connector makes one inside a task.
@@ -54,7 +54,9 @@ def ask_model(
                 yield pa.array(outcomes, pa.struct([("reply", pa.string()), ("error", pa.string())]))
 
     def ask(messages: DataFrame) -> DataFrame:
-        return checkpointed(messages.withColumn("_outcome", call(message)))
+        # Messages are few bytes and slow to answer, so partitions must not be merged by their size.
+        spread = messages.repartition(shuffle_width(messages), F.xxhash64(message))
+        return checkpointed(spread.withColumn("_outcome", call(message)))
 
     return once_per_value(rows, message, identity, ask).select("*", "_outcome.*").drop("_outcome")
 

@@ -69,7 +69,7 @@ CONVERSIONS: dict[Domain, dict[str, Conversion]] = {
 }
 
 # Customer rows that agree in these silver columns describe the same person.
-PERSON = (DELIVERED_BY, "entity", "first_name", "last_name", "date_of_birth")
+PERSON = ("last_name", "first_name", "date_of_birth", "entity", DELIVERED_BY)
 
 AUDIT_COLUMNS = (DELIVERED_BY, "_silver_domain", "_silver_processed_at")
 

@@ -34,10 +34,10 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
     labels = moves.pop()
     while moves:
-        onward = labels.toDF("component", "_final")
-        labels = moves.pop().join(onward, "component", "left")
-        labels = labels.select("node", F.coalesce("_final", "component").alias("component"))
-        labels = checkpointed(labels)
+        followed = moves.pop().join(labels.toDF("component", "_final"), "component", "left")
+        labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
+        if moves:
+            labels = checkpointed(labels)
     return labels
 
 

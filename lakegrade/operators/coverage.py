@@ -16,7 +16,7 @@ from lakegrade.operators.frames import named
 from lakegrade.operators.skew import SALT, join_null_safe, salted
 
 # A policy can only cover claims that agree with it in these columns.
-HOLDING = (DELIVERED_BY, "customer_id", "product_type")
+HOLDING = ("customer_id", "product_type", DELIVERED_BY)
 
 
 def count_uncovered(claims: DataFrame, policies: DataFrame) -> DataFrame:

@@ -51,17 +51,12 @@ class TokenVectorEncoder:
         return rows.withColumn("_encoded", encode(words(F.col(text)))).select("*", "_encoded.*").drop("_encoded")
 
     def _by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        def sum_vectors(texts: DataFrame) -> DataFrame:
-            tokens = texts.select("_digest", F.explode(words(F.col(text))).alias("token"))
-            known = once_per_value(tokens, "token", "_digest", lambda used: used.join(self._table, "token"))
-            components = [F.sum(F.col("vector")[place]).cast("float") for place in range(self._width)]
-            return known.groupBy("_digest").agg(
-                F.count("*").cast("int").alias("n_tokens"), F.array(*components).alias("embedding")
-            )
-
-        keyed = rows.withColumn("_digest", F.sha2(F.to_json(F.struct("*")), 256))
-        sums = sum_vectors(keyed.select("_digest", text).distinct())
-        return keyed.join(sums, "_digest", "left").fillna({"n_tokens": 0}).drop("_digest")
+        keyed = rows.withColumn("_row", F.sha2(F.to_json(F.struct("*")), 256))
+        tokens = keyed.select("_row", text).distinct().select("_row", F.explode(words(F.col(text))).alias("token"))
+        known = once_per_value(tokens, "token", "_row", lambda used: used.join(self._table, "token"))
+        total = F.array(*[F.sum(F.col("vector")[place]).cast("float") for place in range(self._width)])
+        sums = known.groupBy("_row").agg(F.count("*").cast("int").alias("n_tokens"), total.alias("embedding"))
+        return keyed.join(sums, "_row", "left").fillna({"n_tokens": 0}).drop("_row")
 
 
 def _sum_word_vectors(word_lists: pa.Array, tokens: pa.Array, vectors: np.ndarray) -> pa.Array:

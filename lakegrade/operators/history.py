@@ -106,5 +106,7 @@ def status_board(log: DataFrame) -> DataFrame:
 
 def _one_result_per_run(log: DataFrame, value: str) -> DataFrame:
     """Collapse repeats and retries to the last attempt; ties go to the greatest `value`."""
-    last = log.groupBy(*CHECK, "run_id").agg(F.max(F.struct("executed_at", value)).alias("last"))
-    return last.select(*CHECK, "run_id", "last.*")
+    keys = (*CHECK, "run_id")
+    # This aggregation sorts, and a leading hash spares it comparing long texts that mostly begin alike.
+    last = log.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct("executed_at", value)).alias("last"))
+    return last.select(*keys, "last.*")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegrade.domains import DELIVERED_BY
+from lakegrade.domains import DELIVERED_BY, EARLIEST_BIRTH
 from lakegrade.functions.exact import money_sum
 from lakegrade.operators.components import MAX_EDGES_IN_ONE_TASK, connected_components
 from lakegrade.operators.skew import first_rows, with_group_values
+from lakegrade.workspace import checkpointed
 
 # An identifier that more rows than this share is a filler, such as a switchboard number, and links nobody.
 MAX_HOLDERS = 10
@@ -20,8 +21,8 @@ def identity_links(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
     Seeing one holder too many is enough to know a filler, so no task ever receives all the rows of one.
     """
     held = customers.select("row_id", F.posexplode(F.array(*_identifiers())).alias("kind", "value")).dropna()
-    holders = Window.partitionBy("kind", "value")
-    counted = first_rows(held, ["kind", "value"], ["row_id"], max_holders + 1).select(
+    holders = Window.partitionBy("value", "kind")
+    counted = first_rows(held, ["value", "kind"], ["row_id"], max_holders + 1).select(
         F.min("row_id").over(holders).alias("a"), F.col("row_id").alias("b"), F.count("*").over(holders).alias("seen")
     )
     return counted.where((F.col("seen") <= max_holders) & (F.col("a") != F.col("b"))).drop("seen")
@@ -31,7 +32,7 @@ def with_person(customers: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_
     """Each customer row's keys with a `person`, which all rows that a chain of links connects have in common."""
     labels = connected_components(identity_links(customers), max_edges_in_one_task).toDF("row_id", "person")
     labelled = customers.select("row_id", DELIVERED_BY, "customer_id").join(labels, "row_id", "left")
-    return labelled.withColumn("person", F.coalesce("person", "row_id"))
+    return checkpointed(labelled.withColumn("person", F.coalesce("person", "row_id")))
 
 
 def master_ids(persons: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def single_view(persons: DataFrame, policies: DataFrame, claims: DataFrame) -> D
     The three tables are summed per customer id in one aggregation, in which the id's first customer row names the
     owner. There is no join, so a corporate id with a great many policies or a repeated customer multiplies nothing.
     """
-    key, active = (DELIVERED_BY, "customer_id"), F.col("status") == "ACTIVE"
+    key, active = ("customer_id", DELIVERED_BY), F.col("status") == "ACTIVE"
     held = policies.select(
         *key,
         F.lit(1).alias("nb_policies"),
@@ -94,6 +95,32 @@ def single_view(persons: DataFrame, policies: DataFrame, claims: DataFrame) -> D
     )
 
 
+def best_values(persons: DataFrame, customers: DataFrame) -> DataFrame:
+    """One record per person of `with_person`, each part taken from the newest row in which it is usable.
+
+    Names and addresses are taken whole, so that no street is paired with the city of another record.
+    """
+
+    def newest(usable: Column, *columns: str) -> list[Column]:
+        chosen = F.max(F.when(usable, F.struct("_ingested_at", "row_id", *columns)))
+        return [chosen[column].alias(column) for column in columns]
+
+    return (
+        customers.join(persons.select("row_id", "person"), "row_id")
+        .groupBy("person")
+        .agg(
+            F.min("row_id").alias("master_id"),
+            F.count("*").alias("nb_records"),
+            *newest((F.col("first_name") != "") & (F.col("last_name") != ""), "first_name", "last_name"),
+            *newest(F.col("dob_is_valid") & (F.col("date_of_birth") != EARLIEST_BIRTH), "date_of_birth"),
+            *newest(F.col("email_is_valid"), "email"),
+            *newest(F.isnotnull("address") & (F.col("city") != ""), "address", "postal_code", "city", "country"),
+            F.min("customer_since").alias("customer_since"),
+        )
+        .drop("person")
+    )
+
+
 def _identifiers() -> list[Column]:
     """What two records of one person may share: the id within an entity, the email, the phone, name and birth date."""
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.domains import DELIVERED_BY
+from lakegrade.functions.text import strip
 from lakegrade.operators.frames import stack
 from lakegrade.operators.skew import with_group_values
+from lakegrade.workspace import checkpointed
 
 
 def key_repeats(rows: DataFrame, key: str, by: str = DELIVERED_BY, *, nulls_repeat: bool = True) -> DataFrame:
@@ -59,3 +61,23 @@ def flag_orphans(
     both = children.withColumn("_is_parent", F.lit(False)).unionByName(marks, allowMissingColumns=True)
     flagged = with_group_values(both, keys, identity, **{flag: ~F.bool_or("_is_parent")})
     return flagged.where(~F.col("_is_parent")).drop("_is_parent")
+
+
+def explain_orphans(children: DataFrame, parents: DataFrame, key: str, by: str = DELIVERED_BY) -> DataFrame:
+    """The child rows without a parent in their entity, each with the likeliest `cause`.
+
+    That is 'no_id'; 'untidy_id' if the entity has the parent apart from case and padding; 'other_entity' if only another
+    entity has it; or else 'unknown_id'.
+    """
+    tidy = F.lower(strip(F.col(key)))
+    orphans = flag_orphans(children, parents, [key, by], "_orphan").where("_orphan").withColumn("_tidy", tidy)
+    known = parents.withColumn("_tidy", tidy)
+    looked_up = flag_orphans(checkpointed(orphans), known, ["_tidy", by], "_not_here")
+    looked_up = flag_orphans(checkpointed(looked_up), known, ["_tidy"], "_nowhere")
+    cause = (
+        F.when(F.isnull(key), "no_id")
+        .when(~F.col("_not_here"), "untidy_id")
+        .when(~F.col("_nowhere"), "other_entity")
+        .otherwise("unknown_id")
+    )
+    return looked_up.select(*children.columns, cause.alias("cause"))

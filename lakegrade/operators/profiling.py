@@ -77,6 +77,22 @@ def completeness(bronze: DataFrame, domain: Domain) -> DataFrame:
     )
 
 
+def lost_values(bronze: DataFrame, domain: Domain) -> DataFrame:
+    """The delivered values that cleansing turns into null, counted per entity, column and `shape`, with an example.
+
+    In a shape every digit is a 9 and every run of letters an 'a', so one wrong format is one row however often it comes.
+    """
+    cells = {
+        name: {"value": F.when(converted(name, conversion).isNull(), F.col(name))}
+        for name, conversion in CONVERSIONS[domain].items()
+    }
+    lost = bronze.select(F.col("source_entity").alias("entity"), long_form("column_name", cells)).dropna()
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9").alias("shape")
+    return lost.groupBy("entity", F.lit(domain.name).alias("domain"), "column_name", shape).agg(
+        F.count("*").alias("nb_values"), F.min("value").alias("example")
+    )
+
+
 def freshness(silver: Mapping[Domain, DataFrame], entities: DataFrame, as_of: datetime) -> DataFrame:
     """The age and tier of every domain of every entity that is listed or has delivered anything."""
     times = stack(

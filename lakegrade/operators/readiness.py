@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The weight of each quality dimension. Missing and repeated records harm a model most.
@@ -42,6 +42,30 @@ def readiness_of_group(log: DataFrame, weights: Mapping[str, float] = DIMENSION_
     )
 
 
+def readiness_gains(log: DataFrame, weights: Mapping[str, float] = DIMENSION_WEIGHTS) -> DataFrame:
+    """For each check that did not pass, the `readiness_gain` of its run, entity and domain if it had.
+
+    A score and the gains of its checks add up to 100.
+    """
+    scope = ("run_id", "entity", "domain")
+    weight = F.coalesce(*[F.when(F.col("check_category") == name, value) for name, value in weights.items()])
+    checks = (
+        log.where(weight.isNotNull())
+        .groupBy(*scope, "check_name", "check_category")
+        .agg(F.count("*").alias("_results"), F.sum(100 - _points()).alias("_missed"))
+    )
+    dimension = Window.partitionBy(*scope, "check_category")
+    # The checks of a dimension share its weight, so that a sum over all checks counts each dimension once.
+    weighed = checks.withColumns(
+        {
+            "_missed": weight * F.col("_missed") / F.sum("_results").over(dimension),
+            "_weight": weight / F.count("*").over(dimension),
+        }
+    )
+    gain = F.col("_missed") / F.sum("_weight").over(Window.partitionBy(*scope))
+    return weighed.select(*scope, "check_name", "check_category", gain.alias("readiness_gain")).where("readiness_gain > 0")
+
+
 def band(score: Column) -> Column:
     """The name of the band in which a score lies."""
     return F.coalesce(*[F.when(_without_noise(score) >= lowest, name) for name, lowest in BANDS])
@@ -51,7 +75,7 @@ def _scores(log: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """A single aggregation, with one conditional mean per dimension."""
     if not weights or min(weights.values()) <= 0:
         raise ValueError("every dimension needs a positive weight")
-    points = F.when(F.col("status") == "PASS", 100).when(F.col("status") == "WARN", 50).otherwise(0)
+    points = _points()
     means = [(F.avg(F.when(F.col("check_category") == name, points)), weight) for name, weight in weights.items()]
     earned = sum(F.coalesce(mean * weight, F.lit(0.0)) for mean, weight in means)
     possible = sum(F.when(mean.isNull(), 0.0).otherwise(weight) for mean, weight in means)
@@ -63,6 +87,10 @@ def _scores(log: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     )
 
 
+def _points() -> Column:
+    return F.when(F.col("status") == "PASS", 100).when(F.col("status") == "WARN", 50).otherwise(0)
+
+
 def _without_noise(score: Column) -> Column:
     """Keep floating-point error in the last digits from deciding a band or a rounding."""
     return F.bround(score, 6)

@@ -127,14 +127,12 @@ def grade(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def listed(available: Mapping[str, Check], rules: Sequence[Rule]) -> dict[str, Check]:
-    """The available checks for which there is a rule."""
-    return {rule.check_name: available[rule.check_name] for rule in rules if rule.check_name in available}
-
-
-def grade_table(rows: DataFrame, available: Mapping[str, Check], rules: Sequence[Rule]) -> DataFrame:
-    """Grade one table per entity under those available checks for which there is a rule."""
-    return grade(count_failures(rows, listed(available, rules)), rules).select("entity", "check_name", *GRADE_COLUMNS)
+def grade_table(
+    rows: DataFrame, available: Mapping[str, Check], rules: Sequence[Rule], by: str = DELIVERED_BY
+) -> DataFrame:
+    """Grade any table under those available checks for which there is a rule. The column `by` names the entity."""
+    chosen = {rule.check_name: available[rule.check_name] for rule in rules if rule.check_name in available}
+    return grade(count_failures(rows, chosen, by), rules).select("entity", "check_name", *GRADE_COLUMNS)
 
 
 def run_suite(

@@ -27,8 +27,8 @@ def look_back(
 
     `order` starts with a timestamp and has no ties within a key.
     """
-    in_span = Window.partitionBy(*keys, "_span").orderBy(*order)
-    placed = rows.withColumn("_span", floor_time(F.col(order[0]), span)).withColumns(
+    in_span = Window.partitionBy("_span", *keys).orderBy(*order)
+    placed = rows.withColumn("_span", _span_of(keys, order[0], span)).withColumns(
         {
             "_is_head": F.row_number().over(in_span) <= reach,
             "_is_tail": F.lead(F.lit(True), reach).over(in_span).isNull(),
@@ -51,19 +51,24 @@ def streaks(
     place = F.struct(*order)
     singles = rows.select(
         *keys,
-        floor_time(F.col(order[0]), span).alias("_span"),
+        _span_of(keys, order[0], span).alias("_span"),
         F.when(condition, 1).otherwise(0).cast("long").alias("length"),
         F.when(condition, place).alias("first"),
         F.when(condition, place).alias("last"),
         F.when(condition, None).otherwise(place).alias("next"),
     )
-    pieces = _join_pieces(singles, [*keys, "_span"])
+    pieces = _join_pieces(singles, ["_span", *keys])
     is_whole = (F.col("_ended_before") > 0) & F.col("next").isNotNull()
     mended = _join_pieces(pieces.where(~is_whole), keys)
     whole = pieces.where(is_whole).drop("_span").unionByName(mended)
     return whole.where(F.col("length") > 0).drop("_ended_before")
 
 
+def _span_of(keys: Sequence[str], time: str, span: timedelta) -> Column:
+    """A number that differs between the spans of one key, and mostly between keys too, which makes sorting quick."""
+    return F.unix_micros(floor_time(F.col(time), span)).bitwiseXOR(F.xxhash64(*keys))
+
+
 def _join_pieces(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Merge every piece that has not ended with those after it, up to the first that has."""
     earlier = Window.partitionBy(*scope).orderBy(F.coalesce("first", "next")).rowsBetween(Window.unboundedPreceding, -1)

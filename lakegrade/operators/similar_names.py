@@ -23,7 +23,7 @@ FEW_SPELLINGS = 64
 # Signatures grow with the square of the length. Taking them over this many characters loses no match.
 _SIGNATURE_SPAN = 64
 
-_BLOCK = (DELIVERED_BY, "date_of_birth")
+_BLOCK = ("date_of_birth", DELIVERED_BY)
 
 
 def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS) -> DataFrame:
@@ -35,7 +35,9 @@ def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS)
     named = customers.where(believable & (F.col("first_name") != "") & (F.col("last_name") != ""))
     people = salted(named.select("row_id", *_BLOCK, F.struct("first_name", "last_name").alias("spelling")), "row_id")
     people = checkpointed(people)
-    spellings = people.groupBy(*_BLOCK, "spelling").agg(F.count("*").alias("rows"), F.collect_set(SALT).alias("salts"))
+    spellings = people.groupBy(*_BLOCK, "spelling").agg(
+        F.min("row_id").alias("number"), F.count("*").alias("rows"), F.collect_set(SALT).alias("salts")
+    )
 
     # The rarer spelling gets its rows first, so that the many rows of a common one are spread by their salts.
     pairs = _close_spellings(checkpointed(spellings), few_spellings)
@@ -53,29 +55,50 @@ def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS)
 
 def _close_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
     crowded = spellings.groupBy(*_BLOCK).count().where(F.col("count") > few_spellings)
-    signed = (
-        spellings.join(broadcast_if_small(crowded), list(_BLOCK), "left")
-        .withColumn("name", F.lower(F.concat_ws(" ", "spelling.first_name", "spelling.last_name")))
-        .withColumn("signature", F.explode(F.when(F.isnull("count"), F.array(F.lit(0))).otherwise(_signatures())))
-        .select(*_BLOCK, "signature", "name", F.struct("rows", "spelling", "salts").alias("entry"))
+    name = F.lower(F.concat_ws(" ", "spelling.first_name", "spelling.last_name")).alias("name")
+    entries = spellings.join(broadcast_if_small(crowded), list(_BLOCK), "left").select(
+        *_BLOCK,
+        F.isnotnull("count").alias("is_crowded"),
+        F.struct("rows", "number", "spelling", "salts", name).alias("entry"),
+    )
+    one, other = (entries.withColumnRenamed("entry", side) for side in ("one", "other"))
+
+    direct = one.where(~F.col("is_crowded")).join(other, [*_BLOCK, "is_crowded"]).where("one.number < other.number")
+    proposed = (
+        _sharing_a_signature(entries.where("is_crowded"))
+        .join(one.withColumn("a", F.col("one.number")), "a")
+        .join(other.withColumn("b", F.col("other.number")), ["b", *_BLOCK, "is_crowded"])
     )
-    keys = [*_BLOCK, "signature"]
-    met = signed.toDF(*keys, "name_a", "rarer").join(signed.toDF(*keys, "name_b", "commoner"), keys)
-    measured = met.where(F.col("rarer") < F.col("commoner")).select(
-        *_BLOCK, "rarer", "commoner", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("distance")
+    measured = direct.unionByName(proposed.drop("a", "b")).select(
+        *_BLOCK,
+        F.least("one", "other").alias("rarer"),
+        F.greatest("one", "other").alias("commoner"),
+        F.levenshtein("one.name", "other.name", MAX_EDITS).alias("distance"),
     )
-    return measured.where(F.col("distance") >= 0).distinct()
+    return measured.where(F.col("distance") >= 0)
 
 
-def _signatures() -> Column:
-    """The hashes of the name less no, one or two characters. A position past the end deletes nothing."""
-    name = F.left("name", F.lit(_SIGNATURE_SPAN))
-    beyond = F.length(name) + 1
+def _sharing_a_signature(entries: DataFrame) -> DataFrame:
+    """The numbers (`a`, `b`) of spellings that become equal by deleting up to two characters from each.
 
-    def without(i: Column, j: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(name, i - 1), name.substr(i + 1, j - i - 1), F.substr(name, j + 1)))
+    A position past the end deletes nothing. Within a run of one letter it does not matter which goes, so deletions
+    begin only where a run does.
+    """
+    name, first, second = F.col("name"), F.col("first"), F.col("second")
+    names = entries.repartition(shuffle_width(entries), "entry.number").select(
+        "entry.number", F.xxhash64(*_BLOCK).alias("block"), F.left("entry.name", F.lit(_SIGNATURE_SPAN)).alias("name")
+    )
 
-    def starting_at(i: Column) -> Column:
-        return F.transform(F.sequence(i + 1, F.greatest(beyond, i + 1)), lambda j: without(i, j))
+    def begins_run(place: Column) -> Column:
+        return (place == 1) | (F.substring(name, place, 1) != F.substring(name, place - 1, 1))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), beyond), starting_at)))
+    runs = names.withColumn("starts", F.filter(F.sequence(F.lit(1), F.length(name) + 1), begins_run))
+    later = F.array_union(F.array(first + 1), F.slice("starts", F.col("run") + 2, F.size("starts")))
+    remainder = F.concat(F.left(name, first - 1), name.substr(first + 1, second - first - 1), F.substr(name, second + 1))
+    signed = (
+        runs.select("*", F.posexplode_outer("starts").alias("run", "first"))
+        .withColumn("second", F.explode(later))
+        .select(F.xxhash64("block", remainder).alias("signature"), "number")
+    )
+    met = signed.toDF("signature", "a").hint("merge").join(signed.toDF("signature", "b"), "signature")
+    return met.where("a < b").select("a", "b").distinct()

@@ -2,6 +2,8 @@
 
 A window or a plain join sends all rows of a key to one task. These operators aggregate first, which Spark does
 partly before the shuffle, and bring the result back to the rows on a key that is unique or salted.
+
+Spark sorts fastest when the first key tells rows apart, so lists of keys here begin with an id and not with the entity.
 """
 
 from __future__ import annotations

@@ -4,8 +4,11 @@ A rule's text is a Spark SQL query that returns the number of failing rows. It m
 (one entity's silver rows of the rule's domain), `{customer_table}` (the same entity's customers),
 `'{expected_country}'` (its country) and `{today}`.
 
-Most rules just count the rows that meet a condition. Those are evaluated together, for all entities, in one scan of
-each table. Any other query runs once per entity on that entity's rows. Only one number per rule and entity comes back.
+Each rule runs in the cheapest of three ways that is valid for it, and only one number per rule and entity comes back:
+
+1. Rules that count the rows which meet a condition, as most do, share one scan of their table.
+2. Another query over `{table}` alone becomes a lateral subquery, which Spark turns into one grouping by entity.
+3. What is left, and whatever went wrong before, runs once per entity on that entity's rows.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import SPARK_ERRORS, concurrently, reason
+from lakegrade.concurrency import SPARK_ERRORS, concurrently, reason, together
 from lakegrade.domains import CUSTOMER, DELIVERED_BY, Domain
 from lakegrade.functions.dates import in_utc, utc_clock
 from lakegrade.operators.checks import Broken, Check, RowCheck, TableCheck, count_failures
@@ -29,7 +33,7 @@ from lakegrade.operators.read_only_sql import RefusedQuery, checked_query, escap
 from lakegrade.operators.rules import LOCAL_LEVEL, Rule, grade, with_expected_country
 
 _PLAIN_COUNT = re.compile(r"\s*select\s+count\(\s*[*1]\s*\)\s+from\s+\{table\}\s+where\b(.*?)[;\s]*", re.I | re.S)
-_BEYOND_ONE_ROW = re.compile(r"\bselect\b|\{(?:table|customer_table|expected_country)\}", re.I)
+_ENTITY_BOUND = re.compile(r"\{(table|customer_table|expected_country)\}")
 _PLACEHOLDER = re.compile(r"\{(table|customer_table|expected_country|today)\}")
 
 MAX_RESULTS = 1_000_000
@@ -45,6 +49,10 @@ class _Result:
     rows_failed: int | None
     error: str | None
 
+    @property
+    def is_open(self) -> bool:
+        return self.rows_failed is None and self.error is None
+
 
 def run_sql_rules(
     silver: Mapping[Domain, DataFrame], rules: Sequence[Rule], entities: DataFrame, as_of: datetime
@@ -68,20 +76,29 @@ def run_sql_rules(
 
     with temporary_views(spark, tables) as views:
 
-        def settle(result: _Result) -> None:
-            rule = by_name[result.check_name]
-            query = _entity_query(rule, views, result.entity, countries.get(result.entity, ""), today)
+        def settle_alone(result: _Result) -> None:
+            country = countries.get(result.entity, "")
+            query = _entity_query(by_name[result.check_name], views, result.entity, country, today)
             try:
-                result.rows_failed = _single_count(spark.sql(query))
-            except (RefusedQuery, *SPARK_ERRORS) as error:
+                result.rows_failed = _single_count(spark.sql(query).take(2))
+                result.error = "the query did not return a single non-negative integer" if result.is_open else None
+            except SPARK_ERRORS as error:
                 result.error = reason(error)
 
-        concurrently(spark, settle, [each for each in results if each.rows_failed is None and each.error is None])
+        actions = []
+        for rule in rules:
+            waiting = [result for result in results if result.check_name == rule.check_name and result.is_open]
+            if len(waiting) > 1 and _ENTITY_BOUND.findall(rule.sql_text) == ["table"]:
+                actions.append(partial(_settle_laterally, spark, rule, waiting, views[rule.domain], today))
+            else:
+                actions += [partial(settle_alone, result) for result in waiting]
+        together(spark, *actions)
+        concurrently(spark, settle_alone, [result for result in results if result.is_open])
 
     for check_name, error in sorted({(each.check_name, each.error) for each in results if each.error}):
         logger.warning("rule %s could not run: %s", check_name, error)
     schema = "entity string, check_name string, rows_total bigint, rows_failed bigint, error string"
-    return grade(literal_table(spark, [vars(result).values() for result in results], schema), rules)
+    return grade(literal_table(spark, [astuple(result) for result in results], schema), rules)
 
 
 def _scan_together(rows: DataFrame, rules: Sequence[Rule], today: date) -> list[_Result]:
@@ -105,7 +122,7 @@ def _as_check(spark: SparkSession, rule: Rule, today: date) -> Check:
     except RefusedQuery as refusal:
         return Broken(str(refusal))
     plain = _PLAIN_COUNT.fullmatch(rule.sql_text.replace("'{expected_country}'", " _expected_country "))
-    if plain is None or _BEYOND_ONE_ROW.search(plain[1]):
+    if plain is None or _ENTITY_BOUND.search(plain[1]) or "select" in plain[1].lower():
         return _left_open()
     condition = f"({_filled(plain[1], '', today)}\n)"
     try:
@@ -121,9 +138,24 @@ def _left_open() -> Check:
     return TableCheck(F.lit(None))
 
 
+def _settle_laterally(spark: SparkSession, rule: Rule, results: Sequence[_Result], view: str, today: date) -> None:
+    """Run the rule for all the entities at once. Results stay open unless that gives one row for each."""
+    entities = ", ".join(f"('{escaped(result.entity)}')" for result in results)
+    own_rows = f"(SELECT * FROM {view} WHERE {DELIVERED_BY} = _judged._name)"
+    query = _filled(rule.sql_text.replace("{table}", own_rows), "", today)
+    try:
+        rows = spark.sql(f"SELECT * FROM VALUES {entities} _judged(_name), LATERAL ({query}\n)").take(len(results) + 1)
+    except SPARK_ERRORS:
+        return
+    by_entity = {row[0]: row[1:] for row in rows}
+    if len(rows) == len(by_entity) == len(results):
+        for result in results:
+            result.rows_failed = _single_count([by_entity[result.entity]])
+
+
 def _entity_query(rule: Rule, views: Mapping[str, str], entity: str, country: str, today: date) -> str:
     sources = {"rule_table": rule.domain, "rule_customer_table": CUSTOMER.name}
-    query = _filled(rule.sql_text, country, today).rstrip("; \t\r\n")
+    query = _filled(rule.sql_text, country, today)
     own_rows = {
         name: f"SELECT * FROM {views[domain]} WHERE {DELIVERED_BY} = '{escaped(entity)}'"
         for name, domain in sources.items()
@@ -139,15 +171,12 @@ def _filled(text: str, country: str, today: date) -> str:
         "expected_country": escaped(country),
         "today": f"DATE '{today.isoformat()}'",
     }
-    return _PLACEHOLDER.sub(lambda found: values[found[1]], text)
+    return _PLACEHOLDER.sub(lambda found: values[found[1]], text).rstrip("; \t\r\n")
 
 
-def _single_count(result: DataFrame) -> int:
-    rows = result.take(2)
+def _single_count(rows: Sequence[tuple]) -> int | None:
     value = rows[0][0] if len(rows) == 1 and len(rows[0]) == 1 else None
-    if type(value) not in (int, float, Decimal) or not 0 <= value < 2**63 or value != int(value):
-        raise RefusedQuery("the query did not return a single non-negative integer")
-    return int(value)
+    return int(value) if type(value) in (int, float, Decimal) and 0 <= value < 2**63 and value == int(value) else None
 
 
 def _on_utc_clock(rows: DataFrame) -> DataFrame:

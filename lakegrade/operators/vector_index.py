@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.functions.chance import uniform
 from lakegrade.operators.matrices import to_unit_rows
 from lakegrade.workspace import checkpointed
 
@@ -58,10 +59,10 @@ def searchable(rows: DataFrame) -> DataFrame:
     return rows.where((F.array_max("embedding") > 0) | (F.array_min("embedding") < 0))
 
 
-def sample_vectors(rows: DataFrame, identity: str, size: int, population: int) -> np.ndarray:
-    """At most `size` unit vectors of a table of `population` rows, chosen by hash so that reruns agree."""
-    lot = F.xxhash64(identity)
-    thinned = rows.where(F.pmod(lot, F.lit(max(population // (2 * size), 1))) == 0)
+def sample_vectors(rows: DataFrame, identity: str, size: int, population: int | None = None) -> np.ndarray:
+    """At most `size` unit vectors, the same on every run. Knowing the `population` lets each task offer fewer rows."""
+    lot = uniform(F.col(identity), 0, "sample")
+    thinned = rows.where(lot < (2 * size + 100) / population) if population else rows
     return to_unit_rows(thinned.orderBy(lot).limit(size).select("embedding").toArrow()["embedding"])
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakegrade.operators.frames import literal_table
@@ -69,10 +69,9 @@ def approximate_neighbours(
 
 def calibrate_margin(questions: DataFrame, index: VectorIndex, k: int, recall: float = 0.99) -> float:
     """The least margin with which a sample of typical questions finds the share `recall` of its true neighbours."""
-    usable = searchable(questions)
-    sample = sample_vectors(usable, "question_id", CALIBRATION_QUESTIONS, CALIBRATION_QUESTIONS)
     if len(index.cells.sizes) == 1:
         return 0.0
+    sample = sample_vectors(searchable(questions), "question_id", CALIBRATION_QUESTIONS)
     if not len(sample):
         sample = index.cells.centres[:CALIBRATION_QUESTIONS]
 
@@ -99,8 +98,7 @@ def _search(
     embedded = checkpointed(questions.select("question_id", "embedding"))
     asked = salted(searchable(embedded), "question_id").withColumn("_query", _fingerprint(F.col("embedding")))
     distinct = asked.groupBy("_query").agg(F.first("embedding").alias("embedding"), F.collect_set(SALT).alias(SALT))
-    queries = distinct.withColumn("_cells", _chosen_cells(choose) if choose else F.lit([0]))
-    queries = checkpointed(queries)
+    queries = checkpointed(distinct.withColumn("_cells", _chosen_cells(choose) if choose else F.lit([0])))
 
     candidates = _match_in_tiles(queries, index, k, tile_side)
     best = first_rows(candidates, ["_query"], [F.rint(F.col("cosine") * 1e9).desc(), "id"], k)
@@ -134,7 +132,7 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
         if index.cells.sizes[cell]
     ]
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         counts = F.broadcast(literal_table(rows.sparkSession, grid, "cell int, shard int, lane int"))
         placed = rows.join(counts, "cell").withColumn(own, F.pmod(F.hash(key), F.col(own)))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegrade.domains import CLAIMS, CUSTOMER, POLICIES
-from lakegrade.operators.identity import master_ids, single_view, with_person
+from lakegrade.operators.identity import best_values, master_ids, single_view, with_person
 from lakegrade.operators.similar_names import similar_name_pairs
 from lakegrade.plans.inputs import AS_OF, all_silver, silver_of
 
@@ -26,3 +26,9 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     """Each master customer with the totals of their policies and claims over all entities."""
     silver = all_silver(spark, data_dir, as_of)
     return single_view(with_person(silver[CUSTOMER]), silver[POLICIES], silver[CLAIMS])
+
+
+def golden_customers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """One record per master customer, with the newest usable name, birth date, email and address of any of theirs."""
+    customers = silver_of(spark, data_dir, CUSTOMER, as_of)
+    return best_values(with_person(customers), customers)

@@ -29,7 +29,7 @@ from lakegrade.workspace import checkpointed, new_folder
 REPORTING_DAYS = 30
 
 # A claim's versions are ordered by their time, then a file's path (null for bronze, so lowest), then their position.
-CLAIM_KEY = (DELIVERED_BY, "claim_id")
+CLAIM_KEY = ("claim_id", DELIVERED_BY)
 CLAIM_VERSION = ("_ingested_at", "path", "row_id")
 
 

@@ -12,7 +12,7 @@ from lakegrade.operators import profiling
 from lakegrade.operators.checks import estimate_failures
 from lakegrade.operators.frames import stack
 from lakegrade.operators.rules import standard_checks
-from lakegrade.plans.inputs import AS_OF, SEED, all_silver, silver_of
+from lakegrade.plans.inputs import AS_OF, SEED, all_silver, bronze_to_cleanse, silver_of
 from lakegrade.sources.tables import read_bronze, read_table
 
 PERCENTILES = (1, 50, 90, 99)
@@ -25,7 +25,12 @@ def flag_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete every column is per entity, and how many of its values cleansing turned into null."""
-    return stack(profiling.completeness(read_bronze(spark, data_dir, domain), domain) for domain in DOMAINS)
+    return stack(profiling.completeness(bronze_to_cleanse(spark, data_dir, domain), domain) for domain in DOMAINS)
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which each entity sends values that cleansing cannot read, so that it can be told what to fix."""
+    return stack(profiling.lost_values(bronze_to_cleanse(spark, data_dir, domain), domain) for domain in DOMAINS)
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from lakegrade.concurrency import concurrently, together
 from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES, Domain
 from lakegrade.operators.coverage import count_uncovered, match_policies
 from lakegrade.operators.frames import stack
-from lakegrade.operators.integrity import key_repeats, orphan_counts
+from lakegrade.operators.integrity import explain_orphans, key_repeats, orphan_counts
 from lakegrade.operators.quarantine import with_failed_checks
 from lakegrade.operators.rules import (
     GRADE_COLUMNS,
@@ -108,6 +108,21 @@ def entity_local_rules(
     return _sql_grades(spark, data_dir, [LOCAL_LEVEL], output, as_of)
 
 
+def rule_sql_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Where a rule's documented SQL and the check that runs under its name count different numbers of rows."""
+    silver, entities = all_silver(spark, data_dir, as_of), read_table(spark, data_dir, "entities")
+    checked = {(domain.name, name) for domain in DOMAINS for name in standard_checks(domain, as_of)}
+    rules = [rule for rule in rules_of(spark, data_dir) if (rule.domain, rule.check_name) in checked]
+    keys = ["entity", "domain", "check_name", "rows_total"]
+
+    def verdicts(results: DataFrame, judge: str) -> DataFrame:
+        return results.selectExpr(*keys, f"rows_failed AS failed_by_{judge}", f"status AS status_by_{judge}")
+
+    by_check = verdicts(run_suite(silver, rules, entities, as_of, RUN_ID), "check")
+    by_sql = verdicts(run_sql_rules(silver, rules, entities, as_of), "sql")
+    return by_check.join(by_sql, keys).where(F.col("failed_by_check") != F.col("failed_by_sql"))
+
+
 def check_unique_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per entity and domain, the copies of an id beyond the first. Null ids form one group."""
     return stack(
@@ -131,6 +146,18 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed(DELIVERED_BY, "entity").withColumn("status", _status(MAX_ORPHAN_SHARE))
 
 
+def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims and policies whose customer the entity does not know, each with the likeliest cause."""
+    silver = all_silver(spark, data_dir)
+    children = stack(
+        silver[domain].select(
+            F.lit(domain.name).alias("domain"), "row_id", DELIVERED_BY, F.col(domain.key).alias("record_id"), "customer_id"
+        )
+        for domain in (CLAIMS, POLICIES)
+    )
+    return explain_orphans(children, silver[CUSTOMER], "customer_id").withColumnRenamed(DELIVERED_BY, "source_entity")
+
+
 def check_active_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per entity, the claims that had no policy in force on their incident date."""
     return count_uncovered(silver_of(spark, data_dir, CLAIMS), silver_of(spark, data_dir, POLICIES))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegrade.operators import history, scores
-from lakegrade.operators.readiness import DIMENSION_WEIGHTS, readiness_by_domain, readiness_of_group
+from lakegrade.operators.readiness import DIMENSION_WEIGHTS, readiness_by_domain, readiness_gains, readiness_of_group
 from lakegrade.plans.inputs import rules_of
 from lakegrade.sources.csv_folders import read_report, write_report
 from lakegrade.sources.tables import read_table
@@ -84,6 +84,17 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.episodes_of_failure(_log(spark, data_dir))
 
 
+def remediation_priorities(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = DIMENSION_WEIGHTS
+) -> DataFrame:
+    """What to fix first: the readiness that each unpassed check of the latest run costs, and how long it has failed."""
+    log = _log(spark, data_dir)
+    ongoing = history.episodes_of_failure(log).where("resolved_at IS NULL")
+    durations = ongoing.selectExpr(*history.CHECK, "started_at AS failing_since", "nb_runs AS nb_failed_runs")
+    gains = readiness_gains(scores.latest_run(log), weights).drop("run_id")
+    return gains.join(durations, list(history.CHECK), "left").fillna({"nb_failed_runs": 0})
+
+
 def regrade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How all past results would be graded under today's thresholds."""
     return history.regrade(_log(spark, data_dir), rules_of(spark, data_dir))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -52,6 +53,23 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def row_group_sizes(table: DataFrame, max_files: int) -> list[int] | None:
+    """The uncompressed bytes of each row group behind a Parquet scan, unless it has more than `max_files` files."""
+    spark, files, sizes = table.sparkSession, table._jdf.inputFiles(), []
+    if len(files) > max_files:
+        return None
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    for file in files:
+        location = _path_class(spark)(getattr(spark._jvm, "java.net.URI")(file))
+        footer = parquet.readFooter(spark._jsc.hadoopConfiguration(), location)
+        sizes += [group.getTotalByteSize() for group in footer.getBlocks().toArray()]
+    return sizes
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -36,16 +36,19 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record: `path`, the file's `header`, `record_no` from 1, the `record` and its raw `cells`.
+    """One row per data record: `path`, the file's `header`, `record_no` from 1, the `record` and its `cells`.
 
     A file without data records keeps one row, with a null `record_no`, so that it can still be reported.
     """
-    lines = files.select("path", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("lines"))
-    header = F.coalesce(F.transform(_cells(F.get("lines", 0)), _unquoted), F.array())
-    bodies = lines.select("path", header.alias("header"), F.slice("lines", 2, F.size("lines")).alias("body"))
-    records = bodies.select("path", "header", F.posexplode_outer("body").alias("index", "record"))
-    number = (F.col("index") + 1).cast("long")
-    return records.select("path", "header", number.alias("record_no"), "record", _cells(F.col("record")).alias("cells"))
+    texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    parsed = F.transform(texts, lambda record: F.struct(record.alias("record"), _cells(record).alias("cells")))
+    bodies = files.select("path", parsed.alias("records")).select(
+        "path",
+        F.coalesce(F.get("records", 0)["cells"], F.array()).alias("header"),
+        F.slice("records", 2, F.size("records")).alias("body"),
+    )
+    records = bodies.select("path", "header", F.posexplode_outer("body").alias("index", "parsed"))
+    return records.select("path", "header", (F.col("index") + 1).cast("long").alias("record_no"), "parsed.*")
 
 
 def accepted_records(
@@ -53,14 +56,13 @@ def accepted_records(
 ) -> DataFrame:
     """The records that fit their header, with cells matched to `columns` by name. Absent cells are null."""
     fitting = records.where(F.array_size("cells") <= F.size("header"))
-    raw = fitting.select(
+    matched = fitting.select(
         "path",
         "record_no",
         F.substring_index("path", "/", 1).alias("source_entity"),
         *[F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns],
     )
-    unquoted = raw.withColumns({name: _unquoted(F.col(name)) for name in columns})
-    return unquoted.withColumns({name: null_if_in(F.col(name), null_markers) for name in columns})
+    return matched.withColumns({name: null_if_in(F.col(name), null_markers) for name in columns})
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def audit_files(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _cells(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ",", -1))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -10,7 +10,7 @@ from lakegrade.operators.rules import Rule
 from lakegrade.operators.sql_rules import run_sql_rules
 from lakegrade.plans import quality
 from lakegrade.plans.inputs import AS_OF, rules_of
-from tests.support import cleansed, run_sql, tuples
+from tests.support import cleansed, run_sql, specified, tuples
 
 SOUTH = "so'uth \\"
 ERROR = (-1, -1)
@@ -23,10 +23,13 @@ TEXTS = {
     "SELECT COUNT(*) FROM {table} WHERE '<' || description = '<{expected_country}'": (1, 1),
     "SELECT COUNT(*) FROM {table} WHERE CAST(_ingested_at AS DATE) = {today}": (1, 0),
     "SELECT COUNT(*) FROM {table} WHERE {table}.claim_id RLIKE '^x{1}$'": (0, 1),
-    "SELECT COUNT(*) FROM {table} WHERE CAST(claim_id AS INT) > 0": (2, -1),
     "SELECT COUNT(*) FROM {table} WHERE true GROUP BY description": (-1, 1),
     "SELECT COUNT(*) FROM {table} WHERE customer_id IN (SELECT customer_id FROM {customer_table})": (0, 1),
     "WITH mine AS (SELECT * FROM {table}) SELECT sum(1.0) FROM mine": (2, 1),
+    "SELECT count(*) FROM (SELECT claim_id FROM {table} GROUP BY claim_id HAVING count(*) > 1) repeats": (1, 0),
+    "SELECT count(*) FROM (SELECT * FROM {table} t ORDER BY t.row_id LIMIT 1)": (1, 1),
+    "SELECT count(*) FROM {table} HAVING count(*) > 1": (2, -1),
+    "SELECT max(row_id) FROM {table} WHERE claim_id = 'x'": (-1, 3),
     "SELECT COUNT(*) FROM {table} WHERE claim_id IS NULL extra": ERROR,
     "SELECT COUNT(*) FROM {table} WHERE true) OR (true": ERROR,
     "SELECT COUNT(*) FROM {table} WHERE broker IS NULL": ERROR,
@@ -43,9 +46,12 @@ TEXTS = {
     "SELECT count(*) FROM (SELECT TRANSFORM(claim_id) USING 'cat' FROM {table})": ERROR,
     None: ERROR,
 }
+FAILS_ON_ONE_ROW = {"SELECT COUNT(*) FROM {table} WHERE CAST(claim_id AS INT) > 0": (2, -1)}
 
 
-def test_each_rule_stands_or_falls_alone(spark):
+@pytest.mark.parametrize("spoil_shared_scan", [False, True])
+def test_each_rule_stands_or_falls_alone(spark, spoil_shared_scan):
+    texts = TEXTS | FAILS_ON_ONE_ROW if spoil_shared_scan else TEXTS
     spark.range(1).createOrReplaceTempView("bystander")
     claims = [
         {"claim_id": "1", "customer_id": "c", "description": "", "_ingested_at": "2024-02-01 00:30:00"},
@@ -57,11 +63,11 @@ def test_each_rule_stands_or_falls_alone(spark):
         CUSTOMER: cleansed(spark, CUSTOMER, [{"customer_id": "c", "source_entity": SOUTH}]),
     }
     entities = literal_table(spark, [(SOUTH, "l'${île}")], "entity string, country string")
-    results = run_sql_rules(silver, [Rule(str(text), "claims", sql_text=text) for text in TEXTS], entities, AS_OF)
+    results = run_sql_rules(silver, [Rule(str(text), "claims", sql_text=text) for text in texts], entities, AS_OF)
 
     rows = tuples(results, "check_name", "entity", "rows_failed", "status", "error")
     counts = {(name, entity): failed for name, entity, failed, _, _ in rows}
-    assert {text: (counts[str(text), "north"], counts[str(text), SOUTH]) for text in TEXTS} == TEXTS
+    assert {text: (counts[str(text), "north"], counts[str(text), SOUTH]) for text in texts} == texts
     assert all((status == "ERROR") == (failed == -1) == bool(error) for _, _, failed, status, error in rows)
     assert [table.name for table in spark.catalog.listTables()] == ["bystander"]
     spark.catalog.dropTempView("bystander")
@@ -104,3 +110,12 @@ def test_results_equal_running_each_text_on_each_entity_alone(spark, sample_dir,
 def test_the_standard_pack_runs_as_sql(spark, awkward_dir):
     broken = quality.declared_sql_rules(spark, awkward_dir).where("status = 'ERROR'").select("domain", "check_name")
     assert set(tuples(broken)) == {("claims", "customer_kyc_expired")}
+
+
+def test_drift_lists_exactly_the_disagreements(spark, data_dir):
+    columns = ("entity", "check_name", "rows_failed")
+    by_sql = {row[:2]: row[2] for row in tuples(quality.declared_sql_rules(spark, data_dir), *columns)}
+    by_check = [tuple(map(row.get, columns)) for row in specified(data_dir, "quality_run") if row["status"] != "ERROR"]
+    expected = sorted((*row, by_sql[row[:2]]) for row in by_check if row[2] != by_sql[row[:2]])
+    drift = quality.rule_sql_drift(spark, data_dir)
+    assert tuples(drift, "entity", "check_name", "failed_by_check", "failed_by_sql") == expected != []
