@@ -144,7 +144,8 @@ def estimate_failures(
     """Estimate the failure rates of the row checks from a sample. Rows outside it are counted but never cleansed."""
     failures = {name: check.fails for name, check in checks.items() if isinstance(check, RowCheck)}
     sample = rows.where(bernoulli(F.col("row_id"), fraction, seed, "preview")).groupBy(by)
-    sampled = sample.agg(F.count("*").alias("sample_rows"), *[F.count_if(c).alias(name) for name, c in failures.items()])
+    failed = [F.count_if(fails).alias(name) for name, fails in failures.items()]
+    sampled = sample.agg(F.count("*").alias("sample_rows"), *failed)
     counts = rows.groupBy(by).agg(F.count("*").alias("rows_total")).join(sampled, by, "left").fillna(0)
     per_check = long_form("check_name", {name: {"sample_failed": F.col(name)} for name in failures})
     return counts.select("*", per_check).select(

@@ -19,7 +19,7 @@ def to_euros(rows: DataFrame, rates: DataFrame, amount: str = "amount") -> DataF
 
 
 def reconcile(converted: DataFrame, keys: Sequence[str], delivered: str, tolerance: float = 0.01) -> DataFrame:
-    """Per group, count the rows whose `delivered` euros miss `amount_eur` by more than the tolerance, and net the gaps."""
+    """Per group, count the rows whose `delivered` euros miss `amount_eur` beyond the tolerance, and net the gaps."""
     gap = F.col("_gap")
     mismatch = F.when(F.abs(gap) > tolerance, gap)
     return (

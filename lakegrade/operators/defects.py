@@ -46,7 +46,7 @@ def pick_exactly(
     """For each named quota, pick exactly that many rows of every group, at random and without replacement.
 
     Adds the boolean column `<name>` and the group's number of picks as `n_<name>`. Every row draws a lot from its
-    identity, and the lowest lots win. Only the last winning lot of each group is looked up, so rows stay where they are.
+    identity, and the lowest lots win. Only each group's last winning lot is looked up, so rows stay where they are.
     """
     lots = {name: F.struct(uniform(F.col(identity), seed, name).alias("draw"), identity) for name in quotas}
     eligible = {name: F.lit(True) if quota.eligible is None else quota.eligible for name, quota in quotas.items()}

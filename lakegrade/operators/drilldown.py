@@ -49,4 +49,4 @@ def drill_down(questions: DataFrame, run: DataFrame, entities: DataFrame, previe
     answers = join_null_safe(matching.groupBy(*filters).agg(F.count("*").alias("n_matches")), previews, filters)
 
     found = join_null_safe(asked.drop("_text"), broadcast_if_small(answers), filters, "left")
-    return found.withColumns({"n_matches": F.coalesce("n_matches", F.lit(0)), "preview": F.coalesce("preview", F.array())})
+    return found.fillna({"n_matches": 0}).withColumn("preview", F.coalesce("preview", F.array()))

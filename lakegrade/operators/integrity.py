@@ -66,8 +66,8 @@ def flag_orphans(
 def explain_orphans(children: DataFrame, parents: DataFrame, key: str, by: str = DELIVERED_BY) -> DataFrame:
     """The child rows without a parent in their entity, each with the likeliest `cause`.
 
-    That is 'no_id'; 'untidy_id' if the entity has the parent apart from case and padding; 'other_entity' if only another
-    entity has it; or else 'unknown_id'.
+    That is 'no_id'; 'untidy_id' if the entity has the parent apart from case and padding; 'other_entity' if only
+    another entity has it; or else 'unknown_id'.
     """
     tidy = F.lower(strip(F.col(key)))
     orphans = flag_orphans(children, parents, [key, by], "_orphan").where("_orphan").withColumn("_tidy", tidy)

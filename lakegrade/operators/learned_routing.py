@@ -22,7 +22,8 @@ def with_labels(questions: DataFrame) -> DataFrame:
     """Add the `label` that the recorded reply gives, and a `split` that holds out every fifth labelled question."""
     labelled = questions.withColumn("label", opinion(F.col("router_reply")))
     held_out = F.col("question_id") % TEST_EVERY == 0
-    return labelled.withColumn("split", F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train"))
+    split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
+    return labelled.withColumn("split", split)
 
 
 def train_router(labelled: DataFrame, path: str) -> None:
@@ -31,14 +32,15 @@ def train_router(labelled: DataFrame, path: str) -> None:
     priors = literal_table(labelled.sparkSession, [("", name) for name in CLASSES], "question string, label string")
     examples = labelled.where(F.col("split") == "train").select("question", "label").unionByName(priors)
     numbered = examples.withColumn("label", F.array_position(F.lit(list(CLASSES)), F.col("label")) - 1)
-    NaiveBayes(smoothing=0.1, featuresCol="_features").fit(_with_features(numbered)).write().overwrite().save(path)
+    NaiveBayes(featuresCol="_features").fit(_with_features(numbered)).write().overwrite().save(path)
 
 
 def predict_routes(questions: DataFrame, path: str) -> DataFrame:
     """Add the stored model's `predicted` strategy and its `probability`."""
     scored = NaiveBayesModel.load(path).transform(_with_features(questions))
     predicted = F.lit(list(CLASSES))[F.col("prediction").cast("int")].alias("predicted")
-    return scored.select(*questions.columns, predicted, F.array_max(vector_to_array("probability")).alias("probability"))
+    probability = F.array_max(vector_to_array("probability")).alias("probability")
+    return scored.select(*questions.columns, predicted, probability)
 
 
 def held_out_accuracy(predictions: DataFrame, *routers: str) -> DataFrame:

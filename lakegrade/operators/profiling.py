@@ -80,7 +80,7 @@ def completeness(bronze: DataFrame, domain: Domain) -> DataFrame:
 def lost_values(bronze: DataFrame, domain: Domain) -> DataFrame:
     """The delivered values that cleansing turns into null, counted per entity, column and `shape`, with an example.
 
-    In a shape every digit is a 9 and every run of letters an 'a', so one wrong format is one row however often it comes.
+    In a shape every digit is a 9 and every run of letters an 'a', so a wrong format is one row however often it comes.
     """
     cells = {
         name: {"value": F.when(converted(name, conversion).isNull(), F.col(name))}

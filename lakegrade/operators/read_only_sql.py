@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from lakegrade.concurrency import reason
 # Parts of a query that run outside code, or that name a table or function only once the query is analysed.
 _UNSAFE_NODES = ("ScriptTransformation", "PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier")
 _UNSAFE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+_NAMED_WINDOWS = "WithWindowDefinition"
 
 
 class RefusedQuery(ValueError):
@@ -23,7 +25,7 @@ class RefusedQuery(ValueError):
 
 
 def checked_query(spark: SparkSession, text: str | None, tables: Collection[str] | None = None) -> str:
-    """Return the text without a closing semicolon if it is one read-only query, over `tables` alone if they are given."""
+    """Return the text without a closing semicolon if it is one read-only query, over no others than any `tables`."""
     query = (text or "").strip().rstrip("; \t\r\n")
     if not query:
         raise RefusedQuery("there is no SQL text")
@@ -32,11 +34,9 @@ def checked_query(spark: SparkSession, text: str | None, tables: Collection[str]
     except ParseException as error:
         raise RefusedQuery(f"not a valid read-only query: {reason(error)}") from None
 
-    nodes: list[dict] = []
-    json.loads(plan.toJSON(), object_hook=lambda node: nodes.append(node) or node)
-    for node in nodes:
-        kind = node.get("class", "").rpartition(".")[2]
-        if kind in _UNSAFE_NODES or (kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in _UNSAFE_FUNCTIONS):
+    for kind, node in _nodes(plan):
+        calls_out = kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in _UNSAFE_FUNCTIONS
+        if calls_out or kind in _UNSAFE_NODES:
             raise RefusedQuery("the query could run code outside Spark SQL")
         if kind == "UnresolvedRelation" and tables is not None:
             name = _parts(node["multipartIdentifier"])
@@ -75,5 +75,41 @@ def temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Ite
             spark.catalog.dropTempView(view)
 
 
+def _nodes(plan: JavaObject) -> list[tuple[str, dict]]:
+    """The kind and fields of every operator and expression of a parsed query, at any depth."""
+    nodes = _described(plan)
+    # The JSON form of a plan leaves out what its WINDOW clauses define.
+    if any(kind == _NAMED_WINDOWS for kind, _ in nodes):
+        inside = [node for window in _named_windows(plan) for node in _described(window)]
+        if any(kind == _NAMED_WINDOWS for kind, _ in inside):
+            raise RefusedQuery("a WINDOW clause within another cannot be checked")
+        nodes += inside
+    return nodes
+
+
+def _described(tree: JavaObject) -> list[tuple[str, dict]]:
+    nodes = []
+
+    def note(fields: dict) -> dict:
+        nodes.append((fields.get("class", "").rpartition(".")[2], fields))
+        return fields
+
+    json.loads(tree.toJSON(), object_hook=note)
+    return nodes
+
+
+def _named_windows(plan: JavaObject) -> Iterator[JavaObject]:
+    if plan.nodeName() == _NAMED_WINDOWS:
+        yield from _items(plan.windowDefinitions().values())
+    for child in [*_items(plan.children()), *_items(plan.innerChildren())]:
+        yield from _named_windows(child)
+
+
+def _items(collection: JavaObject) -> Iterator[JavaObject]:
+    remaining = collection.iterator()
+    while remaining.hasNext():
+        yield remaining.next()
+
+
 def _parts(printed_name: str) -> list[str]:
     return printed_name[1:-1].lower().split(", ")

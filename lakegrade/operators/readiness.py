@@ -63,7 +63,8 @@ def readiness_gains(log: DataFrame, weights: Mapping[str, float] = DIMENSION_WEI
         }
     )
     gain = F.col("_missed") / F.sum("_weight").over(Window.partitionBy(*scope))
-    return weighed.select(*scope, "check_name", "check_category", gain.alias("readiness_gain")).where("readiness_gain > 0")
+    gains = weighed.select(*scope, "check_name", "check_category", gain.alias("readiness_gain"))
+    return gains.where("readiness_gain > 0")
 
 
 def band(score: Column) -> Column:

@@ -26,7 +26,7 @@ def keywords_from(table: DataFrame) -> Keywords:
 
 
 def classify(questions: DataFrame, keywords: Keywords) -> DataFrame:
-    """Add the number of each list's keywords that occur in `question`, and the `strategy` and `confidence` they give."""
+    """Add how many of each list's keywords occur in `question`, and the `strategy` and `confidence` that follow."""
     lists = {name: F.lit(list(keywords.get(name, ()))).cast("array<string>") for name in STRATEGIES}
     counted = questions.withColumn("_text", folded(F.col("question"))).withColumns(
         {f"{name}_hits": F.size(F.filter(words, lambda w: F.col("_text").contains(w))) for name, words in lists.items()}

@@ -94,7 +94,8 @@ def _sharing_a_signature(entries: DataFrame) -> DataFrame:
 
     runs = names.withColumn("starts", F.filter(F.sequence(F.lit(1), F.length(name) + 1), begins_run))
     later = F.array_union(F.array(first + 1), F.slice("starts", F.col("run") + 2, F.size("starts")))
-    remainder = F.concat(F.left(name, first - 1), name.substr(first + 1, second - first - 1), F.substr(name, second + 1))
+    middle = F.substring(name, first + 1, second - first - 1)
+    remainder = F.concat(F.left(name, first - 1), middle, F.substr(name, second + 1))
     signed = (
         runs.select("*", F.posexplode_outer("starts").alias("run", "first"))
         .withColumn("second", F.explode(later))

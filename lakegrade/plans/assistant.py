@@ -51,7 +51,7 @@ def embed_with_sentence_model(
 def index_knowledge_base(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """The stored search index, built first if it is empty: from a `folder` of Markdown files, or from `kb_documents`."""
+    """The stored search index, built first if it is empty, from a `folder` of Markdown files or `kb_documents`."""
     index = ChunkIndex(spark, output or new_folder(spark, "index"), word_encoder(spark, data_dir))
     return index.ensure_built(folder or read_table(spark, data_dir, "kb_documents"))
 
@@ -117,7 +117,7 @@ def build_prompts(spark: SparkSession, data_dir: str, output: str | None = None)
 def copilot_answers(
     spark: SparkSession, data_dir: str, output: str | None = None, connect: Connector = offline_answerer
 ) -> DataFrame:
-    """Each question's answer from the caller's language model, with its route, its sources and whether the call worked."""
+    """Each question's answer from the caller's language model, with its route, its sources and the call's status."""
     return answer_prompts(_prompts(spark, data_dir, output), connect).select(
         "question_id", "question", "answer", "strategy", "method", "confidence", "sources", "status", "error"
     )
@@ -126,7 +126,7 @@ def copilot_answers(
 def question_sql_results(
     spark: SparkSession, data_dir: str, output: str | None = None, connect: Connector = offline_sql_writer
 ) -> DataFrame:
-    """The result rows of the SQL that the caller's model writes, over the gold tables, for each question about figures."""
+    """For each question about figures, the result of the SQL that the caller's model writes over the gold tables."""
     warehouse = Lake(output or new_folder(spark, "lake")).warehouse(spark)
     log = read_table(spark, data_dir, "quality_log")
     stages.build_gold(spark, warehouse, all_silver(spark, data_dir), log)

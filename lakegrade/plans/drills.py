@@ -54,7 +54,7 @@ def inject_date_inversion(spark: SparkSession, data_dir: str, rate: float = 0.02
     """Date the report before the incident in an exact share of each entity's claims."""
     originals = {"incident_date": "incident_date", "original_declaration_date": "declaration_date"}
     picked = _picked(silver_of(spark, data_dir, CLAIMS), "dates", Quota(rate, F.bround), seed, **originals)
-    return defects.invert_dates(picked, "picked", "incident_date", "declaration_date", DAYS_REPORTED_EARLY)
+    return _reported_early(picked, "picked")
 
 
 def defect_detection(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
@@ -66,27 +66,30 @@ def defect_detection(spark: SparkSession, data_dir: str, output: str | None = No
         "claims_amount_positive": Quota(0.01, F.ceil, eligible=F.col("amount_is_valid")),
         "claims_date_coherence": Quota(0.02, F.ceil, eligible=F.col("dates_are_coherent")),
     }
-    damaged = store(
-        pick_exactly(claims, quotas, DELIVERED_BY, seed)
-        .transform(defects.blank, "claims_completeness_id", "claim_id")
-        .transform(defects.overwrite, "claims_status_valid", "status", "UNKNOWN")
-        .transform(defects.make_negative, "claims_amount_positive", [CLAIMS.amount, CLAIMS.amount_eur])
-        .transform(defects.invert_dates, "claims_date_coherence", "incident_date", "declaration_date", DAYS_REPORTED_EARLY),
-        output or new_folder(spark, "damaged-claims"),
-    )
+    damaged = pick_exactly(claims, quotas, DELIVERED_BY, seed)
+    damaged = defects.blank(damaged, "claims_completeness_id", "claim_id")
+    damaged = defects.overwrite(damaged, "claims_status_valid", "status", "UNKNOWN")
+    damaged = defects.make_negative(damaged, "claims_amount_positive", [CLAIMS.amount, CLAIMS.amount_eur])
+    damaged = _reported_early(damaged, "claims_date_coherence")
+    stored = store(damaged, output or new_folder(spark, "damaged-claims"))
 
     checks, rules = {name: standard_checks(CLAIMS, AS_OF)[name] for name in quotas}, rules_of(spark, data_dir)
-    before, after = (
-        grade_table(rows, checks, rules).withColumnsRenamed({"rows_failed": f"failed_{when}", "status": f"status_{when}"})
-        for when, rows in (("before", claims), ("after", damaged))
-    )
-    injected = damaged.groupBy(F.col(DELIVERED_BY).alias("entity")).agg(
-        long_form("check_name", {name: {"injected": F.count_if(name)} for name in quotas})
-    )
-    compared = before.join(after.drop("rows_total"), ["entity", "check_name"]).join(injected, ["entity", "check_name"])
-    return compared.select(
-        "entity", "check_name", "rows_total", "injected", "failed_before", "failed_after", "status_before", "status_after"
+    keys = ["entity", "check_name", "rows_total"]
+
+    def verdicts(rows: DataFrame, when: str) -> DataFrame:
+        graded = grade_table(rows, checks, rules)
+        return graded.selectExpr(*keys, f"rows_failed AS failed_{when}", f"status AS status_{when}")
+
+    injected = stored.groupBy(F.col(DELIVERED_BY).alias("entity")).agg(
+        F.count("*").alias("rows_total"),
+        long_form("check_name", {name: {"injected": F.count_if(name)} for name in quotas}),
     )
+    compared = injected.join(verdicts(claims, "before"), keys).join(verdicts(stored, "after"), keys)
+    return compared.select(*keys, "injected", "failed_before", "failed_after", "status_before", "status_after")
+
+
+def _reported_early(claims: DataFrame, picked: str) -> DataFrame:
+    return defects.invert_dates(claims, picked, "incident_date", "declaration_date", DAYS_REPORTED_EARLY)
 
 
 def _picked_emails(spark: SparkSession, data_dir: str, rate: float, seed: int, purpose: str) -> DataFrame:

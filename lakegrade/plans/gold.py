@@ -92,7 +92,9 @@ def log_read_fallback(spark: SparkSession, data_dir: str, output: str | None = N
     log, warehouse = read_table(spark, data_dir, "quality_log"), lake.warehouse(spark)
     warehouse.connect()
     together(
-        spark, lambda: warehouse.replace_table(stages.LOG_TABLE, log), lambda: write_report(latest_run(log), lake.report)
+        spark,
+        lambda: warehouse.replace_table(stages.LOG_TABLE, log),
+        lambda: write_report(latest_run(log), lake.report),
     )
 
     def checks_by_status(checks: DataFrame) -> DataFrame:

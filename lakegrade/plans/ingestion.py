@@ -33,7 +33,9 @@ CLAIM_KEY = ("claim_id", DELIVERED_BY)
 CLAIM_VERSION = ("_ingested_at", "path", "row_id")
 
 
-def silver_customer(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def silver_customer(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Type, clean and flag the customers, marking repeated persons, and store them by entity."""
     return _stored_silver(spark, data_dir, CUSTOMER, output, as_of)
 
@@ -43,7 +45,9 @@ def silver_claims(spark: SparkSession, data_dir: str, output: str | None = None,
     return _stored_silver(spark, data_dir, CLAIMS, output, as_of)
 
 
-def silver_policies(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def silver_policies(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Type, clean and flag the policies, add their duration, and store them by entity."""
     return _stored_silver(spark, data_dir, POLICIES, output, as_of)
 
@@ -143,7 +147,9 @@ def term_dates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
     )
 
 
-def _stored_silver(spark: SparkSession, data_dir: str, domain: Domain, output: str | None, as_of: datetime) -> DataFrame:
+def _stored_silver(
+    spark: SparkSession, data_dir: str, domain: Domain, output: str | None, as_of: datetime
+) -> DataFrame:
     output = output or new_folder(spark, f"silver-{domain.name}")
     return store_by_entity(silver_of(spark, data_dir, domain, as_of), output)
 

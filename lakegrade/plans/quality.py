@@ -72,7 +72,7 @@ def log_append(
     run_id: str = RUN_ID,
     attempts: int = 2,
 ) -> DataFrame:
-    """Import the past log, append a new run and list the stored runs. Further `attempts`, as after a stop, add nothing."""
+    """Import the past log, append a new run and list the stored runs. Further `attempts` at appending add nothing."""
     history = LogHistory(spark, output or new_folder(spark, "log-history"))
 
     def append_run() -> None:
@@ -151,7 +151,11 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = all_silver(spark, data_dir)
     children = stack(
         silver[domain].select(
-            F.lit(domain.name).alias("domain"), "row_id", DELIVERED_BY, F.col(domain.key).alias("record_id"), "customer_id"
+            F.lit(domain.name).alias("domain"),
+            "row_id",
+            DELIVERED_BY,
+            F.col(domain.key).alias("record_id"),
+            "customer_id",
         )
         for domain in (CLAIMS, POLICIES)
     )

@@ -35,7 +35,9 @@ KPI_TABLES = {
 # The views run inside the warehouse, so they keep to standard SQL. Some databases store Spark's text as large objects,
 # which cannot be grouped, hence the casts.
 _SUMMARY_KEYS = "`entity`, `domain`, `check_level`, `check_category`, `status`"
-_LOG_TEXTS = ", ".join(f"CAST({name} AS VARCHAR(1000)) AS {name}" for name in [*_SUMMARY_KEYS.split(", "), "`executed_at`"])
+_LOG_TEXTS = ", ".join(
+    f"CAST({name} AS VARCHAR(1000)) AS {name}" for name in [*_SUMMARY_KEYS.split(", "), "`executed_at`"]
+)
 _LOG = f"(SELECT {_LOG_TEXTS}, `rows_failed`, `failed_pct` FROM {{{LOG_TABLE}}}) results"
 _PASSED, _WARNED, _FAILED = (f"COUNT(CASE WHEN `status` = '{grade}' THEN 1 END)" for grade in ("PASS", "WARN", "FAIL"))
 _SCORE = f"""COUNT(*) AS `total_checks`, {_PASSED} AS `nb_pass`, {_WARNED} AS `nb_warn`, {_FAILED} AS `nb_fail`,

@@ -64,7 +64,8 @@ class ChunkIndex:
         )
         new_text = F.isnotnull("text") & ~F.col("text").eqNullSafe(F.col("was.text"))
         payload = F.struct("source", "chunk_index", "total_chunks", "text", "embedding", new_text.alias("new_text"))
-        plan = checkpointed(compared.select("id", action.alias("action"), F.when(action != "keep", payload).alias("to")))
+        change = F.when(action != "keep", payload).alias("to")
+        plan = checkpointed(compared.select("id", action.alias("action"), change))
 
         changes = plan.where(F.col("action") != "keep").select("id", "to.*", F.isnull("to.text").alias(DELETED))
         encoded = self._embed(changes.where("new_text").drop("embedding")).select(*changes.columns)

@@ -58,7 +58,8 @@ class CatalogWarehouse:
         self.location = location
 
     def connect(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(self.database)} LOCATION '{escaped(self.location)}'")
+        name, location = quoted_name(self.database), escaped(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
     def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         writer = rows.write.format("parquet").options(path=f"{self.location}/{name}", partitionOverwriteMode="static")
@@ -119,7 +120,8 @@ class JdbcWarehouse:
     def create_view(self, name: str, query: str) -> None:
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            connection.createStatement().execute(f"CREATE VIEW {name} AS {_name_tables(query, str).replace('`', quote)}")
+            in_dialect = _name_tables(query, str).replace("`", quote)
+            connection.createStatement().execute(f"CREATE VIEW {name} AS {in_dialect}")
 
     def drop_view(self, name: str) -> None:
         with self._connection() as connection:

@@ -27,10 +27,8 @@ class StreamJob:
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries where they last stopped, under a trigger such as `processingTime="1 minute"`."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.output}/progress/{name}")
-            for name, writer in self.writers.items()
-        ]
+        timed = {name: writer.trigger(**trigger) if trigger else writer for name, writer in self.writers.items()}
+        return [writer.start(checkpointLocation=f"{self.output}/progress/{name}") for name, writer in timed.items()]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

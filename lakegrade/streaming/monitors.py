@@ -26,7 +26,9 @@ _SCOREBOARD_SCHEMA = (
 )
 
 
-def keep_scoreboard(bronze: DataFrame, domain: Domain, rules: Sequence[Rule], output: str, as_of: datetime) -> StreamJob:
+def keep_scoreboard(
+    bronze: DataFrame, domain: Domain, rules: Sequence[Rule], output: str, as_of: datetime
+) -> StreamJob:
     """Keep the grades of the standard claim or policy rules over all rows received so far.
 
     Each batch adds its counts to the stored ones. The board notes the last batch in each row, so none is added twice.

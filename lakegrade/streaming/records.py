@@ -49,7 +49,7 @@ def flag_seen_customers(bronze: DataFrame, output: str, as_of: datetime) -> Stre
 
 
 def keep_current_versions(bronze: DataFrame, domain: Domain, output: str, as_of: datetime) -> StreamJob:
-    """Keep each id's newest silver row (ties: the greatest `row_id`) and its `n_versions`. Rows without an id go aside."""
+    """Keep each id's newest silver row (ties: the greatest `row_id`) and `n_versions`. Rows without id go aside."""
     silver, keys, version = cleanse_rows(bronze, domain, as_of), [domain.key, DELIVERED_BY], ["_ingested_at", "row_id"]
     payload = [name for name in silver.columns if name not in keys + version]
     current = (
@@ -67,7 +67,7 @@ def keep_current_versions(bronze: DataFrame, domain: Domain, output: str, as_of:
 
 
 def track_orphans(children: DataFrame, customers: DataFrame, domain: Domain, output: str) -> StreamJob:
-    """Keep the list of arriving policies or claims whose customer has not come, clearing them when the customer does."""
+    """Keep the list of arriving policies or claims whose customer has not come, until the customer does."""
     keys = ["customer_id", "source_entity"]
     waiting = children.select("row_id", "source_entity", domain.key, "customer_id")
     pending = LiveTable(children.sparkSession, f"{output}/pending", waiting.schema, ["row_id"])

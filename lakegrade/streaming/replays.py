@@ -33,7 +33,8 @@ def stream_silver_claims(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Cleanse claims as their files land, writing each row to silver exactly once."""
-    return replay(spark, data_dir, ["bronze_claims"], partial(records.append_silver, domain=CLAIMS, as_of=as_of), output)
+    job = partial(records.append_silver, domain=CLAIMS, as_of=as_of)
+    return replay(spark, data_dir, ["bronze_claims"], job, output)
 
 
 def stream_duplicate_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,7 +101,8 @@ def replay(
     again, so a backfill that stopped can simply be called once more.
     """
     output = output or new_folder(spark, "stream")
-    job = define_job(*[read_arrivals(spark, f"{output}/landing/{name}", SCHEMAS[name]) for name in tables], output=output)
+    streams = [read_arrivals(spark, f"{output}/landing/{name}", SCHEMAS[name]) for name in tables]
+    job = define_job(*streams, output=output)
 
     def cut(name: str) -> list[DataFrame]:
         return in_batches(read_table(spark, data_dir, name), F.expr(_ARRIVAL_ORDER.get(name, "row_id")), batches)

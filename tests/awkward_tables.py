@@ -1,4 +1,4 @@
-"""A small data folder in which nearly every value is awkward. All of it, corrupt text included, is made up for tests."""
+"""A small data folder in which nearly every value is awkward. All of it, corrupt text too, is made up for tests."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ _AMOUNTS = ["1.005", "2.675", "0.125", "-0.001", "0", "+7.", ".5", " 1.5E2 ", "5
 _AMOUNTS += ["10", "11", "12", "13", "14.50", "123456789012.345", "1e999", "12,5", "inf", "NaN", "1d", "0x1F", "", None]
 _NAMES = ["Ana", "Ana", "ana", "Anna", " Ána ", "An a", "A😀a", "Bo", "", "None", None]
 _IDS = ["hot"] * 12 + [f"id{number}" for number in range(24)] + ["ID1", " id1", "", "None", None]
-_TEXTS = ['say "hi", ok', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", " padded\t", "#x", "0012", "", "nan", None]
+_TEXTS = ['say "hi", ok', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", " padded\t"]
+_TEXTS += ["#x", "0012", "", "nan", None]
 
 _CHOICES = {
     "customer_id": _IDS,

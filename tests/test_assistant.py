@@ -61,7 +61,8 @@ def test_prompts_hold_the_blocks_of_their_route(spark, data_dir):
             data = row["prompt"].split("\n\n")[0]
             assert data.startswith("=== DONNÉES DATA QUALITY ===\n")
             assert data.endswith("\n".join([f" {detail['n_matches']}", *detail["preview"]]))
-            assert all(f"{f['total_checks']} contrôles, PASS {f['nb_pass']} ({f['pass_pct']} %)" in data for f in figures)
+            for figure in figures:
+                assert "{total_checks} contrôles, PASS {nb_pass} ({pass_pct} %)".format(**figure) in data
             blocks.insert(0, data)
         question = f"=== QUESTION DE L'UTILISATEUR ===\n{questions[key]['question'] or ''}"
         assert row == {
@@ -136,7 +137,8 @@ def test_only_reads_of_the_offered_tables_run(spark, sample_dir):
 
 def test_questions_about_figures_are_answered_from_gold(spark, sample_dir):
     rows = records(assistant.question_sql_results(spark, sample_dir))
-    about_figures = {row["question_id"] for row in specified(sample_dir, "route_with_fallback") if row["strategy"] != "rag"}
+    routes = specified(sample_dir, "route_with_fallback")
+    about_figures = {row["question_id"] for row in routes if row["strategy"] != "rag"}
     assert {row["question_id"] for row in rows} == about_figures
     assert {row["status"] for row in rows} == {"success", "fallback"}
     scores = {tuple(json.loads(row["result"]).values()) for row in rows if "group_dashboard" in row["sql_text"]}

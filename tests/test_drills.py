@@ -37,7 +37,8 @@ def test_copies_differ_only_in_their_id(spark, data_dir):
     assert_same_rows(result.where("NOT is_copy").drop("is_copy"), bronze)
     copies, originals = records(result.where("is_copy").drop("is_copy")), {row["row_id"]: row for row in bronze}
     sizes = Counter(row["source_entity"] for row in bronze)
-    assert Counter(row["source_entity"] for row in copies) == Counter({name: size // 50 for name, size in sizes.items()})
+    quotas = Counter({entity: size // 50 for entity, size in sizes.items()})
+    assert Counter(row["source_entity"] for row in copies) == quotas
     assert all(row | {"customer_id": None} == originals[row["row_id"]] | {"customer_id": None} for row in copies)
     assert len({row["customer_id"] for row in copies} - {row["customer_id"] for row in bronze} - {None}) == len(copies)
 
@@ -45,7 +46,8 @@ def test_copies_differ_only_in_their_id(spark, data_dir):
 def test_unknown_products(spark, data_dir):
     rows = records(drills.inject_constant(spark, data_dir))
     assert_picks(rows, lambda size: max(size // 200, 1))
-    assert all(row["product_type"] == ("UNKNOWN_PRODUCT" if row["picked"] else row["original_product_type"]) for row in rows)
+    for row in rows:
+        assert row["product_type"] == ("UNKNOWN_PRODUCT" if row["picked"] else row["original_product_type"])
 
 
 def test_negative_premiums(spark, data_dir):

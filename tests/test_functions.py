@@ -21,7 +21,8 @@ CASES = {
         " 2024-02-29  ": date(2024, 2, 29),
         "0001-01-01": date.min,
         "9999-12-31": date.max,
-        **dict.fromkeys(["2023-02-29", "2023-07", "2023-7-1", "20230701", "0000-01-01", "2023-07-01\n", "2023-07-01 x"]),
+        **dict.fromkeys(["2023-02-29", "2023-07", "2023-7-1", "20230701", "0000-01-01"]),
+        **dict.fromkeys(["2023-07-01\n", "2023-07-01 x"]),
     },
     parsing.parse_timestamp: {
         "2023-03-12 02:30:00": utc(2023, 3, 12, 2, 30),
@@ -76,7 +77,8 @@ def test_terms(spark):
     days = [(date(2020, 2, 29),), (date(9999, 1, 1),), (None,)]
     today = date(2024, 2, 1)
     assert evaluate(spark, dates.anniversary(F.col("day")), days, "day date") == [date(2021, 2, 28), None, None]
-    assert evaluate(spark, dates.deadline(F.col("day"), 30, today), days, "day date") == [date(2020, 3, 30), today, None]
+    deadlines = evaluate(spark, dates.deadline(F.col("day"), 30, today), days, "day date")
+    assert deadlines == [date(2020, 3, 30), today, None]
 
 
 def test_times_are_shown_in_utc(spark):

@@ -63,9 +63,10 @@ def test_a_sample_previews_the_failure_rates(spark, data_dir):
         for row in rows:
             truth = exact[row["entity"], row["check_name"]]
             assert row["rows_total"] == truth["rows_total"]
-            for seen, whole in ((row["sample_rows"], truth["rows_total"]), (row["sample_failed"], truth["rows_failed"])):
+            size, failed = row["sample_rows"], row["sample_failed"]
+            for seen, whole in ((size, truth["rows_total"]), (failed, truth["rows_failed"])):
                 assert abs(seen - fraction * whole) <= (2 + 5 * math.sqrt(fraction * whole) if 0 < fraction < 1 else 0)
-            assert row["estimated_pct"] == (100 * row["sample_failed"] / row["sample_rows"] if row["sample_rows"] else None)
+            assert row["estimated_pct"] == (100 * failed / size if size else None)
 
 
 @given(st.lists(st.tuples(st.sampled_from(["a", None]), st.integers(-30, 30)), min_size=10, max_size=80))

@@ -30,7 +30,13 @@ def chunks_of(spark, text, **options):
 
 @pytest.mark.parametrize(
     ("paragraphs", "lengths"),
-    [([299, 299], [600]), ([300, 299], [300, 299]), ([5, 1050, 5], [5, 600, 550, 50, 5]), ([600, 1], [600, 1]), ([0], [])],
+    [
+        ([299, 299], [600]),
+        ([300, 299], [300, 299]),
+        ([5, 1050, 5], [5, 600, 550, 50, 5]),
+        ([600, 1], [600, 1]),
+        ([0], []),
+    ],
 )
 def test_chunk_lengths(spark, paragraphs, lengths):
     assert list(map(len, chunks_of(spark, " \n\n".join("😀" * length for length in paragraphs)))) == lengths
@@ -73,7 +79,8 @@ def test_a_sentence_model_receives_batches_of_texts(spark):
 
 def test_every_chunk_and_question_is_encoded_by_the_model(spark, awkward_dir):
     texts = {("chunk", row["id"]): row["text"] for row in specified(awkward_dir, "chunk_documents")}
-    texts |= {("question", str(q["question_id"])): q["question"] for q in records(read_table(spark, awkward_dir, "questions"))}
+    for row in records(read_table(spark, awkward_dir, "questions")):
+        texts["question", str(row["question_id"])] = row["question"]
     rows = tuples(assistant.embed_with_sentence_model(spark, awkward_dir))
     assert len(rows) == len(texts)
     for kind, key, embedding in rows:
@@ -109,7 +116,8 @@ def test_a_refresh_encodes_only_new_text(spark, tmp_path):
     index_stamping(1).rebuild(documents(spark, same="x", grown="one", edited="old", gone="x"))
     present = documents(spark, same="x", grown="one\n\ntwo", edited="new")
     index = index_stamping(2)
-    assert tuples(index.refresh(present).join(index.read(), "id", "left"), "id", "action", "total_chunks", "embedding") == [
+    outcome = index.refresh(present).join(index.read(), "id", "left")
+    assert tuples(outcome, "id", "action", "total_chunks", "embedding") == [
         ("edited__chunk_000", "update", 1, [2.0]),
         ("gone__chunk_000", "delete", None, None),
         ("grown__chunk_000", "update", 2, [1.0]),

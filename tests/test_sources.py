@@ -93,12 +93,14 @@ def test_overlong_records_are_stored_aside(spark, sample_dir, tmp_path):
     audited = ingestion.claim_files_audit(spark, sample_dir).agg(F.sum("n_records"), F.sum("n_long")).first()
     aside = spark.read.parquet(str(tmp_path))
     assert aside.count() == audited[1] > 0
-    assert accepted.select("path", "record_no").union(aside.select("path", "record_no")).distinct().count() == audited[0]
+    numbers = accepted.select("path", "record_no").union(aside.select("path", "record_no"))
+    assert numbers.distinct().count() == audited[0]
 
 
 def test_refreshing_one_entity_leaves_the_files_of_others(spark, tmp_path):
     path = tmp_path / "claims"
-    store_by_entity(cleansed(spark, CLAIMS, [{"claim_id": "old"}, {"claim_id": "kept", "source_entity": "007"}]), str(path))
+    delivered = [{"claim_id": "old"}, {"claim_id": "kept", "source_entity": "007"}]
+    store_by_entity(cleansed(spark, CLAIMS, delivered), str(path))
     before = data_files(path / f"{DELIVERED_BY}=007")
     for _ in range(2):
         store_by_entity(cleansed(spark, CLAIMS, [{"claim_id": "new"}]), str(path), keep_others=True)
@@ -113,7 +115,7 @@ def test_refreshing_one_entity_leaves_the_files_of_others(spark, tmp_path):
 def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), "id bigint", ["id"])
     table.replace(spark.range(2))
-    failing = spark.range(10, 20).select(F.when(F.col("id") < 19, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(10, 20).selectExpr("if(id < 19, id, raise_error('stop')) AS id")
     for write in (table.replace, table.upsert):
         with pytest.raises(SPARK_ERRORS):
             write(failing)
@@ -125,7 +127,8 @@ def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path):
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     model = {}
     for step in range(8):
-        changes = [(key, step, (step + len(key or "")) % 3 == 0) for key in (None, "a", "bb", "ccc")[step % 2 :: 1 + step % 3]]
+        keys = (None, "a", "bb", "ccc")[step % 2 :: 1 + step % 3]
+        changes = [(key, step, (step + len(key or "")) % 3 == 0) for key in keys]
         table = LiveTable(spark, str(tmp_path), "key string, value int", ["key"], max_batches=3)
         table.upsert(literal_table(spark, changes, "key string, value int, _deleted boolean"))
         model |= {key: None if deleted else value for key, value, deleted in changes}
@@ -159,7 +162,7 @@ def test_appending_a_run_replaces_that_run_alone(spark, tmp_path):
 
 def test_settings_from_yaml(spark, tmp_path):
     (tmp_path / "group.yaml").write_text("entities:\n  south: {country: Sud}\n  north: {size: 3}\nfx_rates: {EUR: 1}\n")
-    (tmp_path / "rules.yaml").write_text("claims:\n  entity_local:\n    - {name: mine, entity: north, fail_threshold: 1}\n")
+    (tmp_path / "rules.yaml").write_text("claims: {entity_local: [{name: mine, entity: north, fail_threshold: 1}]}")
     entities = settings.load_entities(spark, tmp_path / "group.yaml")
     assert tuples(entities, "list_order", "entity", "country") == [(1, "south", "Sud"), (2, "north", None)]
     assert tuples(settings.load_fx_rates(spark, tmp_path / "group.yaml")) == [("EUR", 1.0)]

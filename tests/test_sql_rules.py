@@ -6,6 +6,7 @@ import pytest
 from lakegrade import specifications
 from lakegrade.domains import CLAIMS, CUSTOMER, DOMAINS
 from lakegrade.operators.frames import literal_table
+from lakegrade.operators.read_only_sql import RefusedQuery, checked_query
 from lakegrade.operators.rules import Rule
 from lakegrade.operators.sql_rules import run_sql_rules
 from lakegrade.plans import quality
@@ -107,6 +108,23 @@ def test_results_equal_running_each_text_on_each_entity_alone(spark, sample_dir,
     assert reasons and all(reason for (reason,) in reasons)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT * FROM VALUES (%s)",
+        "SELECT transform(array(1), v -> CASE WHEN true THEN %s END)",
+        "SELECT 1 FROM t GROUP BY GROUPING SETS ((%s))",
+        "SELECT count(*) OVER w FROM t WINDOW w AS (PARTITION BY %s)",
+        "WITH u AS (SELECT (SELECT count(*) OVER w FROM t WINDOW w AS (PARTITION BY %s))) SELECT * FROM u",
+    ],
+)
+def test_nothing_hides_deep_inside_a_query(spark, query):
+    assert checked_query(spark, query % "1", ["t"]) == query % "1"
+    for hidden in ("`Reflect`('java.lang.System', 'nanoTime')", "(SELECT max(x) FROM other.secrets)"):
+        with pytest.raises(RefusedQuery):
+            checked_query(spark, query % hidden, ["t"])
+
+
 def test_the_standard_pack_runs_as_sql(spark, awkward_dir):
     broken = quality.declared_sql_rules(spark, awkward_dir).where("status = 'ERROR'").select("domain", "check_name")
     assert set(tuples(broken)) == {("claims", "customer_kyc_expired")}

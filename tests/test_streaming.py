@@ -38,7 +38,7 @@ def test_batch_borders_do_not_matter_and_rows_without_id_go_aside(spark, awkward
 
 
 def test_the_orphan_list_follows_a_running_stream(spark, tmp_path):
-    streams = [read_arrivals(spark, f"{tmp_path}/{domain.name}", domain.bronze_schema) for domain in (POLICIES, CUSTOMER)]
+    streams = [read_arrivals(spark, f"{tmp_path}/{kind.name}", kind.bronze_schema) for kind in (POLICIES, CUSTOMER)]
     job = records.track_orphans(*streams, POLICIES, f"{tmp_path}/out")
     [query] = job.start()
 
