@@ -46,7 +46,8 @@ class Chunker:
         """
         border = "".join(rf"\x{{{ord(character):x}}}" for character in self.separator)
         paragraphs = F.array_remove(F.transform(F.split(text, border), strip), "")
-        packed = _all_matches(F.array_join(paragraphs, self.separator), rf"(.{{1,{self.size}}}|.+?)(?:{border}|\z)")
+        chunk = rf"({_longest_first(self.size)}|.+?)(?:{border}|\z)"
+        packed = _all_matches(F.array_join(paragraphs, self.separator), chunk)
         window = rf"(?=(.{{1,{self.size}}}+)).{{1,{self.size - self.overlap}}}+"
 
         def fitted(piece: Column) -> Column:
@@ -55,5 +56,13 @@ class Chunker:
         return F.flatten(F.transform(packed, fitted))
 
 
+def _longest_first(size: int, block: int = 1000) -> str:
+    """The pattern `.{1,size}`. Java may use a stack frame per character for that, so long stretches go in blocks."""
+    blocks, rest = divmod(size - 1, block)
+    if not blocks:
+        return f".{{1,{size}}}"
+    return f".{{{blocks * block}}}+.{{1,{rest + 1}}}|(?:.{{{block}}}+){{0,{blocks - 1}}}.{{1,{block}}}"
+
+
 def _all_matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.concurrency import together
 from lakegrade.operators.drilldown import drill_down
 from lakegrade.operators.embedding import Encoder
 from lakegrade.operators.scores import GRADES, breakdown, latest_run
@@ -65,8 +66,12 @@ def compose_prompts(
     Only questions that need documents are searched.
     """
     run = checkpointed(latest_run(log).select("run_id", "executed_at", "entity", "domain", "check_name", "status"))
-    passages = find_passages(routed.where(F.col("strategy") != "sql"), chunks, encoder)
-    gathered = with_context(drill_down(routed, run, entities), passages)
+    detailed, passages = together(
+        routed.sparkSession,
+        lambda: drill_down(routed, run, entities),
+        lambda: find_passages(routed.where(F.col("strategy") != "sql"), chunks, encoder),
+    )
+    gathered = with_context(detailed, passages)
 
     detail = F.concat_ws("\n", F.format_string("Contrôles concernés : %d", "n_matches"), "preview")
     figures = F.concat(F.lit(f"{DATA_HEADING}\n"), _run_figures(run).scalar(), F.lit("\n"), detail)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 from datetime import datetime
 from functools import lru_cache
 
@@ -57,8 +57,8 @@ class Rule:
 
 def rules_from(table: DataFrame) -> list[Rule]:
     """The rules of a `quality_rules` table. Fields that a rule leaves null take their defaults."""
-    rows = fetch_small(table.select(*Rule.__dataclass_fields__), "rules")
-    return [Rule(**{field: value for field, value in row.asDict().items() if value is not None}) for row in rows]
+    rows = fetch_small(table.select(*[field.name for field in fields(Rule)]), "rules")
+    return [Rule(**{name: value for name, value in row.asDict().items() if value is not None}) for row in rows]
 
 
 @lru_cache(maxsize=32)

@@ -144,7 +144,10 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
         asked, found, cosines = _best_matches(to_unit_rows(lane["embedding"]), to_unit_rows(shard["embedding"]), k)
         return pa.table({"_query": lane["_query"].take(asked), "id": shard["id"].take(found), "cosine": cosines})
 
-    tiles = tiled(probes, "_query", "lane", "shard").cogroup(tiled(index.members, "id", "shard", "lane"))
+    members = index.members
+    if 2 * len(grid) < len(index.cells.sizes):
+        members = members.where(F.col("cell").isin([cell for cell, _, _ in grid]))
+    tiles = tiled(probes, "_query", "lane", "shard").cogroup(tiled(members, "id", "shard", "lane"))
     return tiles.applyInArrow(best_of_tile, probes.select("_query").schema.add("id", "string").add("cosine", "double"))
 
 

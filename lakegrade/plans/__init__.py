@@ -1,4 +1,5 @@
 """Batch jobs. Each takes a session and a folder of input tables, and returns its result as a DataFrame.
 
-A job that stores something does so under its `output` argument, or else in a new folder below `spark.checkpoint.dir`.
+A job that stores something does so in folders of its own below its `output` argument, and leaves whatever else lies
+there alone. Without that argument it takes a new folder below `spark.checkpoint.dir`.
 """

@@ -30,7 +30,8 @@ def chunk_documents(
     spark: SparkSession, data_dir: str, size: int = 600, overlap: int = 100, separator: str = "\n\n"
 ) -> DataFrame:
     """The Markdown documents cut into chunks along paragraph borders."""
-    return Chunker(size, overlap, separator).chunk(only_markdown(read_table(spark, data_dir, "kb_documents")))
+    documents = only_markdown(read_table(spark, data_dir, "kb_documents", spread=True))
+    return Chunker(size, overlap, separator).chunk(documents)
 
 
 def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def index_knowledge_base(
 ) -> DataFrame:
     """The stored search index, built first if it is empty, from a `folder` of Markdown files or `kb_documents`."""
     index = ChunkIndex(spark, output or new_folder(spark, "index"), word_encoder(spark, data_dir))
-    return index.ensure_built(folder or read_table(spark, data_dir, "kb_documents"))
+    return index.ensure_built(folder or read_table(spark, data_dir, "kb_documents", spread=True))
 
 
 def search_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _index(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, TokenVectorEncoder]:
     encoder = word_encoder(spark, data_dir)
     index = ChunkIndex(spark, output or new_folder(spark, "index"), encoder)
-    return index.ensure_built(read_table(spark, data_dir, "kb_documents")), encoder
+    return index.ensure_built(read_table(spark, data_dir, "kb_documents", spread=True)), encoder
 
 
 def _prompts(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:

@@ -14,7 +14,7 @@ from lakegrade.operators.rules import grade_table, standard_checks
 from lakegrade.plans.inputs import AS_OF, SEED, rules_of, silver_of
 from lakegrade.sources.parquet import store
 from lakegrade.sources.tables import read_bronze
-from lakegrade.workspace import new_folder
+from lakegrade.workspace import table_folder
 
 DAYS_REPORTED_EARLY = 5
 
@@ -46,14 +46,16 @@ def inject_constant(spark: SparkSession, data_dir: str, rate: float = 0.005, see
 def inject_negative(spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = SEED) -> DataFrame:
     """Make both premiums negative in an exact share of each entity's policies, at least one."""
     originals = {"original_premium": POLICIES.amount, "original_premium_eur": POLICIES.amount_eur}
-    picked = _picked(silver_of(spark, data_dir, POLICIES), "sign", Quota(rate, at_least=1), seed, **originals)
+    policies = silver_of(spark, data_dir, POLICIES, spread=False)
+    picked = _picked(policies, "sign", Quota(rate, at_least=1), seed, **originals)
     return defects.make_negative(picked, "picked", [POLICIES.amount, POLICIES.amount_eur])
 
 
 def inject_date_inversion(spark: SparkSession, data_dir: str, rate: float = 0.02, seed: int = SEED) -> DataFrame:
     """Date the report before the incident in an exact share of each entity's claims."""
     originals = {"incident_date": "incident_date", "original_declaration_date": "declaration_date"}
-    picked = _picked(silver_of(spark, data_dir, CLAIMS), "dates", Quota(rate, F.bround), seed, **originals)
+    claims = silver_of(spark, data_dir, CLAIMS, spread=False)
+    picked = _picked(claims, "dates", Quota(rate, F.bround), seed, **originals)
     return _reported_early(picked, "picked")
 
 
@@ -71,7 +73,7 @@ def defect_detection(spark: SparkSession, data_dir: str, output: str | None = No
     damaged = defects.overwrite(damaged, "claims_status_valid", "status", "UNKNOWN")
     damaged = defects.make_negative(damaged, "claims_amount_positive", [CLAIMS.amount, CLAIMS.amount_eur])
     damaged = _reported_early(damaged, "claims_date_coherence")
-    stored = store(damaged, output or new_folder(spark, "damaged-claims"))
+    stored = store(damaged, table_folder(spark, output, "damaged_claims"))
 
     checks, rules = {name: standard_checks(CLAIMS, AS_OF)[name] for name in quotas}, rules_of(spark, data_dir)
     keys = ["entity", "check_name", "rows_total"]

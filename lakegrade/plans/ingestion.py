@@ -24,7 +24,7 @@ from lakegrade.sources.live_table import LiveTable
 from lakegrade.sources.parquet import store, store_by_entity
 from lakegrade.sources.raw_files import accepted_records, audit_files, overlong_records, split_records
 from lakegrade.sources.tables import read_bronze, read_table
-from lakegrade.workspace import checkpointed, new_folder
+from lakegrade.workspace import checkpointed, new_folder, table_folder
 
 REPORTING_DAYS = 30
 
@@ -66,32 +66,32 @@ def bronze_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
 
     Most tools cannot tell an empty text from a null, so both are written as an empty cell.
     """
-    output = output or new_folder(spark, "export")
+    root = table_folder(spark, output, "customer_export")
     customers = read_bronze(spark, data_dir, CUSTOMER).replace("", None, subset=list(CUSTOMER.columns))
-    write_deliveries(customers, output, CUSTOMER, keep_others=False)
-    return read_deliveries(spark, output, CUSTOMER)
+    write_deliveries(customers, root, CUSTOMER, keep_others=False)
+    return read_deliveries(spark, root, CUSTOMER)
 
 
 def claim_files_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read raw claim files into rows by their own headers. Overlong records are stored aside, under `output`."""
-    records = split_records(read_table(spark, data_dir, "claim_files"))
-    store(overlong_records(records), output or new_folder(spark, "overlong-records"))
+    """Read raw claim files into rows by their own headers. Overlong records are stored aside, as `overlong_records`."""
+    records = split_records(read_table(spark, data_dir, "claim_files", spread=True))
+    store(overlong_records(records), table_folder(spark, output, "overlong_records"))
     return accepted_records(records, CLAIMS.columns)
 
 
 def claim_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each raw claim file's header and record lengths against the claims schema, before anything is loaded."""
-    return audit_files(split_records(read_table(spark, data_dir, "claim_files")), CLAIMS.columns)
+    return audit_files(split_records(read_table(spark, data_dir, "claim_files", spread=True)), CLAIMS.columns)
 
 
 def silver_entity_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store the silver claims, then, a day later, replace those of the entities that delivered files again."""
-    output = output or new_folder(spark, "silver-claims")
-    store_by_entity(silver_of(spark, data_dir, CLAIMS, as_of), output)
-    delivered = _cleansed_files(read_table(spark, data_dir, "claim_files"), as_of + timedelta(days=1))
-    refreshed = store_by_entity(delivered.drop("path"), output, keep_others=True)
+    path = table_folder(spark, output, CLAIMS.name)
+    store_by_entity(silver_of(spark, data_dir, CLAIMS, as_of), path)
+    delivered = _cleansed_files(read_table(spark, data_dir, "claim_files", spread=True), as_of + timedelta(days=1))
+    refreshed = store_by_entity(delivered.drop("path"), path, keep_others=True)
     return refreshed.groupBy(F.col(DELIVERED_BY).alias("entity")).agg(
         F.count("*").alias("nb_rows"),
         F.count_if("amount_is_valid").alias("valid_amounts"),
@@ -112,7 +112,7 @@ def claims_upsert(
         lambda: current.replace(newest_rows(initial.where(F.isnotnull("claim_id")), CLAIM_KEY, CLAIM_VERSION)),
         lambda: store(initial.where(F.isnull("claim_id")), f"{output}/without_id/batch=0"),
     )
-    files = read_table(spark, data_dir, "claim_files")
+    files = read_table(spark, data_dir, "claim_files", spread=True)
     for number, batch in enumerate(in_batches(files, F.unix_seconds("delivered_at"), batches), start=1):
         merge_claim_files(current, batch, f"{output}/without_id/batch={number}", as_of)
     return current.read().select(
@@ -150,8 +150,7 @@ def term_dates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
 def _stored_silver(
     spark: SparkSession, data_dir: str, domain: Domain, output: str | None, as_of: datetime
 ) -> DataFrame:
-    output = output or new_folder(spark, f"silver-{domain.name}")
-    return store_by_entity(silver_of(spark, data_dir, domain, as_of), output)
+    return store_by_entity(silver_of(spark, data_dir, domain, as_of), table_folder(spark, output, domain.name))
 
 
 def _cleansed_files(files: DataFrame, as_of: datetime) -> DataFrame:

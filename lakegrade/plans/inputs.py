@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.embedding import TokenVectorEncoder
 from lakegrade.operators.routing import Keywords, keywords_from
 from lakegrade.operators.rules import Rule, rules_from
-from lakegrade.sources.tables import read_spread, read_table
+from lakegrade.sources.tables import read_bronze, read_table
 
 # No job reads the wall clock or invents an id, so a rerun with the same arguments gives the same rows.
 AS_OF = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -20,21 +19,21 @@ RUN_ID = "RUN00001"
 SEED = 42
 
 
-def bronze_to_cleanse(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
-    """A domain's bronze rows, spread so that all cores can take part in cleansing them."""
-    return read_spread(spark, data_dir, f"bronze_{domain.name}")
+def silver_of(
+    spark: SparkSession, data_dir: str, domain: Domain, as_of: datetime = AS_OF, *, spread: bool = True
+) -> DataFrame:
+    """A domain's silver rows as a view of its bronze table. Only the columns that a job uses are read and cleansed.
 
-
-def silver_of(spark: SparkSession, data_dir: str, domain: Domain, as_of: datetime = AS_OF) -> DataFrame:
-    """A domain's silver rows as a view of its bronze table. Only the columns that a job uses are read and cleansed."""
-    return to_silver(bronze_to_cleanse(spark, data_dir, domain), domain, as_of)
+    A job that cleanses next to nothing has no use for `spread`, which `read_table` explains.
+    """
+    return to_silver(read_bronze(spark, data_dir, domain, spread=spread), domain, as_of)
 
 
 def all_silver(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, domains: Sequence[Domain] = DOMAINS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, *, spread: bool = True
 ) -> dict[Domain, DataFrame]:
-    """The same for several domains."""
-    return {domain: silver_of(spark, data_dir, domain, as_of) for domain in domains}
+    """The same for all three domains."""
+    return {domain: silver_of(spark, data_dir, domain, as_of, spread=spread) for domain in DOMAINS}
 
 
 def rules_of(spark: SparkSession, data_dir: str) -> list[Rule]:

@@ -12,7 +12,7 @@ from lakegrade.operators import profiling
 from lakegrade.operators.checks import estimate_failures
 from lakegrade.operators.frames import stack
 from lakegrade.operators.rules import standard_checks
-from lakegrade.plans.inputs import AS_OF, SEED, all_silver, bronze_to_cleanse, silver_of
+from lakegrade.plans.inputs import AS_OF, SEED, all_silver, silver_of
 from lakegrade.sources.tables import read_bronze, read_table
 
 PERCENTILES = (1, 50, 90, 99)
@@ -25,12 +25,12 @@ def flag_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete every column is per entity, and how many of its values cleansing turned into null."""
-    return stack(profiling.completeness(bronze_to_cleanse(spark, data_dir, domain), domain) for domain in DOMAINS)
+    return stack(profiling.completeness(read_bronze(spark, data_dir, each, spread=True), each) for each in DOMAINS)
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which each entity sends values that cleansing cannot read, so that it can be told what to fix."""
-    return stack(profiling.lost_values(bronze_to_cleanse(spark, data_dir, domain), domain) for domain in DOMAINS)
+    return stack(profiling.lost_values(read_bronze(spark, data_dir, each, spread=True), each) for each in DOMAINS)
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -61,20 +61,21 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of claim amounts and premiums, per entity and product."""
     amounts = stack(
-        rows.select(
+        silver_of(spark, data_dir, domain).select(
             F.lit(domain.name).alias("domain"),
             F.col(DELIVERED_BY).alias("entity"),
             "product_type",
             F.col(domain.amount_eur).alias("amount_eur"),
         )
-        for domain, rows in all_silver(spark, data_dir, domains=(CLAIMS, POLICIES)).items()
+        for domain in (CLAIMS, POLICIES)
     )
     return profiling.quantile_estimates(amounts, ["domain", "entity", "product_type"], "amount_eur", PERCENTILES)
 
 
 def sampled_quality_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
     """A preview of the row-level policy rules' failure rates, from a sample of each entity's rows."""
-    return estimate_failures(silver_of(spark, data_dir, POLICIES), standard_checks(POLICIES, AS_OF), fraction, seed)
+    policies = silver_of(spark, data_dir, POLICIES, spread=False)
+    return estimate_failures(policies, standard_checks(POLICIES, AS_OF), fraction, seed)
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

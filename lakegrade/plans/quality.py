@@ -31,7 +31,7 @@ from lakegrade.plans.stages import build_silver, check_silver
 from lakegrade.sources.parquet import read_parquet, store, write_partitions
 from lakegrade.sources.quality_log import LogHistory
 from lakegrade.sources.tables import read_bronze, read_table
-from lakegrade.workspace import checkpointed, new_folder
+from lakegrade.workspace import checkpointed, new_folder, table_folder
 
 # The shares of failing rows above which the two key checks fail. Any failure at all is a warning.
 MAX_SURPLUS_SHARE = 0.001
@@ -98,19 +98,19 @@ def declared_sql_rules(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Run the SQL text of every group-wide rule for every entity. The stored results also say why a rule broke."""
-    return _sql_grades(spark, data_dir, GROUP_LEVELS, output, as_of)
+    return _sql_grades(spark, data_dir, GROUP_LEVELS, table_folder(spark, output, "declared_rule_results"), as_of)
 
 
 def entity_local_rules(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Run the SQL text of every local rule for its one entity. The stored results also say why a rule broke."""
-    return _sql_grades(spark, data_dir, [LOCAL_LEVEL], output, as_of)
+    return _sql_grades(spark, data_dir, [LOCAL_LEVEL], table_folder(spark, output, "local_rule_results"), as_of)
 
 
 def rule_sql_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where a rule's documented SQL and the check that runs under its name count different numbers of rows."""
-    silver, entities = all_silver(spark, data_dir, as_of), read_table(spark, data_dir, "entities")
+    silver, entities = all_silver(spark, data_dir, as_of, spread=False), read_table(spark, data_dir, "entities")
     checked = {(domain.name, name) for domain in DOMAINS for name in standard_checks(domain, as_of)}
     rules = [rule for rule in rules_of(spark, data_dir) if (rule.domain, rule.check_name) in checked]
     keys = ["entity", "domain", "check_name", "rows_total"]
@@ -134,13 +134,13 @@ def check_unique_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("surplus_rows").alias("rows_failed"),
             "largest_group",
         )
-        for domain, rows in all_silver(spark, data_dir).items()
+        for domain, rows in all_silver(spark, data_dir, spread=False).items()
     ).withColumn("status", _status(MAX_SURPLUS_SHARE))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per entity, the claims and policies whose customer the entity does not know."""
-    silver = all_silver(spark, data_dir)
+    silver = all_silver(spark, data_dir, spread=False)
     children = {domain.name: silver[domain] for domain in (CLAIMS, POLICIES)}
     counts = orphan_counts(children, silver[CUSTOMER], "customer_id")
     return counts.withColumnRenamed(DELIVERED_BY, "entity").withColumn("status", _status(MAX_ORPHAN_SHARE))
@@ -148,7 +148,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the claims and policies whose customer the entity does not know, each with the likeliest cause."""
-    silver = all_silver(spark, data_dir)
+    silver = all_silver(spark, data_dir, spread=False)
     children = stack(
         silver[domain].select(
             F.lit(domain.name).alias("domain"),
@@ -207,13 +207,12 @@ def _standard_grades(spark: SparkSession, data_dir: str, domain: Domain, as_of:
     return grade_table(rows, standard_checks(domain, as_of), rules_of(spark, data_dir))
 
 
-def _sql_grades(
-    spark: SparkSession, data_dir: str, levels: Sequence[str], output: str | None, as_of: datetime
-) -> DataFrame:
+def _sql_grades(spark: SparkSession, data_dir: str, levels: Sequence[str], path: str, as_of: datetime) -> DataFrame:
     rules = [rule for rule in rules_of(spark, data_dir) if rule.check_level in levels]
-    graded = run_sql_rules(all_silver(spark, data_dir, as_of), rules, read_table(spark, data_dir, "entities"), as_of)
+    silver, entities = all_silver(spark, data_dir, as_of, spread=False), read_table(spark, data_dir, "entities")
+    graded = run_sql_rules(silver, rules, entities, as_of)
     results = graded.select("entity", "domain", "check_name", "check_category", *GRADE_COLUMNS, "error")
-    return store(results.coalesce(1), output or new_folder(spark, "rule-results")).drop("error")
+    return store(results.coalesce(1), path).drop("error")
 
 
 def _status(fail_share: float) -> Column:

@@ -11,7 +11,7 @@ from lakegrade.operators.readiness import DIMENSION_WEIGHTS, readiness_by_domain
 from lakegrade.plans.inputs import rules_of
 from lakegrade.sources.csv_folders import read_report, write_report
 from lakegrade.sources.tables import read_table
-from lakegrade.workspace import new_folder
+from lakegrade.workspace import table_folder
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def readiness_report(
     spark: SparkSession, data_dir: str, output: str | None = None, weights: Mapping[str, float] = DIMENSION_WEIGHTS
 ) -> DataFrame:
     """Score and band how fit each entity's domains are for AI use in each run, and export that as a CSV report."""
-    output = output or new_folder(spark, "readiness-report")
+    path = table_folder(spark, output, "readiness_report")
     report = readiness_by_domain(_log(spark, data_dir), weights)
-    write_report(report, output)
-    return read_report(spark, output, report.schema)
+    write_report(report, path)
+    return read_report(spark, path, report.schema)
 
 
 def readiness_group(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = DIMENSION_WEIGHTS) -> DataFrame:

@@ -14,6 +14,13 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One open file per entity saves the sort before a partitioned write.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Streams remember every id and person, which is more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The chain alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

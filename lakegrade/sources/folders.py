@@ -20,6 +20,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, from the root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """Escape a path for readers that take it as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

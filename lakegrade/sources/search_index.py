@@ -82,7 +82,10 @@ class ChunkIndex:
 
 
 class ApproximateIndex:
-    """A stored division of the chunk vectors into about as many cells as each has members."""
+    """A stored division of the chunk vectors into about as many cells as each has members.
+
+    Members are stored in the order of their cells, so that a small batch of questions reads little of the table.
+    """
 
     _CELLS = "cell int, centre array<double>, radius double, size bigint, margin double"
     _MEMBERS = "id string, embedding array<float>, cell int"
@@ -99,7 +102,7 @@ class ApproximateIndex:
         margin = calibrate_margin(typical_questions, index, k, recall)
         described = zip(index.cells.centres.tolist(), index.cells.radii.tolist(), index.cells.sizes.tolist())
         cells = [(cell, *description, margin) for cell, description in enumerate(described)]
-        store(index.members, f"{self.path}/members")
+        store(index.members.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{self.path}/members")
         store(literal_table(self.spark, cells, self._CELLS).coalesce(1), f"{self.path}/cells")
 
     def load(self) -> tuple[VectorIndex, float]:

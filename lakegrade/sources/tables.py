@@ -35,23 +35,20 @@ _FEW_FILES = 4
 _BYTES_WORTH_A_TASK = 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. With the schema declared, no job has to look at the files first."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """One input table. With the schema declared, no job has to look at the files first.
 
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for work that costs more per row than a shuffle does.
-
-    A row group cannot be split, so a table stored as very few of them would leave most cores idle. Only such a table is
-    dealt out anew, by its first column, which is its unique key.
+    `spread` is for work that costs more per row than a shuffle does. A row group cannot be split, so a table stored as
+    very few of them would leave most cores idle. Only such a table is dealt out anew, by its first column, its key.
     """
-    table = read_table(spark, data_dir, name)
-    groups = folders.row_group_sizes(table, _FEW_FILES) or []
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    groups = folders.row_group_sizes(table, _FEW_FILES) if spread else None
+    if not groups:
+        return table
     tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // _BYTES_WORTH_A_TASK)
     return table.repartition(tasks, table.columns[0]) if tasks > 2 * len(groups) else table
 
 
-def read_bronze(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
+def read_bronze(spark: SparkSession, data_dir: str, domain: Domain, *, spread: bool = False) -> DataFrame:
     """The delivered, untyped rows of a domain, from all entities."""
-    return read_table(spark, data_dir, f"bronze_{domain.name}")
+    return read_table(spark, data_dir, f"bronze_{domain.name}", spread=spread)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrade.functions.dates import utc_text
@@ -17,7 +17,7 @@ from lakegrade.operators.read_only_sql import escaped, quoted_name
 from lakegrade.sources import folders
 
 # How a value of each Spark type goes into a warehouse. Other types go as they are.
-_EXPORTS: dict[str, Callable] = {
+_EXPORTS: dict[str, Callable[[Column], Column]] = {
     "boolean": lambda value: value.cast("int"),
     "date": lambda value: value.cast("string"),
     "timestamp": utc_text,
@@ -55,7 +55,7 @@ class CatalogWarehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        self.location = location
+        self.location = folders.absolute(spark, location)
 
     def connect(self) -> None:
         name, location = quoted_name(self.database), escaped(self.location)
@@ -102,6 +102,7 @@ class JdbcWarehouse:
         self.options = dict(options or {})
         self.batch_size = batch_size
         self.max_connections = max_connections
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def connect(self) -> None:
         with self._connection():
@@ -118,9 +119,8 @@ class JdbcWarehouse:
         self._write(name, rows, "append")
 
     def create_view(self, name: str, query: str) -> None:
+        in_dialect = re.sub("`(.*?)`", lambda found: self._dialect.quoteIdentifier(found[1]), _name_tables(query, str))
         with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            in_dialect = _name_tables(query, str).replace("`", quote)
             connection.createStatement().execute(f"CREATE VIEW {name} AS {in_dialect}")
 
     def drop_view(self, name: str) -> None:
@@ -133,8 +133,7 @@ class JdbcWarehouse:
         rows = self._read(dbtable=name)
         if "row_id" not in rows.columns:
             return rows
-        with self._connection() as connection:
-            column = "row_id".join([connection.getMetaData().getIdentifierQuoteString()] * 2)
+        column = self._dialect.quoteIdentifier("row_id")
         low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
         bounds = {"lowerBound": low or 0, "upperBound": high or 0, "numPartitions": self.max_connections}
         return self._read(dbtable=name, partitionColumn="row_id", **bounds)
@@ -153,11 +152,11 @@ class JdbcWarehouse:
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        """A connection for statements that Spark has no call for, opened the way Spark opens its own."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
         try:
             yield connection
         finally:

@@ -76,7 +76,7 @@ def track_orphans(children: DataFrame, customers: DataFrame, domain: Domain, out
 
     def update(batch: DataFrame, _: int) -> None:
         with _cached(batch):
-            listed = pending.read().withColumn(IS_ARRIVAL, F.lit(False))
+            listed = pending.read().where(F.isnotnull("customer_id")).withColumn(IS_ARRIVAL, F.lit(False))
             candidates = listed.unionByName(batch.where(IS_ARRIVAL).select(*listed.columns))
             judged = flag_orphans(candidates, batch.where("_has_customer"), keys, "_is_orphan")
             # Only two cases change the list: an arrival that is an orphan, and a listed row that no longer is one.

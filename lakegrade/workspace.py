@@ -26,6 +26,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/lakegrade/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The place of one named table below `output`. The caller's folder itself is never the one that is replaced."""
+    return f"{output}/{name}" if output else new_folder(spark, name)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from that copy."""
     shared_root(rows.sparkSession)

@@ -55,6 +55,13 @@ def test_a_very_long_document_is_chunked_to_its_end(spark):
     assert tuples(chunks.where("text = 'end'"), "id", "total_chunks") == [("long__chunk_2000", 2001)]
 
 
+@pytest.mark.parametrize("size", [1000, 1001, 2000, 50_000])
+def test_large_chunks_fill_up_exactly(spark, size):
+    lengths = [size - 3, 1, size - 2, 1, 7, size + 1]
+    text = "\n\n".join(("a😀" * size)[:length] for length in lengths)
+    assert list(map(len, chunks_of(spark, text, size=size))) == [size, size - 2, 10, size, 101]
+
+
 @pytest.mark.parametrize("options", [{"overlap": -1}, {"overlap": 600}, {"size": 0}, {"separator": ""}])
 def test_impossible_chunking_is_refused(options):
     with pytest.raises(ValueError):

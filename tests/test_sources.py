@@ -60,10 +60,12 @@ def test_a_delivery_with_another_header_is_refused(spark, tmp_path):
         read_deliveries(spark, str(tmp_path), POLICIES).collect()
 
 
-def test_an_export_replaces_the_one_before(spark, sample_dir, awkward_dir, tmp_path):
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, sample_dir, awkward_dir, tmp_path):
+    (tmp_path / "unrelated.txt").touch()
     ingestion.bronze_csv_export(spark, sample_dir, str(tmp_path))
     again = ingestion.bronze_csv_export(spark, awkward_dir, str(tmp_path))
     assert again.count() == read_table(spark, awkward_dir, "bronze_customer").count()
+    assert (tmp_path / "unrelated.txt").exists()
 
 
 @given(st.lists(st.lists(CELLS, min_size=1, max_size=4), min_size=10), st.sampled_from(["\n", "\r\n", "\r\n\n"]))
@@ -91,7 +93,7 @@ def test_a_huge_cell_and_a_broken_file_do_no_harm(spark, tmp_path):
 def test_overlong_records_are_stored_aside(spark, sample_dir, tmp_path):
     accepted = ingestion.claim_files_scan(spark, sample_dir, str(tmp_path))
     audited = ingestion.claim_files_audit(spark, sample_dir).agg(F.sum("n_records"), F.sum("n_long")).first()
-    aside = spark.read.parquet(str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/overlong_records")
     assert aside.count() == audited[1] > 0
     numbers = accepted.select("path", "record_no").union(aside.select("path", "record_no"))
     assert numbers.distinct().count() == audited[0]

@@ -104,7 +104,7 @@ def test_results_equal_running_each_text_on_each_entity_alone(spark, sample_dir,
     results = job(spark, sample_dir, str(tmp_path))
     columns = ("entity", "check_name", "check_category", "rows_total", "rows_failed", "status")
     assert tuples(results, *columns) == sorted(expected)
-    reasons = tuples(spark.read.parquet(str(tmp_path)).where("status = 'ERROR'"), "error")
+    reasons = tuples(spark.read.parquet(f"{tmp_path}/*_rule_results").where("status = 'ERROR'"), "error")
     assert reasons and all(reason for (reason,) in reasons)
 
 
