@@ -72,6 +72,7 @@ def _run_chain(options: argparse.Namespace) -> None:
         start_at=options.start_at,
         numbered=options.numbered,
         null_markers=NULL_MARKERS,
+        use_rule_sql=True,
     )
     dashboard_summary(dashboard).show(truncate=False)
 
@@ -89,5 +90,4 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))

@@ -15,6 +15,7 @@ from lakegrade.domains import (
     CLAIMS,
     CUSTOMER,
     DELIVERED_BY,
+    DOMAINS,
     EARLIEST_BIRTH,
     EXTREME_CLAIM_EUR,
     PRODUCT_TYPES,
@@ -94,6 +95,12 @@ def standard_checks(domain: Domain, as_of: datetime) -> Mapping[str, Check]:
     }
 
 
+def has_standard_check(rule: Rule, as_of: datetime) -> bool:
+    """Whether the rule applies to the whole group and names a check of its domain's standard pack."""
+    packs = {domain.name: standard_checks(domain, as_of) for domain in DOMAINS}
+    return rule.check_level in GROUP_LEVELS and rule.check_name in packs.get(rule.domain, ())
+
+
 def with_expected_country(silver: DataFrame, entities: DataFrame) -> DataFrame:
     """Add `_expected_country`: the country of the delivering entity, or '' if the entity is not listed."""
     countries = entities.select(F.col("entity").alias(DELIVERED_BY), F.col("country").alias("_expected_country"))

@@ -23,7 +23,7 @@ from lakegrade.workspace import checkpointed
 TILE_SIDE = 8192
 
 # Ruling cells out saves an exact search work only once there are many of them, each worth a trip.
-EXACT_CELL_SIZE = 4096
+EXACT_CELL_SIZE = 2048
 MIN_EXACT_CELLS = 64
 
 MAX_LANDMARKS = 16_384

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, keys: Sequence[str],
 
 def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """Cut a table into `count` consecutive parts of similar size along a number that is never null."""
-    borders = rows.agg(F.percentile_approx(position, [part / count for part in range(1, count + 1)], 100)).first()[0]
-    part_of_row = sum((position > border).cast("int") for border in (borders or [0] * count)[:-1]) + F.lit(0)
-    return [rows.where(part_of_row == part) for part in range(count)]
+    if count == 1:
+        return [rows]
+    shares = [part / count for part in range(1, count)]
+    borders = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
+    middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(borders)]
+    return [rows.where(position <= borders[0]), *middle, rows.where(position > borders[-1])]

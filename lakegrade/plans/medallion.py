@@ -71,12 +71,13 @@ def run_medallion(
     start_at: str | None = None,
     numbered: bool = True,
     null_markers: Sequence[str] = (),
+    use_rule_sql: bool = False,
 ) -> DataFrame:
     """Cleanse the CSV files under `deliveries`, check them, load the warehouse, build gold and return the dashboard.
 
     Every stage reads what the earlier ones stored under `output`. A call that finds the same run unfinished goes on at
     the stage that stopped; `start_at` names the first stage outright. Failed checks are results and stop nothing.
-    `numbered` and `null_markers` describe the files, as in `read_deliveries`.
+    `numbered` and `null_markers` describe the files, as in `read_deliveries`; `use_rule_sql` is as in `check_silver`.
     """
     lake = Lake(output)
     warehouse = warehouse or lake.warehouse(spark)
@@ -95,7 +96,7 @@ def run_medallion(
     steps = {
         "silver": lambda: stages.build_silver(spark, bronze(), lake.silver, as_of),
         "quality": lambda: stages.check_silver(
-            silver(), rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id
+            silver(), rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id, use_rule_sql=use_rule_sql
         ),
         "warehouse": lambda: stages.load_warehouse(spark, warehouse, bronze(), silver(), lake.report),
         "gold": lambda: stages.build_gold(spark, warehouse, silver(), current_log(spark, lake.log).read()),

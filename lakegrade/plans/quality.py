@@ -19,6 +19,7 @@ from lakegrade.operators.rules import (
     GROUP_LEVELS,
     LOCAL_LEVEL,
     grade_table,
+    has_standard_check,
     run_suite,
     standard_checks,
     status_of,
@@ -111,8 +112,7 @@ def entity_local_rules(
 def rule_sql_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where a rule's documented SQL and the check that runs under its name count different numbers of rows."""
     silver, entities = all_silver(spark, data_dir, as_of, spread=False), read_table(spark, data_dir, "entities")
-    checked = {(domain.name, name) for domain in DOMAINS for name in standard_checks(domain, as_of)}
-    rules = [rule for rule in rules_of(spark, data_dir) if (rule.domain, rule.check_name) in checked]
+    rules = [rule for rule in rules_of(spark, data_dir) if has_standard_check(rule, as_of)]
     keys = ["entity", "domain", "check_name", "rows_total"]
 
     def verdicts(results: DataFrame, judge: str) -> DataFrame:

@@ -15,7 +15,8 @@ from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, POLICIES, Domain
 from lakegrade.functions.parsing import parse_timestamp
 from lakegrade.operators import kpis
 from lakegrade.operators.cleansing import to_silver
-from lakegrade.operators.rules import Rule, run_suite
+from lakegrade.operators.rules import Rule, as_log, has_standard_check, run_suite
+from lakegrade.operators.sql_rules import run_sql_rules
 from lakegrade.sources import folders
 from lakegrade.sources.csv_folders import read_report, write_report
 from lakegrade.sources.parquet import store_by_entity
@@ -86,10 +87,19 @@ def check_silver(
     *,
     as_of: datetime,
     run_id: str,
+    use_rule_sql: bool = False,
 ) -> DataFrame:
-    """Run the rules, make that run the whole log, export it as the CSV report and return the stored log."""
+    """Run the rules, make that run the whole log, export it as the CSV report and return the stored log.
+
+    A group-wide rule without a standard check is an ERROR and a local rule is passed over, unless `use_rule_sql` lets
+    both run from their SQL text.
+    """
+    own = [rule for rule in rules if use_rule_sql and not has_standard_check(rule, as_of)]
+    run = run_suite(silver, [rule for rule in rules if rule not in own], entities, as_of, run_id)
+    if own:
+        run = run.unionByName(as_log(run_sql_rules(silver, own, entities, as_of), as_of, run_id))
     log = current_log(entities.sparkSession, log_dir)
-    log.replace(run_suite(silver, rules, entities, as_of, run_id).hint("rebalance"))
+    log.replace(run.hint("rebalance"))
     stored = log.read()
     write_report(stored, report_dir)
     return stored

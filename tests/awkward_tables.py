@@ -51,6 +51,15 @@ _CHOICES = {
 }
 _WORDS = ["alpha", "béta", "gamma", "delta", "minus", "zero", "unknown", "ALPHA", "😀", "4"]
 
+RULE_SQL = {
+    "customer_country_coherence": "SELECT count(*) FROM {table} WHERE country <> '{expected_country}'",
+    "customer_dob_range": "SELECT count(*) FROM {table} WHERE date_of_birth > {today}",
+    "customer_kyc_expired": "SELECT count(*) FROM {table} WHERE kyc_status = 'EXPIRED'",
+    "claims_uniqueness_id": "SELECT count(claim_id) - count(DISTINCT claim_id) FROM {table}",
+    "claims_date_coherence": "SELECT count(*) FROM {table} WHERE hour(_ingested_at) = 2",
+    "policies_active_customer": "SELECT count(*) FROM {table} p ANTI JOIN {customer_table} c USING (customer_id)",
+}
+
 
 def write_awkward_tables(spark: SparkSession, folder: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
@@ -181,6 +190,8 @@ def _questions(chance: random.Random) -> list[dict]:
 def _rules(spark: SparkSession) -> list[dict]:
     rules = {rule["check_name"]: rule for rule in records(load_rules(spark))}
     del rules["claims_amount_extreme"]
+    for name, text in RULE_SQL.items():
+        rules[name]["sql_text"] = text
     rules["policies_premium_positive"] |= {"warn_threshold": None, "fail_threshold": None, "category": None}
     rules["customer_kyc_expired"] |= {"domain": "claims", "description": None}
     rules["customer_dob_range"] |= {"check_level": "entity_local", "entity": "007"}

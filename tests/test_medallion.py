@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
 from lakegrade import cli
@@ -119,10 +120,20 @@ def test_the_chain_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
         ",".join(POLICIES.columns) + "\np1,c1,north,auto,2020-01-01,2021-01-01,10,10,EUR,ACTIVE,ANNUAL,\n"
     )
     (tmp_path / "group.yaml").write_text("entities: {north: {country: Nordland}}")
-    settings = ["--entities", f"{tmp_path}/group.yaml", "--as-of", "2024-02-01", "--run-id", "00000001"]
-    cli.main(["chain", f"{tmp_path}/in", f"{tmp_path}/out", *settings])
+    command = ["chain", f"{tmp_path}/in", f"{tmp_path}/out", "--entities", f"{tmp_path}/group.yaml"]
+    command += ["--as-of", "2024-02-01", "--run-id", "00000001"]
+    cli.main(command)
     assert "|north|NULL|NULL|1|100.0|PASS|" in capsys.readouterr().out.replace(" ", "")
 
+    cheap = "SELECT count(*) FROM {table} WHERE annual_premium < 50"
+    rules = {
+        "domain_specific": [{"name": "policies_completeness_id"}, {"name": "own", "sql": cheap, "fail_threshold": 1}],
+        "entity_local": [{"name": entity, "entity": entity, "sql": "SELECT 0"} for entity in ("north", "south")],
+    }
+    (tmp_path / "rules.yaml").write_text(yaml.safe_dump({"policies": rules}))
+    cli.main([*command, "--rules", f"{tmp_path}/rules.yaml", "--start-at", "quality"])
+    assert "|north|NULL|NULL|1|66.67|WARN|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_single_jobs_from_the_command_line(spark, awkward_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)

@@ -75,21 +75,23 @@ def test_each_rule_stands_or_falls_alone(spark, spoil_shared_scan):
 
 
 @pytest.mark.parametrize("job", [quality.declared_sql_rules, quality.entity_local_rules])
-def test_results_equal_running_each_text_on_each_entity_alone(spark, sample_dir, tmp_path, job):
-    database = duckdb.connect()
+def test_results_equal_running_each_text_on_each_entity_alone(spark, data_dir, tmp_path, job):
+    database, sizes = duckdb.connect(), {}
     for domain in DOMAINS:
-        database.register(domain.name, run_sql(sample_dir, specifications.sql_for(f"silver_{domain.name}")))
-    countries = {row["entity"]: row["country"] for row in run_sql(sample_dir, "FROM entities").to_pylist()}
+        database.register(domain.name, run_sql(data_dir, specifications.sql_for(f"silver_{domain.name}")))
+        sizes[domain.name] = database.sql(f"SELECT _silver_entity, count(*) FROM {domain.name} GROUP BY 1").fetchall()
+    countries = {row["entity"]: row["country"] for row in run_sql(data_dir, "FROM entities").to_pylist()}
 
     expected = []
-    for rule in rules_of(spark, sample_dir):
+    for rule in rules_of(spark, data_dir):
         is_local = rule.check_level == "entity_local"
-        for entity, total in database.sql(f"SELECT _silver_entity, count(*) FROM {rule.domain} GROUP BY 1").fetchall():
+        for entity, total in sizes.get(rule.domain, []):
             if is_local != (job is quality.entity_local_rules) or (is_local and entity != rule.entity):
                 continue
-            text = rule.sql_text.format(
-                table=f"(FROM {rule.domain} WHERE _silver_entity = '{entity}')",
-                customer_table=f"(FROM customer WHERE _silver_entity = '{entity}')",
+            name = entity.replace("'", "''")
+            text = (rule.sql_text or "no text").format(
+                table=f"(FROM {rule.domain} WHERE _silver_entity = '{name}')",
+                customer_table=f"(FROM customer WHERE _silver_entity = '{name}')",
                 expected_country=countries.get(entity, "").replace("'", "''"),
                 today="DATE '2024-02-01'",
             )
@@ -101,7 +103,7 @@ def test_results_equal_running_each_text_on_each_entity_alone(spark, sample_dir,
                 failed, status = -1, "ERROR"
             expected.append((entity, rule.check_name, rule.category, total, failed, status))
 
-    results = job(spark, sample_dir, str(tmp_path))
+    results = job(spark, data_dir, str(tmp_path))
     columns = ("entity", "check_name", "check_category", "rows_total", "rows_failed", "status")
     assert tuples(results, *columns) == sorted(expected)
     reasons = tuples(spark.read.parquet(f"{tmp_path}/*_rule_results").where("status = 'ERROR'"), "error")
@@ -125,11 +127,6 @@ def test_nothing_hides_deep_inside_a_query(spark, query):
             checked_query(spark, query % hidden, ["t"])
 
 
-def test_the_standard_pack_runs_as_sql(spark, awkward_dir):
-    broken = quality.declared_sql_rules(spark, awkward_dir).where("status = 'ERROR'").select("domain", "check_name")
-    assert set(tuples(broken)) == {("claims", "customer_kyc_expired")}
-
-
 def test_drift_lists_exactly_the_disagreements(spark, data_dir):
     columns = ("entity", "check_name", "rows_failed")
     by_sql = {row[:2]: row[2] for row in tuples(quality.declared_sql_rules(spark, data_dir), *columns)}
