@@ -1,4 +1,4 @@
-"""The command line: run the whole chain on CSV deliveries, or any single job on a folder of tables."""
+"""The command line: run the whole chain on CSV deliveries, or import files into a data folder and run jobs on it."""
 
 from __future__ import annotations
 
@@ -7,14 +7,22 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
+from pyspark.sql import SparkSession
+
+from lakegrade.domains import DOMAINS
 from lakegrade.jobs import JOBS
 from lakegrade.operators.kpis import dashboard_summary
 from lakegrade.operators.rules import rules_from
 from lakegrade.plans.medallion import STAGES, Lake, run_medallion
 from lakegrade.session import get_session
-from lakegrade.sources.raw_files import NULL_MARKERS
-from lakegrade.sources.settings import STANDARD_RULES_FILE, load_entities, load_rules
+from lakegrade.sources import folders
+from lakegrade.sources.csv_folders import read_deliveries, read_report
+from lakegrade.sources.documents import read_markdown
+from lakegrade.sources.raw_files import NULL_MARKERS, read_files
+from lakegrade.sources.settings import STANDARD_RULES_FILE, load_entities, load_fx_rates, load_rules
+from lakegrade.sources.tables import LOG_SCHEMA, write_table
 from lakegrade.sources.warehouse import JdbcWarehouse
 
 
@@ -44,6 +52,17 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--jdbc-url", help="address of a warehouse outside Spark")
     chain.set_defaults(command=_run_chain)
 
+    files = commands.add_parser("import", help="turn files into the tables of a data folder, replacing those tables")
+    files.add_argument("data_dir")
+    files.add_argument("--deliveries", help="folder of <entity>/<domain>.csv files, for the three bronze tables")
+    files.add_argument("--numbered", action="store_true", help="the deliveries have a leading row_id column")
+    files.add_argument("--entities", help="YAML file of entities and exchange rates")
+    files.add_argument("--rules", nargs="?", const=STANDARD_RULES_FILE, help="YAML file of rules, or the standard pack")
+    files.add_argument("--report", help="CSV quality report, for the log")
+    files.add_argument("--claim-files", help="folder of <entity>/<name>.csv claim files with any headers")
+    files.add_argument("--documents", help="folder of Markdown files")
+    files.set_defaults(command=_import_files)
+
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")
@@ -59,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_chain(options: argparse.Namespace) -> None:
     spark = get_session()
+    _require(spark, options.deliveries)
     in_catalog = Lake(options.output).warehouse(spark, options.database)
     dashboard = run_medallion(
         spark,
@@ -77,6 +97,31 @@ def _run_chain(options: argparse.Namespace) -> None:
     dashboard_summary(dashboard).show(truncate=False)
 
 
+def _import_files(options: argparse.Namespace) -> None:
+    spark = get_session()
+    read_bronze = partial(read_deliveries, numbered=options.numbered, null_markers=NULL_MARKERS)
+    sources = {
+        **{f"bronze_{domain.name}": (options.deliveries, partial(read_bronze, domain=domain)) for domain in DOMAINS},
+        "entities": (options.entities, load_entities),
+        "fx_rates": (options.entities, load_fx_rates),
+        "quality_rules": (options.rules, load_rules),
+        "quality_log": (options.report, partial(read_report, schema=LOG_SCHEMA)),
+        "claim_files": (options.claim_files, read_files),
+        "kb_documents": (options.documents, read_markdown),
+    }
+    _require(spark, options.deliveries, options.report)
+    for name, (path, read) in sources.items():
+        if path:
+            write_table(read(spark, path), options.data_dir, name)
+
+
+def _require(spark: SparkSession, *paths: str | None) -> None:
+    """A mistyped path would read as no rows, and replace good tables with empty ones."""
+    for path in paths:
+        if path and not folders.exists(spark, path):
+            raise SystemExit(f"{path} does not exist")
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
     given = {name: value for name in ("output", "as_of", "run_id") if (value := getattr(options, name))}

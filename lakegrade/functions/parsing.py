@@ -14,6 +14,7 @@ _DATE = rf"^ *{_DAY} *\z"
 _TIMESTAMP = rf"^ *{_DAY} \d\d:\d\d:\d\d(?:\.\d{{1,6}})? *\z"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _SHORT_NUMBER = r"^ *[+-]?(?:\d{1,15}+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d\d?)? *\z"
+_WHOLE_CENTS = r"^\d{1,15}+(?:\.\d\d?+)?\z"
 
 
 def parse_date(text: Column, pattern: str | None = None) -> Column:
@@ -31,13 +32,15 @@ def parse_timestamp(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point and exponent."""
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # The remainder leaves a finite number as it is and makes NaN of one that overflowed, parsing the text only once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_cents(text: Column) -> Column:
     """A number rounded to two places, half even on the written digits and not on their binary neighbour."""
+    unchanged = F.when(text.rlike(_WHOLE_CENTS), text.try_cast("double"))
     written = F.when(text.rlike(_SHORT_NUMBER), text.try_cast("decimal(38,22)"))
-    return F.coalesce(F.bround(written, 2).cast("double"), F.bround(parse_number(text), 2))
+    return F.coalesce(unchanged, F.bround(written, 2).cast("double"), F.bround(parse_number(text), 2))
 
 
 def parse_count(text: Column) -> Column:

@@ -35,9 +35,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few rows that is part of the query plan, so that reading it starts no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 

@@ -64,21 +64,20 @@ def warehouse_load(
     bronze = {domain: read_bronze(spark, data_dir, domain) for domain in DOMAINS}
     stages.load_warehouse(spark, warehouse, bronze, all_silver(spark, data_dir, as_of), lake.report)
 
-    def counted(layer: str, relation: str, table: str, entity: str | None = None) -> DataFrame:
-        groups = [F.col(entity).alias("entity")] if entity else []
-        counts = warehouse.table(table).groupBy(*groups).agg(F.count("*").alias("nb_rows"))
-        owner = F.col("entity") if entity else F.lit(None).cast("string").alias("entity")
-        return counts.select(F.lit(layer).alias("layer"), F.lit(relation).alias("relation"), owner, "nb_rows")
+    def per_entity(layer: str, relation: str, entity: str) -> DataFrame:
+        counts = warehouse.table(f"{layer}_{relation}").groupBy(entity).count()
+        return counts.select(F.lit(layer), F.lit(relation), F.coalesce(entity, F.lit("")), "count")
+
+    def overall(relation: str) -> DataFrame:
+        return warehouse.table(relation).agg(F.lit("gold"), F.lit(relation), F.lit(None), F.count("*"))
 
     names = [domain.name for domain in DOMAINS]
-    group_wide = [stages.LOG_TABLE, *[f"v_{name}_all" for name in names], *stages.QUALITY_VIEWS]
-    return stack(
-        [
-            *[counted("bronze", name, f"bronze_{name}", "source_entity") for name in names],
-            *[counted("silver", name, f"silver_{name}", DELIVERED_BY) for name in names],
-            *[counted("gold", name, name) for name in group_wide],
-        ]
-    )
+    counts = [
+        *[per_entity("bronze", name, "source_entity") for name in names],
+        *[per_entity("silver", name, DELIVERED_BY) for name in names],
+        *map(overall, [stages.LOG_TABLE, *[f"v_{name}_all" for name in names], *stages.QUALITY_VIEWS]),
+    ]
+    return stack(table.toDF("layer", "relation", "entity", "nb_rows") for table in counts)
 
 
 def warehouse_export_types(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

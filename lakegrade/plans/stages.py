@@ -121,7 +121,7 @@ def load_warehouse(
     ]
 
     def load(name: str, rows: DataFrame, split_by: str | None) -> None:
-        warehouse.replace_table(name, to_export_types(rows), split_by)
+        warehouse.replace_table(name, to_export_types(rows, keep=split_by), split_by)
 
     views = QUALITY_VIEWS | {
         f"v_{domain.name}_all": f"SELECT `{'`, `'.join(rows.columns)}` FROM {{silver_{domain.name}}}"

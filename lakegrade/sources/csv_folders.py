@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,8 +31,7 @@ DIALECT = {
 # A file whose cells may hold line breaks cannot be split between tasks, so files are kept short enough for one.
 RECORDS_PER_FILE = 500_000
 
-# The entity's folder within the address of a delivered file.
-_ENTITY_FOLDER = r"/(?:source_entity=)?([^/]*)/(?:{domain}\.csv|(?:domain=)?{domain}/[^/]*)$"
+_ENTITY_PREFIX = "source_entity="
 _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -73,17 +72,27 @@ def read_deliveries(
     schema = StructType(domain.bronze_schema.fields[:1] + domain.file_schema.fields) if numbered else domain.file_schema
     records = _reader(spark, schema).option("recursiveFileLookup", True).csv([folders.literal(p) for p in paths])
 
-    folder = F.regexp_extract("_metadata.file_path", _ENTITY_FOLDER.format(domain=name), 1)
-    entity = F.replace(_unescaped(_unescaped(folder)), F.lit(_FOLDER_OF_EMPTY_NAME))
+    steps_down = folders.absolute(spark, root).rstrip("/").count("/") + 2
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", steps_down), "/", -1)
     row_id = F.col("row_id") if numbered else F.monotonically_increasing_id()
     cells = [null_if_in(F.col(column), null_markers).alias(column) for column in domain.columns]
-    bronze = records.select(row_id.alias("row_id"), entity.alias("source_entity"), *cells)
+    bronze = _with_plain_entity(records.select(row_id.alias("row_id"), folder.alias("source_entity"), *cells))
     return bronze if numbered else checkpointed(bronze)
 
 
-def _unescaped(name: Column) -> Column:
-    """Undo one layer of percent escapes. Spark adds one when it names a folder and one in the file's address."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def _with_plain_entity(rows: DataFrame) -> DataFrame:
+    """Turn a folder's name into the entity's. Spark escapes it once for the folder and once more in the address."""
+    name = F.col("source_entity")
+    unescaped = F.when(name.contains("%"), F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+    steps = [
+        F.when(name.startswith(_ENTITY_PREFIX), F.substr(name, F.lit(len(_ENTITY_PREFIX) + 1))),
+        F.when(name == _FOLDER_OF_EMPTY_NAME, ""),
+        unescaped,
+        unescaped,
+    ]
+    for step in steps:
+        rows = rows.withColumn("source_entity", F.coalesce(step, name))
+    return rows
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrade.sources import folders
 
+logger = logging.getLogger(__name__)
+
 
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each `.md` file directly in `folder` as one UTF-8 document: `source`, `modified_at` and `text`.
 
-    As everywhere in Spark, files whose names start with '.' or '_' count as hidden.
+    As everywhere in Spark, files whose names start with '.' or '_' count as hidden; a warning says how many there are.
     """
+    if hidden := folders.matching(spark, folder, "[._]*.md"):
+        logger.warning("%d hidden Markdown files are not read, such as %s", len(hidden), hidden[0])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(folders.literal(folder))
     return files.select(
         F.substring_index("path", "/", -1).alias("source"),

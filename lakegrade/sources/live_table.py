@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from lakegrade.operators.frames import literal_table
+from lakegrade.operators.frames import as_struct, literal_table
 from lakegrade.operators.skew import join_null_safe, newest_rows
 from lakegrade.sources import folders
 
@@ -29,7 +29,7 @@ class LiveTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self.keys = list(keys)
         self.max_batches = max_batches
 

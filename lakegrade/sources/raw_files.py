@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrade.functions.text import null_if_in
+from lakegrade.sources import folders
 
 # Cell texts by which spreadsheets and data tools mean "no value".
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
@@ -23,15 +24,11 @@ _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """The files `<entity>/<name>.csv` under a folder, as rows of `path`, `delivered_at` and `content`."""
-    return (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .load(root)
-        .select(
-            F.substring_index("path", "/", -2).alias("path"),
-            F.col("modificationTime").alias("delivered_at"),
-            F.col("content").cast("string").alias("content"),
-        )
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{folders.literal(root)}/*")
+    return files.select(
+        F.substring_index("path", "/", -2).alias("path"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 

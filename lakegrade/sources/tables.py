@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegrade.domains import DOMAINS, Domain
+from lakegrade.operators.frames import as_struct
 from lakegrade.sources import folders
 
 LOG_SCHEMA = (
@@ -52,3 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def read_bronze(spark: SparkSession, data_dir: str, domain: Domain, *, spread: bool = False) -> DataFrame:
     """The delivered, untyped rows of a domain, from all entities."""
     return read_table(spark, data_dir, f"bronze_{domain.name}", spread=spread)
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Replace one table of a data folder, in its declared schema."""
+    rows.to(as_struct(SCHEMAS[name])).write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")

@@ -8,16 +8,16 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakegrade.functions.dates import utc_text
 from lakegrade.functions.text import PRINTED_NULLS, null_if_in
+from lakegrade.operators.cleansing import Conversion, convert_columns
 from lakegrade.operators.read_only_sql import escaped, quoted_name
 from lakegrade.sources import folders
 
 # How a value of each Spark type goes into a warehouse. Other types go as they are.
-_EXPORTS: dict[str, Callable[[Column], Column]] = {
+_EXPORTS: dict[str, Conversion] = {
     "boolean": lambda value: value.cast("int"),
     "date": lambda value: value.cast("string"),
     "timestamp": utc_text,
@@ -25,9 +25,13 @@ _EXPORTS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def to_export_types(rows: DataFrame) -> DataFrame:
-    """Convert a table to types that every database takes: booleans to 0 or 1, dates and times to UTC text."""
-    return rows.withColumns({name: _EXPORTS[kind](F.col(name)) for name, kind in rows.dtypes if kind in _EXPORTS})
+def to_export_types(rows: DataFrame, keep: str | None = None) -> DataFrame:
+    """Convert a table to types that every database takes: booleans to 0 or 1, dates and times to UTC text.
+
+    Printed nulls become real ones, except in the column to `keep`, by which the rows will be addressed.
+    """
+    exports = {name: _EXPORTS[kind] for name, kind in rows.dtypes if kind in _EXPORTS and name != keep}
+    return convert_columns(rows, exports)
 
 
 class Warehouse(Protocol):

@@ -195,4 +195,6 @@ def _rules(spark: SparkSession) -> list[dict]:
     rules["policies_premium_positive"] |= {"warn_threshold": None, "fail_threshold": None, "category": None}
     rules["customer_kyc_expired"] |= {"domain": "claims", "description": None}
     rules["customer_dob_range"] |= {"check_level": "entity_local", "entity": "007"}
+    rules["customer_email_format"] |= {"check_level": "entity_local", "entity": "north"}
+    rules["customer_completeness_email"] |= {"check_level": "entity_local"}
     return [*rules.values(), {"check_name": "stray", "domain": "brokers", "check_level": "group_mandatory"}]

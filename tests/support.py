@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lakegrade import specifications
 from lakegrade.domains import Domain
 from lakegrade.operators.cleansing import to_silver
-from lakegrade.operators.frames import literal_table
+from lakegrade.operators.frames import as_struct, literal_table
 from lakegrade.plans.inputs import AS_OF
 from lakegrade.sources.tables import LOG_SCHEMA, SCHEMAS
 
@@ -25,7 +25,7 @@ def utc(*parts: int) -> datetime:
 
 def table_of(spark: SparkSession, schema: StructType | str, rows: list[dict]) -> DataFrame:
     """A table from dictionaries. What a row leaves out is null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     assert all(set(row) <= set(struct.names) for row in rows)
     return literal_table(spark, [[row.get(name) for name in struct.names] for row in rows], struct)
 

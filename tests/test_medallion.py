@@ -1,15 +1,11 @@
-"""The whole chain, its restarts, the warehouses and the command line."""
+"""The whole chain, its restarts and the warehouses."""
 
 from uuid import uuid4
 
 import pytest
-import yaml
-from pyspark.sql import functions as F
 
-from lakegrade import cli
 from lakegrade.concurrency import SPARK_ERRORS
-from lakegrade.domains import CLAIMS, DOMAINS, POLICIES
-from lakegrade.jobs import JOBS
+from lakegrade.domains import CLAIMS
 from lakegrade.plans import gold, reporting, stages
 from lakegrade.plans.inputs import AS_OF, RUN_ID, all_silver, rules_of
 from lakegrade.plans.medallion import Lake, export_deliveries, run_medallion
@@ -111,36 +107,3 @@ def test_a_failed_view_does_not_stop_the_others(spark, tmp_path, monkeypatch):
         stages.load_warehouse(spark, warehouse, {}, {}, f"{tmp_path}/no_report")
     assert set(stopped.value.failures) == {"v_quality_summary"}
     assert warehouse.table("v_quality_score_by_domain").isEmpty()
-
-
-def test_the_chain_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
-    (tmp_path / "in" / "north").mkdir(parents=True)
-    (tmp_path / "in" / "north" / "policies.csv").write_text(
-        ",".join(POLICIES.columns) + "\np1,c1,north,auto,2020-01-01,2021-01-01,10,10,EUR,ACTIVE,ANNUAL,\n"
-    )
-    (tmp_path / "group.yaml").write_text("entities: {north: {country: Nordland}}")
-    command = ["chain", f"{tmp_path}/in", f"{tmp_path}/out", "--entities", f"{tmp_path}/group.yaml"]
-    command += ["--as-of", "2024-02-01", "--run-id", "00000001"]
-    cli.main(command)
-    assert "|north|NULL|NULL|1|100.0|PASS|" in capsys.readouterr().out.replace(" ", "")
-
-    cheap = "SELECT count(*) FROM {table} WHERE annual_premium < 50"
-    rules = {
-        "domain_specific": [{"name": "policies_completeness_id"}, {"name": "own", "sql": cheap, "fail_threshold": 1}],
-        "entity_local": [{"name": entity, "entity": entity, "sql": "SELECT 0"} for entity in ("north", "south")],
-    }
-    (tmp_path / "rules.yaml").write_text(yaml.safe_dump({"policies": rules}))
-    cli.main([*command, "--rules", f"{tmp_path}/rules.yaml", "--start-at", "quality"])
-    assert "|north|NULL|NULL|1|66.67|WARN|" in capsys.readouterr().out.replace(" ", "")
-
-
-def test_single_jobs_from_the_command_line(spark, awkward_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
-    cli.main(["jobs"])
-    assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
-    cli.main(["job", "freshness_sla", awkward_dir, "--as-of", "2024-01-24 12:00", "--save", f"{tmp_path}/result"])
-    result = spark.read.parquet(f"{tmp_path}/result").where(F.col("entity") == "north")
-    assert tuples(result, "tier") == [("realtime",)] * len(DOMAINS)
-    with pytest.raises(SystemExit, match="run_id"):
-        cli.main(["job", "latest_run", awkward_dir, "--run-id", "1"])

@@ -11,6 +11,8 @@ from lakegrade.operators.frames import broadcast_if_small
 from lakegrade.operators.identity import identity_links
 from lakegrade.operators.skew import once_per_value, with_group_values
 from lakegrade.plans.inputs import silver_of
+from lakegrade.sources.tables import read_table
+from lakegrade.sources.warehouse import to_export_types
 from tests.support import plan_of, tuples
 
 
@@ -31,6 +33,11 @@ def test_cleansing_needs_no_shuffle_and_no_python(spark, sample_dir, domain):
     assert not re.search("Exchange|Python", plan_of(silver_of(spark, sample_dir, domain)))
 
 
+def test_the_widest_cleansing_stays_small_enough_for_the_jit_compiler(spark, sample_dir, shuffling, capsys):
+    to_export_types(silver_of(spark, sample_dir, CUSTOMER)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_duplicate_flag_costs_nothing_unless_it_is_read(spark, sample_dir):
     customers = silver_of(spark, sample_dir, CUSTOMER)
     plan = plan_of(customers.select("email_is_valid"))
@@ -38,6 +45,12 @@ def test_the_duplicate_flag_costs_nothing_unless_it_is_read(spark, sample_dir):
     assert "Window" not in plan_of(customers)
 
 
+def test_only_a_large_table_in_few_row_groups_is_spread(spark, samples):
+    small, large = (read_table(spark, str(samples / sf), "bronze_policies", spread=True) for sf in ("sf0.001", "sf0.1"))
+    assert "Exchange" not in plan_of(small)
+    assert ("Exchange" in plan_of(large)) == (spark.sparkContext.defaultParallelism > 2)
+
+
 def test_row_checks_share_one_scan(spark, sample_dir):
     plan = plan_of(JOBS["quality_claims"](spark, sample_dir))
     assert plan.count("FileScan") == 2
