@@ -23,6 +23,7 @@ FEW_SPELLINGS = 64
 # Signatures grow with the square of the length. Taking them over this many characters loses no match.
 _SIGNATURE_SPAN = 64
 
+_MAX_BROADCAST_BLOCKS = 1_000_000
 _BLOCK = ("date_of_birth", DELIVERED_BY)
 
 
@@ -56,7 +57,7 @@ def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS)
 def _close_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
     crowded = spellings.groupBy(*_BLOCK).count().where(F.col("count") > few_spellings)
     name = F.lower(F.concat_ws(" ", "spelling.first_name", "spelling.last_name")).alias("name")
-    entries = spellings.join(broadcast_if_small(crowded), list(_BLOCK), "left").select(
+    entries = spellings.join(broadcast_if_small(crowded, _MAX_BROADCAST_BLOCKS), list(_BLOCK), "left").select(
         *_BLOCK,
         F.isnotnull("count").alias("is_crowded"),
         F.struct("rows", "number", "spelling", "salts", name).alias("entry"),

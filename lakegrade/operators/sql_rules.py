@@ -6,7 +6,8 @@ A rule's text is a Spark SQL query that returns the number of failing rows. It m
 
 Each rule runs in the cheapest of three ways that is valid for it, and only one number per rule and entity comes back:
 
-1. Rules that count the rows which meet a condition, as most do, share one scan of their table.
+1. The two usual forms become built-in checks. Counts of rows that meet a condition share one scan of their table, and
+   a count of rows for which no customer exists is a foreign-key check, which a hot customer cannot skew.
 2. Another query over `{table}` alone becomes a lateral subquery, which Spark turns into one grouping by entity.
 3. What is left, and whatever went wrong before, runs once per entity on that entity's rows.
 """
@@ -27,12 +28,19 @@ from pyspark.sql import functions as F
 from lakegrade.concurrency import SPARK_ERRORS, concurrently, reason, together
 from lakegrade.domains import CUSTOMER, DELIVERED_BY, Domain
 from lakegrade.functions.dates import in_utc, utc_clock
-from lakegrade.operators.checks import Broken, Check, RowCheck, TableCheck, count_failures
+from lakegrade.operators.checks import Broken, Check, ForeignKey, RowCheck, TableCheck, count_failures
 from lakegrade.operators.frames import fetch_small, literal_table
 from lakegrade.operators.read_only_sql import RefusedQuery, checked_query, escaped, temporary_views, with_tables
 from lakegrade.operators.rules import LOCAL_LEVEL, Rule, grade, with_expected_country
 
 _PLAIN_COUNT = re.compile(r"\s*select\s+count\(\s*[*1]\s*\)\s+from\s+\{table\}\s+where\b(.*?)[;\s]*", re.I | re.S)
+_ORPHAN_COUNT = re.compile(
+    r"""\s* select \s+ count\(\s*[*1]\s*\) \s+ from \s+ \{table\} \s+ (?:as\s+)? (?P<child>\w+)
+    \s+ where \s+ not \s+ exists \s* \(
+    \s* select \s+ [*1] \s+ from \s+ \{customer_table\} \s+ (?:as\s+)? (?P<parent>\w+)
+    \s+ where \s+ (?P<left>\w+)\.customer_id \s* = \s* (?P<right>\w+)\.customer_id \s* \) [;\s]*""",
+    re.VERBOSE,
+)
 _ENTITY_BOUND = re.compile(r"\{(table|customer_table|expected_country)\}")
 _PLACEHOLDER = re.compile(r"\{(table|customer_table|expected_country|today)\}")
 
@@ -70,7 +78,8 @@ def run_sql_rules(
 
     def scan(domain: str) -> list[_Result]:
         own_rules = [rule for rule in rules if rule.domain == domain]
-        return _scan_together(with_expected_country(tables[domain], listed), own_rules, today) if own_rules else []
+        checks = {rule.check_name: _as_check(spark, rule, today, silver.get(CUSTOMER)) for rule in own_rules}
+        return _scan_together(with_expected_country(tables[domain], listed), own_rules, checks) if checks else []
 
     results = [result for scanned in concurrently(spark, scan, tables) for result in scanned]
 
@@ -101,12 +110,11 @@ def run_sql_rules(
     return grade(literal_table(spark, [astuple(result) for result in results], schema), rules)
 
 
-def _scan_together(rows: DataFrame, rules: Sequence[Rule], today: date) -> list[_Result]:
+def _scan_together(rows: DataFrame, rules: Sequence[Rule], checks: Mapping[str, Check]) -> list[_Result]:
     """One result per rule and entity. Those that the shared scan cannot give are left without count or error."""
     local = {rule.check_name: rule.entity for rule in rules if rule.check_level == LOCAL_LEVEL}
     if len(local) == len(rules):
         rows = rows.where(F.col(DELIVERED_BY).isin(list(set(local.values()))))
-    checks = {rule.check_name: _as_check(rows.sparkSession, rule, today) for rule in rules}
     try:
         counts = fetch_small(count_failures(rows, checks), "results", MAX_RESULTS)
     except SPARK_ERRORS:
@@ -116,11 +124,13 @@ def _scan_together(rows: DataFrame, rules: Sequence[Rule], today: date) -> list[
     return [_Result(*row) for row in counts if local.get(row.check_name, row.entity) == row.entity]
 
 
-def _as_check(spark: SparkSession, rule: Rule, today: date) -> Check:
+def _as_check(spark: SparkSession, rule: Rule, today: date, customers: DataFrame | None) -> Check:
     try:
         checked_query(spark, _filled(rule.sql_text or "", "", today))
     except RefusedQuery as refusal:
         return Broken(str(refusal))
+    if customers is not None and _counts_orphans(rule.sql_text):
+        return ForeignKey("customer_id", customers)
     plain = _PLAIN_COUNT.fullmatch(rule.sql_text.replace("'{expected_country}'", " _expected_country "))
     if plain is None or _ENTITY_BOUND.search(plain[1]) or "select" in plain[1].lower():
         return _left_open()
@@ -134,6 +144,14 @@ def _as_check(spark: SparkSession, rule: Rule, today: date) -> Check:
     return RowCheck(F.expr(condition))
 
 
+def _counts_orphans(text: str) -> bool:
+    form = _ORPHAN_COUNT.fullmatch(text.lower())
+    if form is None:
+        return False
+    child, parent, *compared = form.groups()
+    return child != parent and set(compared) == {child, parent}
+
+
 def _left_open() -> Check:
     return TableCheck(F.lit(None))
 

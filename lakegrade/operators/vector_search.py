@@ -133,8 +133,7 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
     ]
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        counts = F.broadcast(literal_table(rows.sparkSession, grid, "cell int, shard int, lane int"))
-        placed = rows.join(counts, "cell").withColumn(own, F.pmod(F.hash(key), F.col(own)))
+        placed = _with_tile_counts(rows, grid).withColumn(own, F.pmod(F.hash(key), F.col(own)))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # A tile is little data and much arithmetic, so partitions must not be merged by their size in bytes.
         return copies.repartition(shuffle_width(rows), "cell", "shard", "lane").groupBy("cell", "shard", "lane")
@@ -151,6 +150,14 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
     return tiles.applyInArrow(best_of_tile, probes.select("_query").schema.add("id", "string").add("cosine", "double"))
 
 
+def _with_tile_counts(rows: DataFrame, grid: list[tuple[int, int, int]]) -> DataFrame:
+    """Keep the rows of the listed cells, and add each cell's numbers of shards and lanes as `shard` and `lane`."""
+    if len(grid) == 1:
+        [(cell, shards, lanes)] = grid
+        return rows.where(F.col("cell") == cell).withColumns({"shard": F.lit(shards), "lane": F.lit(lanes)})
+    return rows.join(F.broadcast(literal_table(rows.sparkSession, grid, "cell int, shard int, lane int")), "cell")
+
+
 def _best_matches(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and cosines of each query's `k` best vectors. Among equals, the earlier row wins."""
     k = min(k, len(vectors))

@@ -21,11 +21,15 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, keys: Sequence[str],
     return compared.where(F.isnull("_held") | (F.struct(*version) > F.col("_held"))).drop("_held")
 
 
-def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut a table into `count` consecutive parts of similar size along a number that is never null."""
-    if count == 1:
+def batch_borders(rows: DataFrame, position: Column, count: int) -> list[int]:
+    """Where to cut a table along a number so that it falls into `count` parts of similar size."""
+    shares = [part / count for part in range(1, count + 1)]
+    return (rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * count)[:-1]
+
+
+def in_batches(rows: DataFrame, position: Column, borders: Sequence[int]) -> list[DataFrame]:
+    """The consecutive parts of a table between ascending borders. The position must not be null."""
+    if not borders:
         return [rows]
-    shares = [part / count for part in range(1, count)]
-    borders = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
     middle = [rows.where((position > low) & (position <= high)) for low, high in pairwise(borders)]
     return [rows.where(position <= borders[0]), *middle, rows.where(position > borders[-1])]

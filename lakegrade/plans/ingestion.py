@@ -15,7 +15,7 @@ from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.frames import stack
 from lakegrade.operators.profiling import row_counts
 from lakegrade.operators.skew import newest_rows
-from lakegrade.operators.versions import in_batches, newer_versions
+from lakegrade.operators.versions import batch_borders, in_batches, newer_versions
 from lakegrade.plans.inputs import AS_OF, silver_of
 from lakegrade.plans.medallion import export_deliveries
 from lakegrade.plans.stages import build_silver
@@ -112,8 +112,8 @@ def claims_upsert(
         lambda: current.replace(newest_rows(initial.where(F.isnotnull("claim_id")), CLAIM_KEY, CLAIM_VERSION)),
         lambda: store(initial.where(F.isnull("claim_id")), f"{output}/without_id/batch=0"),
     )
-    files = read_table(spark, data_dir, "claim_files", spread=True)
-    for number, batch in enumerate(in_batches(files, F.unix_seconds("delivered_at"), batches), start=1):
+    files, arrival = read_table(spark, data_dir, "claim_files", spread=True), F.unix_seconds("delivered_at")
+    for number, batch in enumerate(in_batches(files, arrival, batch_borders(files, arrival, batches)), start=1):
         merge_claim_files(current, batch, f"{output}/without_id/batch={number}", as_of)
     return current.read().select(
         F.col(DELIVERED_BY).alias("source_entity"),

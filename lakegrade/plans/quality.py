@@ -44,7 +44,7 @@ def quality_run(
 ) -> DataFrame:
     """Store silver, run all group-wide rules on it, replace the log with that run and export the CSV report."""
     lake = Lake(output or new_folder(spark, "lake"))
-    bronze = {domain: read_bronze(spark, data_dir, domain) for domain in DOMAINS}
+    bronze = {domain: read_bronze(spark, data_dir, domain, spread=True) for domain in DOMAINS}
     silver = build_silver(spark, bronze, lake.silver, as_of)
     rules, entities = rules_of(spark, data_dir), read_table(spark, data_dir, "entities")
     return check_silver(silver, rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id)
@@ -115,8 +115,8 @@ def rule_sql_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     rules = [rule for rule in rules_of(spark, data_dir) if has_standard_check(rule, as_of)]
     keys = ["entity", "domain", "check_name", "rows_total"]
 
-    def verdicts(results: DataFrame, judge: str) -> DataFrame:
-        return results.selectExpr(*keys, f"rows_failed AS failed_by_{judge}", f"status AS status_by_{judge}")
+    def verdicts(results: DataFrame, source: str) -> DataFrame:
+        return results.selectExpr(*keys, f"rows_failed AS failed_by_{source}", f"status AS status_by_{source}")
 
     by_check = verdicts(run_suite(silver, rules, entities, as_of, RUN_ID), "check")
     by_sql = verdicts(run_sql_rules(silver, rules, entities, as_of), "sql")

@@ -34,7 +34,7 @@ def keep_scoreboard(
     Each batch adds its counts to the stored ones. The board notes the last batch in each row, so none is added twice.
     """
     if domain == CUSTOMER:
-        raise ValueError("the customer rules judge a whole delivery's freshness and cannot be summed over batches")
+        raise ValueError("the customer rules include freshness, which cannot be summed over batches")
     checks = standard_checks(domain, as_of)
     conditions = {name: check.fails for name, check in checks.items() if isinstance(check, RowCheck)}
     uniqueness = next(name for name, check in checks.items() if isinstance(check, Unique))

@@ -6,6 +6,7 @@ live files from the same `landing` folders under its output.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -13,9 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import concurrently
+from lakegrade.concurrency import concurrently, together
 from lakegrade.domains import CLAIMS, DELIVERED_BY, POLICIES
-from lakegrade.operators.versions import in_batches
+from lakegrade.operators.versions import batch_borders, in_batches
 from lakegrade.plans.inputs import AS_OF, keywords_of, rules_of
 from lakegrade.sources import folders
 from lakegrade.sources.tables import SCHEMAS, read_table
@@ -105,16 +106,18 @@ def replay(
     job = define_job(*streams, output=output)
 
     def cut(name: str) -> list[DataFrame]:
-        return in_batches(read_table(spark, data_dir, name), F.expr(_ARRIVAL_ORDER.get(name, "row_id")), batches)
-
-    parts = dict(zip(tables, concurrently(spark, cut, tables)))
-
-    def land(number: int, name: str) -> None:
-        folder = f"{output}/landing/{name}/part-{number}"
-        if not folders.exists(spark, f"{folder}/_SUCCESS"):
-            parts[name][number].write.mode("overwrite").parquet(folder)
-
-    for number in range(batches):
-        concurrently(spark, partial(land, number), tables)
-        job.catch_up()
+        rows, position = read_table(spark, data_dir, name), F.expr(_ARRIVAL_ORDER.get(name, "row_id"))
+        # Borders are estimates, so a resumed backfill has to use the ones with which it began.
+        note = f"{output}/landing/{name}/_borders"
+        if not (borders := folders.read_note(spark, note)):
+            borders = json.dumps(batch_borders(rows, position, batches))
+            folders.write_note(spark, note, borders)
+        return in_batches(rows, position, json.loads(borders))
+
+    for number, parts in enumerate(zip(*concurrently(spark, cut, tables))):
+        due = {f"{output}/landing/{name}/batch-{number}": part for name, part in zip(tables, parts)}
+        missing = [folder for folder in due if not folders.exists(spark, f"{folder}/_SUCCESS")]
+        together(spark, *[partial(due[folder].write.parquet, folder, "overwrite") for folder in missing])
+        if missing or number == batches - 1:
+            job.catch_up()
     return job.read()

@@ -10,6 +10,8 @@ from lakegrade.jobs import JOBS
 from lakegrade.operators.frames import broadcast_if_small
 from lakegrade.operators.identity import identity_links
 from lakegrade.operators.skew import once_per_value, with_group_values
+from lakegrade.operators.vector_index import index_vectors
+from lakegrade.operators.vector_search import exact_neighbours
 from lakegrade.plans.inputs import silver_of
 from lakegrade.sources.tables import read_table
 from lakegrade.sources.warehouse import to_export_types
@@ -62,6 +64,13 @@ def test_jobs_that_need_no_join(spark, sample_dir, name):
     assert "Join" not in plan_of(JOBS[name](spark, sample_dir))
 
 
+def test_search_pairs_nothing_outside_its_tiles(spark):
+    vectors = spark.range(50).selectExpr("id AS question_id", "string(id) AS id", "array(float(id), 1F) AS embedding")
+    for n_cells in (1, 5):
+        plan = plan_of(exact_neighbours(vectors, index_vectors(vectors, 50, n_cells), k=4))
+        assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
+
+
 def test_documents_are_split_once_and_in_place(spark, sample_dir):
     plan = plan_of(JOBS["chunk_documents"](spark, sample_dir))
     assert plan.count("array_join") == 1 and not re.search("Exchange|Python", plan)

@@ -15,6 +15,7 @@ from tests.support import cleansed, run_sql, specified, tuples
 
 SOUTH = "so'uth \\"
 ERROR = (-1, -1)
+WITHOUT_CUSTOMER = "SELECT COUNT(*) FROM {table} p WHERE NOT EXISTS (SELECT 1 FROM {customer_table} AS c WHERE "
 
 # Each text with what it should give for the entities north and south.
 TEXTS = {
@@ -26,6 +27,9 @@ TEXTS = {
     "SELECT COUNT(*) FROM {table} WHERE {table}.claim_id RLIKE '^x{1}$'": (0, 1),
     "SELECT COUNT(*) FROM {table} WHERE true GROUP BY description": (-1, 1),
     "SELECT COUNT(*) FROM {table} WHERE customer_id IN (SELECT customer_id FROM {customer_table})": (0, 1),
+    WITHOUT_CUSTOMER + "c.customer_id = p.customer_id)": (2, 0),
+    WITHOUT_CUSTOMER + "c.customer_id = p.claim_id)": (2, 1),
+    WITHOUT_CUSTOMER + "c.customer_id = x.customer_id)": ERROR,
     "WITH mine AS (SELECT * FROM {table}) SELECT sum(1.0) FROM mine": (2, 1),
     "SELECT count(*) FROM (SELECT claim_id FROM {table} GROUP BY claim_id HAVING count(*) > 1) repeats": (1, 0),
     "SELECT count(*) FROM (SELECT * FROM {table} t ORDER BY t.row_id LIMIT 1)": (1, 1),
