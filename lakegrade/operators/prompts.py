@@ -30,7 +30,7 @@ def find_passages(
 ) -> DataFrame:
     """The `k` stored chunks nearest to each question, with their `hit_rank`, `score`, origin and text."""
     embedded = encoder(questions.select("question_id", "question"), "question")
-    hits = checkpointed(exact_neighbours(embedded, index_for_exact_search(chunks), k))
+    hits = checkpointed(exact_neighbours(embedded, index_for_exact_search(chunks, k), k))
     details = chunks.select("id", "source", "chunk_index", "text")
     found = once_per_value(hits, "id", "question_id", lambda cited: cited.join(details, "id"))
     return found.select(

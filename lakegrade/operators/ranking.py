@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def numbered(
     Beyond `rows_per_sort` rows, the table is cut into ranges that are numbered apart and then shifted into place.
     """
     rows = checkpointed(rows)
-    ranges = -(-rows.count() // rows_per_sort)
+    ranges = ceil(rows.count() / rows_per_sort)
     if ranges <= 1:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     cut = checkpointed(rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.functions.chance import uniform
 from lakegrade.operators.matrices import to_unit_rows
+from lakegrade.operators.skew import first_rows
 from lakegrade.workspace import checkpointed
 
 MAX_CELLS = 4096
@@ -59,6 +60,11 @@ def searchable(rows: DataFrame) -> DataFrame:
     return rows.where((F.array_max("embedding") > 0) | (F.array_min("embedding") < 0))
 
 
+def fingerprint() -> Column:
+    """128 bits that stand for a row's `embedding` in groupings and joins."""
+    return F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), F.reverse("embedding")).alias("low"))
+
+
 def sample_vectors(rows: DataFrame, identity: str, size: int, population: int | None = None) -> np.ndarray:
     """At most `size` unit vectors, the same on every run. Knowing the `population` lets each task offer fewer rows."""
     lot = uniform(F.col(identity), 0, "sample")
@@ -66,16 +72,20 @@ def sample_vectors(rows: DataFrame, identity: str, size: int, population: int |
     return to_unit_rows(thinned.orderBy(lot).limit(size).select("embedding").toArrow()["embedding"])
 
 
-def index_vectors(vectors: DataFrame, count: int, n_cells: int) -> VectorIndex:
-    """Divide `count` searchable vectors into cells.
+def index_vectors(vectors: DataFrame, count: int, n_cells: int, k: int) -> VectorIndex:
+    """Divide `count` searchable vectors into at most `n_cells` cells, for searches of up to `k` hits.
 
     The centres come from spherical k-means on a sample of bounded size. Executors then assign every vector.
     """
-    n_cells = min(n_cells, MAX_CELLS, count)
-    if n_cells <= 1:
+    if min(n_cells, count) <= 1:
         everything = Cells(np.zeros((1, 0)), np.array([np.pi]), np.array([count]))
         return VectorIndex(vectors.select("id", "embedding", F.lit(0).alias("cell")), everything)
-    centres = _train(sample_vectors(vectors, "id", SAMPLE_PER_CELL * n_cells, count), n_cells)
+
+    # Ties go to the lower id, so of a passage with a great many copies only the first k can ever be hits.
+    marked = vectors.select("id", "embedding", fingerprint().alias("_copy_of"))
+    vectors = checkpointed(first_rows(marked, ["_copy_of"], ["id"], k).select("id", "embedding"))
+    n_cells = min(n_cells, MAX_CELLS)
+    centres = _train(sample_vectors(vectors, "id", SAMPLE_PER_CELL * n_cells, vectors.count()), n_cells)
 
     @F.arrow_udf("cell int, angle double")
     def place(embeddings: pa.Array) -> pa.Array:
@@ -85,7 +95,7 @@ def index_vectors(vectors: DataFrame, count: int, n_cells: int) -> VectorIndex:
         return pa.StructArray.from_arrays([cells.astype(np.int32), angles], ["cell", "angle"])
 
     members = checkpointed(vectors.withColumn("_at", place("embedding")).select("id", "embedding", "_at.*"))
-    radii, sizes = np.zeros(n_cells), np.zeros(n_cells, dtype=np.int64)
+    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=np.int64)
     for cell, radius, size in members.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
         radii[cell], sizes[cell] = radius, size
     return VectorIndex(members.drop("angle"), Cells(centres, radii, sizes))

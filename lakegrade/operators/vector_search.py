@@ -8,6 +8,7 @@ which no more than k rows per question come out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from lakegrade.operators.frames import literal_table
 from lakegrade.operators.matrices import to_unit_rows
 from lakegrade.operators.skew import SALT, first_rows, salted, shuffle_width
-from lakegrade.operators.vector_index import SAMPLE_PER_CELL, VectorIndex, index_vectors, sample_vectors, searchable
+from lakegrade.operators.vector_index import (
+    SAMPLE_PER_CELL,
+    VectorIndex,
+    fingerprint,
+    index_vectors,
+    sample_vectors,
+    searchable,
+)
 from lakegrade.workspace import checkpointed
 
 TILE_SIDE = 8192
@@ -31,12 +39,12 @@ CALIBRATION_QUESTIONS = 128
 _QUESTIONS_PER_PRODUCT = 64
 
 
-def index_for_exact_search(vectors: DataFrame) -> VectorIndex:
+def index_for_exact_search(vectors: DataFrame, k: int) -> VectorIndex:
     """Lay out the rows (`id`, `embedding`) of a stored table for `exact_neighbours`."""
     usable = searchable(vectors)
     count = usable.count()
     n_cells = count // EXACT_CELL_SIZE
-    return index_vectors(usable, count, n_cells if n_cells >= MIN_EXACT_CELLS else 1)
+    return index_vectors(usable, count, n_cells if n_cells >= MIN_EXACT_CELLS else 1, k)
 
 
 def exact_neighbours(questions: DataFrame, index: VectorIndex, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -96,7 +104,7 @@ def _search(
     tile_side: int,
 ) -> DataFrame:
     embedded = checkpointed(questions.select("question_id", "embedding"))
-    asked = salted(searchable(embedded), "question_id").withColumn("_query", _fingerprint(F.col("embedding")))
+    asked = salted(searchable(embedded), "question_id").withColumn("_query", fingerprint())
     distinct = asked.groupBy("_query").agg(F.first("embedding").alias("embedding"), F.collect_set(SALT).alias(SALT))
     queries = checkpointed(distinct.withColumn("_cells", _chosen_cells(choose) if choose else F.lit([0])))
 
@@ -107,11 +115,6 @@ def _search(
     return hits.select("question_id", F.col("_place").alias("hit_rank"), "id", "cosine")
 
 
-def _fingerprint(embedding: Column) -> Column:
-    """128 bits that stand for a vector in groupings and joins."""
-    return F.struct(F.xxhash64(embedding).alias("high"), F.xxhash64(F.lit(1), F.reverse(embedding)).alias("low"))
-
-
 def _chosen_cells(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
     @F.arrow_udf("array<int>")
     def cells_to_probe(embeddings: pa.Array) -> pa.Array:
@@ -127,7 +130,7 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
     """Split each cell's vectors into shards and its questions into lanes; every shard then meets every lane."""
     probes = queries.select("_query", "embedding", F.explode("_cells").alias("cell"))
     grid = [
-        (cell, -(-int(index.cells.sizes[cell]) // tile_side), -(-load // tile_side))
+        (cell, ceil(index.cells.sizes[cell] / tile_side), ceil(load / tile_side))
         for cell, load in probes.groupBy("cell").count().collect()
         if index.cells.sizes[cell]
     ]

@@ -16,6 +16,7 @@ from lakegrade.operators.scores import latest_run
 from lakegrade.plans import stages
 from lakegrade.plans.inputs import AS_OF, all_silver, silver_of
 from lakegrade.plans.medallion import Lake
+from lakegrade.plans.views import QUALITY_VIEWS
 from lakegrade.sources.csv_folders import write_report
 from lakegrade.sources.tables import read_bronze, read_table
 from lakegrade.sources.warehouse import Warehouse, to_export_types
@@ -75,7 +76,7 @@ def warehouse_load(
     counts = [
         *[per_entity("bronze", name, "source_entity") for name in names],
         *[per_entity("silver", name, DELIVERED_BY) for name in names],
-        *map(overall, [stages.LOG_TABLE, *[f"v_{name}_all" for name in names], *stages.QUALITY_VIEWS]),
+        *map(overall, [stages.LOG_TABLE, *[f"v_{name}_all" for name in names], *QUALITY_VIEWS]),
     ]
     return stack(table.toDF("layer", "relation", "entity", "nb_rows") for table in counts)
 

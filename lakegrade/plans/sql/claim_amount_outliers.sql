@@ -10,5 +10,6 @@ quartiles AS (
 )
 SELECT c.*, (q3 + 3 * (q3 - q1))::DOUBLE AS ceiling_eur, claim_amount_eur > 500000 AS above_fixed_limit
 FROM claims c
-JOIN quartiles q ON q.product_type IS NOT DISTINCT FROM c.product_type AND q.claim_type IS NOT DISTINCT FROM c.claim_type
+JOIN quartiles q
+    ON q.product_type IS NOT DISTINCT FROM c.product_type AND q.claim_type IS NOT DISTINCT FROM c.claim_type
 WHERE claim_amount_eur::DECIMAL(24, 2) > q3 + 3 * (q3 - q1)

@@ -5,7 +5,8 @@ WITH numbered AS (
 ),
 fitting AS (
     SELECT *, [
-        CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan') THEN cell END
+        CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan')
+            THEN cell END
         FOR cell IN record] AS cells
     FROM numbered WHERE len(record) <= len(header)
 )

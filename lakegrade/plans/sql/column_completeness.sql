@@ -1,22 +1,28 @@
 -- uses: silver_customer, silver_claims, silver_policies
 WITH in_bronze AS (
-    FROM (SELECT source_entity AS owner, 'customer' AS domain, count(*) AS n, count(COLUMNS(*)) FROM bronze_customer GROUP BY 1)
+    FROM (SELECT source_entity AS owner, 'customer' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM bronze_customer GROUP BY 1)
     UNPIVOT (delivered FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
     UNION ALL
-    FROM (SELECT source_entity AS owner, 'claims' AS domain, count(*) AS n, count(COLUMNS(*)) FROM bronze_claims GROUP BY 1)
+    FROM (SELECT source_entity AS owner, 'claims' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM bronze_claims GROUP BY 1)
     UNPIVOT (delivered FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
     UNION ALL
-    FROM (SELECT source_entity AS owner, 'policies' AS domain, count(*) AS n, count(COLUMNS(*)) FROM bronze_policies GROUP BY 1)
+    FROM (SELECT source_entity AS owner, 'policies' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM bronze_policies GROUP BY 1)
     UNPIVOT (delivered FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
 ),
 in_silver AS (
-    FROM (SELECT _silver_entity AS owner, 'customer' AS domain, count(*) AS n, count(COLUMNS(*)) FROM silver_customer GROUP BY 1)
+    FROM (SELECT _silver_entity AS owner, 'customer' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM silver_customer GROUP BY 1)
     UNPIVOT (kept FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
     UNION ALL
-    FROM (SELECT _silver_entity AS owner, 'claims' AS domain, count(*) AS n, count(COLUMNS(*)) FROM silver_claims GROUP BY 1)
+    FROM (SELECT _silver_entity AS owner, 'claims' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM silver_claims GROUP BY 1)
     UNPIVOT (kept FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
     UNION ALL
-    FROM (SELECT _silver_entity AS owner, 'policies' AS domain, count(*) AS n, count(COLUMNS(*)) FROM silver_policies GROUP BY 1)
+    FROM (SELECT _silver_entity AS owner, 'policies' AS domain, count(*) AS n, count(COLUMNS(*))
+        FROM silver_policies GROUP BY 1)
     UNPIVOT (kept FOR column_name IN (COLUMNS(* EXCLUDE (owner, domain, n))))
 )
 SELECT owner AS entity, domain, column_name, n AS rows_total, n - delivered AS null_in_bronze,

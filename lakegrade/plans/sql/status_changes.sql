@@ -1,6 +1,7 @@
 -- uses: check_results
 SELECT *,
-    CASE sign(list_position(['PASS', 'WARN', 'FAIL'], status) - list_position(['PASS', 'WARN', 'FAIL'], previous_status))
+    CASE sign(list_position(['PASS', 'WARN', 'FAIL'], status)
+        - list_position(['PASS', 'WARN', 'FAIL'], previous_status))
         WHEN 1 THEN 'worse' WHEN -1 THEN 'better' ELSE 'unknown' END AS direction
 FROM (
     SELECT *, lag(run_id) OVER runs AS previous_run_id, lag(status) OVER runs AS previous_status

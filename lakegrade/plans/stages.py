@@ -17,6 +17,7 @@ from lakegrade.operators import kpis
 from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.rules import Rule, as_log, has_standard_check, run_suite
 from lakegrade.operators.sql_rules import run_sql_rules
+from lakegrade.plans.views import QUALITY_VIEWS, all_entities_view
 from lakegrade.sources import folders
 from lakegrade.sources.csv_folders import read_report, write_report
 from lakegrade.sources.parquet import store_by_entity
@@ -33,29 +34,6 @@ KPI_TABLES = {
     "policies_kpis": (POLICIES, kpis.policy_figures),
 }
 
-# The views run inside the warehouse, so they keep to standard SQL. Some databases store Spark's text as large objects,
-# which cannot be grouped, hence the casts.
-_SUMMARY_KEYS = "`entity`, `domain`, `check_level`, `check_category`, `status`"
-_LOG_TEXTS = ", ".join(
-    f"CAST({name} AS VARCHAR(1000)) AS {name}" for name in [*_SUMMARY_KEYS.split(", "), "`executed_at`"]
-)
-_LOG = f"(SELECT {_LOG_TEXTS}, `rows_failed`, `failed_pct` FROM {{{LOG_TABLE}}}) results"
-_PASSED, _WARNED, _FAILED = (f"COUNT(CASE WHEN `status` = '{grade}' THEN 1 END)" for grade in ("PASS", "WARN", "FAIL"))
-_SCORE = f"""COUNT(*) AS `total_checks`, {_PASSED} AS `nb_pass`, {_WARNED} AS `nb_warn`, {_FAILED} AS `nb_fail`,
-    FLOOR(1E4 * {_PASSED} / COUNT(*) + 5E-1) / 1E2 AS `score_pct`"""
-
-QUALITY_VIEWS = {
-    "v_quality_summary": f"""
-        SELECT {_SUMMARY_KEYS}, COUNT(*) AS `nb_checks`, SUM(`rows_failed`) AS `total_rows_failed`,
-            AVG(`failed_pct`) AS `avg_failed_pct`, MAX(`executed_at`) AS `last_run_at`
-        FROM {_LOG} GROUP BY {_SUMMARY_KEYS}""",
-    "v_quality_score_by_entity": f"""
-        SELECT `entity`, {_SCORE},
-            CASE WHEN {_FAILED} > 0 THEN 'FAIL' WHEN {_WARNED} > 0 THEN 'WARN' ELSE 'PASS' END AS `global_status`
-        FROM {_LOG} GROUP BY `entity`""",
-    "v_quality_score_by_domain": f"SELECT `entity`, `domain`, {_SCORE} FROM {_LOG} GROUP BY `entity`, `domain`",
-}
-
 logger = logging.getLogger(__name__)
 
 
@@ -123,10 +101,7 @@ def load_warehouse(
     def load(name: str, rows: DataFrame, split_by: str | None) -> None:
         warehouse.replace_table(name, to_export_types(rows, keep=split_by), split_by)
 
-    views = QUALITY_VIEWS | {
-        f"v_{domain.name}_all": f"SELECT `{'`, `'.join(rows.columns)}` FROM {{silver_{domain.name}}}"
-        for domain, rows in silver.items()
-    }
+    views = QUALITY_VIEWS | dict(all_entities_view(domain.name, rows.columns) for domain, rows in silver.items())
     # Many databases refuse to drop a table on which a view depends.
     attempt_all(spark, {name: partial(warehouse.drop_view, name) for name in views})
     together(spark, *[partial(load, *table) for table in tables])

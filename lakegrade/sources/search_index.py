@@ -87,7 +87,7 @@ class ApproximateIndex:
     Members are stored in the order of their cells, so that a small batch of questions reads little of the table.
     """
 
-    _CELLS = "cell int, centre array<double>, radius double, size bigint, margin double"
+    _CELLS = "cell int, centre array<double>, radius double, size bigint, margin double, k int"
     _MEMBERS = "id string, embedding array<float>, cell int"
 
     def __init__(self, spark: SparkSession, path: str):
@@ -98,22 +98,22 @@ class ApproximateIndex:
         """Divide the rows (`id`, `embedding`), and measure on embedded questions how widely a search has to look."""
         usable = searchable(vectors)
         count = usable.count()
-        index = index_vectors(usable, count, math.isqrt(count))
+        index = index_vectors(usable, count, math.isqrt(count), k)
         margin = calibrate_margin(typical_questions, index, k, recall)
         described = zip(index.cells.centres.tolist(), index.cells.radii.tolist(), index.cells.sizes.tolist())
-        cells = [(cell, *description, margin) for cell, description in enumerate(described)]
+        cells = [(cell, *description, margin, k) for cell, description in enumerate(described)]
         store(index.members.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{self.path}/members")
         store(literal_table(self.spark, cells, self._CELLS).coalesce(1), f"{self.path}/cells")
 
-    def load(self) -> tuple[VectorIndex, float]:
-        """The stored cells with their members, and the margin within which a search looks."""
+    def load(self) -> tuple[VectorIndex, float, int]:
+        """The stored cells with their members, the margin within which a search looks, and its number of hits."""
         table = read_parquet(self.spark, f"{self.path}/cells", self._CELLS).limit(MAX_CELLS).toArrow().sort_by("cell")
         if not table:
             raise FileNotFoundError(f"no search structure has been built at {self.path}")
         cells = Cells(to_matrix(table["centre"]), table["radius"].to_numpy(), table["size"].to_numpy())
         members = read_parquet(self.spark, f"{self.path}/members", self._MEMBERS)
-        return VectorIndex(members, cells), table["margin"][0].as_py()
+        return VectorIndex(members, cells), table["margin"][0].as_py(), table["k"][0].as_py()
 
-    def search(self, questions: DataFrame, k: int = 4) -> DataFrame:
+    def search(self, questions: DataFrame) -> DataFrame:
         """Near neighbours of a batch of embedded questions: `question_id`, `hit_rank`, `id` and the true `cosine`."""
-        return approximate_neighbours(questions, *self.load(), k)
+        return approximate_neighbours(questions, *self.load())

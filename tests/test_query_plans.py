@@ -67,7 +67,7 @@ def test_jobs_that_need_no_join(spark, sample_dir, name):
 def test_search_pairs_nothing_outside_its_tiles(spark):
     vectors = spark.range(50).selectExpr("id AS question_id", "string(id) AS id", "array(float(id), 1F) AS embedding")
     for n_cells in (1, 5):
-        plan = plan_of(exact_neighbours(vectors, index_vectors(vectors, 50, n_cells), k=4))
+        plan = plan_of(exact_neighbours(vectors, index_vectors(vectors, 50, n_cells, k=4), k=4))
         assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 

@@ -160,7 +160,7 @@ def test_exact_search_in_small_tiles_equals_brute_force(spark, size, n_cells):
     vectors[::3], questions[::3] = vectors[0], vectors[0]
     asked, stored = vector_tables(spark, questions, vectors)
 
-    hits = exact_neighbours(asked, index_vectors(stored, size, n_cells), k=4, tile_side=32)
+    hits = exact_neighbours(asked, index_vectors(stored, size, n_cells, k=4), k=4, tile_side=32)
     best = np.argsort(-cosines(questions, vectors).round(9), axis=1, kind="stable")[:, :4]
     expected = [(question, rank + 1, f"{number:04}") for (question, rank), number in np.ndenumerate(best)]
     assert tuples(hits, "question_id", "hit_rank", "id") == expected
@@ -177,10 +177,18 @@ def test_a_stored_structure_serves_later_batches_from_few_cells(spark, tmp_path)
     fourth = np.sort(cosines(later, vectors), axis=1)[:, -4]
     assert len(hits) == 800
     assert np.mean([cosine >= fourth[question] - 1e-6 for question, cosine in hits]) >= 0.9
-    index, margin = reopened.load()
+    index, margin, _ = reopened.load()
     assert index.cells.near(later / np.linalg.norm(later, axis=1, keepdims=True), margin, 4).mean() < 0.25
 
 
+def test_a_passage_with_many_copies_takes_four_places(spark, tmp_path):
+    asked, stored = vector_tables(spark, np.array([[1.0, 2.0]]), np.ones((900, 2)))
+    index = ApproximateIndex(spark, str(tmp_path))
+    index.build(stored, asked)
+    first_four = [("0000",), ("0001",), ("0002",), ("0003",)]
+    assert tuples(index.search(asked), "id") == tuples(index.load()[0].members, "id") == first_four
+
+
 def test_approximate_hits_are_mostly_the_exact_ones(spark, data_dir):
     chunks = {row["id"]: row["embedding"] for row in specified(data_dir, "index_knowledge_base")}
     questions = {row["question_id"]: row["embedding"] for row in specified(data_dir, "embed_questions")}
