@@ -1,9 +1,12 @@
-"""Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle."""
+"""Submit independent Spark actions together, so that one's last tasks do not leave the cluster idle.
+
+Building a wide plan mostly waits for the JVM too, so the plans of the three domains are also built side by side.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,6 +31,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in started]
 
 
+def for_each(spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """The same, with each result under its item."""
+    return dict(zip(items, concurrently(spark, action, items)))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run unrelated actions side by side and return their results in order."""
     return concurrently(spark, lambda action: action(), actions)
@@ -44,7 +52,7 @@ def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], object]])
             return reason(error)
         return None
 
-    return {name: why for name, why in zip(steps, concurrently(spark, attempt, steps)) if why is not None}
+    return {name: why for name, why in for_each(spark, steps, attempt).items() if why is not None}
 
 
 def reason(error: BaseException) -> str:

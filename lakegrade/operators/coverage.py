@@ -86,8 +86,9 @@ def period_cover(
             *named(aggregates),
         )
     )
-    whole_key = Window.partitionBy(*keys)
-    so_far = whole_key.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = Window.partitionBy(*keys).orderBy(day)
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_key = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     swept = days.withColumns(
         {
             "n_covering": F.coalesce(F.sum("_change").over(so_far), F.lit(0)),

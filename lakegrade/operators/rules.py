@@ -10,6 +10,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.concurrency import concurrently
 from lakegrade.domains import (
     CLAIM_STATUSES,
     CLAIMS,
@@ -155,15 +156,18 @@ def run_suite(
     A rule's name selects its check, from `extra_checks` or else the domain's standard pack. A rule without a check, or
     whose check does not fit the table, is logged as ERROR while the others run.
     """
-    counts = []
-    for domain, rows in silver.items():
+
+    def count(domain: Domain) -> DataFrame:
         available = {**standard_checks(domain, as_of), **(extra_checks or {})}
         chosen = {
             rule.check_name: available.get(rule.check_name) or Broken(f"no check is named {rule.check_name}")
             for rule in rules
             if rule.domain == domain.name and rule.check_level in GROUP_LEVELS
         }
-        counts.append(count_failures(with_expected_country(rows, entities) if domain == CUSTOMER else rows, chosen))
+        rows = with_expected_country(silver[domain], entities) if domain == CUSTOMER else silver[domain]
+        return count_failures(rows, chosen)
+
+    counts = concurrently(entities.sparkSession, count, silver)
     return as_log(grade(stack(counts), rules), as_of, run_id)
 
 

@@ -8,15 +8,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.operators.frames import broadcast_if_small
 from lakegrade.operators.skew import newest_rows
 
 
 def newer_versions(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The incoming rows that should be written: each key's newest, if the key is new or its stored version is older.
 
-    A replayed or late batch therefore changes nothing. Only the key and version columns of `stored` are read.
+    A replayed or late batch therefore changes nothing. Only the key and version columns of `stored` are read, and for a
+    small batch they are not shuffled.
     """
-    held = stored.select(*keys, F.struct(*version).alias("_held"))
+    restated = stored.join(broadcast_if_small(incoming.select(*keys).distinct()), list(keys), "left_semi")
+    held = restated.select(*keys, F.struct(*version).alias("_held"))
     compared = newest_rows(incoming, keys, version).join(held, list(keys), "left")
     return compared.where(F.isnull("_held") | (F.struct(*version) > F.col("_held"))).drop("_held")
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import together
+from lakegrade.concurrency import concurrently, together
 from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES
 from lakegrade.operators import kpis
 from lakegrade.operators.currency import reconcile, to_euros
@@ -40,7 +40,7 @@ def policies_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's score in the latest quality run, beside its customer, claim and policy figures."""
-    figures = [job(spark, data_dir) for job in (customer_kpis, claims_kpis, policies_kpis)]
+    figures = concurrently(spark, lambda job: job(spark, data_dir), (customer_kpis, claims_kpis, policies_kpis))
     return kpis.dashboard(read_table(spark, data_dir, "quality_log"), *figures)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import together
+from lakegrade.concurrency import for_each, together
 from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES, Domain
 from lakegrade.functions.dates import anniversary, deadline, in_utc
 from lakegrade.functions.exact import money_sum
@@ -57,7 +57,7 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Turn the CSV deliveries of all entities and domains into stored silver, and count its rows and flagged rows."""
     deliveries = export_deliveries(spark, data_dir, new_folder(spark, "deliveries"))
-    bronze = {domain: read_deliveries(spark, deliveries, domain) for domain in DOMAINS}
+    bronze = for_each(spark, DOMAINS, lambda domain: read_deliveries(spark, deliveries, domain))
     return row_counts(build_silver(spark, bronze, output or new_folder(spark, "silver"), as_of))
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegrade.concurrency import for_each
 from lakegrade.domains import DOMAINS, Domain
 from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.embedding import TokenVectorEncoder
@@ -33,7 +34,7 @@ def all_silver(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, *, spread: bool = True
 ) -> dict[Domain, DataFrame]:
     """The same for all three domains."""
-    return {domain: silver_of(spark, data_dir, domain, as_of, spread=spread) for domain in DOMAINS}
+    return for_each(spark, DOMAINS, lambda domain: silver_of(spark, data_dir, domain, as_of, spread=spread))
 
 
 def rules_of(spark: SparkSession, data_dir: str) -> list[Rule]:

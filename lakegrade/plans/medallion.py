@@ -6,12 +6,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegrade.concurrency import concurrently
+from lakegrade.concurrency import concurrently, for_each
 from lakegrade.domains import DOMAINS, Domain
 from lakegrade.functions.dates import in_utc
 from lakegrade.operators.rules import Rule
@@ -84,14 +84,12 @@ def run_medallion(
 
     @cache
     def bronze() -> dict[Domain, DataFrame]:
-        return {
-            domain: read_deliveries(spark, deliveries, domain, numbered=numbered, null_markers=null_markers)
-            for domain in DOMAINS
-        }
+        read = partial(read_deliveries, spark, deliveries, numbered=numbered, null_markers=null_markers)
+        return for_each(spark, DOMAINS, read)
 
     @cache
     def silver() -> dict[Domain, DataFrame]:
-        return {domain: read_silver(spark, lake.silver, domain) for domain in DOMAINS}
+        return for_each(spark, DOMAINS, partial(read_silver, spark, lake.silver))
 
     steps = {
         "silver": lambda: stages.build_silver(spark, bronze(), lake.silver, as_of),

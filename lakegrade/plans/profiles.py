@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.domains import CLAIMS, DELIVERED_BY, DOMAINS, EXTREME_CLAIM_EUR, POLICIES
+from lakegrade.concurrency import concurrently
+from lakegrade.domains import CLAIMS, DELIVERED_BY, DOMAINS, EXTREME_CLAIM_EUR, POLICIES, Domain
 from lakegrade.operators import profiling
 from lakegrade.operators.checks import estimate_failures
 from lakegrade.operators.frames import stack
@@ -20,17 +23,17 @@ PERCENTILES = (1, 50, 90, 99)
 
 def flag_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows that each silver flag marks as bad, per entity and domain."""
-    return stack(profiling.flag_counts(rows, domain) for domain, rows in all_silver(spark, data_dir, as_of).items())
+    return _over_domains(spark, partial(silver_of, spark, data_dir, as_of=as_of), profiling.flag_counts)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete every column is per entity, and how many of its values cleansing turned into null."""
-    return stack(profiling.completeness(read_bronze(spark, data_dir, each, spread=True), each) for each in DOMAINS)
+    return _over_domains(spark, partial(read_bronze, spark, data_dir, spread=True), profiling.completeness)
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which each entity sends values that cleansing cannot read, so that it can be told what to fix."""
-    return stack(profiling.lost_values(read_bronze(spark, data_dir, each, spread=True), each) for each in DOMAINS)
+    return _over_domains(spark, partial(read_bronze, spark, data_dir, spread=True), profiling.lost_values)
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,17 +48,17 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's rows, exact distinct counts and mean amount."""
-    return stack(profiling.overview(rows, domain) for domain, rows in all_silver(spark, data_dir).items())
+    return _over_domains(spark, partial(silver_of, spark, data_dir), profiling.overview)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values of every raw column, per entity and, under a null entity, overall."""
-    return stack(
-        profiling.distinct_estimates(read_bronze(spark, data_dir, domain), domain.columns, "source_entity").select(
-            F.lit(domain.name).alias("domain"), "*"
-        )
-        for domain in DOMAINS
-    ).withColumnRenamed("source_entity", "entity")
+
+    def estimates(bronze: DataFrame, domain: Domain) -> DataFrame:
+        columns = profiling.distinct_estimates(bronze, domain.columns, "source_entity")
+        return columns.withColumnRenamed("source_entity", "entity").select(F.lit(domain.name).alias("domain"), "*")
+
+    return _over_domains(spark, partial(read_bronze, spark, data_dir), estimates)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,9 @@ def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     outliers = profiling.above_upper_fence(claims, ["product_type", "claim_type"], "claim_amount_eur")
     beyond_limit = F.col("claim_amount_eur") > EXTREME_CLAIM_EUR
     return outliers.withColumnRenamed("ceiling", "ceiling_eur").withColumn("above_fixed_limit", beyond_limit)
+
+
+def _over_domains(
+    spark: SparkSession, read: Callable[[Domain], DataFrame], profile: Callable[[DataFrame, Domain], DataFrame]
+) -> DataFrame:
+    return stack(concurrently(spark, lambda domain: profile(read(domain), domain), DOMAINS))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import SPARK_ERRORS, attempt_all, concurrently, reason, together
+from lakegrade.concurrency import SPARK_ERRORS, attempt_all, for_each, reason, together
 from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, POLICIES, Domain
 from lakegrade.functions.parsing import parse_timestamp
 from lakegrade.operators import kpis
@@ -53,7 +53,7 @@ def build_silver(
     def build(domain: Domain) -> DataFrame:
         return store_by_entity(to_silver(bronze[domain], domain, as_of), f"{silver_dir}/{domain.name}")
 
-    return dict(zip(bronze, concurrently(spark, build, bronze)))
+    return for_each(spark, bronze, build)
 
 
 def check_silver(

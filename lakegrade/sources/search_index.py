@@ -54,15 +54,16 @@ class ChunkIndex:
 
         Returns each `id` of the index before or after, with its `action`: insert, update, delete or keep.
         """
-        stored = self.read().select("id", "embedding", F.struct("total_chunks", "text").alias("was"))
+        digest = F.sha2("text", 256)
+        stored = self.read().select("id", "embedding", F.struct("total_chunks", digest.alias("digest")).alias("was"))
         compared = self.chunker.chunk(self._markdown(documents)).join(stored, "id", "full")
+        new_text = F.isnotnull("text") & ~digest.eqNullSafe(F.col("was.digest"))
         action = (
             F.when(F.isnull("was"), "insert")
             .when(F.isnull("text"), "delete")
-            .when(F.struct("total_chunks", "text") != F.col("was"), "update")
+            .when(new_text | (F.col("total_chunks") != F.col("was.total_chunks")), "update")
             .otherwise("keep")
         )
-        new_text = F.isnotnull("text") & ~F.col("text").eqNullSafe(F.col("was.text"))
         payload = F.struct("source", "chunk_index", "total_chunks", "text", "embedding", new_text.alias("new_text"))
         change = F.when(action != "keep", payload).alias("to")
         plan = checkpointed(compared.select("id", action.alias("action"), change))
