@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import datetime
@@ -60,6 +61,8 @@ class Rule:
 def rules_from(table: DataFrame) -> list[Rule]:
     """The rules of a `quality_rules` table. Fields that a rule leaves null take their defaults."""
     rows = fetch_small(table.select(*[field.name for field in fields(Rule)]), "rules")
+    if repeated := [name for name, uses in Counter(row.check_name for row in rows).items() if uses > 1]:
+        raise ValueError(f"more than one rule is named {', '.join(repeated)}")
     return [Rule(**{name: value for name, value in row.asDict().items() if value is not None}) for row in rows]
 
 

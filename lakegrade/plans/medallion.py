@@ -100,11 +100,15 @@ def run_medallion(
         "gold": lambda: stages.build_gold(spark, warehouse, silver(), current_log(spark, lake.log).read()),
     }
 
-    this_run = f"{run_id} {in_utc(as_of).isoformat()} {deliveries}"
+    this_run = f"{run_id} {in_utc(as_of).isoformat()}"
     noted_run, _, unfinished = (folders.read_note(spark, lake.progress) or "").rpartition("\n")
     first = start_at or (unfinished if noted_run == this_run and unfinished in STAGES else STAGES[0])
     if first not in STAGES:
         raise ValueError(f"there is no stage {first!r}; the stages are {', '.join(STAGES)}")
+    # A missing folder would read as no rows, and replace good tables with empty ones.
+    for folder in (deliveries,) if first == STAGES[0] else (deliveries, lake.silver):
+        if not folders.exists(spark, folder):
+            raise FileNotFoundError(f"cannot start at the stage {first} without {folder}")
     for stage in STAGES[STAGES.index(first) :]:
         logger.info("run %s: stage %s", run_id, stage)
         folders.write_note(spark, lake.progress, f"{this_run}\n{stage}")
@@ -120,10 +124,15 @@ def export_deliveries(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def medallion_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, run_id: str = RUN_ID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    run_id: str = RUN_ID,
+    start_at: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on a data folder's deliveries and return the stored group dashboard."""
     deliveries = export_deliveries(spark, data_dir, new_folder(spark, "deliveries"))
     rules, entities = rules_of(spark, data_dir), read_table(spark, data_dir, "entities")
     output = output or new_folder(spark, "lake")
-    return run_medallion(spark, deliveries, output, rules, entities, as_of=as_of, run_id=run_id)
+    return run_medallion(spark, deliveries, output, rules, entities, as_of=as_of, run_id=run_id, start_at=start_at)

@@ -10,7 +10,7 @@ from lakegrade.operators import checks
 from lakegrade.operators.checks import ForeignKey, Unique, count_failures
 from lakegrade.operators.frames import literal_table
 from lakegrade.operators.quarantine import with_failed_checks
-from lakegrade.operators.rules import Rule, grade, run_suite
+from lakegrade.operators.rules import Rule, grade, grade_table, run_suite
 from lakegrade.plans import quality
 from lakegrade.plans.inputs import AS_OF, silver_of
 from lakegrade.sources.csv_folders import read_report
@@ -69,6 +69,14 @@ def test_foreign_keys_count_and_blame_the_same_rows(spark):
     assert blamed == [[], [], ["holder"], ["format", "holder"], ["holder"]]
 
 
+def test_any_table_can_be_graded(spark):
+    orders = spark.range(10).selectExpr("'west' AS region", "id AS order_id", "id AS buyer_id", "id + 1 AS price")
+    buyers = orders.where("buyer_id > 0").select("region", "buyer_id")
+    own = {"unique": Unique("order_id"), "bought": ForeignKey("buyer_id", buyers), "priced": checks.above("price", 0)}
+    graded = grade_table(orders, own, [Rule(name, "orders", fail_threshold=0.01) for name in own], by="region")
+    assert tuples(graded, "check_name", "status") == [("bought", "FAIL"), ("priced", "PASS"), ("unique", "PASS")]
+
+
 def test_a_threshold_must_be_exceeded(spark):
     counts = [("rule", 100, 0), ("rule", 100, 1), ("rule", 100, 2), ("rule", 0, 0), ("rule", 7, None)]
     table = literal_table(spark, counts, "check_name string, rows_total bigint, rows_failed bigint")

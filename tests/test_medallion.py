@@ -42,6 +42,8 @@ def test_the_chain_goes_on_where_it_stopped(spark, samples, tmp_path, monkeypatc
     def run(**options):
         return run_medallion(spark, deliveries, f"{tmp_path}/out", *settings, as_of=AS_OF, run_id=RUN_ID, **options)
 
+    with pytest.raises(FileNotFoundError, match="silver"):
+        run(start_at="gold")
     for name in STAGE_FUNCTIONS:
         monkeypatch.setattr(stages, name, stopping_once(name, getattr(stages, name)))
     for name in STAGE_FUNCTIONS:

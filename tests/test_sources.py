@@ -2,6 +2,8 @@
 
 import csv
 import io
+from contextlib import nullcontext
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -178,6 +180,11 @@ def test_the_standard_pack_names_every_standard_check(spark):
     assert len(listed) == 20
 
 
+def test_rule_names_must_differ(spark):
+    with pytest.raises(ValueError, match="customer_freshness"):
+        rules_from(settings.load_rules(spark).union(settings.load_rules(spark)))
+
+
 def test_oversized_settings_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most 3 rules"):
         fetch_small(spark.range(4), "rules", max_rows=3)
@@ -187,3 +194,11 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "work"), new_folder(spark, "work")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
+def test_only_a_single_machine_may_go_without_a_shared_folder(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with nullcontext() if master == "local[2]" else pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(session, "work")
