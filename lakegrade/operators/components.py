@@ -1,65 +1,53 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the member of its neighbourhood that has the lowest hash, and the graph of those
-representatives is what remains. It shrinks by a constant factor on average whatever its shape, so even one long chain
-takes a logarithmic number of passes. Each pass is stored in the shared folder and survives the loss of executors.
+In each pass every node joins the first member of its neighbourhood in some order, and the graph of those
+representatives is what remains. Under a random order it shrinks by a constant factor on average whatever its shape, so
+even one long chain takes a logarithmic number of passes. An order is kept for two passes, which finish any star.
+Each pass is stored in the shared folder and survives the loss of executors. All joins are salted, for the sake of hubs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegrade.workspace import checkpointed
+from lakegrade.operators.skew import SALT, look_up, salt_of
+from lakegrade.workspace import Scratch, checkpointed
 
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+_ENDS = (("a", "b"), ("b", "a"))
 
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """Label each `node` on an edge (`a`, `b`) with a `component`, which is the number of one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` on an edge (`a`, `b`) with a `component`, which is the number of one of its nodes."""
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges, moves = scratch.store(edges.select("a", "b")), []
+        while not moves or not edges.isEmpty():
+            moves.append(scratch.store(_representatives(edges, order=len(moves) // 2)))
+            edges = scratch.store(_contract(edges, moves[-1]))
 
-    Once contraction has left no more than `max_edges_in_one_task` edges, a single task finishes that remainder.
-    """
-    edges, moves = checkpointed(edges.select("a", "b")), []
-    while True:
-        moves.append(checkpointed(_representatives(edges, seed=len(moves))))
-        edges = checkpointed(_contract(edges, moves[-1]))
-        remaining = edges.count()
-        if remaining <= max_edges_in_one_task:
-            break
-    if remaining:
-        moves.append(edges.groupBy().applyInArrow(_solve_remainder, "node bigint, component bigint"))
+        labels = moves.pop().drop(SALT)
+        for move in reversed(moves):
+            followed = look_up(move.drop(SALT), labels.toDF("component", "_final"), "component", "node")
+            labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
+        return checkpointed(labels)
 
-    labels = moves.pop()
-    while moves:
-        followed = moves.pop().join(labels.toDF("component", "_final"), "component", "left")
-        labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
-        if moves:
-            labels = checkpointed(labels)
-    return labels
 
+def _place(node: str, order: int) -> Column:
+    """The first order is that of the numbers, because callers tend to link rows to the lowest of their kind."""
+    return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.lot").alias("component"))
+
+def _representatives(edges: DataFrame, order: int) -> DataFrame:
+    offer = F.least(*[F.struct(_place(end, order).alias("place"), F.col(end).alias("node")) for end, _ in _ENDS])
+    ends = [F.struct(F.col(end).alias("node"), salt_of(edges, other).alias(SALT)) for end, other in _ENDS]
+    offers = edges.select(F.inline(F.array(*ends)), offer.alias("offer"))
+    best = F.min_by("offer.node", "offer.place").alias("component")
+    return offers.groupBy("node").agg(best, F.collect_set(SALT).alias(SALT))
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
-    ends = moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+    copies = moves.withColumn(SALT, F.explode(SALT))
+    for end, other in _ENDS:
+        edges = edges.withColumn(SALT, salt_of(edges, other)).join(copies.toDF(end, f"to_{end}", SALT), [end, SALT])
+    ends = edges.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
     return ends.where(F.col("a") != F.col("b")).distinct()
-
-
-def _solve_remainder(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "component": nodes[roots]})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegrade.domains import DELIVERED_BY, EARLIEST_BIRTH
 from lakegrade.functions.exact import money_sum
-from lakegrade.operators.components import MAX_EDGES_IN_ONE_TASK, connected_components
+from lakegrade.operators.components import connected_components
 from lakegrade.operators.skew import first_rows, with_group_values
 from lakegrade.workspace import checkpointed
 
@@ -28,9 +28,9 @@ def identity_links(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
     return counted.where((F.col("seen") <= max_holders) & (F.col("a") != F.col("b"))).drop("seen")
 
 
-def with_person(customers: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def with_person(customers: DataFrame) -> DataFrame:
     """Each customer row's keys with a `person`, which all rows that a chain of links connects have in common."""
-    labels = connected_components(identity_links(customers), max_edges_in_one_task).toDF("row_id", "person")
+    labels = connected_components(identity_links(customers)).toDF("row_id", "person")
     labelled = customers.select("row_id", DELIVERED_BY, "customer_id").join(labels, "row_id", "left")
     return checkpointed(labelled.withColumn("person", F.coalesce("person", "row_id")))
 

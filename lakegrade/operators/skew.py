@@ -23,9 +23,14 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_of(rows: DataFrame, identity: str) -> Column:
+    """A salt from each row's identity, with enough values to spread one key over a whole shuffle."""
+    return F.pmod(F.hash(identity), F.lit(max(64, shuffle_width(rows))))
+
+
 def salted(rows: DataFrame, identity: str) -> DataFrame:
-    """Add a salt from each row's identity, with enough values to spread one key over a whole shuffle."""
-    return rows.withColumn(SALT, F.pmod(F.hash(identity), F.lit(max(64, shuffle_width(rows)))))
+    """The rows with that salt as a column."""
+    return rows.withColumn(SALT, salt_of(rows, identity))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,6 +57,11 @@ def once_per_value(rows: DataFrame, value: str, identity: str, work: Callable[[D
     return join_null_safe(spread, results.withColumn(SALT, F.explode(SALT)), [value, SALT]).drop(SALT)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, identity: str) -> DataFrame:
+    """Left-join a `table` of any size to rows of which many may share one `key`."""
+    return once_per_value(rows, key, identity, lambda keys: join_null_safe(keys, table, [key], "left"))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered in `_place`.
 

@@ -8,21 +8,27 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds a path, and the path in its terms."""
+    location = _path_class(spark)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths below `folder` that match a glob pattern, in order."""
-    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system's scheme, from the root."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -33,13 +39,13 @@ def literal(path: str) -> str:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are not there yet."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file, replacing what it said before."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -49,7 +55,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """What a marker file says, or None if there is none."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -74,8 +80,3 @@ def row_group_sizes(table: DataFrame, max_files: int) -> list[int] | None:
 
 def _path_class(spark: SparkSession) -> JavaClass:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _path_class(spark)(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -37,16 +37,21 @@ _BYTES_WORTH_A_TASK = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """One input table. With the schema declared, no job has to look at the files first.
+    """One input table, `spread` out if asked. With the schema declared, no job has to look at the files first."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread_out(table) if spread else table
+
 
-    `spread` is for work that costs more per row than a shuffle does. A row group cannot be split, so a table stored as
-    very few of them would leave most cores idle. Only such a table is dealt out anew, by its first column, its key.
+def spread_out(table: DataFrame) -> DataFrame:
+    """Prepare a Parquet scan for work that costs more per row than a shuffle does.
+
+    A row group cannot be split, so a table stored as very few of them would leave most cores idle. Only such a table
+    is dealt out anew, by its first column, its key.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    groups = folders.row_group_sizes(table, _FEW_FILES) if spread else None
+    groups = folders.row_group_sizes(table, _FEW_FILES)
     if not groups:
         return table
-    tasks = min(spark.sparkContext.defaultParallelism, sum(groups) // _BYTES_WORTH_A_TASK)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, sum(groups) // _BYTES_WORTH_A_TASK)
     return table.repartition(tasks, table.columns[0]) if tasks > 2 * len(groups) else table
 
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegrade.sources import folders
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -35,3 +37,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from that copy."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Scratch:
+    """A fresh folder for the steps of one job, which is removed when the `with` block ends.
+
+    Loops store their steps here and not as checkpoints: Spark knows the true size of a written table, whereas a
+    checkpoint inherits an estimate that every further join multiplies.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        folders.make_folder(self._spark, self._folder)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, location = folders.locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex[:12]}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` as a table and go on from that copy, which lasts as long as the block."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(folders.literal(path))

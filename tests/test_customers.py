@@ -48,12 +48,11 @@ def test_similar_names_equal_comparing_all_pairs(spark, few_spellings):
     assert tuples(pairs, "row_id_a", "row_id_b", "distance") == expected
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, max_edges_in_one_task):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     nodes = random.Random(5).sample(range(-(10**12), 10**12), 500)
     chain, star, pairs = nodes[:300], nodes[300:400], list(zip(nodes[400::2], nodes[401::2]))
     edges = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], *pairs, *pairs]
-    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"), max_edges_in_one_task)
+    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"))
     groups = tuples(labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
     assert sorted(members for _, members in groups) == sorted(map(sorted, [chain, star, *pairs]))
     assert all(component in members for component, members in groups)
