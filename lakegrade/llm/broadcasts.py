@@ -1,0 +1,24 @@
+"""Sending a model of bounded size to every worker once, together with its code."""
+
+from __future__ import annotations
+
+import pickle
+from typing import TypeVar
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+Model = TypeVar("Model")
+
+
+def share(spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast a model. A plain broadcast would only name its class, and executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    def __init__(self, model: object) -> None:
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
