@@ -24,7 +24,7 @@ from lakegrade.operators.skew import first_rows, look_up, with_group_values
 from lakegrade.workspace import Scratch, checkpointed
 
 DEGREE = 32
-BEAM_WIDTH = 160
+BEAM_WIDTH = 256
 
 _HASH_TABLES = 4
 # A block fetches no more vector components than this, even if its lists have no member in common.
@@ -78,7 +78,7 @@ class NeighbourGraph:
         copies = first_rows(self.rows, ["embedding"], ["vec_id"], k + 1)
         copies = copies.select("vec_id", F.min("vec_id").over(Window.partitionBy("embedding")).alias("beam"))
         with Scratch(queries.sparkSession, "graph-search") as scratch:
-            beams = self._walk(asked, max(beam_width, k + 1), k + 1, scratch)
+            beams = self._walk(asked, max(beam_width, k + 1), max(beam_width // 6, k + 1), scratch)
             nearest = beams.select("embedding", F.inline(F.slice(F.arrays_zip("beam", "scores"), 1, k + 1)))
             in_order = F.array_sort(F.collect_list(F.struct((-F.col("scores")).alias("distance"), "vec_id")))
             hits = nearest.join(copies, "beam").groupBy("embedding").agg(in_order.alias("hits"))
@@ -121,20 +121,19 @@ class NeighbourGraph:
         return stack(finished)
 
 
-def _descend(points: DataFrame, degree: int, blocks: int, max_rounds: int, min_change: float, scratch: Scratch) -> DataFrame:
+def _descend(
+    points: DataFrame, degree: int, blocks: int, max_rounds: int, min_change: float, scratch: Scratch
+) -> DataFrame:
     """Each node's neighbours in both directions, as rows of `LISTS`."""
-    cells = with_group_values(points.select("node", F.explode("cells").alias("cell")), ["cell"], "node", size=F.count("*"))
-    group = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "node"), F.ceil(F.col("size") / (1.5 * degree))))
-    groups = cells.groupBy(group.alias("group")).agg(F.sort_array(F.collect_list("node")).alias("others"))
-    meeting = groups.select(F.col("group").alias("node"), "others", F.array_repeat(F.lit(True), F.size("others")).alias("fresh"))
-    lists = literal_table(points.sparkSession, [], LISTS)
+    meeting, lists = _first_groups(points, degree), literal_table(points.sparkSession, [], LISTS)
     worst = F.coalesce(F.get("scores", degree - 1), F.lit(_BELOW_ANY_COSINE).cast("float")).alias("worst")
     for _ in range(max_rounds + 1):
-        known = points.select("node", "embedding").join(lists, "node", "left").select("node", "embedding", worst)
+        known = points.join(lists, "node", "left").select("node", "embedding", worst)
         proposals = _with_vectors(meeting, known, blocks, lambda own, vectors: introduce(own, vectors, degree), LISTS)
-        chosen = lists.union(proposals).groupBy(_block(blocks))
-        chosen = chosen.applyInArrow(lambda own: keep_nearest(own, degree), f"{LISTS}, reversed boolean")
-        lists = scratch.store(chosen.groupBy(_block(blocks)).applyInArrow(lambda own: neighbourhoods(own, degree), LISTS))
+        offered = _all_fresh(lists, False).union(proposals).groupBy(_block(blocks))
+        chosen = offered.applyInArrow(lambda own: keep_nearest(own, degree), f"{LISTS}, reversed boolean")
+        lists = chosen.groupBy(_block(blocks)).applyInArrow(lambda own: neighbourhoods(own, degree), LISTS)
+        lists = scratch.store(lists)
         fresh, edges = lists.agg(F.sum(F.size(F.array_remove("fresh", False))), F.sum(F.size("fresh"))).first()
         if not edges or fresh <= min_change * edges:
             break
@@ -142,6 +141,18 @@ def _descend(points: DataFrame, degree: int, blocks: int, max_rounds: int, min_c
     return lists
 
 
+def _first_groups(points: DataFrame, degree: int) -> DataFrame:
+    """The nodes of each cell, dealt into groups that are a little larger than a node's neighbourhood."""
+    members = points.select("node", F.explode("cells").alias("cell"))
+    counted = with_group_values(members, ["cell"], "node", groups=F.ceil(F.count("*") / (1.5 * degree)))
+    group = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "node"), F.col("groups")))
+    return _all_fresh(counted.groupBy(group).agg(F.sort_array(F.collect_list("node"))).toDF("node", "others"), True)
+
+
+def _all_fresh(lists: DataFrame, fresh: bool) -> DataFrame:
+    return lists.withColumn("fresh", F.array_repeat(F.lit(fresh), F.size("others")))
+
+
 def _with_vectors(lists: DataFrame, vectors: DataFrame, blocks: int, work: Callable, schema: str) -> DataFrame:
     """Call `work` on each block of `lists`, together with the rows of `vectors` for all the `others` in it."""
     lists = lists.withColumn("block", _block(blocks))
