@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -49,12 +50,12 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 
 
 def fit_tagger(
-    labelled: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, steps: int = 400, hidden: int = 12, seed: int = 0
+    labelled: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, steps: int = 700, hidden: int = 12, seed: int = 0
 ) -> Tagger | None:
     """Train on texts with `spans` (`kind`, `start`, `end`). Without any span there is nothing to learn, and no tagger.
 
     The fit uses a random sample of at most `examples_per_kind` distinct spans of each kind, each with its surroundings,
-    and as many stretches from anywhere in the texts.
+    and as many stretches from anywhere in the texts, and around numbers in texts without a span.
     """
     examples = _sample_examples(labelled, examples_per_kind, seed)
     if not any(example.spans for example in examples):
@@ -164,7 +165,7 @@ def _to_arrow(found: list[list[tuple[Span, bool]]]) -> pa.Array:
 
 
 def _sample_examples(labelled: DataFrame, per_kind: int, seed: int) -> list[Row]:
-    """Excerpts (`text`, `spans`): one around a random span of each kind in each text, and one from anywhere in it."""
+    """Excerpts (`text`, `spans`): around a random span of each kind, a random place and a harmless digit."""
     known = F.filter(F.coalesce("spans", F.array()), lambda span: span["kind"].isin(*KINDS))
     texts = labelled.select(or_empty("text").alias("text"), known.alias("spans"))
     texts = texts.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
@@ -174,8 +175,9 @@ def _sample_examples(labelled: DataFrame, per_kind: int, seed: int) -> list[Row]
         chosen = F.get(spans, F.pmod("lot", F.greatest(F.size(spans), F.lit(1))).cast("int"))
         return F.array(chosen["start"], chosen["end"])
 
-    anywhere = F.pmod("lot", F.octet_length("text") + 1)
-    centres = F.posexplode(F.array(*map(any_span, KINDS), F.array(anywhere, anywhere))).alias("kind", "centre")
+    harmless_digit = F.when(F.size("spans") == 0, F.nullif(F.instr("text", "1"), F.lit(0)))
+    places = [F.array(place, place) for place in (F.pmod("lot", F.octet_length("text") + 1), harmless_digit)]
+    centres = F.posexplode(F.array(*map(any_span, KINDS), *places)).alias("kind", "centre")
     first, last = F.greatest(F.col("centre")[0] - _CONTEXT, F.lit(0)), F.col("centre")[1] + _CONTEXT
     near = F.filter("spans", lambda span: (span["end"] > first) & (span["start"] < last))
     shifted = F.transform(near, lambda span: F.struct(span["start"] - first, span["end"] - first, span["kind"]))
@@ -188,7 +190,7 @@ def _sample_examples(labelled: DataFrame, per_kind: int, seed: int) -> list[Row]
 
 def _training_batches(examples: list[Row], random: Random) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Examples, of each kind equally often, strung together and cut into windows wherever those happen to end."""
-    by_kind = [own for kind in range(len(KINDS) + 1) if (own := [each for each in examples if each.kind == kind])]
+    by_kind = [list(own) for _, own in groupby(examples, lambda example: example.kind)]
     size = _TRAINING_SHAPE[0] * _TRAINING_SHAPE[1]
     while True:
         text, tags = [], bytearray()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from random import Random
 from typing import NamedTuple
@@ -66,8 +67,9 @@ def respelled(kind: int, value: str, random: Random) -> str:
     digits = digits_of(value)
     match KINDS[kind]:
         case "email":
-            mailbox, _, domain = value.partition("@")
-            mailbox = random.choice([mailbox, re.sub("[^A-Za-z]", "", mailbox) or mailbox])
+            renamed = re.sub("[A-Za-z0-9]+", lambda _: _any_name(random), value)
+            mailbox, _, domain = random.choice([value, renamed, renamed]).partition("@")
+            mailbox = random.choice([mailbox, mailbox, mailbox.split(".")[0]])
             domain = random.choice([domain, ".".join(domain.split(".")[-2:])])
             sign = random.choice(["@", "@", " @ ", "[at]", "(at)", " [at] "])
             return mailbox + sign + domain.replace(".", random.choice([".", ".", "[.]"]))
@@ -79,6 +81,10 @@ def respelled(kind: int, value: str, random: Random) -> str:
     return layout.format(digits[-10:-7], digits[-7:-4], digits[-4:], digits[:2])
 
 
+def _any_name(random: Random) -> str:
+    return "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 8)))
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     position = 0 if "@" in text else len(text)
     while match := _EMAIL.match(text, position) or _NEXT_EMAIL.search(text, position):
