@@ -54,7 +54,7 @@ def drop_boilerplate(
     kept = split.withColumn("kept", F.filter("lines", lambda line: ~F.array_contains("found", _line_key(line))))
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     cleaned = F.col("row").withField("text", F.array_join("kept", "\n")).withField("lines_dropped", dropped)
-    return kept.select(F.inline(F.array(cleaned)))
+    return kept.select(cleaned.alias("row")).select("row.*")
 
 
 def _line_key(line: Column) -> Column:
