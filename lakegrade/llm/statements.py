@@ -9,22 +9,23 @@ WITH RECURSIVE jumps(doc_id, state, shard) AS (
 ), placed AS (
     SELECT doc_id, max(shard) FILTER (shard < 16) AS shard, max(shard) FILTER (shard < 17) AS grown_shard
     FROM jumps GROUP BY doc_id
-), crc_table AS (
-    SELECT list(list_reduce(range(8), (crc, bit) -> xor(crc >> 1, 3988292384 * (crc & 1)), byte) ORDER BY byte) AS entries
+), crc_steps AS (
+    SELECT byte, list_reduce(range(8), lambda crc, bit: xor(crc >> 1, 3988292384 * (crc & 1)), byte) AS step
     FROM range(256) AS bytes(byte)
 ), contents AS (
-    SELECT doc_id, [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(encode(coalesce(text, ''))), '..')] AS bytes
+    SELECT doc_id, (SELECT list(step ORDER BY byte) FROM crc_steps) AS steps,
+           [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(encode(coalesce(text, ''))), '..')] AS bytes
     FROM documents
 )
 SELECT doc_id,
        len(bytes) + 1 AS size,
-       xor(list_reduce(bytes, (crc, byte) -> xor(crc >> 8, entries[(xor(crc, byte) & 255) + 1]), 4294967295), 4294967295)
+       4294967295 - list_reduce(bytes, lambda crc, byte: xor(crc >> 8, steps[(xor(crc, byte) & 255) + 1]), 4294967295)
            AS text_crc32,
        'key' AS law,
        shard::INT AS shard,
        row_number() OVER (PARTITION BY shard ORDER BY md5(doc_id::VARCHAR)) - 1 AS slot,
        grown_shard::INT AS grown_shard
-FROM contents JOIN placed USING (doc_id), crc_table
+FROM contents JOIN placed USING (doc_id)
 """
 
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
