@@ -35,7 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     untouched = F.col("lines_dropped") == 0
     n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return pages.where(untouched | F.col("text").rlike(r"\S")).select(F.inline(F.array(document)))
+    return pages.where(untouched | F.col("text").rlike(r"\S")).select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
