@@ -1,12 +1,13 @@
 """Decimal arithmetic for money and percentages, so that results do not depend on the order of the rows.
 
 Values are kept as doubles in tables. They are read as the decimals that they print as, combined exactly and rounded
-once. Amounts too large for a decimal fall back to floating point, where cents are beyond the precision anyway.
+once. Amounts from 1e22, which have no cents to lose, are summed apart, so that they do not swallow those of others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,7 @@ HALF_AWAY: Rounding = F.round
 _COUNT = "decimal(19,0)"
 _MONEY = "decimal(24,2)"
 _MONEY_LIMIT = 1e22
-
-# Decimal types for (amount, rate), tried in turn: many decimals for ordinary values, then many digits for large ones.
-_PRODUCT_TYPES = (("decimal(30,18)", "decimal(16,12)"), ("decimal(24,6)", "decimal(21,12)"))
+_NUDGE = Decimal("0.00001")
 
 
 def percentage(part: Column, whole: Column, places: int, rounding: Rounding) -> Column:
@@ -35,25 +34,52 @@ def cents(amount: Column) -> Column:
     return amount.try_cast(_MONEY)
 
 
+def finite(number: Column) -> Column:
+    """Null for a number that overflowed. The remainder makes NaN of it and evaluates the number only once."""
+    return F.nanvl(number % float("inf"), F.lit(None))
+
+
+def significant_digits(number: Column) -> Column:
+    """The digits of a written number, without sign, point, exponent and the zeros at both ends."""
+    return F.btrim(F.regexp_replace(number, "[eE].*|[^0-9]", ""), F.lit("0"))
+
+
+def decimal_digits(number: Column) -> Column:
+    """The same for a value of a decimal type."""
+    return F.btrim(F.replace(number.cast("string"), F.lit(".")), F.lit("-0"))
+
+
+def to_cents(number: Column) -> Column:
+    """A written number of any length, rounded once to two places, half even.
+
+    A decimal holds only the first digits. The others say on which side of it the number lies, which decides a tie.
+    """
+    value, near = number.try_cast("double"), number.try_cast("decimal(35,4)")
+    written, held = significant_digits(number), decimal_digits(near)
+    nudge = F.when(written == held, 0).when((written > held) == (value > 0), _NUDGE).otherwise(-_NUDGE)
+    rounded = HALF_EVEN(near + nudge, 2).cast("double")
+    return F.when(F.abs(value) < 1e-3, 0.0).otherwise(F.coalesce(rounded, finite(value)))
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts with two places. Null if there is none."""
-    return F.when(_all_fit(amount), F.sum(cents(amount)).cast("double")).otherwise(F.sum(amount.cast("double")))
+    ordinary, huge = F.sum(cents(amount)).cast("double"), _sum_of_huge(amount)
+    return F.coalesce(ordinary + huge, ordinary, huge)
 
 
 def money_mean(amount: Column) -> Column:
     """Aggregate: the exact mean of amounts with two places, rounded to two, half away from zero."""
-    total = F.when(_all_fit(amount), cents(F.sum(cents(amount))))
+    total = F.when(F.coalesce(_sum_of_huge(amount), F.lit(0)) == 0, cents(F.sum(cents(amount))))
     exact = HALF_AWAY(F.try_divide(total, F.count(amount)), 2)
-    return F.coalesce(exact.cast("double"), F.avg(amount))
+    return F.coalesce(exact.cast("double"), F.try_divide(money_sum(amount), F.count(amount)))
 
 
 def money_product(amount: Column, rate: Column) -> Column:
-    """Amount times rate as decimals, rounded to two places, half even."""
-    exact = [
-        HALF_EVEN(F.try_multiply(amount.try_cast(amount_type), rate.try_cast(rate_type)), 2).cast("double")
-        for amount_type, rate_type in _PRODUCT_TYPES
-    ]
-    return F.coalesce(*exact, HALF_EVEN(amount * rate, 2))
+    """Amount times rate with all the digits of both, rounded once to two places, half even."""
+    (digits, exponent), (rate_digits, rate_exponent) = _digits_and_exponent(amount), _digits_and_exponent(rate)
+    product = F.concat((digits * rate_digits).cast("string"), F.lit("E"), (exponent + rate_exponent).cast("string"))
+    # Handing the product to a function of one element has it computed once, however often the rounding reads it.
+    return F.coalesce(F.transform(F.array(product), to_cents)[0], amount * rate)
 
 
 def money_difference(amount: Column, other: Column) -> Column:
@@ -61,5 +87,14 @@ def money_difference(amount: Column, other: Column) -> Column:
     return F.coalesce((cents(amount) - cents(other)).cast("double"), amount - other)
 
 
-def _all_fit(amount: Column) -> Column:
-    return F.max(F.abs(amount.cast("double"))) < _MONEY_LIMIT
+def _sum_of_huge(amount: Column) -> Column:
+    return F.sum(F.when(F.abs(amount.cast("double")) >= _MONEY_LIMIT, amount.cast("double")))
+
+
+def _digits_and_exponent(number: Column) -> tuple[Column, Column]:
+    """A double as it prints: a whole number of at most 18 digits, and a power of ten."""
+    printed = number.cast("string")
+    mantissa, power = F.substring_index(printed, "E", 1), F.substring_index(printed, "E", -1)
+    exponent = F.when(printed.contains("E"), power.try_cast("int")).otherwise(0)
+    digits = F.replace(mantissa, F.lit(".")).try_cast("decimal(18,0)")
+    return digits, exponent - F.length(F.substring_index(mantissa, ".", -1))

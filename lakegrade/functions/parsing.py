@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakegrade.functions.exact import decimal_digits, finite, significant_digits, to_cents
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE = rf"^ *{_DAY} *\z"
 _TIMESTAMP = rf"^ *{_DAY} \d\d:\d\d:\d\d(?:\.\d{{1,6}})? *\z"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_SHORT_NUMBER = r"^ *[+-]?(?:\d{1,15}+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d\d?)? *\z"
+_WHOLE = r"^\d{1,18}+\z"
 _WHOLE_CENTS = r"^\d{1,15}+(?:\.\d\d?+)?\z"
 
 
@@ -31,19 +33,21 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point and exponent."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    # The remainder leaves a finite number as it is and makes NaN of one that overflowed, parsing the text only once.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def parse_cents(text: Column) -> Column:
-    """A number rounded to two places, half even on the written digits and not on their binary neighbour."""
+    """A number rounded to two places, half even on all the written digits and not on their binary neighbour."""
     unchanged = F.when(text.rlike(_WHOLE_CENTS), text.try_cast("double"))
-    written = F.when(text.rlike(_SHORT_NUMBER), text.try_cast("decimal(38,22)"))
-    return F.coalesce(unchanged, F.bround(written, 2).cast("double"), F.bround(parse_number(text), 2))
+    return F.coalesce(unchanged, F.when(text.rlike(_NUMBER), to_cents(text)))
 
 
 def parse_count(text: Column) -> Column:
     """A number truncated toward zero; 0 if it is missing, unreadable or beyond 64 bits."""
-    plausible = F.abs(parse_number(text)).between(1, 1e19)
-    return F.coalesce(F.when(plausible, text.try_cast("decimal(38,19)").try_cast("long")), F.lit(0))
+    value = text.try_cast("double")
+    plausible = text.rlike(_NUMBER) & (F.abs(value) >= 1)
+    # The cast rounds to the nearest whole number. It went up if the written digits do not begin with the result's.
+    nearest = text.try_cast("decimal(20,0)")
+    went_up = ~significant_digits(text).startswith(decimal_digits(nearest))
+    truncated = F.when(plausible, nearest.try_cast("long") - (went_up.cast("int") * F.signum(value)).cast("long"))
+    return F.coalesce(F.when(text.rlike(_WHOLE), text.try_cast("long")), truncated, F.lit(0))

@@ -39,6 +39,9 @@ CASES = {
         "2.675": 2.68,
         "1.005": 1.0,
         "1.00500000000000000001": 1.01,
+        "1.00500000000000000000001": 1.01,
+        "-101.4" + "9" * 50 + "e-2": -1.01,
+        "0.99999999": 1.0,
         "-1.2350E+01": -12.35,
         "1e300": 1e300,
         "1e-99999999999": 0.0,
@@ -48,6 +51,8 @@ CASES = {
         "2.7": 2,
         "-1.5": -1,
         " 1e2": 100,
+        "1.99999999999999999999": 1,
+        "-99." + "9" * 50: -99,
         "9223372036854775807": 2**63 - 1,
         **dict.fromkeys(["9223372036854775808", "1e30", "0.99999999999999999", "two", None], 0),
     },
@@ -105,7 +110,19 @@ def test_money_is_multiplied_as_decimals(spark, pairs):
     assert found == [float((amount * rate).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for amount, rate in pairs]
 
 
-@pytest.mark.parametrize("amounts", [["0.1"] * 10, ["0.01", "0.02"], ["-0.01", "-0.02"], ["1e15", "0.01", "-1e15"]])
+@given(st.lists(st.tuples(st.floats(-1e18, 1e18), st.floats(1e-15, 1e6)), min_size=40))
+def test_every_digit_of_a_rate_counts(spark, pairs):
+    pairs = [(50_000_000_000.0, 1 / 17_000), *pairs]
+    found = evaluate(spark, exact.money_product(F.col("amount"), F.col("rate")), pairs, "amount double, rate double")
+    expected = [float(round(Fraction(repr(amount)) * Fraction(repr(rate)), 2)) for amount, rate in pairs]
+    assert found[0] == 2941176.47
+    assert found == pytest.approx(expected, rel=1e-15, abs=0)
+
+
+@pytest.mark.parametrize(
+    "amounts",
+    [["0.1"] * 10, ["0.01", "0.02"], ["-0.01", "-0.02"], ["1e15", "0.01", "-1e15"], ["1e22", "0.01", "100", "-1e22"]],
+)
 def test_money_is_summed_as_decimals(spark, amounts):
     table = literal_table(spark, [(float(amount),) for amount in amounts] + [(None,)], "amount double")
     total = sum(map(Decimal, amounts))
