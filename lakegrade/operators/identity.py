@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegrade.domains import DELIVERED_BY, EARLIEST_BIRTH
 from lakegrade.functions.exact import money_sum
+from lakegrade.functions.text import clean_text
 from lakegrade.operators.components import connected_components
 from lakegrade.operators.skew import first_rows, with_group_values
 from lakegrade.workspace import checkpointed
@@ -98,23 +99,27 @@ def single_view(persons: DataFrame, policies: DataFrame, claims: DataFrame) -> D
 def best_values(persons: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per person of `with_person`, each part taken from the newest row in which it is usable.
 
-    Names and addresses are taken whole, so that no street is paired with the city of another record.
+    Names and addresses are taken whole, so that no street is paired with the city of another record. Fillers are not
+    usable: an email that too many rows share to link them, the earliest birth date, a blank or printed-null address.
     """
 
     def newest(usable: Column, *columns: str) -> list[Column]:
         chosen = F.max(F.when(usable, F.struct("_ingested_at", "row_id", *columns)))
         return [chosen[column].alias(column) for column in columns]
 
+    emails = with_group_values(customers.select("row_id", "email"), ["email"], "row_id", holders=F.count("*"))
     return (
-        customers.join(persons.select("row_id", "person"), "row_id")
+        customers.withColumn("address", clean_text(F.col("address")))
+        .join(persons.select("row_id", "person"), "row_id")
+        .join(emails.drop("email"), "row_id")
         .groupBy("person")
         .agg(
             F.min("row_id").alias("master_id"),
             F.count("*").alias("nb_records"),
             *newest((F.col("first_name") != "") & (F.col("last_name") != ""), "first_name", "last_name"),
             *newest(F.col("dob_is_valid") & (F.col("date_of_birth") != EARLIEST_BIRTH), "date_of_birth"),
-            *newest(F.col("email_is_valid"), "email"),
-            *newest(F.isnotnull("address") & (F.col("city") != ""), "address", "postal_code", "city", "country"),
+            *newest(F.col("email_is_valid") & (F.col("holders") <= MAX_HOLDERS), "email"),
+            *newest((F.col("address") != "") & (F.col("city") != ""), "address", "postal_code", "city", "country"),
             F.min("customer_since").alias("customer_since"),
         )
         .drop("person")

@@ -1,8 +1,8 @@
 """Customers born on the same day whose names are a typing error apart.
 
-Two names within two edits of each other become equal once at most two characters are deleted from each. Names are
-therefore joined on the hashes of what such deletions leave, which brings near matches together without comparing all
-names of a birth date. Every candidate is then confirmed on the whole names.
+A name is cut into three segments. Two edits leave one of them whole and move it by two places at most, so names are
+joined on segments instead of being compared with all others of their birth date (Li, Deng, Wang and Feng, 2011). A
+segment that many names share is spread over tiles. Every candidate is confirmed on the whole names.
 """
 
 from __future__ import annotations
@@ -11,23 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.domains import DELIVERED_BY, EARLIEST_BIRTH
-from lakegrade.operators.frames import broadcast_if_small
-from lakegrade.operators.skew import SALT, salted, shuffle_width
+from lakegrade.operators.skew import SALT, TILE_SIDE, join_in_tiles, salted
 from lakegrade.workspace import checkpointed
 
 MAX_EDITS = 2
 
-# A name has about a hundred signatures, so a block with fewer spellings than this is cheaper to compare directly.
-FEW_SPELLINGS = 64
-
-# Signatures grow with the square of the length. Taking them over this many characters loses no match.
-_SIGNATURE_SPAN = 64
-
-_MAX_BROADCAST_BLOCKS = 1_000_000
+_SEGMENTS = MAX_EDITS + 1
 _BLOCK = ("date_of_birth", DELIVERED_BY)
 
 
-def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS) -> DataFrame:
+def similar_name_pairs(customers: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """Pairs of silver customers of one entity and birth date whose names differ in case or by at most two edits.
 
     Rows without a full name or a believable birth date take no part, and exact copies are left to the duplicate flag.
@@ -41,7 +34,7 @@ def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS)
     )
 
     # The rarer spelling gets its rows first, so that the many rows of a common one are spread by their salts.
-    pairs = _close_spellings(checkpointed(spellings), few_spellings)
+    pairs = _close_spellings(checkpointed(spellings), tile_side)
     for side in ("rarer", "commoner"):
         keyed = pairs.select("*", f"{side}.spelling", F.explode(f"{side}.salts").alias(SALT)).drop(side)
         pairs = keyed.join(people, [*_BLOCK, "spelling", SALT]).withColumnRenamed("row_id", side).drop("spelling", SALT)
@@ -54,53 +47,33 @@ def similar_name_pairs(customers: DataFrame, few_spellings: int = FEW_SPELLINGS)
     )
 
 
-def _close_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
-    crowded = spellings.groupBy(*_BLOCK).count().where(F.col("count") > few_spellings)
-    name = F.lower(F.concat_ws(" ", "spelling.first_name", "spelling.last_name")).alias("name")
-    entries = spellings.join(broadcast_if_small(crowded, _MAX_BROADCAST_BLOCKS), list(_BLOCK), "left").select(
-        *_BLOCK,
-        F.isnotnull("count").alias("is_crowded"),
-        F.struct("rows", "number", "spelling", "salts", name).alias("entry"),
+def _close_spellings(spellings: DataFrame, tile_side: int) -> DataFrame:
+    names = spellings.withColumn("name", F.lower(F.concat_ws(" ", "spelling.first_name", "spelling.last_name")))
+    own = [_signature(segment) for segment in range(_SEGMENTS)]
+    # Some whole segment has no more edits before it than there are segments before it, and likewise after it.
+    sought = [
+        _signature(segment, shorter_by, shift)
+        for segment in range(_SEGMENTS)
+        for shorter_by in range(MAX_EDITS + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= MAX_EDITS - segment
+    ]
+    shorter, longer = (
+        names.select(F.explode(F.array_distinct(F.array(*signatures))), "number", "name").toDF("signature", *columns)
+        for signatures, columns in ((own, ("a", "name_a")), (sought, ("b", "name_b")))
     )
-    one, other = (entries.withColumnRenamed("entry", side) for side in ("one", "other"))
+    met = join_in_tiles(shorter, longer, "signature", tile_side).where("length(name_a) < length(name_b) OR a < b")
+    measured = met.select("a", "b", F.levenshtein("name_a", "name_b", MAX_EDITS).alias("distance"))
 
-    direct = one.where(~F.col("is_crowded")).join(other, [*_BLOCK, "is_crowded"]).where("one.number < other.number")
-    proposed = (
-        _sharing_a_signature(entries.where("is_crowded"))
-        .join(one.withColumn("a", F.col("one.number")), "a")
-        .join(other.withColumn("b", F.col("other.number")), ["b", *_BLOCK, "is_crowded"])
-    )
-    measured = direct.unionByName(proposed.drop("a", "b")).select(
-        *_BLOCK,
-        F.least("one", "other").alias("rarer"),
-        F.greatest("one", "other").alias("commoner"),
-        F.levenshtein("one.name", "other.name", MAX_EDITS).alias("distance"),
+    entries = spellings.select("number", F.struct("rows", "number", "spelling", "salts"), *_BLOCK)
+    pairs = measured.where("distance >= 0").distinct().join(entries.toDF("a", "one", *_BLOCK), "a")
+    return pairs.join(entries.toDF("b", "other", *_BLOCK), ["b", *_BLOCK]).select(
+        *_BLOCK, F.least("one", "other").alias("rarer"), F.greatest("one", "other").alias("commoner"), "distance"
     )
-    return measured.where(F.col("distance") >= 0)
 
 
-def _sharing_a_signature(entries: DataFrame) -> DataFrame:
-    """The numbers (`a`, `b`) of spellings that become equal by deleting up to two characters from each.
-
-    A position past the end deletes nothing. Within a run of one letter it does not matter which goes, so deletions
-    begin only where a run does.
-    """
-    name, first, second = F.col("name"), F.col("first"), F.col("second")
-    names = entries.repartition(shuffle_width(entries), "entry.number").select(
-        "entry.number", F.xxhash64(*_BLOCK).alias("block"), F.left("entry.name", F.lit(_SIGNATURE_SPAN)).alias("name")
-    )
-
-    def begins_run(place: Column) -> Column:
-        return (place == 1) | (F.substring(name, place, 1) != F.substring(name, place - 1, 1))
-
-    runs = names.withColumn("starts", F.filter(F.sequence(F.lit(1), F.length(name) + 1), begins_run))
-    later = F.array_union(F.array(first + 1), F.slice("starts", F.col("run") + 2, F.size("starts")))
-    middle = F.substring(name, first + 1, second - first - 1)
-    remainder = F.concat(F.left(name, first - 1), middle, F.substr(name, second + 1))
-    signed = (
-        runs.select("*", F.posexplode_outer("starts").alias("run", "first"))
-        .withColumn("second", F.explode(later))
-        .select(F.xxhash64("block", remainder).alias("signature"), "number")
-    )
-    met = signed.toDF("signature", "a").hint("merge").join(signed.toDF("signature", "b"), "signature")
-    return met.where("a < b").select("a", "b").distinct()
+def _signature(segment: int, shorter_by: int = 0, shift: int = 0) -> Column:
+    """The hash that a segment of a name `shorter_by` characters has, if it stands in this name `shift` places later."""
+    length = F.length("name") - shorter_by
+    start, end = (F.floor(length * each / _SEGMENTS).cast("int") for each in (segment, segment + 1))
+    return F.xxhash64(*_BLOCK, length, F.lit(segment), F.substring("name", start + shift + 1, end - start))

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegrade.operators.frames import named
+from lakegrade.workspace import checkpointed
 
 SALT = "_salt"
+TILE_SIDE = 1024
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -62,6 +64,26 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, identity: str) -> DataF
     return once_per_value(rows, key, identity, lambda keys: join_null_safe(keys, table, [key], "left"))
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, side: int = TILE_SIDE) -> DataFrame:
+    """An inner join on a `key` that may have many rows on both sides.
+
+    Each side's rows of a key are dealt into strips of about `side` rows, and every pair of strips is joined by itself.
+    """
+    sides = {"_left": left, "_right": right}
+    both = [rows.select(key, F.struct(*rows.drop(key).columns).alias(name)) for name, rows in sides.items()]
+    both = both[0].unionByName(both[1], allowMissingColumns=True).withColumn("_lot", F.xxhash64(*sides))
+    strips = {f"{name}_strip": F.ceil(F.count(name) / side) for name in sides}
+    counted = with_group_values(both, [key], "_lot", **strips)
+    matched = checkpointed(counted.where("_left_strip > 0 AND _right_strip > 0"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        strip = F.pmod("_lot", f"{own}_strip").alias(f"{own}_strip")
+        every_other_strip = F.explode(F.sequence(F.lit(0), F.col(f"{other}_strip") - 1)).alias(f"{other}_strip")
+        return matched.dropna(subset=own).select(key, own, strip, every_other_strip)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [key, *strips]).select(key, "_left.*", "_right.*")
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered in `_place`.
 

@@ -30,8 +30,8 @@ def misspelt(chance, name):
     return name.strip() or "a"
 
 
-@pytest.mark.parametrize("few_spellings", [0, 10_000])
-def test_similar_names_equal_comparing_all_pairs(spark, few_spellings):
+@pytest.mark.parametrize("tile_side", [3, 1024])
+def test_similar_names_equal_comparing_all_pairs(spark, tile_side):
     chance = random.Random(3)
     stems = [("a", "b"), ("Anna", "Abab"), ("Maria Luisa", "de la Fuente"), ("x" * 61, "y"), ("long name " * 7, "end")]
     names = [("a", "b")] * 20
@@ -44,7 +44,7 @@ def test_similar_names_equal_comparing_all_pairs(spark, few_spellings):
         for (a, one), (b, other) in combinations(enumerate(names, start=1), 2)
         if one != other and (distance := edit_distance(" ".join(one).lower(), " ".join(other).lower())) <= 2
     ]
-    pairs = similar_name_pairs(cleansed(spark, CUSTOMER, rows), few_spellings)
+    pairs = similar_name_pairs(cleansed(spark, CUSTOMER, rows), tile_side)
     assert tuples(pairs, "row_id_a", "row_id_b", "distance") == expected
 
 
