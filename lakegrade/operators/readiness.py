@@ -45,26 +45,24 @@ def readiness_of_group(log: DataFrame, weights: Mapping[str, float] = DIMENSION_
 def readiness_gains(log: DataFrame, weights: Mapping[str, float] = DIMENSION_WEIGHTS) -> DataFrame:
     """For each check that did not pass, the `readiness_gain` of its run, entity and domain if it had.
 
-    A score and the gains of its checks add up to 100.
+    A score and the gains of its checks add up to 100. A check outside the weighted dimensions gains 0.
     """
     scope = ("run_id", "entity", "domain")
     weight = F.coalesce(*[F.when(F.col("check_category") == name, value) for name, value in weights.items()])
-    checks = (
-        log.where(weight.isNotNull())
-        .groupBy(*scope, "check_name", "check_category")
-        .agg(F.count("*").alias("_results"), F.sum(100 - _points()).alias("_missed"))
+    checks = log.groupBy(*scope, "check_name", "check_category").agg(
+        F.count("*").alias("_results"), F.sum(100 - _points()).alias("_missed")
     )
     dimension = Window.partitionBy(*scope, "check_category")
     # The checks of a dimension share its weight, so that a sum over all checks counts each dimension once.
     weighed = checks.withColumns(
         {
-            "_missed": weight * F.col("_missed") / F.sum("_results").over(dimension),
+            "_lost": weight * F.col("_missed") / F.sum("_results").over(dimension),
             "_weight": weight / F.count("*").over(dimension),
         }
     )
-    gain = F.col("_missed") / F.sum("_weight").over(Window.partitionBy(*scope))
-    gains = weighed.select(*scope, "check_name", "check_category", gain.alias("readiness_gain"))
-    return gains.where("readiness_gain > 0")
+    gain = F.coalesce(F.col("_lost") / F.sum("_weight").over(Window.partitionBy(*scope)), F.lit(0.0))
+    gains = weighed.withColumn("readiness_gain", gain).where("_missed > 0")
+    return gains.select(*scope, "check_name", "check_category", "readiness_gain")
 
 
 def band(score: Column) -> Column:

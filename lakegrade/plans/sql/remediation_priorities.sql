@@ -10,8 +10,8 @@ dimensions AS (
 ),
 gains AS (
     SELECT entity, domain, check_name, check_category,
-        sum(if(status = 'WARN', 50, 100) * worth_of_a_point) AS readiness_gain
-    FROM latest_run JOIN dimensions USING (entity, domain, check_category) WHERE status <> 'PASS' GROUP BY ALL
+        sum(if(status = 'WARN', 50, 100) * coalesce(worth_of_a_point, 0)) AS readiness_gain
+    FROM latest_run LEFT JOIN dimensions USING (entity, domain, check_category) WHERE status <> 'PASS' GROUP BY ALL
 )
 SELECT gains.*, started_at AS failing_since, coalesce(nb_runs, 0) AS nb_failed_runs
 FROM gains LEFT JOIN (FROM failure_episodes WHERE resolved_at IS NULL) USING (entity, domain, check_name)
