@@ -18,8 +18,10 @@ from lakegrade.operators.rules import rules_from
 from lakegrade.plans.medallion import STAGES, Lake, run_medallion
 from lakegrade.session import get_session
 from lakegrade.sources import folders
-from lakegrade.sources.csv_folders import read_deliveries, read_report
+from lakegrade.sources.csv_folders import read_report
+from lakegrade.sources.deliveries import Deliveries
 from lakegrade.sources.documents import read_markdown
+from lakegrade.sources.intake import Intake
 from lakegrade.sources.raw_files import NULL_MARKERS, read_files
 from lakegrade.sources.settings import STANDARD_RULES_FILE, load_entities, load_fx_rates, load_rules
 from lakegrade.sources.tables import LOG_SCHEMA, write_table
@@ -46,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     chain.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the run's clock, in UTC")
     chain.add_argument("--run-id", required=True)
     chain.add_argument("--start-at", choices=STAGES, help="the first stage to run")
-    chain.add_argument("--numbered", action="store_true", help="the files have a leading row_id column")
+    _describe_files(chain)
     target = chain.add_mutually_exclusive_group()
     target.add_argument("--database", help="name of the warehouse in Spark's catalog")
     target.add_argument("--jdbc-url", help="address of a warehouse outside Spark")
@@ -55,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     files = commands.add_parser("import", help="turn files into the tables of a data folder, replacing those tables")
     files.add_argument("data_dir")
     files.add_argument("--deliveries", help="folder of <entity>/<domain>.csv files, for the three bronze tables")
-    files.add_argument("--numbered", action="store_true", help="the deliveries have a leading row_id column")
+    _describe_files(files)
     files.add_argument("--entities", help="YAML file of entities and exchange rates")
     files.add_argument("--rules", nargs="?", const=STANDARD_RULES_FILE, help="YAML file of rules, or the standard pack")
     files.add_argument("--report", help="CSV quality report, for the log")
@@ -63,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--documents", help="folder of Markdown files")
     files.set_defaults(command=_import_files)
 
+    intake = commands.add_parser("intake", help="append the new files of a landing folder to bronze and silver")
+    intake.add_argument("landing", help="folder of <entity>/<name>.csv files of one domain")
+    intake.add_argument("output", help="folder for bronze, silver, rejected records and the ledger")
+    intake.add_argument("--domain", required=True, choices=[domain.name for domain in DOMAINS])
+    intake.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the load's clock, in UTC")
+    intake.set_defaults(command=_take_in)
+
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")
@@ -76,13 +85,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_files(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--numbered", action="store_true", help="the deliveries have a row_id column")
+    command.add_argument("--one-line-records", action="store_true", help="no cell has a line break: split large files")
+
+
+def _deliveries(options: argparse.Namespace) -> Deliveries:
+    return Deliveries(options.deliveries, options.numbered, NULL_MARKERS, line_breaks=not options.one_line_records)
+
+
 def _run_chain(options: argparse.Namespace) -> None:
     spark = get_session()
     _require(spark, options.deliveries)
     in_catalog = Lake(options.output).warehouse(spark, options.database)
     dashboard = run_medallion(
         spark,
-        options.deliveries,
+        _deliveries(options),
         options.output,
         rules_from(load_rules(spark, options.rules)),
         load_entities(spark, options.entities),
@@ -90,8 +108,6 @@ def _run_chain(options: argparse.Namespace) -> None:
         run_id=options.run_id,
         warehouse=JdbcWarehouse(spark, options.jdbc_url) if options.jdbc_url else in_catalog,
         start_at=options.start_at,
-        numbered=options.numbered,
-        null_markers=NULL_MARKERS,
         use_rule_sql=True,
     )
     dashboard_summary(dashboard).show(truncate=False)
@@ -99,9 +115,7 @@ def _run_chain(options: argparse.Namespace) -> None:
 
 def _import_files(options: argparse.Namespace) -> None:
     spark = get_session()
-    read_bronze = partial(read_deliveries, numbered=options.numbered, null_markers=NULL_MARKERS)
     sources = {
-        **{f"bronze_{domain.name}": (options.deliveries, partial(read_bronze, domain=domain)) for domain in DOMAINS},
         "entities": (options.entities, load_entities),
         "fx_rates": (options.entities, load_fx_rates),
         "quality_rules": (options.rules, load_rules),
@@ -110,11 +124,22 @@ def _import_files(options: argparse.Namespace) -> None:
         "kb_documents": (options.documents, read_markdown),
     }
     _require(spark, options.deliveries, options.report)
+    for domain in DOMAINS if options.deliveries else ():
+        bronze = _deliveries(options).take_in(spark, domain, f"{options.data_dir}/delivered/{domain.name}")
+        write_table(bronze, options.data_dir, f"bronze_{domain.name}")
     for name, (path, read) in sources.items():
         if path:
             write_table(read(spark, path), options.data_dir, name)
 
 
+def _take_in(options: argparse.Namespace) -> None:
+    spark = get_session()
+    _require(spark, options.landing)
+    intake = Intake(spark, options.output, next(domain for domain in DOMAINS if domain.name == options.domain))
+    intake.load(options.landing, options.as_of)
+    intake.ledger().orderBy("load_no", ascending=False).show(truncate=False)
+
+
 def _require(spark: SparkSession, *paths: str | None) -> None:
     """A mistyped path would read as no rows, and replace good tables with empty ones."""
     for path in paths:

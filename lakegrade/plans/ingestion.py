@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import for_each, together
-from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES, Domain
-from lakegrade.functions.dates import anniversary, deadline, in_utc
+from lakegrade.concurrency import together
+from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, POLICIES, Domain
+from lakegrade.functions.dates import anniversary, deadline, in_utc, instant
 from lakegrade.functions.exact import money_sum
 from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.frames import stack
@@ -17,14 +18,15 @@ from lakegrade.operators.profiling import row_counts
 from lakegrade.operators.skew import newest_rows
 from lakegrade.operators.versions import batch_borders, in_batches, newer_versions
 from lakegrade.plans.inputs import AS_OF, silver_of
-from lakegrade.plans.medallion import export_deliveries
-from lakegrade.plans.stages import build_silver
-from lakegrade.sources.csv_folders import read_deliveries, write_deliveries
-from lakegrade.sources.live_table import LiveTable
+from lakegrade.plans.stages import cleanse_deliveries
+from lakegrade.sources.csv_folders import write_deliveries
+from lakegrade.sources.deliveries import Deliveries, ExportedTables
+from lakegrade.sources.intake import Intake
+from lakegrade.sources.keyed_table import KeyedTable
 from lakegrade.sources.parquet import store, store_by_entity
-from lakegrade.sources.raw_files import accepted_records, audit_files, overlong_records, split_records
+from lakegrade.sources.raw_files import accepted_records, as_bronze, audit_files, overlong_records, split_records
 from lakegrade.sources.tables import read_bronze, read_table
-from lakegrade.workspace import checkpointed, new_folder, table_folder
+from lakegrade.workspace import Scratch, checkpointed, new_folder, table_folder
 
 REPORTING_DAYS = 30
 
@@ -56,9 +58,9 @@ def bronze_to_silver(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Turn the CSV deliveries of all entities and domains into stored silver, and count its rows and flagged rows."""
-    deliveries = export_deliveries(spark, data_dir, new_folder(spark, "deliveries"))
-    bronze = for_each(spark, DOMAINS, lambda domain: read_deliveries(spark, deliveries, domain))
-    return row_counts(build_silver(spark, bronze, output or new_folder(spark, "silver"), as_of))
+    with Scratch(spark, "bronze") as scratch:
+        silver_dir = output or new_folder(spark, "silver")
+        return row_counts(cleanse_deliveries(spark, ExportedTables(data_dir), scratch.new_path(), silver_dir, as_of))
 
 
 def bronze_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def bronze_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
     root = table_folder(spark, output, "customer_export")
     customers = read_bronze(spark, data_dir, CUSTOMER).replace("", None, subset=list(CUSTOMER.columns))
     write_deliveries(customers, root, CUSTOMER, keep_others=False)
-    return read_deliveries(spark, root, CUSTOMER)
+    return Deliveries(root).take_in(spark, CUSTOMER, table_folder(spark, output, "customer_read_back"))
 
 
 def claim_files_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,6 +86,26 @@ def claim_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(split_records(read_table(spark, data_dir, "claim_files", spread=True)), CLAIMS.columns)
 
 
+def delivery_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    earlier_loads: Sequence[timedelta] = (timedelta(days=7),),
+) -> DataFrame:
+    """Load each claim file into bronze and silver exactly once, and return the ledger of what each one brought.
+
+    Each of the `earlier_loads` sees the files delivered until that long before the clock. The last load sees all.
+    """
+    intake = Intake(spark, table_folder(spark, output, CLAIMS.name), CLAIMS)
+    files = read_table(spark, data_dir, "claim_files", spread=True)
+    for age in earlier_loads:
+        intake.load(files.where(F.col("delivered_at") < instant(as_of - age)), as_of)
+    intake.load(files, as_of)
+    figures = ("nb_rows", "nb_flagged", "nb_rejected", F.col("total_eur").alias("total_claims_eur"))
+    return intake.ledger().select("path", "source_entity", "load_no", *figures)
+
+
 def silver_entity_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -106,7 +128,7 @@ def claims_upsert(
     """Load the current version of each claim, then merge in the claim files, batch by batch in order of delivery."""
     output = output or new_folder(spark, "current-claims")
     initial = silver_of(spark, data_dir, CLAIMS, as_of).withColumn("path", F.lit(None).cast("string"))
-    current = LiveTable(spark, f"{output}/current", initial.schema, CLAIM_KEY)
+    current = KeyedTable(spark, f"{output}/current", initial.schema, CLAIM_KEY)
     together(
         spark,
         lambda: current.replace(newest_rows(initial.where(F.isnotnull("claim_id")), CLAIM_KEY, CLAIM_VERSION)),
@@ -126,10 +148,11 @@ def claims_upsert(
     )
 
 
-def merge_claim_files(current: LiveTable, files: DataFrame, aside: str, as_of: datetime) -> None:
+def merge_claim_files(current: KeyedTable, files: DataFrame, aside: str, as_of: datetime) -> None:
     """Insert the new claims of a batch of files and update those that it restates. Rows without an id go `aside`."""
     claims = checkpointed(_cleansed_files(files, as_of))
-    changes = newer_versions(claims.where(F.isnotnull("claim_id")), current.read(), CLAIM_KEY, CLAIM_VERSION)
+    identified = claims.where(F.isnotnull("claim_id"))
+    changes = newer_versions(identified, current.read(around=identified), CLAIM_KEY, CLAIM_VERSION)
     together(current.spark, lambda: current.upsert(changes), lambda: store(claims.where(F.isnull("claim_id")), aside))
 
 
@@ -154,7 +177,5 @@ def _stored_silver(
 
 
 def _cleansed_files(files: DataFrame, as_of: datetime) -> DataFrame:
-    """Silver claims with their `path`. A record's `row_id` is its number plus a hash of its file."""
-    records = accepted_records(split_records(files), CLAIMS.columns)
-    numbered = records.select((F.shiftright(F.xxhash64("path"), 1) + F.col("record_no")).alias("row_id"), "*")
-    return to_silver(numbered.drop("record_no"), CLAIMS, as_of)
+    """Silver claims with their `path`."""
+    return to_silver(as_bronze(split_records(files), CLAIMS.columns).drop("record_no"), CLAIMS, as_of)

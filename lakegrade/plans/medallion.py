@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,17 +12,17 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegrade.concurrency import concurrently, for_each
+from lakegrade.concurrency import for_each
 from lakegrade.domains import DOMAINS, Domain
 from lakegrade.functions.dates import in_utc
 from lakegrade.operators.rules import Rule
 from lakegrade.plans import stages
 from lakegrade.plans.inputs import AS_OF, RUN_ID, rules_of
 from lakegrade.sources import folders
-from lakegrade.sources.csv_folders import read_deliveries, write_deliveries
+from lakegrade.sources.deliveries import Deliveries, ExportedTables, stored_bronze
 from lakegrade.sources.parquet import read_silver
 from lakegrade.sources.quality_log import current_log
-from lakegrade.sources.tables import read_bronze, read_table
+from lakegrade.sources.tables import read_table
 from lakegrade.sources.warehouse import CatalogWarehouse, Warehouse
 from lakegrade.workspace import new_folder
 
@@ -36,6 +37,10 @@ class Lake:
 
     root: str
 
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -60,7 +65,7 @@ class Lake:
 
 def run_medallion(
     spark: SparkSession,
-    deliveries: str,
+    deliveries: Deliveries | str,
     output: str,
     rules: Sequence[Rule],
     entities: DataFrame,
@@ -69,30 +74,28 @@ def run_medallion(
     run_id: str,
     warehouse: Warehouse | None = None,
     start_at: str | None = None,
-    numbered: bool = True,
-    null_markers: Sequence[str] = (),
     use_rule_sql: bool = False,
 ) -> DataFrame:
     """Cleanse the CSV files under `deliveries`, check them, load the warehouse, build gold and return the dashboard.
 
-    Every stage reads what the earlier ones stored under `output`. A call that finds the same run unfinished goes on at
-    the stage that stopped; `start_at` names the first stage outright. Failed checks are results and stop nothing.
-    `numbered` and `null_markers` describe the files, as in `read_deliveries`; `use_rule_sql` is as in `check_silver`.
+    The first stage parses the files once and stores bronze beside silver. Every later one reads only what is stored
+    under `output`, so the two layers always come from the same files. A call that finds the same run on the same files
+    unfinished goes on at the stage that stopped; `start_at` names the first stage outright. Failed checks are results
+    and stop nothing. `use_rule_sql` is as in `check_silver`.
     """
+    deliveries = Deliveries(deliveries) if isinstance(deliveries, str) else deliveries
     lake = Lake(output)
     warehouse = warehouse or lake.warehouse(spark)
 
-    @cache
     def bronze() -> dict[Domain, DataFrame]:
-        read = partial(read_deliveries, spark, deliveries, numbered=numbered, null_markers=null_markers)
-        return for_each(spark, DOMAINS, read)
+        return for_each(spark, DOMAINS, lambda domain: stored_bronze(spark, f"{lake.bronze}/{domain.name}", domain))
 
     @cache
     def silver() -> dict[Domain, DataFrame]:
         return for_each(spark, DOMAINS, partial(read_silver, spark, lake.silver))
 
     steps = {
-        "silver": lambda: stages.build_silver(spark, bronze(), lake.silver, as_of),
+        "silver": lambda: stages.cleanse_deliveries(spark, deliveries, lake.bronze, lake.silver, as_of),
         "quality": lambda: stages.check_silver(
             silver(), rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id, use_rule_sql=use_rule_sql
         ),
@@ -100,29 +103,26 @@ def run_medallion(
         "gold": lambda: stages.build_gold(spark, warehouse, silver(), current_log(spark, lake.log).read()),
     }
 
-    this_run = f"{run_id} {in_utc(as_of).isoformat()}"
-    noted_run, _, unfinished = (folders.read_note(spark, lake.progress) or "").rpartition("\n")
-    first = start_at or (unfinished if noted_run == this_run and unfinished in STAGES else STAGES[0])
+    noted = _noted_progress(spark, lake)
+    files = deliveries.fingerprint(spark) if start_at in (None, STAGES[0]) else noted.get("files")
+    this_run = {"run_id": run_id, "as_of": in_utc(as_of).isoformat(), "files": files}
+    unfinished = this_run.items() <= noted.items() and noted["stage"] in STAGES
+    first = start_at or (noted["stage"] if unfinished else STAGES[0])
     if first not in STAGES:
         raise ValueError(f"there is no stage {first!r}; the stages are {', '.join(STAGES)}")
-    # A missing folder would read as no rows, and replace good tables with empty ones.
-    for folder in (deliveries,) if first == STAGES[0] else (deliveries, lake.silver):
-        if not folders.exists(spark, folder):
-            raise FileNotFoundError(f"cannot start at the stage {first} without {folder}")
+    # Missing input would read as no rows, and replace good tables with empty ones.
+    if first == STAGES[0] and not folders.exists(spark, deliveries.root):
+        raise FileNotFoundError(f"there are no deliveries at {deliveries.root}")
+    if first != STAGES[0] and (noted.get("stage", STAGES[0]) == STAGES[0] or not folders.exists(spark, lake.silver)):
+        raise FileNotFoundError(f"cannot start at the stage {first} without complete silver tables in {output}")
     for stage in STAGES[STAGES.index(first) :]:
         logger.info("run %s: stage %s", run_id, stage)
-        folders.write_note(spark, lake.progress, f"{this_run}\n{stage}")
+        folders.write_note(spark, lake.progress, json.dumps(this_run | {"stage": stage}))
         steps[stage]()
-    folders.write_note(spark, lake.progress, f"{this_run}\nfinished")
+    folders.write_note(spark, lake.progress, json.dumps(this_run | {"stage": "finished"}))
     return warehouse.table(stages.DASHBOARD_TABLE)
 
 
-def export_deliveries(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Write the three bronze tables as the CSV folders that the chain takes in, and return their root."""
-    concurrently(spark, lambda domain: write_deliveries(read_bronze(spark, data_dir, domain), root, domain), DOMAINS)
-    return root
-
-
 def medallion_run(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +132,12 @@ def medallion_run(
     start_at: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on a data folder's deliveries and return the stored group dashboard."""
-    deliveries = export_deliveries(spark, data_dir, new_folder(spark, "deliveries"))
-    rules, entities = rules_of(spark, data_dir), read_table(spark, data_dir, "entities")
-    output = output or new_folder(spark, "lake")
-    return run_medallion(spark, deliveries, output, rules, entities, as_of=as_of, run_id=run_id, start_at=start_at)
+    settings = (rules_of(spark, data_dir), read_table(spark, data_dir, "entities"))
+    deliveries, output = ExportedTables(data_dir), output or new_folder(spark, "lake")
+    return run_medallion(spark, deliveries, output, *settings, as_of=as_of, run_id=run_id, start_at=start_at)
+
+
+def _noted_progress(spark: SparkSession, lake: Lake) -> dict[str, str]:
+    """A note that a stop has cut short counts as none."""
+    note = folders.read_note(spark, lake.progress) or ""
+    return json.loads(note) if note.endswith("}") else {}

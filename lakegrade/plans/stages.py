@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegrade.concurrency import SPARK_ERRORS, attempt_all, for_each, reason, together
-from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, POLICIES, Domain
+from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES, Domain
 from lakegrade.functions.parsing import parse_timestamp
 from lakegrade.operators import kpis
 from lakegrade.operators.cleansing import to_silver
 from lakegrade.operators.rules import Rule, as_log, has_standard_check, run_suite
 from lakegrade.operators.sql_rules import run_sql_rules
-from lakegrade.plans.views import QUALITY_VIEWS, all_entities_view
+from lakegrade.plans.views import GROUPED_COLUMNS, QUALITY_VIEWS, all_entities_view
 from lakegrade.sources import folders
 from lakegrade.sources.csv_folders import read_report, write_report
+from lakegrade.sources.deliveries import Deliveries
 from lakegrade.sources.parquet import store_by_entity
 from lakegrade.sources.quality_log import current_log
 from lakegrade.sources.tables import LOG_SCHEMA
@@ -45,6 +46,18 @@ class IncompleteStage(RuntimeError):
         self.failures = dict(failures)
 
 
+def cleanse_deliveries(
+    spark: SparkSession, deliveries: Deliveries, bronze_dir: str, silver_dir: str, as_of: datetime
+) -> dict[Domain, DataFrame]:
+    """Parse each domain's files into `<bronze_dir>/<domain>`, build silver from that, and return the silver tables."""
+
+    def cleanse(domain: Domain) -> DataFrame:
+        bronze = deliveries.take_in(spark, domain, f"{bronze_dir}/{domain.name}")
+        return build_silver(spark, {domain: bronze}, silver_dir, as_of)[domain]
+
+    return for_each(spark, DOMAINS, cleanse)
+
+
 def build_silver(
     spark: SparkSession, bronze: Mapping[Domain, DataFrame], silver_dir: str, as_of: datetime
 ) -> dict[Domain, DataFrame]:
@@ -99,7 +112,8 @@ def load_warehouse(
     ]
 
     def load(name: str, rows: DataFrame, split_by: str | None) -> None:
-        warehouse.replace_table(name, to_export_types(rows, keep=split_by), split_by)
+        grouped = GROUPED_COLUMNS if name == LOG_TABLE else ()
+        warehouse.replace_table(name, to_export_types(rows, keep=split_by), split_by, grouped)
 
     views = QUALITY_VIEWS | dict(all_entities_view(domain.name, rows.columns) for domain, rows in silver.items())
     # Many databases refuse to drop a table on which a view depends.
@@ -109,6 +123,16 @@ def load_warehouse(
         raise IncompleteStage(failures)
 
 
+def publish_log(warehouse: Warehouse, run: DataFrame) -> str | None:
+    """Make a run the only rows of the warehouse's log, all or nothing. A failure is logged and returned, not raised."""
+
+    def publish() -> None:
+        exported = ("executed_at", "string") in warehouse.table(LOG_TABLE).dtypes
+        warehouse.replace_rows(LOG_TABLE, to_export_types(run) if exported else run)
+
+    return attempt_all(run.sparkSession, {LOG_TABLE: publish}).get(LOG_TABLE)
+
+
 def build_gold(spark: SparkSession, warehouse: Warehouse, silver: Mapping[Domain, DataFrame], log: DataFrame) -> None:
     """Replace the three KPI tables, then the dashboard from their stored rows. One failure does not stop the rest."""
     warehouse.connect()

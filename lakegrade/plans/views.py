@@ -7,18 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-# Some databases store Spark's text as large objects, which cannot be grouped, hence the casts.
-_RESULTS = """(
-    SELECT CAST(`entity` AS VARCHAR(1000)) AS `entity`,
-        CAST(`domain` AS VARCHAR(1000)) AS `domain`,
-        CAST(`check_level` AS VARCHAR(1000)) AS `check_level`,
-        CAST(`check_category` AS VARCHAR(1000)) AS `check_category`,
-        CAST(`status` AS VARCHAR(1000)) AS `status`,
-        CAST(`executed_at` AS VARCHAR(1000)) AS `executed_at`,
-        `rows_failed`,
-        `failed_pct`
-    FROM {data_quality_log}
-) results"""
+# The text columns of the log that the views group or compare.
+GROUPED_COLUMNS = ("entity", "domain", "check_level", "check_category", "status", "executed_at")
 
 _SCORE = """
     COUNT(*) AS `total_checks`,
@@ -32,16 +22,16 @@ QUALITY_VIEWS = {
         SELECT `entity`, `domain`, `check_level`, `check_category`, `status`, COUNT(*) AS `nb_checks`,
             SUM(`rows_failed`) AS `total_rows_failed`, AVG(`failed_pct`) AS `avg_failed_pct`,
             MAX(`executed_at`) AS `last_run_at`
-        FROM {_RESULTS}
+        FROM {{data_quality_log}}
         GROUP BY `entity`, `domain`, `check_level`, `check_category`, `status`""",
     "v_quality_score_by_entity": f"""
         SELECT `entity`, {_SCORE},
             COALESCE(MIN(CASE WHEN `status` IN ('FAIL', 'WARN') THEN `status` END), 'PASS') AS `global_status`
-        FROM {_RESULTS}
+        FROM {{data_quality_log}}
         GROUP BY `entity`""",
     "v_quality_score_by_domain": f"""
         SELECT `entity`, `domain`, {_SCORE}
-        FROM {_RESULTS}
+        FROM {{data_quality_log}}
         GROUP BY `entity`, `domain`""",
 }
 

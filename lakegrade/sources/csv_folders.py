@@ -1,21 +1,22 @@
-"""CSV folders that other tools can read and write: entity deliveries and exported reports.
+"""CSV folders that other tools can read and write: exported reports, and bronze tables laid out as deliveries.
 
 Every cell survives the trip as it is. A null is an empty cell, and an empty text is a pair of quotes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakegrade.domains import Domain
-from lakegrade.functions.text import null_if_in
 from lakegrade.operators.frames import literal_table
 from lakegrade.sources import folders
-from lakegrade.workspace import checkpointed
+from lakegrade.workspace import Scratch
 
 # UTF-8 with a header. Quotes are doubled inside quoted cells, and a backslash is an ordinary character.
 DIALECT = {
@@ -31,8 +32,9 @@ DIALECT = {
 # A file whose cells may hold line breaks cannot be split between tasks, so files are kept short enough for one.
 RECORDS_PER_FILE = 500_000
 
-_ENTITY_PREFIX = "source_entity="
-_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# How Spark names the folder of an entity, and that of one with an empty name.
+ENTITY_PREFIX = "source_entity="
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_report(rows: DataFrame, path: str) -> None:
@@ -44,11 +46,11 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """A CSV report, be it a file or a folder of files. A missing report has no rows."""
     if not folders.exists(spark, path):
         return literal_table(spark, [], schema)
-    return _reader(spark, schema).csv(folders.literal(path))
+    return csv_reader(spark, schema).csv(folders.literal(path), enforceSchema=False)
 
 
 def write_deliveries(bronze: DataFrame, root: str, domain: Domain, *, keep_others: bool = True) -> None:
-    """Export bronze rows under a folder per entity and, within it, one for the domain.
+    """Export bronze rows under `source_entity=<entity>/domain=<domain>`, where Spark can replace them.
 
     Earlier files of the same entity and domain are replaced; without `keep_others`, so is all else under `root`.
     """
@@ -56,49 +58,25 @@ def write_deliveries(bronze: DataFrame, root: str, domain: Domain, *, keep_other
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(root)
 
 
-def read_deliveries(
-    spark: SparkSession, root: str, domain: Domain, *, numbered: bool = True, null_markers: Sequence[str] = ()
-) -> DataFrame:
-    """Read what every entity delivered for a domain as bronze rows, taking the entity from the folder's name.
+def lay_out_deliveries(bronze: DataFrame, domain: Domain, scratch: Scratch) -> str:
+    """Write bronze rows the way entities deliver them, under `<entity>/<domain>` in a new folder, which is returned.
 
-    A delivery is `<entity>/<domain>.csv`, a folder `<entity>/<domain>` of files, or what `write_deliveries` wrote.
-    A header that differs from the declared columns is an error. Files that are not `numbered` have no `row_id`
-    column; their records are given ids that ascend within each file. Cells among `null_markers` become null.
+    An entity whose name cannot be that of a folder keeps the escaped one that Spark gave it.
     """
-    name = domain.name
-    paths = folders.matching(spark, root, f"[!._]*/{{{name},{name}.csv,domain={name}}}")
-    if not paths:
-        return literal_table(spark, [], domain.bronze_schema)
-    schema = StructType(domain.bronze_schema.fields[:1] + domain.file_schema.fields) if numbered else domain.file_schema
-    records = _reader(spark, schema).option("recursiveFileLookup", True).csv([folders.literal(p) for p in paths])
-
-    steps_down = folders.absolute(spark, root).rstrip("/").count("/") + 2
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", steps_down), "/", -1)
-    row_id = F.col("row_id") if numbered else F.monotonically_increasing_id()
-    cells = [null_if_in(F.col(column), null_markers).alias(column) for column in domain.columns]
-    bronze = _with_plain_entity(records.select(row_id.alias("row_id"), folder.alias("source_entity"), *cells))
-    return bronze if numbered else checkpointed(bronze)
-
-
-def _with_plain_entity(rows: DataFrame) -> DataFrame:
-    """Turn a folder's name into the entity's. Spark escapes it once for the folder and once more in the address."""
-    name = F.col("source_entity")
-    unescaped = F.when(name.contains("%"), F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
-    steps = [
-        F.when(name.startswith(_ENTITY_PREFIX), F.substr(name, F.lit(len(_ENTITY_PREFIX) + 1))),
-        F.when(name == _FOLDER_OF_EMPTY_NAME, ""),
-        unescaped,
-        unescaped,
-    ]
-    for step in steps:
-        rows = rows.withColumn("source_entity", F.coalesce(step, name))
-    return rows
+    spark, written, root = bronze.sparkSession, scratch.new_path(), scratch.new_path()
+    _writer(bronze).partitionBy("source_entity").csv(written)
+    for folder in folders.matching(spark, written, f"{ENTITY_PREFIX}*"):
+        escaped = folder.rpartition("/")[2]
+        name = unquote(escaped.removeprefix(ENTITY_PREFIX))
+        impossible = re.search(rf"[/:\x00-\x1f]|\A(\.\.?\Z|{ENTITY_PREFIX}|{EMPTY_NAME})", name)
+        folders.move(spark, folder, f"{root}/{escaped if impossible else name}/{domain.name}")
+    return root
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader of the dialect. Its null marker is in no cell, so only cells that are empty and unquoted are null."""
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True, nullValue=uuid4().hex)
 
 
-def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-    # With a null marker that no cell holds, only cells that are empty and unquoted are read as null.
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False, nullValue="\0")
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)

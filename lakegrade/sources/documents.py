@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.sources import folders
-
-logger = logging.getLogger(__name__)
+from lakegrade.sources.whole_files import read_whole_files
 
 
 def read_markdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `.md` file directly in `folder` as one UTF-8 document: `source`, `modified_at` and `text`.
-
-    As everywhere in Spark, files whose names start with '.' or '_' count as hidden; a warning says how many there are.
-    """
-    if hidden := folders.matching(spark, folder, "[._]*.md"):
-        logger.warning("%d hidden Markdown files are not read, such as %s", len(hidden), hidden[0])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.md").load(folders.literal(folder))
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    )
+    """Each `.md` file directly in `folder`, `_index.md` too, as one document: `source`, `modified_at` and `text`."""
+    return read_whole_files(spark, folder, [folder], ".md").withColumnRenamed("path", "source")
 
 
 def only_markdown(files: DataFrame) -> DataFrame:
     """The rows of a table of files whose `source` ends in `.md`."""
     return files.where(F.col("source").endswith(".md"))
+
+
+def with_line_feeds(documents: DataFrame) -> DataFrame:
+    """Make every line end in one line feed, so that a text has the same paragraphs whichever editor saved it."""
+    line_feed = F.lit("\n")
+    return documents.withColumn("text", F.replace(F.replace("text", F.lit("\r\n"), line_feed), F.lit("\r"), line_feed))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -20,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths below `folder` that match a glob pattern, in order."""
     system, location = locate(spark, f"{literal(folder)}/{pattern}")
@@ -43,14 +52,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_path_class(spark)(source), location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file, replacing what it said before."""
     system, location = locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -58,11 +72,28 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     system, location = locate(spark, path)
     if not system.exists(location):
         return None
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file, unpacked if its name says that it is compressed."""
+    system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = None if path.endswith(".csv") else codecs(system.getConf()).getCodec(location)
+    with closing(system.open(location)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files at or below some paths. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([*map(literal, paths)]).drop("content")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when a file at or below the paths is added, removed or written."""
+    return str(listing(spark, paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0] if paths else None)
 
 
 def row_group_sizes(table: DataFrame, max_files: int) -> list[int] | None:

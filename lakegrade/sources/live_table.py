@@ -1,50 +1,31 @@
-"""A Parquet table that is replaced or updated while it is in use, without a table format's help."""
+"""A Parquet table that is replaced while it is in use, without a table format's help."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakegrade.operators.frames import as_struct, literal_table
-from lakegrade.operators.skew import join_null_safe, newest_rows
 from lakegrade.sources import folders
 
-DELETED = "_deleted"
-_ORDER = "_change_no"
-
 
 class LiveTable:
     """A table with one writer whose every write either shows completely or not at all.
 
     The rows live in one of two folders. `replace` fills the other folder and then marks it as the current one, so a
-    write that stops leaves the old rows in place. `upsert` stores only the changed rows beside the current ones, which
-    makes a batch cost its own size and not the table's; after `max_batches` they are merged in.
+    write that stops leaves the old rows in place.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = (), max_batches: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
-        self.keys = list(keys)
-        self.max_batches = max_batches
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays readable until the table has been rewritten twice more."""
-        version = self._version()
-        rows = self._scan(self.schema, [self._folder(version)] if version else [])
-        batches = self._batches(version)
-        if not batches:
-            return rows
-        marks = [StructField(DELETED, BooleanType()), StructField(_ORDER, IntegerType())]
-        changes = self._scan(StructType(self.schema.fields + marks), batches)
-        latest = newest_rows(changes, self.keys, [_ORDER]) if len(batches) > 1 else changes
-        unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(latest.where(~F.col(DELETED)).drop(DELETED, _ORDER))
+        """The current rows. The result stays readable until the table has been replaced twice more."""
+        if version := self._version():
+            return self.spark.read.schema(self.schema).parquet(folders.literal(self._folder(version)))
+        return literal_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -52,34 +33,9 @@ class LiveTable:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(version))
         folders.write_note(self.spark, f"{self._folder(version)}/_version-{version}")
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or update rows by key, at most one per key. A true `_deleted` column removes the key instead."""
-        version = self._version()
-        number = len(self._batches(version)) + 1
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        batch = changes.select(*self.schema.names, deleted.alias(DELETED), F.lit(number).alias(_ORDER))
-        batch.write.mode("overwrite").parquet(f"{self._folder(version)}/_changes/{number}")
-        folders.write_note(self.spark, f"{self._folder(version)}/_changes/{number}/_complete")
-        if number >= self.max_batches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the stored changes into the rows, after which reading is a plain scan again."""
-        if self._batches(self._version()):
-            self.replace(self.read())
-
     def _version(self) -> int:
         marks = folders.matching(self.spark, self.path, "*/_version-*")
         return max((int(mark.rpartition("-")[2]) for mark in marks), default=0)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{'odd' if version % 2 else 'even'}"
-
-    def _batches(self, version: int) -> list[str]:
-        marks = folders.matching(self.spark, self._folder(version), "_changes/*/_complete")
-        return [mark.rpartition("/")[0] for mark in marks]
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(folders.literal, paths))

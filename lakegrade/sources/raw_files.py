@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegrade.functions.text import null_if_in
 from lakegrade.sources import folders
+from lakegrade.sources.whole_files import read_whole_files
 
 # Cell texts by which spreadsheets and data tools mean "no value".
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan")
@@ -22,14 +23,10 @@ _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files `<entity>/<name>.csv` under a folder, as rows of `path`, `delivered_at` and `content`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{folders.literal(root)}/*")
-    return files.select(
-        F.substring_index("path", "/", -2).alias("path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def read_files(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+    """The files `<entity>/<name>.csv` of a folder, but for those to `skip`: `path`, `delivered_at` and `content`."""
+    entities = [folder for folder in folders.matching(spark, root, "*") if folders.is_folder(spark, folder)]
+    return read_whole_files(spark, root, entities, ".csv", skip).toDF("path", "delivered_at", "content")
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -62,6 +59,12 @@ def accepted_records(
     return matched.withColumns({name: null_if_in(F.col(name), null_markers) for name in columns})
 
 
+def as_bronze(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The accepted records with a `row_id`, which is a record's number plus a hash of its file."""
+    row_id = F.shiftright(F.xxhash64("path"), 1) + F.col("record_no")
+    return accepted_records(records, columns).select(row_id.alias("row_id"), "*")
+
+
 def overlong_records(records: DataFrame) -> DataFrame:
     """The records with more cells than their header, as delivered. No cell of them can be trusted to be in place."""
     return records.where(F.size("cells") > F.size("header")).select(
@@ -87,9 +90,18 @@ def audit_files(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return compared.withColumn("is_clean", (F.col("n_records") > 0) & (faults == 0)).drop("header")
 
 
+def cell_count(record: Column) -> Column:
+    """The number of cells in the text of a record."""
+    return F.array_size(_quoted_cells(record))
+
+
+def _quoted_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+
+
 def _cells(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ",", -1))
+    unquoted = F.transform(_quoted_cells(record), _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ",", -1))
 
 
 def _unquoted(cell: Column) -> Column:

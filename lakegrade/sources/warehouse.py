@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Protocol
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegrade.functions.dates import utc_text
 from lakegrade.functions.text import PRINTED_NULLS, null_if_in
@@ -16,6 +19,8 @@ from lakegrade.operators.cleansing import Conversion, convert_columns
 from lakegrade.operators.read_only_sql import escaped, quoted_name
 from lakegrade.sources import folders
 
+MAX_GROUPED_LENGTH = 1000
+
 # How a value of each Spark type goes into a warehouse. Other types go as they are.
 _EXPORTS: dict[str, Conversion] = {
     "boolean": lambda value: value.cast("int"),
@@ -40,8 +45,11 @@ class Warehouse(Protocol):
     def connect(self) -> None:
         """Make sure that the warehouse can be reached, and raise if not."""
 
-    def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
-        """Store the rows in place of the table's old ones, laid out by the column `split_by` if it can."""
+    def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None, keys: Sequence[str] = ()) -> None:
+        """Define a table anew, laid out by the column `split_by` if it can. `keys` are texts that views group by."""
+
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Give an existing table other rows and leave its definition alone. If that fails, it keeps its old ones."""
 
     def create_view(self, name: str, query: str) -> None:
         """Define a view by standard SQL with columns in backticks and tables written `{name}`."""
@@ -65,10 +73,23 @@ class CatalogWarehouse:
         name, location = quoted_name(self.database), escaped(self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
-    def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+    def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None, keys: Sequence[str] = ()) -> None:
         writer = rows.write.format("parquet").options(path=f"{self.location}/{name}", partitionOverwriteMode="static")
         writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=split_by)
 
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """The rows go to whichever of the table's two folders is not in use, and the catalog is then pointed there."""
+        table, (usual, spare) = self._qualified(name), self._folders(name)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]
+        if "partition_columns" in (definition := json.loads(described)):
+            raise ValueError(f"{name} is partitioned, so its rows cannot be exchanged at once")
+        target = usual if definition["location"].endswith(spare.rpartition("/")[2]) else spare
+        rows.to(self.spark.table(table).schema).write.save(target, definition["provider"], "overwrite")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped(target)}'")
+        self.spark.catalog.refreshTable(table)
+        if target == spare:
+            folders.write_note(self.spark, f"{usual}/_superseded")
+
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE VIEW {self._qualified(name)} AS {_name_tables(query, self._qualified)}")
 
@@ -76,12 +97,17 @@ class CatalogWarehouse:
         self.spark.sql(f"DROP VIEW IF EXISTS {self._qualified(name)}")
 
     def table(self, name: str) -> DataFrame:
-        path = f"{self.location}/{name}"
-        # A catalog that lives in memory forgets its tables when the application ends, but their files remain.
-        if not self.spark.catalog.tableExists(self._qualified(name)) and folders.exists(self.spark, path):
-            return self.spark.read.parquet(path)
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            # A catalog that lives in memory forgets its tables when the application ends, but their files remain.
+            for path in self._folders(name):
+                marks = folders.matching(self.spark, path, "_{SUCCESS,superseded}")
+                if [mark.rpartition("/")[2] for mark in marks] == ["_SUCCESS"]:
+                    return self.spark.read.parquet(path)
         return self.spark.table(self._qualified(name))
 
+    def _folders(self, name: str) -> tuple[str, str]:
+        return f"{self.location}/{name}", f"{self.location}/{name}-spare"
+
     def _qualified(self, name: str) -> str:
         return f"{quoted_name(self.database)}.{quoted_name(name)}"
 
@@ -112,11 +138,28 @@ class JdbcWarehouse:
         with self._connection():
             pass
 
-    def replace_table(
-        self, name: str, rows: DataFrame, split_by: str | None = None, *, keep_definition: bool = False
-    ) -> None:
-        """With `keep_definition`, the table is emptied instead of dropped, so that its indexes and grants stay."""
-        self._write(name, rows, "overwrite", truncate=keep_definition)
+    def replace_table(self, name: str, rows: DataFrame, split_by: str | None = None, keys: Sequence[str] = ()) -> None:
+        """Some databases store text as large objects, which cannot be grouped, so `keys` are given a length."""
+        declared = ", ".join(f"{quoted_name(key)} VARCHAR({MAX_GROUPED_LENGTH})" for key in keys)
+        checked = rows.withColumns({key: _within_length(key) for key in keys})
+        self._write(name, checked, "overwrite", **{"createTableColumnTypes": declared} if keys else {})
+
+    def replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Executors fill a staging table, from which one transaction takes the rows."""
+        staging = f"staging_{uuid4().hex[:12]}"
+        columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+        try:
+            self._write(staging, rows, "overwrite")
+            with self._connection() as connection:
+                connection.setAutoCommit(False)
+                try:
+                    connection.createStatement().execute(f"DELETE FROM {name}")
+                    connection.createStatement().execute(f"INSERT INTO {name} ({columns}) SELECT * FROM {staging}")
+                    connection.commit()
+                finally:
+                    connection.rollback()
+        finally:
+            self._drop("TABLE", staging)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -128,9 +171,7 @@ class JdbcWarehouse:
             connection.createStatement().execute(f"CREATE VIEW {name} AS {in_dialect}")
 
     def drop_view(self, name: str) -> None:
-        with self._connection() as connection:
-            if any(connection.getMetaData().getTables(None, None, form, None).next() for form in (name, name.upper())):
-                connection.createStatement().execute(f"DROP VIEW {name}")
+        self._drop("VIEW", name)
 
     def table(self, name: str) -> DataFrame:
         """A table with a `row_id` is read over several connections, each taking a range of ids."""
@@ -146,6 +187,11 @@ class JdbcWarehouse:
         """The result of a query that the database itself runs."""
         return self._read(query=sql)
 
+    def _drop(self, kind: str, name: str) -> None:
+        with self._connection() as connection:
+            if any(connection.getMetaData().getTables(None, None, form, None).next() for form in (name, name.upper())):
+                connection.createStatement().execute(f"DROP {kind} {name}")
+
     def _read(self, **options: object) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_size, **options)
         return reader.options(**self.options).load()
@@ -167,5 +213,11 @@ class JdbcWarehouse:
             connection.close()
 
 
+def _within_length(key: str) -> Column:
+    """Fail on a longer value, since a database that cuts it short would merge different keys."""
+    too_long = F.raise_error(f"a value of {key} is longer than {MAX_GROUPED_LENGTH} characters")
+    return F.when(F.length(key) > MAX_GROUPED_LENGTH, too_long).otherwise(F.col(key))
+
+
 def _name_tables(query: str, full_name: Callable[[str], str]) -> str:
     return re.sub(r"\{(\w+)\}", lambda found: full_name(found[1]), query)

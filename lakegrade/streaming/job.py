@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakegrade.operators.frames import named
 from lakegrade.sources import folders
-from lakegrade.sources.live_table import LiveTable
+from lakegrade.sources.keyed_table import KeyedTable
 
 IS_ARRIVAL = "_is_arrival"
 
@@ -57,7 +57,7 @@ def on_each_update(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def upserting(totals: DataFrame, table: LiveTable) -> DataStreamWriter:
+def upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Store the groups of a running aggregation that each batch changes. They are totals, so a replay is harmless."""
     return on_each_update(totals, lambda batch, _: table.upsert(batch))
 

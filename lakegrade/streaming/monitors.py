@@ -17,6 +17,7 @@ from lakegrade.operators.frames import long_form, named
 from lakegrade.operators.history import CHECK, status_board
 from lakegrade.operators.routing import Keywords, route
 from lakegrade.operators.rules import GRADE_COLUMNS, Rule, grade, standard_checks
+from lakegrade.sources.keyed_table import KeyedTable
 from lakegrade.sources.live_table import LiveTable
 from lakegrade.streaming.job import IS_ARRIVAL, StreamJob, appending, on_each_update, upserting, with_key_totals
 
@@ -90,14 +91,14 @@ def keep_daily_claim_quality(bronze: DataFrame, output: str, as_of: datetime) ->
             F.count_if(~F.col("status_is_valid")).alias("bad_statuses"),
         )
     )
-    table = LiveTable(bronze.sparkSession, f"{output}/days", days.schema, ["entity", "ingest_day"])
+    table = KeyedTable(bronze.sparkSession, f"{output}/days", days.schema, ["entity", "ingest_day"])
     return StreamJob(output, {"days": upserting(days, table)}, table.read)
 
 
 def keep_status_board(log: DataFrame, output: str) -> StreamJob:
     """Keep the newest result of every check as runs are appended to the log, in whatever order."""
     newest = status_board(log)
-    table = LiveTable(log.sparkSession, f"{output}/board", newest.schema, CHECK)
+    table = KeyedTable(log.sparkSession, f"{output}/board", newest.schema, CHECK)
     return StreamJob(output, {"board": upserting(newest, table)}, table.read)
 
 
@@ -108,6 +109,6 @@ def route_arriving_questions(questions: DataFrame, keywords: Keywords, output: s
         F.count("*").alias("nb_questions"),
         (F.sum(cents(F.col("confidence"))).cast("double") / F.count("*")).alias("avg_confidence"),
     )
-    table = LiveTable(questions.sparkSession, f"{output}/hours", hours.schema, ["hour_start", "strategy", "method"])
+    table = KeyedTable(questions.sparkSession, f"{output}/hours", hours.schema, ["hour_start", "strategy", "method"])
     writers = {"routed": appending(routed, f"{output}/routed"), "hours": upserting(hours, table)}
     return StreamJob(output, writers, table.read)

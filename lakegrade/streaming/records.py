@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lakegrade.domains import CUSTOMER, DELIVERED_BY, Domain
 from lakegrade.operators.cleansing import PERSON, cleanse_rows
+from lakegrade.operators.frames import broadcast_if_small
 from lakegrade.operators.integrity import flag_orphans
 from lakegrade.operators.skew import with_group_values
-from lakegrade.sources.live_table import DELETED, LiveTable
+from lakegrade.sources.keyed_table import DELETED, KeyedTable
 from lakegrade.sources.parquet import read_by_entity, read_parquet
 from lakegrade.streaming.job import IS_ARRIVAL, StreamJob, appending, on_each_update, upserting, with_key_totals
 
@@ -58,7 +59,7 @@ def keep_current_versions(bronze: DataFrame, domain: Domain, output: str, as_of:
         .agg(F.max(F.struct(*version, *payload)).alias("newest"), F.count("*").alias("n_versions"))
         .select(*keys, "newest.*", "n_versions")
     )
-    table = LiveTable(bronze.sparkSession, f"{output}/current", current.schema, keys)
+    table = KeyedTable(bronze.sparkSession, f"{output}/current", current.schema, keys)
     writers = {
         "current": upserting(current, table),
         "without_id": appending(silver.where(F.isnull(domain.key)), f"{output}/without_id"),
@@ -70,18 +71,18 @@ def track_orphans(children: DataFrame, customers: DataFrame, domain: Domain, out
     """Keep the list of arriving policies or claims whose customer has not come, until the customer does."""
     keys = ["customer_id", "source_entity"]
     waiting = children.select("row_id", "source_entity", domain.key, "customer_id")
-    pending = LiveTable(children.sparkSession, f"{output}/pending", waiting.schema, ["row_id"])
+    pending = KeyedTable(children.sparkSession, f"{output}/pending", waiting.schema, ["row_id", *keys], bucket_by=keys)
     both = waiting.unionByName(customers.select(*keys).dropna(), allowMissingColumns=True)
     news = with_key_totals(both, keys, _has_customer=F.bool_or(F.isnull("row_id")))
 
     def update(batch: DataFrame, _: int) -> None:
         with _cached(batch):
-            listed = pending.read().where(F.isnotnull("customer_id")).withColumn(IS_ARRIVAL, F.lit(False))
-            candidates = listed.unionByName(batch.where(IS_ARRIVAL).select(*listed.columns))
-            judged = flag_orphans(candidates, batch.where("_has_customer"), keys, "_is_orphan")
-            # Only two cases change the list: an arrival that is an orphan, and a listed row that no longer is one.
-            changes = judged.where(F.col("_is_orphan") == F.col(IS_ARRIVAL))
-            pending.upsert(changes.withColumn(DELETED, ~F.col("_is_orphan")))
+            known = batch.where("_has_customer").select(*keys)
+            judged = flag_orphans(batch.where(IS_ARRIVAL).select(*waiting.columns), known, keys, "_is_orphan")
+            added = judged.where("_is_orphan").select(*waiting.columns, F.lit(False).alias(DELETED))
+            # Only the buckets of the batch's customers are read, and they stay where they are while those are few.
+            cleared = pending.read(around=known).join(broadcast_if_small(known), keys, "left_semi")
+            pending.upsert(added.unionByName(cleared.withColumn(DELETED, F.lit(True))))
 
     relevant = news.where(F.isnotnull("row_id") | F.col("_has_customer"))
     return StreamJob(output, {"orphans": on_each_update(relevant, update)}, pending.read)

@@ -3,15 +3,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from lakegrade.session import get_session
-from lakegrade.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import table_of
+from tests.support import data_folder
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -52,10 +50,7 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        pq.write_table(table_of(spark, schema, []).toArrow(), folder / f"{name}.parquet")
-    return str(folder)
+    return data_folder(spark, tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(params=["sample", "awkward"])

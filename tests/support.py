@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import shutil
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakegrade import specifications
@@ -54,6 +58,19 @@ def log_of(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return table_of(spark, LOG_SCHEMA, [usual | row for row in rows])
 
 
+def data_folder(spark: SparkSession, folder: Path, like: str | None = None, **tables: Iterable[dict]) -> str:
+    """A data folder with the given rows. Its other tables are empty, or those of the folder that it is `like`."""
+    for name, schema in SCHEMAS.items():
+        rows = list(tables.get(name, []))
+        if like and name not in tables:
+            shutil.copyfile(Path(like, f"{name}.parquet"), folder / f"{name}.parquet")
+            continue
+        if name.startswith("bronze_"):
+            rows = [{"row_id": number, "source_entity": "north", **row} for number, row in enumerate(rows, start=1)]
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(as_struct(schema))), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def records(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times in UTC."""
     rows = (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
@@ -83,8 +100,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | pa.Ta
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(query).to_arrow_table()
 
 

@@ -57,5 +57,11 @@ def test_imported_files_feed_the_jobs(spark, tmp_path):
 
     assert tuples(JOBS["fx_convert"](spark, data_dir), "domain", "amount_eur") == [("policies", 11.7)]
     assert tuples(JOBS["quality_policies"](spark, data_dir), "status") == [("PASS",)] * 6
+    assert tuples(JOBS["declared_sql_rules"](spark, data_dir), "status") == [("PASS",)] * 6
     assert tuples(JOBS["chunk_documents"](spark, data_dir), "id") == [("guide__chunk_000",)]
     assert tuples(read_table(spark, data_dir, "claim_files"), "path") == [("north/policies.csv",)]
+
+
+def test_intake_from_the_command_line(tmp_path, capsys):
+    cli.main(["intake", f"{tmp_path}/in", f"{tmp_path}/out", "--domain", "policies", "--as-of", "2024-02-01"])
+    assert "|north/policies.csv|north|1|0|0|10.0|1|" in capsys.readouterr().out.replace(" ", "")

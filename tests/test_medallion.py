@@ -1,19 +1,23 @@
 """The whole chain, its restarts and the warehouses."""
 
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakegrade.concurrency import SPARK_ERRORS
 from lakegrade.domains import CLAIMS
-from lakegrade.plans import gold, reporting, stages
+from lakegrade.plans import gold, quality, reporting, stages
 from lakegrade.plans.inputs import AS_OF, RUN_ID, all_silver, rules_of
-from lakegrade.plans.medallion import Lake, export_deliveries, run_medallion
+from lakegrade.plans.medallion import Lake, medallion_run, run_medallion
+from lakegrade.sources.csv_folders import write_deliveries, write_report
+from lakegrade.sources.deliveries import ExportedTables
 from lakegrade.sources.tables import read_table
 from lakegrade.sources.warehouse import JdbcWarehouse, to_export_types
-from tests.support import assert_same_rows, data_files, specified, tuples
+from tests.support import assert_same_rows, bronze_of, data_files, log_of, specified, tuples
 
-STAGE_FUNCTIONS = ("build_silver", "check_silver", "load_warehouse", "build_gold")
+STAGE_FUNCTIONS = ("cleanse_deliveries", "check_silver", "load_warehouse", "build_gold")
 
 
 @pytest.fixture
@@ -26,7 +30,7 @@ def embedded_database(spark, tmp_path):
 
 def test_the_chain_goes_on_where_it_stopped(spark, samples, tmp_path, monkeypatch):
     data_dir = str(samples / "sf0.001")
-    deliveries = export_deliveries(spark, data_dir, f"{tmp_path}/in")
+    deliveries = ExportedTables(data_dir)
     settings = (rules_of(spark, data_dir), read_table(spark, data_dir, "entities"))
     calls = []
 
@@ -58,6 +62,25 @@ def test_the_chain_goes_on_where_it_stopped(spark, samples, tmp_path, monkeypatc
     assert_same_rows(run(start_at="gold", warehouse=forgetful), specified(data_dir, "medallion_run"))
     assert data_files(tmp_path / "out" / "silver") == silver_files
 
+    monkeypatch.setattr(ExportedTables, "take_in", Mock(side_effect=AssertionError("a late start exports nothing")))
+    late = medallion_run(spark, data_dir, f"{tmp_path}/out", start_at="warehouse")
+    assert_same_rows(late, specified(data_dir, "medallion_run"))
+
+
+@pytest.mark.parametrize(("start_at", "rows"), [(None, 5), ("warehouse", 2)])
+def test_new_deliveries_after_a_stop_never_mix_with_the_old(spark, awkward_dir, tmp_path, monkeypatch, start_at, rows):
+    def run(claims, **options):
+        write_deliveries(bronze_of(spark, CLAIMS, [{}] * claims), f"{tmp_path}/in", CLAIMS)
+        places, entities = (f"{tmp_path}/in", f"{tmp_path}/out"), read_table(spark, awkward_dir, "entities")
+        run_medallion(spark, *places, [], entities, as_of=AS_OF, run_id=RUN_ID, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stages, "load_warehouse", Mock(side_effect=InterruptedError))
+        run(2)
+    run(5, start_at=start_at)
+    warehouse = Lake(f"{tmp_path}/out").warehouse(spark)
+    assert [warehouse.table(f"{layer}_claims").count() for layer in ("bronze", "silver")] == [rows, rows]
+
 
 @pytest.mark.parametrize("kind", ["catalog", "jdbc"])
 def test_loading_twice_gives_the_same_tables_and_views(spark, samples, tmp_path, kind, request):
@@ -79,11 +102,42 @@ def test_loading_twice_gives_the_same_tables_and_views(spark, samples, tmp_path,
 def test_emptying_and_appending_to_a_database_table(spark, embedded_database):
     embedded_database.replace_table("numbers", spark.range(3))
     embedded_database.create_view("large", "SELECT `id` FROM {numbers} WHERE `id` > 5")
-    embedded_database.replace_table("numbers", spark.range(5, 7), keep_definition=True)
+    embedded_database.replace_rows("numbers", spark.range(5, 7))
     embedded_database.append("numbers", spark.range(9, 10))
     assert tuples(embedded_database.query("SELECT * FROM large")) == [(6,), (9,)]
 
 
+def test_a_key_too_long_for_the_database_is_refused_and_not_cut(spark, embedded_database):
+    with pytest.raises(SPARK_ERRORS, match="longer than 1000"):
+        embedded_database.replace_table("checks", log_of(spark, [{"entity": "e" * 1001}]), keys=["entity"])
+
+
+@pytest.mark.parametrize("kind", ["catalog", "jdbc"])
+def test_a_run_is_published_all_or_nothing(spark, tmp_path, kind, request):
+    lake, long = Lake(str(tmp_path)), "e" * (1000 if kind == "catalog" else 1)
+    warehouse = request.getfixturevalue("embedded_database") if kind == "jdbc" else lake.warehouse(spark)
+    write_report(log_of(spark, [{"entity": "old"}] * 2), lake.report)
+    stages.load_warehouse(spark, warehouse, {}, {}, lake.report)
+    definition, shown = warehouse.table(stages.LOG_TABLE).dtypes, [("old", 2)]
+
+    for names in (["new"], [f"{long}1", f"{long}2"], ["last"]):
+        run = log_of(spark, [{"entity": name} for name in names])
+        breaking = run.unionByName(spark.range(1).select(F.raise_error("stop").cast("string").alias("entity")), True)
+        assert stages.publish_log(warehouse, breaking)
+        assert tuples(warehouse.table("v_quality_score_by_entity"), "entity", "total_checks") == shown
+        assert stages.publish_log(warehouse, run) is None
+        shown = [(name, 1) for name in names]
+        assert tuples(warehouse.table("v_quality_score_by_entity"), "entity", "total_checks") == shown
+    assert warehouse.table(stages.LOG_TABLE).dtypes == definition
+    if kind == "catalog":
+        assert tuples(lake.warehouse(spark, "in_a_later_application").table(stages.LOG_TABLE), "entity") == [("last",)]
+
+
+def test_a_quality_run_outlives_its_warehouse(spark, awkward_dir):
+    log = quality.quality_run(spark, awkward_dir, warehouse=JdbcWarehouse(spark, "jdbc:nowhere:quality"))
+    assert_same_rows(log, specified(awkward_dir, "quality_run"))
+
+
 def test_an_unreachable_warehouse_is_noticed_first_and_the_report_serves(spark, awkward_dir, tmp_path):
     unreachable = JdbcWarehouse(spark, "jdbc:nowhere:quality")
     with pytest.raises(SPARK_ERRORS):

@@ -16,52 +16,18 @@ from lakegrade.operators.frames import fetch_small, literal_table
 from lakegrade.operators.rules import Rule, rules_from, standard_checks
 from lakegrade.plans import ingestion
 from lakegrade.plans.inputs import AS_OF
-from lakegrade.sources import raw_files, settings
-from lakegrade.sources.csv_folders import read_deliveries, write_deliveries
+from lakegrade.sources import folders, raw_files, settings
+from lakegrade.sources.keyed_table import KeyedTable
 from lakegrade.sources.live_table import LiveTable
 from lakegrade.sources.parquet import read_silver, store_by_entity
 from lakegrade.sources.quality_log import LogHistory
 from lakegrade.sources.tables import read_table
-from lakegrade.workspace import new_folder
-from tests.support import assert_same_rows, bronze_of, cleansed, data_files, log_of, plan_of, records, tuples
+from lakegrade.workspace import Scratch, new_folder
+from tests.support import assert_same_rows, cleansed, data_files, log_of, plan_of, records, tuples
 
 CELLS = st.text(alphabet='ab é😀,"\\\r\n\t#\'', max_size=8)
 
 
-@given(st.lists(st.none() | CELLS, min_size=30, max_size=60))
-def test_deliveries_keep_every_cell(spark, tmp_path_factory, cells):
-    root = str(tmp_path_factory.mktemp("deliveries"))
-    entities = ["", "a/b", ".hidden", "x y+z%20"]
-    rows = [
-        {"source_entity": entities[number % 4], "claim_id": cell, "description": cell, "_ingested_at": cell}
-        for number, cell in enumerate(cells)
-    ]
-    bronze = bronze_of(spark, CLAIMS, rows)
-    write_deliveries(bronze, root, CLAIMS)
-    assert_same_rows(read_deliveries(spark, root, CLAIMS), bronze)
-
-
-def test_plain_folders_without_row_ids(spark, tmp_path):
-    header = ",".join(POLICIES.columns)
-    (tmp_path / "north").mkdir()
-    (tmp_path / "north" / "policies.csv").write_text(f"{header}\r\np1,NA\r\np2,007\r\n")
-    (tmp_path / "south sea" / "policies").mkdir(parents=True)
-    (tmp_path / "south sea" / "policies" / "week1.csv").write_text(f"\ufeff{header}\np3,c\n")
-
-    bronze = read_deliveries(spark, str(tmp_path), POLICIES, numbered=False, null_markers=raw_files.NULL_MARKERS)
-    rows = tuples(bronze, "policy_id", "source_entity", "customer_id", "row_id")
-    assert [row[:3] for row in rows] == [("p1", "north", None), ("p2", "north", "007"), ("p3", "south sea", "c")]
-    assert rows[0][3] < rows[1][3] != rows[2][3]
-    assert read_deliveries(spark, str(tmp_path), CLAIMS).isEmpty()
-
-
-def test_a_delivery_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "north").mkdir()
-    (tmp_path / "north" / "policies.csv").write_text(",".join(["row_id", *reversed(POLICIES.columns)]) + "\n1\n")
-    with pytest.raises(SPARK_ERRORS):
-        read_deliveries(spark, str(tmp_path), POLICIES).collect()
-
-
 def test_an_export_replaces_the_one_before_and_nothing_else(spark, sample_dir, awkward_dir, tmp_path):
     (tmp_path / "unrelated.txt").touch()
     ingestion.bronze_csv_export(spark, sample_dir, str(tmp_path))
@@ -116,11 +82,13 @@ def test_refreshing_one_entity_leaves_the_files_of_others(spark, tmp_path):
     assert read_silver(spark, str(tmp_path), CUSTOMER).isEmpty()
 
 
-def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), "id bigint", ["id"])
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path, keyed):
+    place = (spark, str(tmp_path), "id bigint")
+    table = KeyedTable(*place, ["id"]) if keyed else LiveTable(*place)
     table.replace(spark.range(2))
     failing = spark.range(10, 20).selectExpr("if(id < 19, id, raise_error('stop')) AS id")
-    for write in (table.replace, table.upsert):
+    for write in (table.replace, table.upsert) if keyed else (table.replace,):
         with pytest.raises(SPARK_ERRORS):
             write(failing)
         assert tuples(table.read()) == [(0,), (1,)]
@@ -128,12 +96,33 @@ def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path):
     assert tuples(table.read()) == [(5,)]
 
 
+def test_a_batch_whose_note_was_cut_short_never_shows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.replace(spark.range(2))
+    table.upsert(spark.range(100))
+    folders.write_note(spark, f"{tmp_path}/_layers-0", '["000000000002-')
+    table.upsert(spark.range(7, 8))
+    assert tuples(table.read()) == [(0,), (1,), (7,)]
+
+
+def test_small_batches_leave_the_stored_rows_and_other_buckets_unwritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(spark.range(2000).withColumn("value", F.lit(-1)))
+    files = data_files(tmp_path)
+    for step in range(18):
+        table.upsert(literal_table(spark, [(min(step, 1), step, step == 0)], "id bigint, value int, _deleted boolean"))
+    assert files.items() <= data_files(tmp_path).items()
+    assert len({file.split("/")[-2] for file in data_files(tmp_path).keys() - files}) <= 2
+    assert tuples(table.read().where("id < 3")) == [(1, 17), (2, -1)]
+    assert 0 < table.read(around=spark.range(1, 2)).count() < 400
+
+
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     model = {}
     for step in range(8):
         keys = (None, "a", "bb", "ccc")[step % 2 :: 1 + step % 3]
         changes = [(key, step, (step + len(key or "")) % 3 == 0) for key in keys]
-        table = LiveTable(spark, str(tmp_path), "key string, value int", ["key"], max_batches=3)
+        table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], buckets=2, max_batches=3)
         table.upsert(literal_table(spark, changes, "key string, value int, _deleted boolean"))
         model |= {key: None if deleted else value for key, value, deleted in changes}
         assert set(tuples(table.read())) == {(key, value) for key, value in model.items() if value is not None}
@@ -143,7 +132,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
 def test_claim_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     expected = records(ingestion.claims_upsert(spark, awkward_dir, str(tmp_path), batches=3))
     schema = spark.read.parquet(f"{tmp_path}/without_id/batch=0").schema
-    current = LiveTable(spark, f"{tmp_path}/current", schema, ingestion.CLAIM_KEY)
+    current = KeyedTable(spark, f"{tmp_path}/current", schema, ingestion.CLAIM_KEY)
     stored = records(current.read())
     oldest = read_table(spark, awkward_dir, "claim_files").where("delivered_at < timestamp '2024-01-05'")
     ingestion.merge_claim_files(current, oldest, f"{tmp_path}/replayed", AS_OF)
@@ -196,6 +185,13 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
 
 
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark, "work") as scratch:
+        [file] = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
 def test_only_a_single_machine_may_go_without_a_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
