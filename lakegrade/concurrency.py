@@ -6,7 +6,7 @@ Building a wide plan mostly waits for the JVM too, so the plans of the three dom
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -55,6 +55,22 @@ def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], object]])
     return {name: why for name, why in for_each(spark, steps, attempt).items() if why is not None}
 
 
+def isolating_failures(
+    items: Sequence[Item], action: Callable[[Sequence[Item]], Result]
+) -> tuple[list[Result], dict[Item, Exception]]:
+    """Run one action for all the items. If Spark fails it, halve them until those at fault stand alone.
+
+    Returns the results for the parts that worked, and the error of each item that did not.
+    """
+    try:
+        return [action(items)] if items else [], {}
+    except SPARK_ERRORS as error:
+        if len(items) == 1:
+            return [], {items[0]: error}
+    (some, failed), (more, also_failed) = (isolating_failures(half, action) for half in (items[::2], items[1::2]))
+    return some + more, failed | also_failed
+
+
 def reason(error: BaseException) -> str:
     """The first line of an error's message, without the plan or stack trace that Spark adds."""
     message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegrade.operators.prompts import QUESTION_HEADING
 from lakegrade.operators.routing import Keywords, classify
 from lakegrade.operators.skew import once_per_value, shuffle_width
 from lakegrade.workspace import checkpointed
@@ -18,6 +17,9 @@ from lakegrade.workspace import checkpointed
 ChatModel = Callable[[str, str], str]
 Connector = Callable[[], ChatModel]
 
+# Jobs ask a whole table at once: given questions, the column of messages and instructions, it adds `reply` and `error`.
+Model = Callable[[DataFrame, str, str], DataFrame]
+
 ANSWER_INSTRUCTIONS = (
     "You help data managers understand the quality of their group's data. Answer briefly and in French, from the "
     "figures and passages in the message alone. Name the entity and domain of each figure and the source of each "
@@ -29,19 +31,36 @@ ROUTING_INSTRUCTIONS = (
 )
 
 
+def live_model(connect: Connector, calls_per_task: int = 4) -> Model:
+    """The model that `connect` reaches from the executors."""
+    return lambda rows, message, brief: ask_model(rows, message, "question_id", connect, brief, calls_per_task)
+
+
+def recorded_model(calls: DataFrame) -> Model:
+    """A model that repeats recorded calls (`question_id`, `reply`, `error`). A call that broke off has no reply."""
+    error = F.coalesce("error", F.when(F.isnull("reply"), "no reply was recorded"))
+    outcome = {"reply": F.when(F.isnull("error"), F.col("reply")), "error": error}
+    return lambda rows, message, brief: rows.join(calls, "question_id", "left").withColumns(outcome)
+
+
 def ask_model(
     rows: DataFrame, message: str, identity: str, connect: Connector, instructions: str, calls_per_task: int = 4
 ) -> DataFrame:
-    """Add the model's `reply` to the column `message`, or the `error` that the call raised.
+    """Add the model's `reply` to the column `message`, or the `error` that the call or the connection raised.
 
     Each distinct message is sent once, and the replies are stored, so that reading them again costs no further call.
     """
 
     @F.arrow_udf("reply string, error string")
     def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = connect()
+        try:
+            model, unreachable = connect(), None
+        except Exception as error:
+            model, unreachable = None, f"no connection: {type(error).__name__}: {error}"
 
         def outcome(text: str | None) -> tuple[str | None, str | None]:
+            if unreachable:
+                return None, unreachable
             try:
                 reply = model(instructions, text or "")
             except Exception as error:
@@ -61,9 +80,9 @@ def ask_model(
     return once_per_value(rows, message, identity, ask).select("*", "_outcome.*").drop("_outcome")
 
 
-def answer_prompts(prompts: DataFrame, connect: Connector, instructions: str = ANSWER_INSTRUCTIONS) -> DataFrame:
+def answer_prompts(prompts: DataFrame, model: Model, instructions: str = ANSWER_INSTRUCTIONS) -> DataFrame:
     """Add `answer`, `status` and `error` to composed prompts. A failed call spoils only its own question."""
-    asked = ask_model(checkpointed(prompts), "prompt", "question_id", connect, instructions)
+    asked = model(checkpointed(prompts), "prompt", instructions)
     return asked.withColumnRenamed("reply", "answer").withColumn("status", call_status())
 
 
@@ -72,22 +91,10 @@ def call_status() -> Column:
     return F.when(F.isnull("error"), "success").otherwise("error")
 
 
-def with_second_opinions(
-    questions: DataFrame, keywords: Keywords, connect: Connector, threshold: float = 0.5
-) -> DataFrame:
+def with_second_opinions(questions: DataFrame, keywords: Keywords, model: Model, threshold: float = 0.5) -> DataFrame:
     """Fill `router_reply` by asking the model, but only where the keywords are unsure and no reply is recorded."""
     unsure = (F.col("confidence") < threshold) & F.isnull("router_reply")
     classified = classify(questions, keywords)
-    asked = ask_model(classified.where(unsure), "question", "question_id", connect, ROUTING_INSTRUCTIONS)
+    asked = model(classified.where(unsure), "question", ROUTING_INSTRUCTIONS)
     filled = asked.withColumn("router_reply", F.col("reply")).select(*questions.columns)
     return classified.where(~unsure).select(*questions.columns).unionByName(filled)
-
-
-def offline_answerer() -> ChatModel:
-    """The model to use when there is none: it answers with the context that was found for the question."""
-
-    def quote_context(instructions: str, message: str) -> str:
-        context = message.partition(f"\n\n{QUESTION_HEADING}\n")[0]
-        return f"Aucun modèle n'est branché. Voici les éléments trouvés.\n\n{context}"
-
-    return quote_context

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +64,10 @@ def _sum_word_vectors(word_lists: pa.Array, tokens: pa.Array, vectors: np.ndarra
     owners = pc.list_parent_indices(word_lists).filter(places.is_valid()).to_numpy()
     counts = np.bincount(owners, minlength=len(word_lists))
     sums = np.zeros((len(word_lists), vectors.shape[1]), dtype=np.float32)
-    for row, own in enumerate(np.split(places.drop_null().to_numpy(), np.cumsum(counts))[:-1]):
-        sums[row] = vectors[own].sum(axis=0, dtype=np.float64)
+    known, starts = places.drop_null().to_numpy().astype(np.intp), (np.cumsum(counts) - counts)[counts > 0]
+    # One component at a time, so that no vector is ever copied for every word of the batch.
+    for total, weights in zip(sums.T, vectors.T):
+        total[counts > 0] = np.add.reduceat(weights.astype(np.float64).take(known), starts)
     return pa.StructArray.from_arrays(
         [pa.array(counts, pa.int32()), to_lists(sums, missing=counts == 0)], ["n_tokens", "embedding"]
     )
@@ -98,16 +100,23 @@ def sentence_encoder(load_model: Callable[[], SentenceModel], batch_size: int =
     return with_embedding
 
 
-class HashedWordModel:
-    """A sentence model that needs no weights, for use offline. Texts in any language are near if they share words."""
+def tf_idf_encoder(corpus: DataFrame, text: str, width: int = 384) -> Encoder:
+    """An encoder that needs no weights: unit vectors of hashed word counts, weighted by rarity in a whole `corpus`.
 
-    def __init__(self, width: int = 384):
-        self.width = width
+    Texts in any language are near if they share rare words. A text without a word gets a null embedding.
+    """
 
-    def encode(self, texts: Sequence[str]) -> np.ndarray:
-        """Unit vectors of word counts, each word hashed to one component and a sign."""
-        vectors = np.zeros((len(texts), self.width))
-        for vector, text in zip(vectors, texts):
-            codes = np.fromiter(map(zlib.crc32, map(str.encode, re.findall(r"\w+", text.lower()))), dtype=np.int64)
-            vector += np.bincount((codes >> 1) % self.width, weights=2 * (codes & 1) - 1, minlength=self.width)
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        counter = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=width)
+        return counter.transform(rows.withColumn("_words", words(F.col(column))))
+
+    # One more text, without words, gives an empty corpus its model and a word that every text has some weight.
+    texts = corpus.select(text).union(corpus.sparkSession.range(1).select(F.lit("")))
+    rarity = IDF(inputCol="_counts", outputCol="_weights").fit(counted(texts, text))
+
+    def with_embedding(rows: DataFrame, column: str) -> DataFrame:
+        scaled = Normalizer(inputCol="_weights", outputCol="_unit").transform(rarity.transform(counted(rows, column)))
+        embedding = F.when(F.size("_words") > 0, vector_to_array(F.col("_unit"), "float32"))
+        return scaled.withColumn("embedding", embedding).drop("_words", "_counts", "_weights", "_unit")
+
+    return with_embedding

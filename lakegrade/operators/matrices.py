@@ -23,3 +23,9 @@ def to_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     """The rows of a matrix as a column of lists, null where `missing`."""
     offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
+
+
+def row_blocks(matrix: np.ndarray, other: np.ndarray, cells: int = 2**19) -> list[slice]:
+    """Runs of a matrix's rows whose products with all rows of the `other` have about `cells` entries."""
+    step = max(1, cells // max(len(other), 1))
+    return [slice(first, first + step) for first in range(0, len(matrix), step)]

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.concurrency import together
 from lakegrade.operators.drilldown import drill_down
-from lakegrade.operators.embedding import Encoder
 from lakegrade.operators.scores import GRADES, breakdown, latest_run
-from lakegrade.operators.skew import once_per_value
-from lakegrade.operators.vector_search import exact_neighbours, index_for_exact_search
 from lakegrade.workspace import checkpointed
 
 # The fixed wording of a prompt, which is French like the assistant's answers.
@@ -22,25 +21,6 @@ PASSAGE_SEPARATOR = "\n\n---\n\n"
 NO_CONTEXT = "Aucun contexte n'a été trouvé pour cette question."
 
 LOG_SOURCE = "quality_log"
-PASSAGES_PER_QUESTION = 4
-
-
-def find_passages(
-    questions: DataFrame, chunks: DataFrame, encoder: Encoder, k: int = PASSAGES_PER_QUESTION
-) -> DataFrame:
-    """The `k` stored chunks nearest to each question, with their `hit_rank`, `score`, origin and text."""
-    embedded = encoder(questions.select("question_id", "question"), "question")
-    hits = checkpointed(exact_neighbours(embedded, index_for_exact_search(chunks, k), k))
-    details = chunks.select("id", "source", "chunk_index", "text")
-    found = once_per_value(hits, "id", "question_id", lambda cited: cited.join(details, "id"))
-    return found.select(
-        "question_id", "hit_rank", F.col("id").alias("chunk_id"), "source", "chunk_index", relevance(), "text"
-    )
-
-
-def relevance() -> Column:
-    """A hit's cosine as it is reported: to three places, half even."""
-    return F.bround("cosine", 3).alias("score")
 
 
 def with_context(questions: DataFrame, passages: DataFrame) -> DataFrame:
@@ -58,18 +38,18 @@ def with_context(questions: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def compose_prompts(
-    routed: DataFrame, log: DataFrame, entities: DataFrame, chunks: DataFrame, encoder: Encoder
+    routed: DataFrame, log: DataFrame, entities: DataFrame, search: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add `n_matches`, `n_chunks`, `sources` and `prompt` to questions that have a `strategy`.
 
     Figures describe the whole latest run, so that a question about failures does not see a pass rate of zero.
-    Only questions that need documents are searched.
+    Only questions that need documents are given to `search`, which returns their passages.
     """
     run = checkpointed(latest_run(log).select("run_id", "executed_at", "entity", "domain", "check_name", "status"))
     detailed, passages = together(
         routed.sparkSession,
         lambda: drill_down(routed, run, entities),
-        lambda: find_passages(routed.where(F.col("strategy") != "sql"), chunks, encoder),
+        lambda: search(routed.where(F.col("strategy") != "sql")),
     )
     gathered = with_context(detailed, passages)
 

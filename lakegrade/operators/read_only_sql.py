@@ -18,34 +18,67 @@ from lakegrade.concurrency import reason
 _UNSAFE_NODES = ("ScriptTransformation", "PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier")
 _UNSAFE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 _NAMED_WINDOWS = "WithWindowDefinition"
+_FEW_ROWS = 1000
+
+_LITERAL = re.compile(r"""('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`)|--[^\n]*+|/\*.*?\*/""", re.DOTALL)
+# The parser lets none of these through. They only tell an attempt to write from a mistake.
+_WRITES = re.compile(r"(?i)(^|[;)])\s*(insert|update|delete|merge|create|replace|drop|alter|truncate|grant)\s")
 
 
 class RefusedQuery(ValueError):
-    """The text is not a single query that only reads."""
+    """The text is not a single query that only reads, at a cost that its tables bound."""
+
 
+class InvalidQuery(RefusedQuery):
+    """The text means no harm, but is no query over the tables that it may read."""
 
-def checked_query(spark: SparkSession, text: str | None, tables: Collection[str] | None = None) -> str:
-    """Return the text without a closing semicolon if it is one read-only query, over no others than any `tables`."""
-    query = (text or "").strip().rstrip("; \t\r\n")
+
+def checked_query(spark: SparkSession, text: str | None, tables: Collection[str]) -> str:
+    """Return the text without a closing semicolon if it is one read-only query over no others than the `tables`."""
+    query = without_closing_semicolon(text or "")
     if not query:
-        raise RefusedQuery("there is no SQL text")
+        raise InvalidQuery("there is no SQL text")
     try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+        nodes = _nodes(_parsed(spark, query))
     except ParseException as error:
-        raise RefusedQuery(f"not a valid read-only query: {reason(error)}") from None
+        if _WRITES.search(_without_literals(query)):
+            raise RefusedQuery("the text would change a table") from None
+        raise InvalidQuery(f"not a valid read-only query: {reason(error)}") from None
 
-    for kind, node in _nodes(plan):
+    for kind, node in nodes:
         calls_out = kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in _UNSAFE_FUNCTIONS
         if calls_out or kind in _UNSAFE_NODES:
             raise RefusedQuery("the query could run code outside Spark SQL")
-        if kind == "UnresolvedRelation" and tables is not None:
-            name = _parts(node["multipartIdentifier"])
+        if kind == "UnresolvedTableValuedFunction":
+            raise RefusedQuery("a table function could make any number of rows")
+        if kind == "UnresolvedRelation" and (name := ".".join(_parts(node["multipartIdentifier"]))) not in tables:
             # A plain name that the catalog does not know can only be one that the query defines itself.
-            if len(name) > 1 or (name[0] not in tables and spark.catalog.tableExists(quoted_name(name[0]))):
-                raise RefusedQuery(f"{'.'.join(name)} is not among the tables that may be read")
+            if "." in name or spark.catalog.tableExists(quoted_name(name)):
+                raise InvalidQuery(f"{name} is not among the tables that may be read")
     return query
 
 
+def check_joins(rows: DataFrame) -> DataFrame:
+    """Refuse a plan that pairs all rows of two sides, unless one of them is known to have few."""
+    equal_keys = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys")
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    waiting = [plan] if "Join" in plan.toString() else []
+    while waiting:
+        node = waiting.pop()
+        sides = list(_items(node.children()))
+        if node.nodeName() == "Join" and equal_keys.unapply(node).isEmpty():
+            if not any(side.maxRows().isDefined() and side.maxRows().get() <= _FEW_ROWS for side in sides):
+                raise RefusedQuery("the query would pair every row of a table with every row of another")
+        waiting += [*sides, *_items(node.subqueries())]
+    return rows
+
+
+def without_closing_semicolon(text: str) -> str:
+    """A statement without the semicolons at its end, and without any comments after those."""
+    closing = re.search(r";[;\s]*+\Z", _without_literals(text))
+    return text[: closing.start() if closing else None].strip()
+
+
 def with_tables(query: str, tables: Mapping[str, str]) -> str:
     """Enclose a checked query so that each table name stands for the given SQL, whatever the catalog holds."""
     definitions = ", ".join(f"{name} AS ({sql})" for name, sql in tables.items())
@@ -75,6 +108,22 @@ def temporary_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Ite
             spark.catalog.dropTempView(view)
 
 
+def _parsed(spark: SparkSession, query: str) -> JavaObject:
+    """The parser takes its settings from the thread's active session, which must be the one that runs the text."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        return spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
+def _without_literals(text: str) -> str:
+    """The text at the same length, with comments blanked and whatever is quoted crossed out."""
+    return _LITERAL.sub(lambda found: ("x" if found[1] else " ") * len(found[0]), text)
+
+
 def _nodes(plan: JavaObject) -> list[tuple[str, dict]]:
     """The kind and fields of every operator and expression of a parsed query, at any depth."""
     nodes = _described(plan)

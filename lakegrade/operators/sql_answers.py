@@ -1,131 +1,171 @@
-"""Answer quantitative questions with SQL that a language model writes, letting nothing but reads through."""
+"""Answer quantitative questions with SQL that a language model writes, letting nothing but reads through.
+
+Only the application can plan a query, so it sees each distinct text once, however many questions led to it. The rows
+of a result never pass through it.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import islice
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from lakegrade.concurrency import SPARK_ERRORS, concurrently, reason
-from lakegrade.operators.chat import ChatModel, Connector, ask_model
-from lakegrade.operators.frames import literal_table, stack
-from lakegrade.operators.read_only_sql import RefusedQuery, checked_query, temporary_views, with_tables
-from lakegrade.operators.skew import once_per_value
+from pyspark.sql.types import NumericType
+
+from lakegrade.concurrency import SPARK_ERRORS, concurrently, isolating_failures, reason
+from lakegrade.functions.text import strip
+from lakegrade.operators.chat import Model
+from lakegrade.operators.frames import as_struct, literal_table, stack
+from lakegrade.operators.read_only_sql import InvalidQuery, RefusedQuery, check_joins, checked_query, quoted_name
+from lakegrade.operators.skew import join_in_tiles, look_up, shuffle_width
 from lakegrade.sources.parquet import read_parquet
-from lakegrade.workspace import checkpointed, new_folder
-
-# What is shown when the model gives no SQL at all: the worst failures of the latest run.
-DEFAULT_QUERY = (
-    "SELECT entity, domain, check_name, failed_pct FROM latest_checks WHERE status = 'FAIL' "
-    "ORDER BY failed_pct DESC, entity, check_name LIMIT 20"
+from lakegrade.sources.warehouse import to_export_types
+from lakegrade.workspace import Scratch
+
+# The name under which the model knows the warehouse.
+SCHEMA_NAME = "gold"
+QUERIES_PER_JOB = 16
+
+# Words for which a text is refused wherever they stand, before anything looks at its grammar.
+_DENIED = "(?i)(drop|delete|update|insert|alter|truncate|exec|execute) "
+_TEXTS_AT_ONCE = 8 * QUERIES_PER_JOB
+_ROW_SCHEMA = (
+    "sql_query string, status string, reason string, row_order bigint, "
+    "cells array<struct<column_name: string, number_value: double, text_value: string>>"
 )
-
-QUERIES_PER_JOB = 32
-
-_RESULT_SCHEMA = "sql_text string, status string, error string, row_order bigint, result string"
-_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
-_STATEMENT_START = r"select\s|with\s+\S+\s+as\s*\(|(?:insert|update|delete|merge|drop|alter|create|truncate)\s"
-
-
-def answer_with_sql(questions: DataFrame, tables: Mapping[str, DataFrame], connect: Connector) -> DataFrame:
-    """One row per question and row of its result: `question_id`, `sql_text`, `status`, `error`, `row_order`, `result`.
-
-    `result` is the row as JSON, and `row_order` ascends in the order in which the query returned its rows. A question
-    whose query is refused, fails or finds nothing has one row without a result. `status` is 'success', 'refused',
-    'error', or 'fallback' where the model gave no SQL and the default query answers. Equal queries run once.
+# Standard SQL on a UTC clock, with no way to files or settings.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
+
+
+def answer_with_sql(questions: DataFrame, database: str, tables: Sequence[str], model: Model) -> DataFrame:
+    """One row per question and cell of the result of its `sql_query` over some `tables` of a catalog `database`.
+
+    `status` is 'ok', or with a `reason`: 'missing' where the model gave no SQL, 'refused' where the text could write or
+    cost without bound, and 'failed' where it cannot run on those tables. A cell has `row_no` in the query's order,
+    `column_no`, `column_name` and a `number_value` or `text_value`. A question without any cell has one row.
     """
-    spark = questions.sparkSession
-    replies = ask_model(questions.select("question_id", "question"), "question", "question_id", connect, _brief(tables))
-    written = checkpointed(
-        replies.withColumn("_sql", sql_in(F.col("reply"))).select(
-            "question_id",
-            F.coalesce("_sql", F.lit(DEFAULT_QUERY)).alias("sql_text"),
-            F.when(F.isnull("_sql"), F.coalesce("error", F.lit("the reply holds no SQL"))).alias("_why_default"),
-        )
-    )
-
-    folder = new_folder(spark, "sql-answers")
-    pending = (row.sql_text for row in written.select("sql_text").distinct().toLocalIterator())
-    with temporary_views(spark, tables) as views:
-        for number, queries in enumerate(iter(lambda: list(islice(pending, QUERIES_PER_JOB)), [])):
-            _store_results(spark, queries, views, f"{folder}/part={number}")
-    results = read_parquet(spark, folder, _RESULT_SCHEMA).drop("part")
-
-    answered = once_per_value(written, "sql_text", "question_id", lambda used: used.join(results, "sql_text", "left"))
-    defaulted = F.when(F.isnotnull("_why_default"), "fallback")
-    return answered.select(
+    runner = _Runner(_own_session(questions), database, tables)
+    replies = model(questions.select("question_id", "question"), "question", runner.instructions())
+    with Scratch(questions.sparkSession, "sql-answers") as scratch:
+        asked = scratch.store(replies.select("question_id", sql_in(F.col("reply")).alias("sql_query"), "error"))
+        texts = (text for (text,) in asked.select("sql_query").dropna().distinct().toLocalIterator())
+        folder = scratch.new_path()
+        while some := list(islice(texts, _TEXTS_AT_ONCE)):
+            runner.store_results(some, folder)
+        results = scratch.store(_numbered(read_parquet(questions.sparkSession, folder, _ROW_SCHEMA).drop("job")))
+        # Questions without SQL get a key too, and every text a row, so that an inner join loses nobody.
+        keyed = asked.fillna({"sql_query": ""})
+        unanswered = keyed.select("sql_query").distinct().subtract(results.select("sql_query").distinct())
+        answers = join_in_tiles(keyed, results.unionByName(unanswered, allowMissingColumns=True), "sql_query")
+
+    missing = F.col("sql_query") == ""
+    cells = answers.select("*", F.posexplode_outer("cells").alias("place", "cell"))
+    return cells.select(
         "question_id",
-        "sql_text",
-        F.coalesce("status", defaulted, F.lit("success")).alias("status"),
-        F.coalesce("error", "_why_default").alias("error"),
-        "row_order",
-        "result",
+        F.coalesce("status", F.when(missing, "missing").otherwise("ok")).alias("status"),
+        F.when(~missing, F.col("sql_query")).alias("sql_query"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        "row_no",
+        (F.col("place") + 1).alias("column_no"),
+        "cell.*",
+        F.coalesce("reason", "error", F.when(missing, "the reply holds no SQL")).alias("reason"),
     )
 
 
 def sql_in(reply: Column) -> Column:
-    """The SQL in a model's reply: its first fenced block, or else all from the first statement on. Null if none."""
-    fenced = F.regexp_extract(reply, r"(?is)```(?:sql)?\s*(.*?)\s*```", 1)
-    bare = F.regexp_extract(reply, rf"(?is)\b((?:{_STATEMENT_START}).*\S)", 1)
-    return F.coalesce(F.nullif(fenced, F.lit("")), F.nullif(bare, F.lit("")))
-
-
-def _brief(tables: Mapping[str, DataFrame]) -> str:
-    """The model's instructions, with the schemas taken from the tables so that they cannot go stale."""
-    schemas = [f"{name}({', '.join(map(' '.join, table.dtypes))})" for name, table in tables.items()]
-    return (
-        "Reply with one Spark SQL SELECT query that answers the question, and nothing else. A row of the log is the "
-        "result of one check; latest_checks holds the current run. Use only these tables:\n" + "\n".join(schemas)
-    )
-
-
-def _store_results(spark: SparkSession, queries: Sequence[str], views: Mapping[str, str], path: str) -> None:
-    """Run the queries as one job. If it fails, halve them until the one at fault stands alone."""
-    try:
-        stack(concurrently(spark, lambda text: _planned(spark, text, views), queries)).write.parquet(path, "overwrite")
-    except SPARK_ERRORS as error:
-        if len(queries) == 1:
-            _no_result(spark, queries[0], "error", error).write.parquet(path, "overwrite")
-        else:
-            _store_results(spark, queries[::2], views, f"{path}a")
-            _store_results(spark, queries[1::2], views, f"{path}b")
-
-
-def _planned(spark: SparkSession, text: str, views: Mapping[str, str]) -> DataFrame:
-    try:
-        query = checked_query(spark, text, views)
-        rows = spark.sql(with_tables(query, {name: f"TABLE {view}" for name, view in views.items()}))
-        nothing = F.lit(None).cast("string")
-        values = (F.lit(text), nothing, nothing, F.monotonically_increasing_id(), F.to_json(F.struct("*"), _JSON))
-        return rows.select(*values).toDF("sql_text", "status", "error", "row_order", "result")
-    except RefusedQuery as refusal:
-        return _no_result(spark, text, "refused", refusal)
-    except SPARK_ERRORS as error:
-        return _no_result(spark, text, "error", error)
-
-
-def _no_result(spark: SparkSession, text: str, status: str, error: Exception) -> DataFrame:
-    return literal_table(spark, [(text, status, reason(error), None, None)], _RESULT_SCHEMA)
-
-
-# For use without a model: what a question may mention, and the stock query that answers it, most specific first.
-STOCK_QUERIES = (
-    (r"\bfail", "SELECT entity, count_if(status = 'FAIL') AS nb_fail FROM latest_checks GROUP BY entity"),
-    (r"\bwarn", "SELECT entity, count_if(status = 'WARN') AS nb_warn FROM latest_checks GROUP BY entity"),
-    (r"\b(?:score|pass|rank|compar)", "SELECT entity, quality_score_pct, global_status FROM group_dashboard"),
-    (r"\bclaim", "SELECT entity, total_claims, total_claims_eur, date_quality_pct FROM claims_kpis"),
-    (r"\b(?:polic|underwriting)", "SELECT entity, total_policies, status_active, total_premium_eur FROM policies_kpis"),
-    (r"\bcustomer", "SELECT entity, total_customers, duplicates, email_quality_pct FROM customer_kpis"),
-)
-
-
-def offline_sql_writer() -> ChatModel:
-    """The model to use when there is none: it picks a stock query by the words of the question."""
-
-    def pick(instructions: str, question: str) -> str:
-        return next((query for topic, query in STOCK_QUERIES if re.search(topic, question, re.IGNORECASE)), "")
+    """The SQL in a model's reply: without code fences, all from the first SELECT or WITH on. Null if there is none."""
+    found = F.regexp_extract(F.regexp_replace(reply, "(?i)```(sql)?", ""), r"(?is)(select|with)(?![\p{L}\p{N}_]).*", 0)
+    return F.nullif(strip(found), F.lit(""))
+
+
+@dataclass(frozen=True)
+class _Runner:
+    spark: SparkSession
+    database: str
+    tables: Sequence[str]
+
+    def instructions(self) -> str:
+        """The schemas are taken from the tables, so that they cannot go stale."""
+        columns = {name: self.spark.table(f"{quoted_name(self.database)}.{name}").dtypes for name in self.tables}
+        schemas = [f"{SCHEMA_NAME}.{name}({', '.join(map(' '.join, own))})" for name, own in columns.items()]
+        return (
+            "Reply with one standard SQL query that answers the question, and nothing else. A row of the log is the "
+            "result of one check in one run. Use only these tables:\n" + "\n".join(schemas)
+        )
 
-    return pick
+    def store_results(self, texts: Sequence[str], folder: str) -> None:
+        """Run the texts several to a job. One that fails is found by halving its job, and stops no other."""
+
+        def store(parts: Sequence[DataFrame]) -> None:
+            stack(parts).write.parquet(f"{folder}/job=j{uuid4().hex}")
+
+        def run(some: Sequence[str]) -> dict[str, Exception]:
+            return isolating_failures(some, lambda part: store([planned[text] for text in part]))[1]
+
+        planned = dict(zip(texts, concurrently(self.spark, self._plan, texts)))
+        errors = {text: outcome for text, outcome in planned.items() if isinstance(outcome, Exception)}
+        sound = [text for text in texts if text not in errors]
+        jobs = [sound[first : first + QUERIES_PER_JOB] for first in range(0, len(sound), QUERIES_PER_JOB)]
+        for failures in concurrently(self.spark, run, jobs):
+            errors |= failures
+        rows = [(text, _status(error), reason(error)) for text, error in errors.items()]
+        store([literal_table(self.spark, rows, _ROW_SCHEMA)])
+
+    def _plan(self, text: str) -> DataFrame | Exception:
+        if word := re.search(_DENIED, text):
+            return RefusedQuery(f"the text holds the word {word[1].upper()}")
+        try:
+            query = checked_query(self.spark, text, [f"{SCHEMA_NAME}.{name}" for name in self.tables])
+            return _as_cells(check_joins(self.spark.sql(self._in_database(query))), text)
+        except (RefusedQuery, *SPARK_ERRORS) as error:
+            return error
+
+    def _in_database(self, query: str) -> str:
+        """Put the database's real name before each table's, leaving string literals and comments alone."""
+        prefix = rf"""([`"]?)\b{SCHEMA_NAME}\2(?=\s*\.\s*[`"]?(?:{"|".join(self.tables)})\b)"""
+        pattern = re.compile(rf"('(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/)|{prefix}", re.IGNORECASE | re.DOTALL)
+        return pattern.sub(lambda found: found[1] or quoted_name(self.database), query)
+
+
+def _status(error: Exception) -> str:
+    return "failed" if isinstance(error, (InvalidQuery, *SPARK_ERRORS)) else "refused"
+
+
+def _own_session(questions: DataFrame) -> SparkSession:
+    session = questions.sparkSession.newSession()
+    for name, value in (_SETTINGS | {"spark.sql.shuffle.partitions": shuffle_width(questions)}).items():
+        session.conf.set(name, value)
+    return session
+
+
+def _as_cells(result: DataFrame, text: str) -> DataFrame:
+    exported = to_export_types(result.toDF(*[f"value{place}" for place in range(len(result.columns))]))
+    cells = []
+    for name, field in zip(result.columns, exported.schema):
+        kind = "double" if isinstance(field.dataType, NumericType) else "string"
+        values = [(F.col(field.name) if each == kind else F.lit(None)).cast(each) for each in ("double", "string")]
+        cells.append(F.struct(F.lit(name), *values).cast(as_struct(_ROW_SCHEMA)["cells"].dataType.elementType))
+    nothing = F.lit(None).cast("string")
+    row = (F.lit(text), nothing, nothing, F.monotonically_increasing_id(), F.array(*cells))
+    return exported.select(*row).toDF(*as_struct(_ROW_SCHEMA).names)
+
+
+def _numbered(results: DataFrame) -> DataFrame:
+    """Add `row_no` and `n_rows` without sorting a result: `row_order` is a partition's number and a place in it."""
+    parts = results.withColumn("part", F.struct("sql_query", F.shiftright("row_order", 33).alias("number")))
+    sizes = parts.groupBy("part").agg(F.count("row_order").alias("size"), F.min("row_order").alias("first"))
+    query = Window.partitionBy("part.sql_query")
+    shift = F.sum("size").over(query.orderBy("part.number")) - F.col("size") - F.col("first") + 1
+    shifts = sizes.select("part", shift.alias("shift"), F.sum("size").over(query).alias("n_rows"))
+    shifted = look_up(parts, shifts, "part", "row_order")
+    return shifted.withColumn("row_no", F.col("row_order") + F.col("shift")).drop("part", "shift", "row_order")

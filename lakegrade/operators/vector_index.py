@@ -1,23 +1,25 @@
-"""An inverted file over vectors: each vector belongs to the cell whose centre is nearest in angle."""
+"""An inverted file over vectors: each distinct vector belongs to the cell whose centre is nearest in angle."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegrade.functions.chance import uniform
-from lakegrade.operators.matrices import to_unit_rows
-from lakegrade.operators.skew import first_rows
+from lakegrade.operators.matrices import row_blocks, to_unit_rows
+from lakegrade.operators.skew import with_group_values
 from lakegrade.workspace import checkpointed
 
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 32
-_TRAINING_PASSES = 8
-_ROWS_PER_PRODUCT = 2048
+# The centres go to every task. They reach this size at some 3e11 vectors of 64 components.
+MAX_CENTRE_BYTES = 2**28
+_TRAINING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -28,30 +30,31 @@ class Cells:
     radii: np.ndarray
     sizes: np.ndarray
 
-    def that_may_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """Which cells can hold a vector whose cosine with the query reaches its floor, by the triangle inequality."""
-        least_angles = np.maximum(np.arccos(np.clip(queries @ self.centres.T, -1, 1)) - self.radii, 0)
-        return np.cos(least_angles) >= floors[:, None] - 1e-6
+    def nearest(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Which cells are nearest to each query, as many as it takes to hold `k` vectors."""
+        order = np.argsort(-(queries @ self.centres.T), axis=1)
+        chosen = np.zeros(order.shape, bool)
+        np.put_along_axis(chosen, order, np.cumsum(self.sizes[order], axis=1) - self.sizes[order] < k, axis=1)
+        return chosen & (self.sizes > 0)
 
-    def shortfalls(self, queries: np.ndarray) -> np.ndarray:
-        """How much less similar each centre is to the query than its nearest occupied one."""
-        similarities = np.where(self.sizes > 0, queries @ self.centres.T, -np.inf)
-        return similarities.max(axis=1, keepdims=True) - similarities
+    def that_may_reach(self, queries: np.ndarray, floors: np.ndarray, reach: float) -> np.ndarray:
+        """Which cells can hold a vector whose cosine with the query comes up to its floor.
 
-    def near(self, queries: np.ndarray, margin: float, k: int) -> np.ndarray:
-        """The cells within `margin` of each query's nearest one, and more if it takes more to hold `k` vectors."""
-        shortfalls = self.shortfalls(queries)
-        nearest = np.argsort(shortfalls, axis=1)[:, :k]
-        enough = np.minimum((np.cumsum(self.sizes[nearest], axis=1) < k).sum(axis=1), nearest.shape[1] - 1)
-        rows = np.arange(len(queries))
-        return shortfalls <= np.maximum(shortfalls[rows, nearest[rows, enough]], margin)[:, None]
+        Seen from the centre, the directions to a member and to the query have a cosine of `reach` at most. With 1 that
+        always holds, and the bound is the triangle inequality. In many dimensions far less is nearly always true.
+        """
+        along = np.clip(queries @ self.centres.T, -1, 1)
+        across = reach * np.sqrt(1 - along**2)
+        best = np.hypot(along, across) * np.cos(np.maximum(np.arctan2(across, along) - self.radii, 0))
+        return (best >= floors[:, None] - 1e-6) & (self.sizes > 0)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The rows `id`, `embedding` and `cell`, with the description of the cells."""
+    """The `members` (`id`, `embedding`, `cell`), their `copies` (`id` of the member, `copy`), and the cells."""
 
     members: DataFrame
+    copies: DataFrame
     cells: Cells
 
 
@@ -65,52 +68,41 @@ def fingerprint() -> Column:
     return F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), F.reverse("embedding")).alias("low"))
 
 
-def sample_vectors(rows: DataFrame, identity: str, size: int, population: int | None = None) -> np.ndarray:
-    """At most `size` unit vectors, the same on every run. Knowing the `population` lets each task offer fewer rows."""
-    lot = uniform(F.col(identity), 0, "sample")
-    thinned = rows.where(lot < (2 * size + 100) / population) if population else rows
-    return to_unit_rows(thinned.orderBy(lot).limit(size).select("embedding").toArrow()["embedding"])
+def index_vectors(vectors: DataFrame) -> VectorIndex:
+    """Divide the rows (`id`, `embedding`) into about as many cells as each has members, by k-means on all of them.
 
-
-def index_vectors(vectors: DataFrame, count: int, n_cells: int, k: int) -> VectorIndex:
-    """Divide `count` searchable vectors into at most `n_cells` cells, for searches of up to `k` hits.
-
-    The centres come from spherical k-means on a sample of bounded size. Executors then assign every vector.
+    Of equal vectors the one with the lowest id is the member, so a passage with a great many copies crowds no cell.
     """
-    if min(n_cells, count) <= 1:
-        everything = Cells(np.zeros((1, 0)), np.array([np.pi]), np.array([count]))
-        return VectorIndex(vectors.select("id", "embedding", F.lit(0).alias("cell")), everything)
-
-    # Ties go to the lower id, so of a passage with a great many copies only the first k can ever be hits.
-    marked = vectors.select("id", "embedding", fingerprint().alias("_copy_of"))
-    vectors = checkpointed(first_rows(marked, ["_copy_of"], ["id"], k).select("id", "embedding"))
-    n_cells = min(n_cells, MAX_CELLS)
-    centres = _train(sample_vectors(vectors, "id", SAMPLE_PER_CELL * n_cells, vectors.count()), n_cells)
+    marked = searchable(vectors).select("id", "embedding", fingerprint().alias("_vector"))
+    marked = checkpointed(with_group_values(marked, ["_vector"], "id", member=F.min("id")))
+    distinct = marked.where("id = member").select("id", "embedding")
+    centres = _fit_centres(distinct)
 
     @F.arrow_udf("cell int, angle double")
     def place(embeddings: pa.Array) -> pa.Array:
         units = to_unit_rows(embeddings)
-        cells = _nearest_centres(units, centres)
+        cells = np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in row_blocks(units, centres)])
         angles = np.arccos(np.clip((units * centres[cells]).sum(axis=1), -1, 1))
         return pa.StructArray.from_arrays([cells.astype(np.int32), angles], ["cell", "angle"])
 
-    members = checkpointed(vectors.withColumn("_at", place("embedding")).select("id", "embedding", "_at.*"))
+    members = checkpointed(distinct.withColumn("_at", place("embedding")).select("id", "embedding", "_at.*"))
     radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=np.int64)
     for cell, radius, size in members.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
         radii[cell], sizes[cell] = radius, size
-    return VectorIndex(members.drop("angle"), Cells(centres, radii, sizes))
-
-
-def _train(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    centres = sample[:n_cells].copy()
-    for _ in range(_TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_centres(sample, centres), sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
-
-
-def _nearest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(units, len(units) // _ROWS_PER_PRODUCT + 1)
-    return np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
+    copies = marked.where("id != member").select("member", "id").toDF("id", "copy")
+    return VectorIndex(members.drop("angle"), copies, Cells(centres, radii, sizes))
+
+
+def _fit_centres(vectors: DataFrame) -> np.ndarray:
+    count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not count:
+        return np.zeros((0, 0))
+    points = vectors.select(array_to_vector("embedding").alias("point"))
+    units = Normalizer(inputCol="point", outputCol="features").transform(points)
+    cells = max(2, min(isqrt(count), MAX_CENTRE_BYTES // (8 * width)))
+    # Only the row solver copes with fewer distinct directions than cells.
+    k_means = KMeans(k=cells, initMode="random", maxIter=_TRAINING_PASSES, seed=0, solver="row")
+    centres = np.array(k_means.fit(units).clusterCenters())
+    # Opposite vectors can average to no direction at all, in which case any will do.
+    centres[~centres.any(axis=1)] = 1
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)

@@ -1,13 +1,14 @@
 """Top-k cosine search where both the questions and the index may be large.
 
-Equal questions are searched once. Each goes only to the cells of the index that can matter to it. There, questions and
-vectors meet in tiles of bounded size, so a crowded cell is spread over many tasks. A tile is one matrix product, from
-which no more than k rows per question come out.
+Equal questions are searched once. Each first visits its nearest cell. The k-th best cosine there is a floor, and a
+second trip goes only to the cells that may reach it. In a cell, questions and vectors meet in tiles of bounded size, so
+a crowded one is spread over many tasks. A tile is one matrix product, from which at most k rows per question come out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -16,114 +17,72 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakegrade.operators.frames import literal_table
-from lakegrade.operators.matrices import to_unit_rows
+from lakegrade.operators.matrices import row_blocks, to_unit_rows
 from lakegrade.operators.skew import SALT, first_rows, salted, shuffle_width
-from lakegrade.operators.vector_index import (
-    SAMPLE_PER_CELL,
-    VectorIndex,
-    fingerprint,
-    index_vectors,
-    sample_vectors,
-    searchable,
-)
+from lakegrade.operators.vector_index import VectorIndex, fingerprint, searchable
 from lakegrade.workspace import checkpointed
 
 TILE_SIDE = 8192
 
-# Ruling cells out saves an exact search work only once there are many of them, each worth a trip.
-EXACT_CELL_SIZE = 2048
-MIN_EXACT_CELLS = 64
+# How far a cell may reach toward a question, as `Cells.that_may_reach` explains.
+EXACT = 1.0
+APPROXIMATE = 0.5
 
-MAX_LANDMARKS = 16_384
-CALIBRATION_QUESTIONS = 128
-_QUESTIONS_PER_PRODUCT = 64
+_HITS = "question_id bigint, hit_rank int, id string, cosine double"
 
 
-def index_for_exact_search(vectors: DataFrame, k: int) -> VectorIndex:
-    """Lay out the rows (`id`, `embedding`) of a stored table for `exact_neighbours`."""
-    usable = searchable(vectors)
-    count = usable.count()
-    n_cells = count // EXACT_CELL_SIZE
-    return index_vectors(usable, count, n_cells if n_cells >= MIN_EXACT_CELLS else 1, k)
-
-
-def exact_neighbours(questions: DataFrame, index: VectorIndex, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
-    """The `k` nearest vectors of each (`question_id`, `embedding`): `question_id`, `hit_rank`, `id` and `cosine`.
+def nearest_neighbours(
+    questions: DataFrame, index: VectorIndex, k: int, reach: float = EXACT, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """The `k` nearest vectors of each stored (`question_id`, `embedding`): `question_id`, `hit_rank`, `id`, `cosine`.
 
-    Cosines compare at nine places, and ties go to the lower id. A question's k-th best cosine within a sample of the
-    index is a floor for its true k-th best, so cells that cannot reach that floor are skipped without loss.
+    Cosines compare at nine places, and ties go to the lower id. A `reach` below 1 skips more cells and may miss a hit.
     """
-    cells, choose = index.cells, None
-    if len(cells.sizes) > 1:
-        size = min(SAMPLE_PER_CELL * len(cells.sizes), MAX_LANDMARKS)
-        landmarks = sample_vectors(index.members, "id", size, int(cells.sizes.sum()))
-
-        def choose(units: np.ndarray) -> np.ndarray:
-            if len(landmarks) < k:
-                return np.ones((len(units), len(cells.sizes)), dtype=bool)
-            return cells.that_may_reach(units, np.partition(units @ landmarks.T, -k, axis=1)[:, -k])
-
-    return _search(questions, index, choose, k, tile_side)
-
-
-def approximate_neighbours(
-    questions: DataFrame, index: VectorIndex, margin: float, k: int, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """Like `exact_neighbours`, but looking only in the cells within `margin` of each question's nearest one."""
     cells = index.cells
-    choose = (lambda units: cells.near(units, margin, k)) if len(cells.sizes) > 1 else None
-    return _search(questions, index, choose, k, tile_side)
-
-
-def calibrate_margin(questions: DataFrame, index: VectorIndex, k: int, recall: float = 0.99) -> float:
-    """The least margin with which a sample of typical questions finds the share `recall` of its true neighbours."""
-    if len(index.cells.sizes) == 1:
-        return 0.0
-    sample = sample_vectors(searchable(questions), "question_id", CALIBRATION_QUESTIONS)
-    if not len(sample):
-        sample = index.cells.centres[:CALIBRATION_QUESTIONS]
-
-    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asked, found, cosines = _best_matches(sample, to_unit_rows(batch["embedding"]), k)
-            yield pa.record_batch([asked, batch["cell"].take(found), cosines], ["asked", "cell", "cosine"])
-
-    candidates = index.members.select("embedding", "cell").mapInArrow(
-        best_of_batch, "asked bigint, cell int, cosine double"
-    )
-    hits = first_rows(candidates, ["asked"], [F.desc("cosine"), "cell"], k).toArrow()
-    needed = index.cells.shortfalls(sample)[hits["asked"].to_numpy(), hits["cell"].to_numpy()]
-    return float(np.quantile(needed, recall, method="higher")) + 1e-9
-
-
-def _search(
-    questions: DataFrame,
-    index: VectorIndex,
-    choose: Callable[[np.ndarray], np.ndarray] | None,
-    k: int,
-    tile_side: int,
-) -> DataFrame:
-    embedded = checkpointed(questions.select("question_id", "embedding"))
-    asked = salted(searchable(embedded), "question_id").withColumn("_query", fingerprint())
+    if not cells.sizes.any():
+        return literal_table(questions.sparkSession, [], _HITS)
+    asked = salted(searchable(questions), "question_id").withColumn("_query", fingerprint())
     distinct = asked.groupBy("_query").agg(F.first("embedding").alias("embedding"), F.collect_set(SALT).alias(SALT))
-    queries = checkpointed(distinct.withColumn("_cells", _chosen_cells(choose) if choose else F.lit([0])))
+    queries = checkpointed(distinct.withColumn("_cells", _chosen_cells(lambda units, _: cells.nearest(units, k))))
+    near = _match_in_tiles(queries, index, k, tile_side)
 
-    candidates = _match_in_tiles(queries, index, k, tile_side)
-    best = first_rows(candidates, ["_query"], [F.rint(F.col("cosine") * 1e9).desc(), "id"], k)
+    best_first = F.slice(F.sort_array(F.collect_list(F.struct(_distance(), "id", "cosine"))), 1, k)
+    visited = queries.join(near.groupBy("_query").agg(best_first.alias("_near")), "_query")
+    further = _chosen_cells(partial(cells.that_may_reach, reach=reach), floor=F.array_min("_near.cosine"))
+    queries = checkpointed(visited.withColumn("_cells", F.array_except(further, "_cells")))
+    found = queries.select("_query", F.explode("_near").alias("hit")).select("_query", "hit.id", "hit.cosine")
+    found = found.union(_match_in_tiles(queries, index, k, tile_side))
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        return first_rows(candidates, ["_query"], [_distance(), "id"], k)
+
+    best = best_of(_with_copies(best_of(found), index, k))
     for_each_salt = best.join(queries.select("_query", SALT), "_query").withColumn(SALT, F.explode(SALT))
     hits = asked.select("question_id", "_query", SALT).join(for_each_salt, ["_query", SALT])
     return hits.select("question_id", F.col("_place").alias("hit_rank"), "id", "cosine")
 
 
-def _chosen_cells(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
+def _distance() -> Column:
+    return -F.rint(F.col("cosine") * 1e9).cast("long")
+
+
+def _with_copies(hits: DataFrame, index: VectorIndex, k: int) -> DataFrame:
+    """Add the copies of each hit. Ties go to the lower id, so no later copy than the k-th can be among the best."""
+    copies = first_rows(index.copies, ["id"], ["copy"], k).groupBy("id").agg(F.collect_list("copy").alias("copies"))
+    everyone = F.array_prepend(F.coalesce("copies", F.array()), F.col("id"))
+    return hits.join(copies, "id", "left").select("_query", F.explode(everyone).alias("id"), "cosine")
+
+
+def _chosen_cells(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], floor: Column | float = -1.0) -> Column:
     @F.arrow_udf("array<int>")
-    def cells_to_probe(embeddings: pa.Array) -> pa.Array:
-        blocks = np.array_split(to_unit_rows(embeddings), len(embeddings) // 1024 + 1)
-        chosen = np.vstack([choose(block) for block in blocks])
-        offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(chosen)[1].astype(np.int32))
+    def cells_to_visit(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        units, lowest = to_unit_rows(embeddings), floors.to_numpy()
+        blocks = (choose(units[first:][:64], lowest[first:][:64]) for first in range(0, len(units), 64))
+        counts, cells = zip(*((chosen.sum(axis=1), np.nonzero(chosen)[1]) for chosen in blocks))
+        offsets = np.append(0, np.concatenate(counts).cumsum())
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(cells).astype(np.int32))
 
-    return cells_to_probe("embedding")
+    return cells_to_visit("embedding", F.lit(floor))
 
 
 def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: int) -> DataFrame:
@@ -132,11 +91,12 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
     grid = [
         (cell, ceil(index.cells.sizes[cell] / tile_side), ceil(load / tile_side))
         for cell, load in probes.groupBy("cell").count().collect()
-        if index.cells.sizes[cell]
     ]
+    # One row for each visited cell, which is less than its centre takes.
+    tile_counts = F.broadcast(literal_table(queries.sparkSession, grid, "cell int, shard int, lane int"))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = _with_tile_counts(rows, grid).withColumn(own, F.pmod(F.hash(key), F.col(own)))
+        placed = rows.join(tile_counts, "cell").withColumn(own, F.pmod(F.hash(key), F.col(own)))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # A tile is little data and much arithmetic, so partitions must not be merged by their size in bytes.
         return copies.repartition(shuffle_width(rows), "cell", "shard", "lane").groupBy("cell", "shard", "lane")
@@ -146,28 +106,18 @@ def _match_in_tiles(queries: DataFrame, index: VectorIndex, k: int, tile_side: i
         asked, found, cosines = _best_matches(to_unit_rows(lane["embedding"]), to_unit_rows(shard["embedding"]), k)
         return pa.table({"_query": lane["_query"].take(asked), "id": shard["id"].take(found), "cosine": cosines})
 
-    members = index.members
-    if 2 * len(grid) < len(index.cells.sizes):
-        members = members.where(F.col("cell").isin([cell for cell, _, _ in grid]))
+    # Members are stored in the order of their cells, so this filter spares a small batch most of the table.
+    members = index.members.where(f"cell IN (-1{''.join(f', {cell}' for cell, _, _ in grid)})")
     tiles = tiled(probes, "_query", "lane", "shard").cogroup(tiled(members, "id", "shard", "lane"))
     return tiles.applyInArrow(best_of_tile, probes.select("_query").schema.add("id", "string").add("cosine", "double"))
 
 
-def _with_tile_counts(rows: DataFrame, grid: list[tuple[int, int, int]]) -> DataFrame:
-    """Keep the rows of the listed cells, and add each cell's numbers of shards and lanes as `shard` and `lane`."""
-    if len(grid) == 1:
-        [(cell, shards, lanes)] = grid
-        return rows.where(F.col("cell") == cell).withColumns({"shard": F.lit(shards), "lane": F.lit(lanes)})
-    return rows.join(F.broadcast(literal_table(rows.sparkSession, grid, "cell int, shard int, lane int")), "cell")
-
-
 def _best_matches(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and cosines of each query's `k` best vectors. Among equals, the earlier row wins."""
     k = min(k, len(vectors))
     found, cosines = np.zeros((len(queries), k), dtype=np.int64), np.zeros((len(queries), k))
     scaled = np.ascontiguousarray(vectors.T * 1e9)
-    for start in range(0, len(queries) if k else 0, _QUESTIONS_PER_PRODUCT):
-        block = slice(start, start + _QUESTIONS_PER_PRODUCT)
+    for block in row_blocks(queries, vectors) if k else ():
         scores = queries[block] @ scaled
         np.rint(scores, out=scores)
         for place in range(k):

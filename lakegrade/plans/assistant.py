@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegrade.concurrency import together
 from lakegrade.operators import learned_routing
-from lakegrade.operators.chat import Connector, answer_prompts, offline_answerer
+from lakegrade.operators.chat import Connector, Model, answer_prompts, live_model, recorded_model, with_second_opinions
 from lakegrade.operators.chunking import Chunker
 from lakegrade.operators.drilldown import drill_down
-from lakegrade.operators.embedding import HashedWordModel, SentenceModel, TokenVectorEncoder, sentence_encoder
-from lakegrade.operators.prompts import compose_prompts, find_passages, relevance, with_context
+from lakegrade.operators.embedding import Encoder, SentenceModel, sentence_encoder, tf_idf_encoder
+from lakegrade.operators.prompts import compose_prompts, with_context
 from lakegrade.operators.routing import classify, route
 from lakegrade.operators.scores import latest_run
-from lakegrade.operators.sql_answers import answer_with_sql, offline_sql_writer
+from lakegrade.operators.skew import once_per_value, shuffle_width
+from lakegrade.operators.sql_answers import answer_with_sql
+from lakegrade.operators.vector_search import APPROXIMATE, EXACT
 from lakegrade.plans import stages
 from lakegrade.plans.inputs import all_silver, keywords_of, word_encoder
 from lakegrade.plans.medallion import Lake
 from lakegrade.sources.csv_folders import write_report
-from lakegrade.sources.documents import only_markdown
-from lakegrade.sources.search_index import ApproximateIndex, ChunkIndex
+from lakegrade.sources.documents import only_markdown, with_line_feeds
+from lakegrade.sources.parquet import store
+from lakegrade.sources.search_index import PASSAGES_PER_QUESTION, ChunkIndex
 from lakegrade.sources.tables import read_table
 from lakegrade.workspace import checkpointed, new_folder
 
@@ -41,41 +46,75 @@ def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_sentence_model(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], SentenceModel] = HashedWordModel
+    spark: SparkSession, data_dir: str, load_model: Callable[[], SentenceModel] | None = None
 ) -> DataFrame:
-    """Every chunk and every question (`kind`, `id`) with its `embedding` under the caller's sentence model."""
-    chunks = chunk_documents(spark, data_dir).select(F.lit("chunk").alias("kind"), "id", "text")
+    """Every chunk and every question (`kind`, `id`) with its `embedding` under the caller's sentence model.
+
+    Each distinct text is encoded once. Without a model, the vectors are TF-IDF weights fitted on all the texts.
+    """
+    documents = with_line_feeds(only_markdown(read_table(spark, data_dir, "kb_documents", spread=True)))
+    chunks = Chunker().chunk(documents).select(F.lit("chunk").alias("kind"), "id", "text")
     questions = _questions(spark, data_dir).select(F.lit("question"), F.col("question_id").cast("string"), "question")
-    return sentence_encoder(load_model)(chunks.union(questions).hint("rebalance", "id"), "text").drop("text")
+    texts = checkpointed(chunks.union(questions))
+    encoder = sentence_encoder(load_model) if load_model else tf_idf_encoder(texts, "text")
+
+    def encode(distinct: DataFrame) -> DataFrame:
+        # Texts are few bytes and slow to encode, so partitions must not be merged by their size.
+        return encoder(distinct.repartition(shuffle_width(distinct), F.xxhash64("text")), "text")
+
+    return once_per_value(texts, "text", "id", encode).drop("text")
 
 
 def index_knowledge_base(
-    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """The stored search index, built first if it is empty, from a `folder` of Markdown files or `kb_documents`."""
-    index = ChunkIndex(spark, output or new_folder(spark, "index"), word_encoder(spark, data_dir))
-    return index.ensure_built(folder or read_table(spark, data_dir, "kb_documents", spread=True))
-
+    """The stored search index, built first if it is empty, from a `folder` of Markdown files or `kb_documents`.
 
-def search_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The four chunks nearest to each question by cosine similarity. `output` is the place of the index."""
-    return find_passages(_questions(spark, data_dir), *_index(spark, data_dir, output)).drop("text")
+    The `encoder` defaults to the data folder's word vectors. Jobs that search the index must be given the same one.
+    """
+    return _index(spark, data_dir, output, encoder, folder).read()
 
 
-def search_chunks_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Four near chunks for each question, from the few cells of a stored structure that lie in its direction."""
-    output = output or new_folder(spark, "index")
-    chunks, encoder = _index(spark, data_dir, output)
-    questions = checkpointed(encoder(_questions(spark, data_dir), "question").select("question_id", "embedding"))
-    cells = ApproximateIndex(spark, f"{output}/approximate")
-    cells.build(chunks, questions)
-    return cells.search(questions).select("question_id", "hit_rank", F.col("id").alias("chunk_id"), relevance())
+def search_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+) -> DataFrame:
+    """The `k` chunks nearest to each question by cosine similarity. `output` is the place of the index."""
+    return _index(spark, data_dir, output, encoder).search(_questions(spark, data_dir), k).drop("text")
 
 
-def assemble_context(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def search_chunks_approx(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+    reach: float = APPROXIMATE,
+) -> DataFrame:
+    """`k` near chunks for each question, from the few cells of the stored structure that lie in its direction."""
+    hits = _index(spark, data_dir, output, encoder).search(_questions(spark, data_dir), k, reach)
+    return hits.select("question_id", "hit_rank", "chunk_id", "score")
+
+
+def assemble_context(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+    reach: float = EXACT,
+) -> DataFrame:
     """Each question's passages joined into one text that cites their sources."""
     questions = _questions(spark, data_dir)
-    return with_context(questions.select("question_id"), find_passages(questions, *_index(spark, data_dir, output)))
+    passages = _index(spark, data_dir, output, encoder).search(questions, k, reach)
+    return with_context(questions.select("question_id"), passages)
 
 
 def keyword_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,31 +148,69 @@ def question_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill_down(_questions(spark, data_dir), run, entities).drop("question", "router_reply")
 
 
-def build_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    encoder: Encoder | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+    reach: float = EXACT,
+) -> DataFrame:
     """Each question's prompt, with the quality figures and passages that its route calls for. No model is called."""
-    prompts = _prompts(spark, data_dir, output)
+    search = partial(_index(spark, data_dir, output, encoder).search, k=k, reach=reach)
+    prompts = _prompts(spark, data_dir, _routed(spark, data_dir), search)
     return prompts.select("question_id", "strategy", "n_matches", "n_chunks", "sources", "prompt")
 
 
 def copilot_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None, connect: Connector = offline_answerer
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    connect: Connector | None = None,
+    encoder: Encoder | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+    reach: float = EXACT,
 ) -> DataFrame:
-    """Each question's answer from the caller's language model, with its route, its sources and the call's status."""
-    return answer_prompts(_prompts(spark, data_dir, output), connect).select(
+    """Each question's answer from the caller's language model, with its route, its sources and the call's status.
+
+    The model is also asked to route the questions that keywords cannot. Without one, the replies in `model_replies`
+    stand in, and `answered_by` says 'recording' instead of 'model'.
+    """
+    questions, keywords = _questions(spark, data_dir), keywords_of(spark, data_dir)
+    model = _model(spark, data_dir, connect, "chat_reply", "chat_error")
+    routed = route(with_second_opinions(questions, keywords, model) if connect else questions, keywords)
+    search = partial(_index(spark, data_dir, output, encoder).search, k=k, reach=reach)
+    answers = answer_prompts(_prompts(spark, data_dir, routed, search), model).select(
         "question_id", "question", "answer", "strategy", "method", "confidence", "sources", "status", "error"
     )
+    return answers.withColumn("answered_by", F.lit("model" if connect else "recording"))
 
 
 def question_sql_results(
-    spark: SparkSession, data_dir: str, output: str | None = None, connect: Connector = offline_sql_writer
+    spark: SparkSession, data_dir: str, output: str | None = None, connect: Connector | None = None
 ) -> DataFrame:
-    """For each question about figures, the result of the SQL that the caller's model writes over the gold tables."""
-    warehouse = Lake(output or new_folder(spark, "lake")).warehouse(spark)
-    log = read_table(spark, data_dir, "quality_log")
-    stages.build_gold(spark, warehouse, all_silver(spark, data_dir), log)
-    tables = {name: warehouse.table(name) for name in (*stages.KPI_TABLES, stages.DASHBOARD_TABLE)}
-    tables |= {stages.LOG_TABLE: log, "latest_checks": checkpointed(latest_run(log))}
-    return answer_with_sql(_routed(spark, data_dir).where(F.col("strategy") != "rag"), tables, connect)
+    """For each question about figures, the cells that the model's SQL returns from the gold tables.
+
+    Without a model, the replies in `model_replies` stand in. Three tables are stored beside the warehouse:
+    `sql_reasons` says why a question has no result, `failed_checks` is what to show where SQL is missing, and
+    `latest_checks` where it was refused or failed. `n_rows` counts the fallback of a missing or failed query.
+    """
+    lake, log = Lake(output or new_folder(spark, "lake")), read_table(spark, data_dir, "quality_log")
+    warehouse, worst_first = lake.warehouse(spark), log.where("status = 'FAIL'").orderBy(F.desc("failed_pct"))
+    warehouse.connect()
+    failures, latest, *_ = together(
+        spark,
+        lambda: store(worst_first, f"{lake.root}/failed_checks").count(),
+        lambda: store(latest_run(log), f"{lake.root}/latest_checks").count(),
+        lambda: warehouse.replace_table(stages.LOG_TABLE, log),
+        lambda: stages.build_gold(spark, warehouse, all_silver(spark, data_dir), log),
+    )
+    tables = (*stages.KPI_TABLES, stages.DASHBOARD_TABLE, stages.LOG_TABLE)
+    model = _model(spark, data_dir, connect, "sql_reply", "string(NULL)")
+    answers = answer_with_sql(_routed(spark, data_dir).where("strategy != 'rag'"), warehouse.database, tables, model)
+    store(answers.select("question_id", "status", "reason").where("status != 'ok'"), f"{lake.root}/sql_reasons")
+    fallback = F.when(F.col("status") == "missing", failures).when(F.col("status") == "failed", latest)
+    return answers.withColumn("n_rows", F.coalesce(fallback, "n_rows")).drop("reason")
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +221,21 @@ def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return route(_questions(spark, data_dir), keywords_of(spark, data_dir))
 
 
-def _index(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, TokenVectorEncoder]:
-    encoder = word_encoder(spark, data_dir)
-    index = ChunkIndex(spark, output or new_folder(spark, "index"), encoder)
-    return index.ensure_built(read_table(spark, data_dir, "kb_documents", spread=True)), encoder
+def _model(spark: SparkSession, data_dir: str, connect: Connector | None, reply: str, error: str) -> Model:
+    if connect:
+        return live_model(connect)
+    recorded = read_table(spark, data_dir, "model_replies")
+    return recorded_model(recorded.selectExpr("question_id", f"{reply} AS reply", f"{error} AS error"))
+
+
+def _index(
+    spark: SparkSession, data_dir: str, output: str | None, encoder: Encoder | None, folder: str | None = None
+) -> ChunkIndex:
+    index = ChunkIndex(spark, output or new_folder(spark, "index"), encoder or word_encoder(spark, data_dir))
+    index.ensure_built(folder or read_table(spark, data_dir, "kb_documents", spread=True))
+    return index
 
 
-def _prompts(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+def _prompts(spark: SparkSession, data_dir: str, routed: DataFrame, search: Callable) -> DataFrame:
     log, entities = read_table(spark, data_dir, "quality_log"), read_table(spark, data_dir, "entities")
-    return compose_prompts(_routed(spark, data_dir), log, entities, *_index(spark, data_dir, output))
+    return compose_prompts(routed, log, entities, search)

@@ -1,5 +1,5 @@
--- uses: chunk_documents
-WITH tokens AS (SELECT id, unnest(regexp_extract_all(lower(text), '\pL+')) AS token FROM chunk_documents),
+-- uses: indexed_chunks
+WITH tokens AS (SELECT id, unnest(regexp_extract_all(lower(text), '\pL+')) AS token FROM indexed_chunks),
 components AS (
     SELECT id, axis, sum(value)::FLOAT AS total, count(*) AS n
     FROM (
@@ -9,4 +9,4 @@ components AS (
     GROUP BY ALL
 ),
 sums AS (SELECT id, max(n) AS n, list(total ORDER BY axis) AS embedding FROM components GROUP BY ALL)
-SELECT c.*, embedding FROM chunk_documents c LEFT JOIN sums USING (id)
+SELECT c.*, embedding FROM indexed_chunks c LEFT JOIN sums USING (id)

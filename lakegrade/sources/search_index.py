@@ -1,25 +1,35 @@
-"""The stored search index over a knowledge base, and the cell structure for searching it approximately."""
+"""The stored search index over a knowledge base, with the cell structure through which it is searched."""
 
 from __future__ import annotations
 
-import math
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegrade.concurrency import together
 from lakegrade.operators.chunking import Chunker
 from lakegrade.operators.embedding import Encoder
-from lakegrade.operators.frames import literal_table
-from lakegrade.operators.matrices import to_matrix
-from lakegrade.operators.vector_index import MAX_CELLS, Cells, VectorIndex, index_vectors, searchable
-from lakegrade.operators.vector_search import approximate_neighbours, calibrate_margin
-from lakegrade.sources.documents import only_markdown, read_markdown
-from lakegrade.sources.live_table import DELETED, LiveTable
+from lakegrade.operators.matrices import to_lists, to_matrix
+from lakegrade.operators.skew import once_per_value
+from lakegrade.operators.vector_index import Cells, VectorIndex, index_vectors
+from lakegrade.operators.vector_search import EXACT, nearest_neighbours
+from lakegrade.sources import folders
+from lakegrade.sources.documents import only_markdown, read_markdown, with_line_feeds
+from lakegrade.sources.keyed_table import DELETED, KeyedTable
 from lakegrade.sources.parquet import read_parquet, store
 from lakegrade.workspace import checkpointed
 
+PASSAGES_PER_QUESTION = 4
+
 CHUNK_SCHEMA = "id string, source string, chunk_index int, total_chunks int, text string, embedding array<float>"
 
+_CELL_COLUMNS = ["cell", "centre", "radius", "size"]
+_STRUCTURE = {
+    "members": "id string, embedding array<float>, cell int",
+    "copies": "id string, copy string",
+    "cells": "cell int, centre array<double>, radius double, size bigint",
+}
+
 
 class ChunkIndex:
     """One stored row per chunk of each Markdown document, with its text and its vector.
@@ -31,7 +41,8 @@ class ChunkIndex:
         self.spark = spark
         self.encoder = encoder
         self.chunker = chunker or Chunker()
-        self._table = LiveTable(spark, path, CHUNK_SCHEMA, keys=["id"])
+        self._table = KeyedTable(spark, f"{path}/chunks", CHUNK_SCHEMA, ["id"])
+        self._structure = f"{path}/search"
 
     def read(self) -> DataFrame:
         """The stored chunks."""
@@ -74,47 +85,48 @@ class ChunkIndex:
             self._table.upsert(changes.where(~F.col("new_text")).unionByName(encoded))
         return plan.select("id", "action")
 
+    def search(self, questions: DataFrame, k: int = PASSAGES_PER_QUESTION, reach: float = EXACT) -> DataFrame:
+        """The `k` chunks nearest to each question, with their `hit_rank`, origin, `score` and text.
+
+        The score is the cosine to three places, half even. `reach` is as in `nearest_neighbours`.
+        """
+        embedded, vectors = together(
+            self.spark,
+            lambda: checkpointed(self.encoder(questions, "question").select("question_id", "embedding")),
+            lambda: stored_vector_index(self.read(), self._table.version(), self._structure),
+        )
+        hits = checkpointed(nearest_neighbours(embedded, vectors, k, reach))
+        found = once_per_value(hits, "id", "question_id", lambda cited: cited.join(self.read().drop("embedding"), "id"))
+        origin = (F.col("id").alias("chunk_id"), "source", "chunk_index")
+        return found.select("question_id", "hit_rank", *origin, F.bround("cosine", 3).alias("score"), "text")
+
     def _markdown(self, documents: DataFrame | str) -> DataFrame:
-        return read_markdown(self.spark, documents) if isinstance(documents, str) else only_markdown(documents)
+        is_folder = isinstance(documents, str)
+        return with_line_feeds(read_markdown(self.spark, documents) if is_folder else only_markdown(documents))
 
     def _embed(self, chunks: DataFrame) -> DataFrame:
         # Encoding is the costly step, and a single long document must not keep it in one task.
         return self.encoder(chunks.hint("rebalance", "id"), "text")
 
 
-class ApproximateIndex:
-    """A stored division of the chunk vectors into about as many cells as each has members.
-
-    Members are stored in the order of their cells, so that a small batch of questions reads little of the table.
-    """
-
-    _CELLS = "cell int, centre array<double>, radius double, size bigint, margin double, k int"
-    _MEMBERS = "id string, embedding array<float>, cell int"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def build(self, vectors: DataFrame, typical_questions: DataFrame, k: int = 4, recall: float = 0.99) -> None:
-        """Divide the rows (`id`, `embedding`), and measure on embedded questions how widely a search has to look."""
-        usable = searchable(vectors)
-        count = usable.count()
-        index = index_vectors(usable, count, math.isqrt(count), k)
-        margin = calibrate_margin(typical_questions, index, k, recall)
-        described = zip(index.cells.centres.tolist(), index.cells.radii.tolist(), index.cells.sizes.tolist())
-        cells = [(cell, *description, margin, k) for cell, description in enumerate(described)]
-        store(index.members.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{self.path}/members")
-        store(literal_table(self.spark, cells, self._CELLS).coalesce(1), f"{self.path}/cells")
-
-    def load(self) -> tuple[VectorIndex, float, int]:
-        """The stored cells with their members, the margin within which a search looks, and its number of hits."""
-        table = read_parquet(self.spark, f"{self.path}/cells", self._CELLS).limit(MAX_CELLS).toArrow().sort_by("cell")
-        if not table:
-            raise FileNotFoundError(f"no search structure has been built at {self.path}")
-        cells = Cells(to_matrix(table["centre"]), table["radius"].to_numpy(), table["size"].to_numpy())
-        members = read_parquet(self.spark, f"{self.path}/members", self._MEMBERS)
-        return VectorIndex(members, cells), table["margin"][0].as_py(), table["k"][0].as_py()
-
-    def search(self, questions: DataFrame) -> DataFrame:
-        """Near neighbours of a batch of embedded questions: `question_id`, `hit_rank`, `id` and the true `cosine`."""
-        return approximate_neighbours(questions, *self.load())
+def stored_vector_index(vectors: DataFrame, version: str, path: str) -> VectorIndex:
+    """The search structure at `path`. It is built only if there is none for this `version` of the vectors."""
+    spark, note = vectors.sparkSession, f"{path}/_version"
+    if folders.read_note(spark, note) == version:
+        members, copies, cells = (read_parquet(spark, f"{path}/{name}", schema) for name, schema in _STRUCTURE.items())
+        cells = cells.toArrow().sort_by("cell")
+        described = Cells(to_matrix(cells["centre"]), cells["radius"].to_numpy(), cells["size"].to_numpy())
+        return VectorIndex(members, copies, described)
+
+    index = index_vectors(vectors)
+    cells = index.cells
+    described = pa.table([range(len(cells.sizes)), to_lists(cells.centres), cells.radii, cells.sizes], _CELL_COLUMNS)
+    folders.write_note(spark, note)
+    members, copies, _ = together(
+        spark,
+        lambda: store(index.members.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{path}/members"),
+        lambda: store(index.copies, f"{path}/copies"),
+        lambda: store(spark.createDataFrame(described, _STRUCTURE["cells"]).coalesce(1), f"{path}/cells"),
+    )
+    folders.write_note(spark, note, version)
+    return VectorIndex(members, copies, cells)

@@ -20,6 +20,7 @@ SCHEMAS = {
     "quality_log": LOG_SCHEMA,
     "kb_documents": "source string, modified_at timestamp, text string",
     "questions": "question_id bigint, asked_at timestamp, question string, router_reply string",
+    "model_replies": "question_id bigint, sql_reply string, chat_reply string, chat_error string",
     "entities": (
         "entity string, name string, country string, currency string, locale string, timezone string, list_order bigint"
     ),

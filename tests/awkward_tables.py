@@ -68,6 +68,7 @@ def write_awkward_tables(spark: SparkSession, folder: Path, seed: int = 7) -> No
         "quality_log": _log(chance),
         "kb_documents": _documents(chance),
         "questions": _questions(chance),
+        "model_replies": _model_replies(chance),
         "entities": [
             {"entity": "north", "country": "Nordland", "list_order": 2},
             {"entity": "007", "country": "d'Ailleurs", "list_order": 2},
@@ -187,6 +188,18 @@ def _questions(chance: random.Random) -> list[dict]:
     ]
 
 
+def _model_replies(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "question_id": number,
+            "sql_reply": chance.choice(["SELECT count(*) FROM gold.claims_kpis", "select nothing", "Sorry.", None]),
+            "chat_reply": chance.choice(["alpha", " ", None]),
+            "chat_error": chance.choice([None, None, "", "timeout"]),
+        }
+        for number in range(200)
+    ]
+
+
 def _rules(spark: SparkSession) -> list[dict]:
     rules = {rule["check_name"]: rule for rule in records(load_rules(spark))}
     del rules["claims_amount_extreme"]
@@ -195,6 +208,6 @@ def _rules(spark: SparkSession) -> list[dict]:
     rules["policies_premium_positive"] |= {"warn_threshold": None, "fail_threshold": None, "category": None}
     rules["customer_kyc_expired"] |= {"domain": "claims", "description": None}
     rules["customer_dob_range"] |= {"check_level": "entity_local", "entity": "007"}
-    rules["customer_email_format"] |= {"check_level": "entity_local", "entity": "north"}
+    rules["customer_email_format"] |= {"check_level": "entity_local", "entity": "north", "sql_text": None}
     rules["customer_completeness_email"] |= {"check_level": "entity_local"}
     return [*rules.values(), {"check_name": "stray", "domain": "brokers", "check_level": "group_mandatory"}]

@@ -1,19 +1,24 @@
 """Routing, prompts and answers. All questions and model replies here are made up for the tests."""
 
-import json
+import re
 from collections import Counter
 
-from lakegrade.operators.chat import answer_prompts, with_second_opinions
+import duckdb
+import pytest
+
+from lakegrade import specifications
+from lakegrade.operators.chat import ROUTING_INSTRUCTIONS, answer_prompts, live_model, with_second_opinions
 from lakegrade.operators.frames import literal_table
 from lakegrade.operators.learned_routing import predict_routes, train_router, with_labels
 from lakegrade.operators.prompts import NO_CONTEXT, compose_prompts
 from lakegrade.operators.routing import classify, route
 from lakegrade.operators.sql_answers import answer_with_sql
-from lakegrade.plans import assistant
+from lakegrade.plans import assistant, stages
 from lakegrade.plans.inputs import word_encoder
-from lakegrade.sources.search_index import CHUNK_SCHEMA
+from lakegrade.plans.medallion import Lake
+from lakegrade.sources.search_index import ChunkIndex
 from lakegrade.sources.tables import read_table
-from tests.support import assert_same_rows, log_of, records, specified, tuples, values
+from tests.support import assert_same_rows, log_of, records, run_sql, specified, tuples, values
 
 KEYWORDS = {"sql": ["claim", "claims", "score"], "rag": ["framework"]}
 
@@ -38,7 +43,7 @@ def test_the_model_is_consulted_only_where_needed(spark):
         return lambda instructions, question: {"hello": "Hybrid, I think"}[question]
 
     questions = questions_of(spark, ["score", "hello", "timeout", "recorded"], {"recorded": "sql"})
-    routed = route(with_second_opinions(questions, KEYWORDS, connect), KEYWORDS)
+    routed = route(with_second_opinions(questions, KEYWORDS, live_model(connect)), KEYWORDS)
     expected = [(0, "sql", "keywords"), (1, "hybrid", "llm"), (2, "rag", "keywords"), (3, "sql", "llm")]
     assert tuples(routed, "question_id", "strategy", "method") == expected
 
@@ -75,10 +80,11 @@ def test_prompts_hold_the_blocks_of_their_route(spark, data_dir):
         }
 
 
-def test_a_prompt_without_log_or_documents_says_so(spark, awkward_dir):
+def test_a_prompt_without_log_or_documents_says_so(spark, awkward_dir, tmp_path):
     routed = route(questions_of(spark, ["score framework"]), KEYWORDS)
-    entities, chunks = read_table(spark, awkward_dir, "entities"), literal_table(spark, [], CHUNK_SCHEMA)
-    [row] = records(compose_prompts(routed, log_of(spark, []), entities, chunks, word_encoder(spark, awkward_dir)))
+    index = ChunkIndex(spark, str(tmp_path), word_encoder(spark, awkward_dir))
+    entities = read_table(spark, awkward_dir, "entities")
+    [row] = records(compose_prompts(routed, log_of(spark, []), entities, index.search))
     assert row["prompt"].startswith(NO_CONTEXT)
     assert (row["n_matches"], row["n_chunks"], row["sources"]) == (None, 0, [])
 
@@ -94,56 +100,123 @@ def test_equal_prompts_are_sent_once_and_failures_stay_apart(spark):
         return model
 
     prompts = literal_table(spark, enumerate(["ab"] * 200 + [""]), "question_id bigint, prompt string")
-    answers = answer_prompts(prompts, connect)
+    answers = answer_prompts(prompts, live_model(connect))
     assert values(answers, "answer", by="question_id") == ["0.5"] * 200 + [None]
     assert tuples(answers.where("status = 'error'"), "error") == [("ZeroDivisionError: division by zero",)]
     assert calls.value == 2
 
 
-def test_without_a_model_the_answer_is_the_context(spark, awkward_dir):
+def test_a_failed_connection_gives_error_rows(spark):
+    prompts = literal_table(spark, enumerate("ab"), "question_id bigint, prompt string")
+    answers = answer_prompts(prompts, live_model(lambda: 1 / 0))
+    assert tuples(answers, "status", "error") == [("error", "no connection: ZeroDivisionError: division by zero")] * 2
+
+
+def test_without_a_model_the_recorded_replies_stand_in(spark, awkward_dir):
     prompts = by_id(records(assistant.build_prompts(spark, awkward_dir)))
-    answers = records(assistant.copilot_answers(spark, awkward_dir))
-    assert len(answers) == len(prompts)
-    for row in answers:
-        prompt = prompts[row["question_id"]]
-        assert (row["status"], row["strategy"], row["sources"]) == ("success", prompt["strategy"], prompt["sources"])
-        assert row["answer"].endswith(prompt["prompt"].rpartition("\n\n=== QUESTION")[0])
+    calls = by_id(records(read_table(spark, awkward_dir, "model_replies").where("chat_error IS NULL")))
+    answers = by_id(records(assistant.copilot_answers(spark, awkward_dir)))
+    assert answers.keys() == prompts.keys()
+    for key, row in answers.items():
+        reply = calls.get(key, {}).get("chat_reply")
+        assert (row["answer"], row["status"] == "error", row["answered_by"]) == (reply, reply is None, "recording")
+        assert (row["strategy"], row["sources"]) == (prompts[key]["strategy"], prompts[key]["sources"])
 
 
-def test_only_reads_of_the_offered_tables_run(spark, sample_dir):
+def test_a_supplied_model_also_routes_the_unsure_questions(spark, awkward_dir):
+    def connect():
+        return lambda instructions, message: "hybrid" if instructions == ROUTING_INSTRUCTIONS else "fine"
+
+    answers = assistant.copilot_answers(spark, awkward_dir, connect=connect, k=1, reach=0.5)
+    unrecorded = answers.join(read_table(spark, awkward_dir, "questions").where("router_reply IS NULL"), "question_id")
+    unsure = unrecorded.where("method = 'llm' OR confidence < 0.5")
+    assert set(tuples(unsure, "strategy", "method")) == {("hybrid", "llm")}
+    assert set(tuples(answers, "answer", "answered_by")) == {("fine", "model")}
+
+
+def test_only_bounded_reads_of_the_offered_tables_run(spark, sample_dir, tmp_path):
     spark.range(1).createOrReplaceTempView("private")
+    warehouse = Lake(str(tmp_path)).warehouse(spark)
+    warehouse.connect()
+    for name in ("checks", "secrets"):
+        warehouse.replace_table(name, log_of(spark, [{"entity": "a"}, {"entity": "b", "status": "FAIL"}]))
     replies = {
-        "Sure!\n```sql\nSELECT entity FROM latest_checks ORDER BY entity DESC;\n```\nEnjoy.": ("success", ["b", "a"]),
-        "Here: WITH f AS (SELECT * FROM latest_checks) SELECT max(entity) AS entity FROM f": ("success", ["b"]),
-        "SELECT entity FROM latest_checks WHERE false": ("success", [None]),
-        "I cannot tell.": ("fallback", ["b"]),
-        "DROP VIEW private": ("refused", [None]),
-        "INSERT INTO latest_checks SELECT * FROM latest_checks": ("refused", [None]),
-        "SELECT (SELECT max(id) FROM private)": ("refused", [None]),
+        "Sure!\n```SQL\nSELECT entity FROM gold.checks ORDER BY entity DESC; -- done\n```": ("ok", ["b", "a"]),
+        "Here: WITH checks AS (SELECT * FROM gold.checks) SELECT max(entity) FROM checks": ("ok", ["b"]),
+        """SELECT 'gold.checks', date(executed_at) FROM "gold".checks LIMIT 1""": ("ok", ["gold.checks", "2024-01-01"]),
+        "SELECT min(entity) FROM gold.checks, (SELECT count(*) FROM gold.checks)": ("ok", ["a"]),
+        "SELECT entity FROM gold.checks WHERE false": ("ok", [None]),
+        "Without selections I cannot tell.": ("missing", [None]),
+        "SELECT 1 -- since the last update of the log": ("refused", [None]),
+        "WITH one AS (SELECT 1) INSERT\nINTO gold.checks SELECT * FROM gold.checks": ("refused", [None]),
         "SELECT * FROM IDENTIFIER('pri' || 'vate')": ("refused", [None]),
-        f"SELECT * FROM parquet.`{sample_dir}/entities.parquet`": ("refused", [None]),
-        "SELECT nothing FROM latest_checks": ("error", [None]),
-        "SELECT CAST(entity AS INT) FROM latest_checks": ("error", [None]),
+        "SELECT count(*) FROM range(1000000000000)": ("refused", [None]),
+        "SELECT (SELECT count(*) FROM gold.checks a, gold.checks b WHERE a.entity < b.entity)": ("refused", [None]),
+        "SELECT (SELECT max(id) FROM private)": ("failed", [None]),
+        f"SELECT * FROM {warehouse.database}.secrets": ("failed", [None]),
+        f"SELECT * FROM parquet.`{sample_dir}/entities.parquet`": ("failed", [None]),
+        "SELECT nothing FROM gold.checks": ("failed", [None]),
+        "SELECT CAST(entity AS INT) FROM gold.checks": ("failed", [None]),
     }
-    tables = {"latest_checks": log_of(spark, [{"entity": "a"}, {"entity": "b", "status": "FAIL"}])}
-    answers = answer_with_sql(questions_of(spark, replies), tables, lambda: lambda instructions, question: question)
-    rows = records(answers.orderBy("row_order"))
-    for number, (status, entities) in enumerate(replies.values()):
+    echo = live_model(lambda: lambda instructions, question: "gold.checks(run_id" in instructions and question)
+    answers = answer_with_sql(questions_of(spark, replies), warehouse.database, ["checks"], echo)
+    rows = records(answers.orderBy("row_no", "column_no"))
+    for number, (reply, (status, cells)) in enumerate(replies.items()):
         own = [row for row in rows if row["question_id"] == number]
-        assert [row["result"] and json.loads(row["result"])["entity"] for row in own] == entities
-        assert {(row["status"], row["error"] is None) for row in own} == {(status, status == "success")}
-    assert spark.catalog.dropTempView("private")
-
-
-def test_questions_about_figures_are_answered_from_gold(spark, sample_dir):
-    rows = records(assistant.question_sql_results(spark, sample_dir))
+        assert {(row["status"], row["reason"] is None) for row in own} == {(status, status == "ok")}, reply
+        assert [row["text_value"] for row in own] == cells
+    assert spark.catalog.dropTempView("private") and warehouse.table("checks").count() == 2
+
+
+def test_a_long_result_is_numbered_in_its_order_across_partitions(spark, tmp_path):
+    warehouse = Lake(str(tmp_path)).warehouse(spark)
+    warehouse.connect()
+    warehouse.replace_table("numbers", spark.range(60_000).selectExpr("id", "sha2(string(id), 512) AS filler"))
+    questions = questions_of(spark, ["SELECT * FROM gold.numbers ORDER BY id DESC"] * 2)
+    answers = answer_with_sql(questions, warehouse.database, ["numbers"], live_model(lambda: lambda _, text: text))
+    assert answers.where("row_no + number_value = n_rows AND n_rows = 60000").count() == 120_000
+
+
+def test_recorded_queries_give_what_another_engine_does(spark, sample_dir, tmp_path):
+    database = duckdb.connect()
+    database.sql("CREATE SCHEMA gold")
+    statements = {name: specifications.sql_for(name) for name in (*stages.KPI_TABLES, stages.DASHBOARD_TABLE)}
+    on_utc_clock = "make_timestamp(epoch_us(executed_at)) AS executed_at"
+    statements[stages.LOG_TABLE] = f"SELECT * REPLACE ({on_utc_clock}) FROM quality_log"
+    for name, statement in statements.items():
+        database.from_arrow(run_sql(sample_dir, statement)).create(f"gold.{name}")
+    [(failures,)] = database.sql("SELECT count(*) FROM gold.data_quality_log WHERE status = 'FAIL'").fetchall()
+    latest, nothing = specified(sample_dir, "latest_run"), [(None,) * 4]
+
+    def cell(value):
+        if value is None or isinstance(value, str):
+            return None, value
+        if hasattr(value, "year"):
+            return None, value.strftime("%F %T.%f" if hasattr(value, "hour") else "%F")
+        return pytest.approx(float(value)), None
+
+    def outcome(reply):
+        found = re.search(r"(?is)(select|with)\b.*", re.sub("(?i)```sql|```", "", reply or ""))
+        if not found:
+            return "missing", failures, nothing
+        if re.search(r"(?i)(drop|delete|update|insert|alter|truncate|exec)\s", found[0]):
+            return "refused", 0, nothing
+        try:
+            result = database.sql(found[0]).fetchall()
+        except duckdb.Error:
+            return "failed", len(latest), nothing
+        cells = [(i, j, *cell(value)) for i, row in enumerate(result, 1) for j, value in enumerate(row, 1)]
+        return "ok", len(result), cells or nothing
+
+    replies = dict(tuples(read_table(spark, sample_dir, "model_replies"), "question_id", "sql_reply"))
     routes = specified(sample_dir, "route_with_fallback")
-    about_figures = {row["question_id"] for row in routes if row["strategy"] != "rag"}
-    assert {row["question_id"] for row in rows} == about_figures
-    assert {row["status"] for row in rows} == {"success", "fallback"}
-    scores = {tuple(json.loads(row["result"]).values()) for row in rows if "group_dashboard" in row["sql_text"]}
-    dashboard = specified(sample_dir, "group_dashboard")
-    assert scores == {(row["entity"], row["quality_score_pct"], row["global_status"]) for row in dashboard}
+    asked = sorted(row["question_id"] for row in routes if row["strategy"] != "rag")
+    outcomes = [(key, *outcome(replies.get(key))) for key in asked]
+    results = assistant.question_sql_results(spark, sample_dir, str(tmp_path)).drop("sql_query", "column_name")
+    assert tuples(results) == [(*head, *each) for *head, cells in outcomes for each in cells]
+    reasons = spark.read.parquet(f"{tmp_path}/sql_reasons").dropna()
+    assert tuples(reasons, "question_id", "status") == [each[:2] for each in outcomes if each[1] != "ok"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/latest_checks"), latest)
 
 
 def test_the_learned_router_beats_keywords_on_held_out_questions(spark, samples, tmp_path):

@@ -9,9 +9,9 @@ from lakegrade.domains import CLAIMS, CUSTOMER, POLICIES
 from lakegrade.jobs import JOBS
 from lakegrade.operators.frames import broadcast_if_small
 from lakegrade.operators.identity import identity_links
-from lakegrade.operators.skew import once_per_value, with_group_values
+from lakegrade.operators.skew import join_in_tiles, once_per_value, with_group_values
 from lakegrade.operators.vector_index import index_vectors
-from lakegrade.operators.vector_search import exact_neighbours
+from lakegrade.operators.vector_search import nearest_neighbours
 from lakegrade.plans.inputs import silver_of
 from lakegrade.sources.tables import read_table
 from lakegrade.sources.warehouse import to_export_types
@@ -66,9 +66,8 @@ def test_jobs_that_need_no_join(spark, sample_dir, name):
 
 def test_search_pairs_nothing_outside_its_tiles(spark):
     vectors = spark.range(50).selectExpr("id AS question_id", "string(id) AS id", "array(float(id), 1F) AS embedding")
-    for n_cells in (1, 5):
-        plan = plan_of(exact_neighbours(vectors, index_vectors(vectors, 50, n_cells, k=4), k=4))
-        assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
+    plan = plan_of(nearest_neighbours(vectors, index_vectors(vectors), k=4))
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 
 def test_documents_are_split_once_and_in_place(spark, sample_dir):
@@ -91,6 +90,13 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, shuffling):
     assert tuples(grouped.groupBy("size").count()) == [(1, 10_000), (30_000, 30_000)]
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, shuffling):
+    left, right = (spark.range(400).selectExpr("if(id < 300, -1, id) AS key", f"id AS {side}") for side in "ab")
+    joined = join_in_tiles(left, right, "key", side=30)
+    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == joined.distinct().count() == 90_100 and max(sizes) < 25_000
+
+
 def test_only_measured_tables_are_broadcast(spark, shuffling):
     for size, is_broadcast in ((10, True), (11, False)):
         joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")

@@ -9,13 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakegrade.operators.chunking import Chunker
-from lakegrade.operators.embedding import HashedWordModel, TokenVectorEncoder, sentence_encoder
+from lakegrade.operators.embedding import TokenVectorEncoder, sentence_encoder, tf_idf_encoder
 from lakegrade.operators.frames import literal_table
 from lakegrade.operators.vector_index import index_vectors
-from lakegrade.operators.vector_search import exact_neighbours
+from lakegrade.operators.vector_search import APPROXIMATE, nearest_neighbours
 from lakegrade.plans import assistant
 from lakegrade.plans.inputs import word_encoder
-from lakegrade.sources.search_index import ApproximateIndex, ChunkIndex
+from lakegrade.sources.search_index import ChunkIndex, stored_vector_index
 from lakegrade.sources.tables import read_table
 from tests.support import assert_same_rows, data_files, records, specified, tuples, values
 
@@ -74,25 +74,44 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, data_
     assert_same_rows(embedded.select("question_id", "n_tokens", "embedding"), specified(data_dir, "embed_questions"))
 
 
-def test_a_sentence_model_receives_batches_of_texts(spark):
+def counting_model():
     class CountingModel:
         def encode(self, texts):
             return np.array([[len(text), len(texts)] for text in texts])
 
+    return CountingModel
+
+
+def test_a_sentence_model_receives_batches_of_texts(spark):
     texts = literal_table(spark, enumerate(["a", None, "bb", " \n", "ccc"]), "row_id int, text string").coalesce(1)
-    embedded = sentence_encoder(CountingModel, batch_size=2)(texts, "text")
+    embedded = sentence_encoder(counting_model(), batch_size=2)(texts, "text")
     assert values(embedded, "embedding") == [[1, 2], None, [2, 2], None, [3, 1]]
 
 
 def test_every_chunk_and_question_is_encoded_by_the_model(spark, awkward_dir):
-    texts = {("chunk", row["id"]): row["text"] for row in specified(awkward_dir, "chunk_documents")}
+    texts = {("chunk", row["id"]): row["text"] for row in specified(awkward_dir, "indexed_chunks")}
     for row in records(read_table(spark, awkward_dir, "questions")):
         texts["question", str(row["question_id"])] = row["question"]
-    rows = tuples(assistant.embed_with_sentence_model(spark, awkward_dir))
-    assert len(rows) == len(texts)
-    for kind, key, embedding in rows:
-        text = texts[kind, key]
-        assert np.allclose(embedding, HashedWordModel().encode([text])[0]) if text else embedding is None
+    rows = tuples(assistant.embed_with_sentence_model(spark, awkward_dir, counting_model()))
+    expected = [(key, len(texts[key] or "") or None) for key in sorted(texts)]
+    assert [(row[:2], row[2] and row[2][0]) for row in rows] == expected
+
+
+def test_without_a_model_rare_words_weigh_most(spark):
+    texts = ["common rare", "common", "RARE!", *["common other"] * 20, "42", None]
+    table = literal_table(spark, enumerate(texts), "row_id int, text string")
+    both, common, rare, *_, digits, nothing = values(tf_idf_encoder(table, "text")(table, "text"), "embedding")
+    assert np.linalg.norm(both) == pytest.approx(1) and np.dot(both, rare) > 5 * np.dot(both, common) > 0
+    assert digits is None and nothing is None
+
+
+def test_every_markdown_file_is_indexed_with_the_callers_encoder(spark, empty_dir, tmp_path):
+    names = [".md", ".notes #1.md", "_index.md", "plain%20.md"]
+    for name in names:
+        (tmp_path / name).write_bytes(b"a" * 400 + b"\r\n\r" + b"b" * 300)
+    encoder = sentence_encoder(counting_model(), batch_size=1)
+    chunks = assistant.index_knowledge_base(spark, empty_dir, folder=str(tmp_path), encoder=encoder)
+    assert tuples(chunks, "source", "embedding") == [(name, [length, 1]) for name in names for length in (300, 400)]
 
 
 def test_the_life_of_an_index_over_a_folder(spark, awkward_dir, tmp_path):
@@ -104,7 +123,7 @@ def test_the_life_of_an_index_over_a_folder(spark, awkward_dir, tmp_path):
     (folder / "blank.md").write_text("")
     index = ChunkIndex(spark, f"{tmp_path}/index", word_encoder(spark, awkward_dir))
 
-    first = [("my notes.v1__chunk_000", "alpha\r\nbéta", [1.0, 2.0, 1.0])]
+    first = [("my notes.v1__chunk_000", "alpha\nbéta", [1.0, 2.0, 1.0])]
     assert tuples(index.ensure_built(str(folder)), "id", "text", "embedding") == first
     index.ensure_built(documents(spark, newer="gamma"))
     index.rebuild(str(empty))
@@ -153,15 +172,15 @@ def cosines(questions, vectors):
     return questions @ vectors.T / np.outer(np.linalg.norm(questions, axis=1), np.linalg.norm(vectors, axis=1))
 
 
-@pytest.mark.parametrize(("size", "n_cells"), [(600, 1), (600, 20), (3, 2)])
-def test_exact_search_in_small_tiles_equals_brute_force(spark, size, n_cells):
+@pytest.mark.parametrize(("size", "k"), [(600, 4), (600, 70), (3, 4), (1, 4)])
+def test_exact_search_in_small_tiles_equals_brute_force(spark, size, k):
     chance = np.random.default_rng(1)
     vectors, questions = clustered(chance, size), np.vstack([clustered(chance, 60), chance.integers(1, 9, (20, 16))])
     vectors[::3], questions[::3] = vectors[0], vectors[0]
     asked, stored = vector_tables(spark, questions, vectors)
 
-    hits = exact_neighbours(asked, index_vectors(stored, size, n_cells, k=4), k=4, tile_side=32)
-    best = np.argsort(-cosines(questions, vectors).round(9), axis=1, kind="stable")[:, :4]
+    hits = nearest_neighbours(asked, index_vectors(stored), k, tile_side=16)
+    best = np.argsort(-cosines(questions, vectors).round(9), axis=1, kind="stable")[:, :k]
     expected = [(question, rank + 1, f"{number:04}") for (question, rank), number in np.ndenumerate(best)]
     assert tuples(hits, "question_id", "hit_rank", "id") == expected
 
@@ -169,24 +188,35 @@ def test_exact_search_in_small_tiles_equals_brute_force(spark, size, n_cells):
 def test_a_stored_structure_serves_later_batches_from_few_cells(spark, tmp_path):
     chance = np.random.default_rng(2)
     vectors, later = clustered(chance, 2000), clustered(chance, 200)
-    typical, stored = vector_tables(spark, clustered(chance, 200), vectors)
-    ApproximateIndex(spark, str(tmp_path)).build(stored, typical)
+    asked, stored = vector_tables(spark, later, vectors)
+    stored_vector_index(stored, "first", str(tmp_path))
 
-    reopened = ApproximateIndex(spark, str(tmp_path))
-    hits = tuples(reopened.search(vector_tables(spark, later, vectors)[0]), "question_id", "cosine")
+    reopened = stored_vector_index(stored.limit(0), "first", str(tmp_path))
+    hits = tuples(nearest_neighbours(asked, reopened, 4, APPROXIMATE), "question_id", "cosine")
     fourth = np.sort(cosines(later, vectors), axis=1)[:, -4]
     assert len(hits) == 800
     assert np.mean([cosine >= fourth[question] - 1e-6 for question, cosine in hits]) >= 0.9
-    index, margin, _ = reopened.load()
-    assert index.cells.near(later / np.linalg.norm(later, axis=1, keepdims=True), margin, 4).mean() < 0.25
+    units = later / np.linalg.norm(later, axis=1, keepdims=True)
+    assert reopened.cells.that_may_reach(units, fourth, APPROXIMATE).mean() < 0.25
+
+
+def test_the_structure_is_built_again_only_when_the_index_has_changed(spark, awkward_dir, tmp_path):
+    assistant.search_chunks_approx(spark, awkward_dir, str(tmp_path))
+    files = data_files(tmp_path)
+    first_two = [row for row in specified(awkward_dir, "search_chunks") if row["hit_rank"] <= 2]
+    assert_same_rows(assistant.search_chunks(spark, awkward_dir, str(tmp_path), k=2), first_two)
+    assert data_files(tmp_path) == files
+
+    ChunkIndex(spark, str(tmp_path), word_encoder(spark, awkward_dir)).refresh(documents(spark, only="gamma"))
+    hits = assistant.search_chunks_approx(spark, awkward_dir, str(tmp_path))
+    assert set(tuples(hits, "hit_rank", "chunk_id")) == {(1, "only__chunk_000")}
 
 
-def test_a_passage_with_many_copies_takes_four_places(spark, tmp_path):
+def test_a_passage_with_many_copies_is_one_member_and_takes_four_places(spark):
     asked, stored = vector_tables(spark, np.array([[1.0, 2.0]]), np.ones((900, 2)))
-    index = ApproximateIndex(spark, str(tmp_path))
-    index.build(stored, asked)
-    first_four = [("0000",), ("0001",), ("0002",), ("0003",)]
-    assert tuples(index.search(asked), "id") == tuples(index.load()[0].members, "id") == first_four
+    index = index_vectors(stored)
+    assert (index.members.count(), index.copies.count()) == (1, 899)
+    assert tuples(nearest_neighbours(asked, index, 4), "id") == [("0000",), ("0001",), ("0002",), ("0003",)]
 
 
 def test_approximate_hits_are_mostly_the_exact_ones(spark, data_dir):
