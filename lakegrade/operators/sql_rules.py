@@ -2,64 +2,59 @@
 
 A rule's text is a Spark SQL query that returns the number of failing rows. It may use four placeholders: `{table}`
 (one entity's silver rows of the rule's domain), `{customer_table}` (the same entity's customers),
-`'{expected_country}'` (its country) and `{today}`.
+`'{expected_country}'` (its country) and `{today}`. It can read nothing else: no file, other table or table function.
 
-Each rule runs in the cheapest of three ways that is valid for it, and only one number per rule and entity comes back:
+Each rule runs in the cheapest of three ways that is valid for it:
 
 1. The two usual forms become built-in checks. Counts of rows that meet a condition share one scan of their table, and
-   a count of rows for which no customer exists is a foreign-key check, which a hot customer cannot skew.
+   a count of rows for which no customer exists is a foreign-key check, which a hot customer cannot skew. If a condition
+   raises an error, the rules are halved until it stands alone, so the others still share their scans.
 2. Another query over `{table}` alone becomes a lateral subquery, which Spark turns into one grouping by entity.
-3. What is left, and whatever went wrong before, runs once per entity on that entity's rows.
+3. What is left, and whatever went wrong before, is asked of each entity's rows, many entities to a job.
 """
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime
-from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from lakegrade.concurrency import SPARK_ERRORS, concurrently, reason, together
+from lakegrade.concurrency import SPARK_ERRORS, concurrently, isolating_failures, reason, together
 from lakegrade.domains import CUSTOMER, DELIVERED_BY, Domain
 from lakegrade.functions.dates import in_utc, utc_clock
-from lakegrade.operators.checks import Broken, Check, ForeignKey, RowCheck, TableCheck, count_failures
-from lakegrade.operators.frames import fetch_small, literal_table
-from lakegrade.operators.read_only_sql import RefusedQuery, checked_query, escaped, temporary_views, with_tables
+from lakegrade.operators.checks import Broken, Check, ForeignKey, RowCheck, count_failures
+from lakegrade.operators.frames import fetch_small, literal_table, stack
+from lakegrade.operators.read_only_sql import (
+    InvalidQuery,
+    RefusedQuery,
+    checked_query,
+    escaped,
+    temporary_views,
+    with_tables,
+    without_closing_semicolon,
+)
 from lakegrade.operators.rules import LOCAL_LEVEL, Rule, grade, with_expected_country
+from lakegrade.workspace import checkpointed
+
+ENTITIES_PER_JOB = 32
 
-_PLAIN_COUNT = re.compile(r"\s*select\s+count\(\s*[*1]\s*\)\s+from\s+\{table\}\s+where\b(.*?)[;\s]*", re.I | re.S)
+_PLAIN_COUNT = re.compile(r"\s*select\s+count\(\s*[*1]\s*\)\s+from\s+\{table\}\s+where\b(.*)", re.I | re.S)
 _ORPHAN_COUNT = re.compile(
     r"""\s* select \s+ count\(\s*[*1]\s*\) \s+ from \s+ \{table\} \s+ (?:as\s+)? (?P<child>\w+)
     \s+ where \s+ not \s+ exists \s* \(
     \s* select \s+ [*1] \s+ from \s+ \{customer_table\} \s+ (?:as\s+)? (?P<parent>\w+)
-    \s+ where \s+ (?P<left>\w+)\.customer_id \s* = \s* (?P<right>\w+)\.customer_id \s* \) [;\s]*""",
+    \s+ where \s+ (?P<left>\w+)\.customer_id \s* = \s* (?P<right>\w+)\.customer_id \s* \)""",
     re.VERBOSE,
 )
 _ENTITY_BOUND = re.compile(r"\{(table|customer_table|expected_country)\}")
 _PLACEHOLDER = re.compile(r"\{(table|customer_table|expected_country|today)\}")
-
-MAX_RESULTS = 1_000_000
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass
-class _Result:
-    entity: str
-    check_name: str
-    rows_total: int
-    rows_failed: int | None
-    error: str | None
-
-    @property
-    def is_open(self) -> bool:
-        return self.rows_failed is None and self.error is None
+_TABLE_NAMES = {"table": "rule_table", "customer_table": "rule_customer_table"}
+_COUNTS = "entity string, check_name string, rows_total bigint, rows_failed bigint, error string"
 
 
 def run_sql_rules(
@@ -68,77 +63,122 @@ def run_sql_rules(
     """Grade each rule for every entity with rows in its domain; a local rule only for its own entity.
 
     A rule whose SQL is missing, invalid, not read-only, fails, or returns anything but one count is graded ERROR, with
-    the reason in the column `error` and in the application's log. The other rules still run.
+    the reason in the column `error`. The other rules still run. Silver is best passed as stored by entity.
     """
-    spark, today = entities.sparkSession, in_utc(as_of).date()
-    countries = dict(fetch_small(entities.select("entity", "country"), "entities"))
-    listed = literal_table(spark, countries.items(), "entity string, country string")
+    spark = entities.sparkSession
     tables = {domain.name: _on_utc_clock(rows) for domain, rows in silver.items()}
-    by_name = {rule.check_name: rule for rule in rules}
-
-    def scan(domain: str) -> list[_Result]:
-        own_rules = [rule for rule in rules if rule.domain == domain]
-        checks = {rule.check_name: _as_check(spark, rule, today, silver.get(CUSTOMER)) for rule in own_rules}
-        return _scan_together(with_expected_country(tables[domain], listed), own_rules, checks) if checks else []
-
-    results = [result for scanned in concurrently(spark, scan, tables) for result in scanned]
-
     with temporary_views(spark, tables) as views:
-
-        def settle_alone(result: _Result) -> None:
-            country = countries.get(result.entity, "")
-            query = _entity_query(by_name[result.check_name], views, result.entity, country, today)
-            try:
-                result.rows_failed = _single_count(spark.sql(query).take(2))
-                result.error = "the query did not return a single non-negative integer" if result.is_open else None
-            except SPARK_ERRORS as error:
-                result.error = reason(error)
-
-        actions = []
-        for rule in rules:
-            waiting = [result for result in results if result.check_name == rule.check_name and result.is_open]
-            if len(waiting) > 1 and _ENTITY_BOUND.findall(rule.sql_text) == ["table"]:
-                actions.append(partial(_settle_laterally, spark, rule, waiting, views[rule.domain], today))
-            else:
-                actions += [partial(settle_alone, result) for result in waiting]
-        together(spark, *actions)
-        concurrently(spark, settle_alone, [result for result in results if result.is_open])
-
-    for check_name, error in sorted({(each.check_name, each.error) for each in results if each.error}):
-        logger.warning("rule %s could not run: %s", check_name, error)
-    schema = "entity string, check_name string, rows_total bigint, rows_failed bigint, error string"
-    return grade(literal_table(spark, [astuple(result) for result in results], schema), rules)
-
-
-def _scan_together(rows: DataFrame, rules: Sequence[Rule], checks: Mapping[str, Check]) -> list[_Result]:
-    """One result per rule and entity. Those that the shared scan cannot give are left without count or error."""
-    local = {rule.check_name: rule.entity for rule in rules if rule.check_level == LOCAL_LEVEL}
-    if len(local) == len(rules):
-        rows = rows.where(F.col(DELIVERED_BY).isin(list(set(local.values()))))
-    try:
-        counts = fetch_small(count_failures(rows, checks), "results", MAX_RESULTS)
-    except SPARK_ERRORS:
-        # Some condition failed on some row. Running each alone tells which, and for which entity.
-        apart = {name: check if isinstance(check, Broken) else _left_open() for name, check in checks.items()}
-        counts = fetch_small(count_failures(rows, apart), "results", MAX_RESULTS)
-    return [_Result(*row) for row in counts if local.get(row.check_name, row.entity) == row.entity]
-
-
-def _as_check(spark: SparkSession, rule: Rule, today: date, customers: DataFrame | None) -> Check:
-    try:
-        checked_query(spark, _filled(rule.sql_text or "", "", today))
-    except RefusedQuery as refusal:
-        return Broken(str(refusal))
-    if customers is not None and _counts_orphans(rule.sql_text):
+        queries = RuleQueries(spark, views, in_utc(as_of).date())
+
+        def count(domain: str) -> list[DataFrame]:
+            own = [rule for rule in rules if rule.domain == domain]
+            rows = with_expected_country(tables[domain], entities)
+            return _count_domain(queries, rows, own, silver.get(CUSTOMER))
+
+        counts = [part for parts in concurrently(spark, count, tables) for part in parts]
+    return grade(stack([literal_table(spark, [], _COUNTS), *counts]), rules)
+
+
+def sql_faults(silver: Mapping[Domain, DataFrame], rules: Sequence[Rule], as_of: datetime) -> list[str | None]:
+    """Why each rule's SQL is invalid, or None if it is valid. Only the tables' schemas decide; nothing is run."""
+    spark = next(iter(silver.values())).sparkSession
+    with temporary_views(spark, {domain.name: _on_utc_clock(rows) for domain, rows in silver.items()}) as views:
+        return concurrently(spark, RuleQueries(spark, views, in_utc(as_of).date()).fault, rules)
+
+
+@dataclass(frozen=True)
+class RuleQueries:
+    """Turns rules into queries over the `views` of the silver tables, by domain."""
+
+    spark: SparkSession
+    views: Mapping[str, str]
+    today: date
+
+    def fault(self, rule: Rule) -> str | None:
+        """Why a rule is not one read-only query with one numeric column over its own two tables, or None."""
+        try:
+            if rule.domain not in self.views:
+                raise InvalidQuery(f"there is no domain {rule.domain}")
+            checked_query(self.spark, self.filled(rule.sql_text or ""), _TABLE_NAMES.values())
+            columns = self.for_entity(rule, "", "").schema
+        except (RefusedQuery, *SPARK_ERRORS) as error:
+            return reason(error)
+        is_number = len(columns) == 1 and isinstance(columns[0].dataType, NumericType)
+        return None if is_number else "the query does not have one numeric column"
+
+    def for_entity(self, rule: Rule, entity: str, country: str) -> DataFrame:
+        """A checked rule's query over the rows of one entity."""
+        own_rows = {
+            name: f"SELECT * FROM {self.views[domain]} WHERE {DELIVERED_BY} = '{escaped(entity)}'"
+            for name, domain in zip(_TABLE_NAMES.values(), (rule.domain, CUSTOMER.name))
+            if domain in self.views
+        }
+        return self.spark.sql(with_tables(self.filled(rule.sql_text, country), own_rows))
+
+    def for_all_entities(self, rule: Rule) -> DataFrame:
+        """The rows of a checked rule's query for every entity, after the entity's name."""
+        view = self.views[rule.domain]
+        own_rows = f"(SELECT * FROM {view} WHERE {DELIVERED_BY} = _judged._name)"
+        query = self.filled(rule.sql_text.replace("{table}", own_rows))
+        names = f"SELECT DISTINCT {DELIVERED_BY} AS _name FROM {view}"
+        return self.spark.sql(f"SELECT * FROM ({names}) _judged, LATERAL ({query}\n)")
+
+    def filled(self, text: str, country: str = "") -> str:
+        """A text with its placeholders replaced."""
+        values = _TABLE_NAMES | {"expected_country": escaped(country), "today": f"DATE '{self.today.isoformat()}'"}
+        return _PLACEHOLDER.sub(lambda found: values[found[1]], without_closing_semicolon(text))
+
+
+def _count_domain(
+    queries: RuleQueries, rows: DataFrame, rules: Sequence[Rule], customers: DataFrame | None
+) -> list[DataFrame]:
+    spark = queries.spark
+    checks = dict(zip(rules, concurrently(spark, lambda rule: _as_check(queries, rule, customers), rules)))
+
+    def scan(some: Sequence[Rule]) -> DataFrame:
+        counts = count_failures(_concerned(rows, some), {rule.check_name: checks[rule] for rule in some})
+        for rule in some:
+            if rule.check_level == LOCAL_LEVEL:
+                counts = counts.where((F.col("check_name") != rule.check_name) | (F.col("entity") == rule.entity))
+        return checkpointed(counts)
+
+    def shared() -> list[DataFrame]:
+        counts, raising = isolating_failures([rule for rule in rules if checks[rule]], scan)
+        return counts + [_count_by_entity(queries, rule, _totals(_concerned(rows, [rule]))) for rule in raising]
+
+    def alone(rule: Rule) -> DataFrame:
+        totals = _totals(_concerned(rows, [rule]))
+        at_once = rule.check_level != LOCAL_LEVEL and _ENTITY_BOUND.findall(rule.sql_text) == ["table"]
+        counts = _count_laterally(queries, rule, totals) if at_once else None
+        return _count_by_entity(queries, rule, totals) if counts is None else counts
+
+    others = [rule for rule in rules if not checks[rule]]
+    return [part for parts in together(spark, shared, lambda: concurrently(spark, alone, others)) for part in parts]
+
+
+def _concerned(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    only_local = all(rule.check_level == LOCAL_LEVEL for rule in rules)
+    return rows.where(F.col(DELIVERED_BY).isin([rule.entity for rule in rules])) if only_local else rows
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(DELIVERED_BY, "_expected_country").count().toDF("entity", "country", "rows_total")
+
+
+def _as_check(queries: RuleQueries, rule: Rule, customers: DataFrame | None) -> Check | None:
+    if fault := queries.fault(rule):
+        return Broken(fault)
+    text = without_closing_semicolon(rule.sql_text)
+    if customers is not None and _counts_orphans(text):
         return ForeignKey("customer_id", customers)
-    plain = _PLAIN_COUNT.fullmatch(rule.sql_text.replace("'{expected_country}'", " _expected_country "))
+    plain = _PLAIN_COUNT.fullmatch(text.replace("'{expected_country}'", " _expected_country "))
     if plain is None or _ENTITY_BOUND.search(plain[1]) or "select" in plain[1].lower():
-        return _left_open()
-    condition = f"({_filled(plain[1], '', today)}\n)"
+        return None
+    condition = f"({queries.filled(plain[1])}\n)"
     try:
-        checked_query(spark, f"SELECT {condition}")
+        checked_query(queries.spark, f"SELECT {condition}", ())
     except RefusedQuery:
-        return _left_open()
+        return None
     if rule.check_level == LOCAL_LEVEL:
         return RowCheck(F.when(F.col(DELIVERED_BY) == rule.entity, F.expr(condition)))
     return RowCheck(F.expr(condition))
@@ -152,49 +192,38 @@ def _counts_orphans(text: str) -> bool:
     return child != parent and set(compared) == {child, parent}
 
 
-def _left_open() -> Check:
-    return TableCheck(F.lit(None))
-
-
-def _settle_laterally(spark: SparkSession, rule: Rule, results: Sequence[_Result], view: str, today: date) -> None:
-    """Run the rule for all the entities at once. Results stay open unless that gives one row for each."""
-    entities = ", ".join(f"('{escaped(result.entity)}')" for result in results)
-    own_rows = f"(SELECT * FROM {view} WHERE {DELIVERED_BY} = _judged._name)"
-    query = _filled(rule.sql_text.replace("{table}", own_rows), "", today)
+def _count_laterally(queries: RuleQueries, rule: Rule, totals: DataFrame) -> DataFrame | None:
+    """The rule's counts for all the entities at once, unless that goes wrong for any of them."""
     try:
-        rows = spark.sql(f"SELECT * FROM VALUES {entities} _judged(_name), LATERAL ({query}\n)").take(len(results) + 1)
+        counts = _as_counts(rule, queries.for_all_entities(rule), totals)
     except SPARK_ERRORS:
-        return
-    by_entity = {row[0]: row[1:] for row in rows}
-    if len(rows) == len(by_entity) == len(results):
-        for result in results:
-            result.rows_failed = _single_count([by_entity[result.entity]])
-
-
-def _entity_query(rule: Rule, views: Mapping[str, str], entity: str, country: str, today: date) -> str:
-    sources = {"rule_table": rule.domain, "rule_customer_table": CUSTOMER.name}
-    query = _filled(rule.sql_text, country, today)
-    own_rows = {
-        name: f"SELECT * FROM {views[domain]} WHERE {DELIVERED_BY} = '{escaped(entity)}'"
-        for name, domain in sources.items()
-        if domain in views and (name == "rule_table" or name in query)
-    }
-    return with_tables(query, own_rows)
-
-
-def _filled(text: str, country: str, today: date) -> str:
-    values = {
-        "table": "rule_table",
-        "customer_table": "rule_customer_table",
-        "expected_country": escaped(country),
-        "today": f"DATE '{today.isoformat()}'",
-    }
-    return _PLACEHOLDER.sub(lambda found: values[found[1]], text).rstrip("; \t\r\n")
-
-
-def _single_count(rows: Sequence[tuple]) -> int | None:
-    value = rows[0][0] if len(rows) == 1 and len(rows[0]) == 1 else None
-    return int(value) if type(value) in (int, float, Decimal) and 0 <= value < 2**63 and value == int(value) else None
+        return None
+    return counts if counts.where("error IS NOT NULL").isEmpty() else None
+
+
+def _count_by_entity(queries: RuleQueries, rule: Rule, totals: DataFrame) -> DataFrame:
+    def run(some: Sequence[tuple]) -> DataFrame:
+        parts = [queries.for_entity(rule, name, country).select(F.lit(name), "*") for name, country, _ in some]
+        returned = stack(part.toDF("entity", "value") for part in parts)
+        return _as_counts(rule, returned, literal_table(queries.spark, some, totals.schema))
+
+    entities, counts, errors = fetch_small(totals, "entities"), [], []
+    for first in range(0, len(entities), ENTITIES_PER_JOB):
+        done, failures = isolating_failures(entities[first : first + ENTITIES_PER_JOB], run)
+        counts += done
+        errors += [(row.entity, rule.check_name, row.rows_total, None, reason(why)) for row, why in failures.items()]
+    return stack([*counts, literal_table(queries.spark, errors, _COUNTS)])
+
+
+def _as_counts(rule: Rule, returned: DataFrame, totals: DataFrame) -> DataFrame:
+    """Store each entity's count, given all the rows that the rule returned for it."""
+    value = F.max("value")
+    count = F.when((F.count("*") == 1) & (value >= 0) & (value == value.try_cast("long")), value.try_cast("long"))
+    counts = returned.toDF("entity", "value").groupBy("entity").agg(count.alias("rows_failed"))
+    error = F.when(F.isnull("rows_failed"), "the query did not return a single non-negative integer").alias("error")
+    name = F.lit(rule.check_name).alias("check_name")
+    everyone = totals.join(counts, "entity", "left")
+    return checkpointed(everyone.select("entity", name, "rows_total", "rows_failed", error))
 
 
 def _on_utc_clock(rows: DataFrame) -> DataFrame:

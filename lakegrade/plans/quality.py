@@ -28,11 +28,12 @@ from lakegrade.operators.rules import (
 from lakegrade.operators.sql_rules import run_sql_rules
 from lakegrade.plans.inputs import AS_OF, RUN_ID, all_silver, rules_of, silver_of
 from lakegrade.plans.medallion import Lake
-from lakegrade.plans.stages import build_silver, check_silver
+from lakegrade.plans.stages import build_silver, check_silver, publish_log
 from lakegrade.sources.parquet import read_parquet, store, write_partitions
 from lakegrade.sources.quality_log import LogHistory
 from lakegrade.sources.tables import read_bronze, read_table
-from lakegrade.workspace import checkpointed, new_folder, table_folder
+from lakegrade.sources.warehouse import Warehouse
+from lakegrade.workspace import Scratch, checkpointed, new_folder, table_folder
 
 # The shares of failing rows above which the two key checks fail. Any failure at all is a warning.
 MAX_SURPLUS_SHARE = 0.001
@@ -40,14 +41,24 @@ MAX_ORPHAN_SHARE = 0.01
 
 
 def quality_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, run_id: str = RUN_ID
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    run_id: str = RUN_ID,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Store silver, run all group-wide rules on it, replace the log with that run and export the CSV report."""
+    """Store silver, run all group-wide rules on it, replace the log with that run and export the CSV report.
+
+    The run is then published to the log of a `warehouse`, if one is given. A failure there is logged and loses nothing.
+    """
     lake = Lake(output or new_folder(spark, "lake"))
-    bronze = {domain: read_bronze(spark, data_dir, domain, spread=True) for domain in DOMAINS}
-    silver = build_silver(spark, bronze, lake.silver, as_of)
+    silver = _stored_silver(spark, data_dir, lake.silver, as_of)
     rules, entities = rules_of(spark, data_dir), read_table(spark, data_dir, "entities")
-    return check_silver(silver, rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id)
+    log = check_silver(silver, rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id)
+    if warehouse:
+        publish_log(warehouse, log)
+    return log
 
 
 def quality_customer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -110,17 +121,23 @@ def entity_local_rules(
 
 
 def rule_sql_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Where a rule's documented SQL and the check that runs under its name count different numbers of rows."""
-    silver, entities = all_silver(spark, data_dir, as_of, spread=False), read_table(spark, data_dir, "entities")
-    rules = [rule for rule in rules_of(spark, data_dir) if has_standard_check(rule, as_of)]
-    keys = ["entity", "domain", "check_name", "rows_total"]
+    """Where a rule's documented SQL and the check that runs under its name count different numbers of rows.
 
-    def verdicts(results: DataFrame, source: str) -> DataFrame:
-        return results.selectExpr(*keys, f"rows_failed AS failed_by_{source}", f"status AS status_by_{source}")
-
-    by_check = verdicts(run_suite(silver, rules, entities, as_of, RUN_ID), "check")
-    by_sql = verdicts(run_sql_rules(silver, rules, entities, as_of), "sql")
-    return by_check.join(by_sql, keys).where(F.col("failed_by_check") != F.col("failed_by_sql"))
+    The `finding` is 'different_count', or 'broken_sql' with its `error` and no count. Rules without SQL cannot drift.
+    """
+    rules = [rule for rule in rules_of(spark, data_dir) if has_standard_check(rule, as_of)]
+    rules = [rule for rule in rules if (rule.sql_text or "").strip()]
+    keys, entities = ["entity", "domain", "check_name", "rows_total"], read_table(spark, data_dir, "entities")
+    with Scratch(spark, "silver") as scratch:
+        silver = _stored_silver(spark, data_dir, scratch.new_path(), as_of)
+        by_check = run_suite(silver, rules, entities, as_of, RUN_ID).selectExpr(
+            *keys, "rows_failed AS failed_by_check", "status AS status_by_check"
+        )
+        by_sql = run_sql_rules(silver, rules, entities, as_of).selectExpr(
+            *keys, "nullif(rows_failed, -1) AS failed_by_sql", "status AS status_by_sql", "error"
+        )
+        differing = checkpointed(by_check.join(by_sql, keys).where("failed_by_check IS DISTINCT FROM failed_by_sql"))
+    return differing.withColumn("finding", F.when(F.isnull("error"), "different_count").otherwise("broken_sql"))
 
 
 def check_unique_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +214,11 @@ def failed_rows_quarantine(
     return stack(concurrently(spark, sort_out, DOMAINS))
 
 
+def _stored_silver(spark: SparkSession, data_dir: str, silver_dir: str, as_of: datetime) -> dict[Domain, DataFrame]:
+    bronze = {domain: read_bronze(spark, data_dir, domain, spread=True) for domain in DOMAINS}
+    return build_silver(spark, bronze, silver_dir, as_of)
+
+
 def _checkable(spark: SparkSession, data_dir: str, domain: Domain, as_of: datetime) -> DataFrame:
     silver = silver_of(spark, data_dir, domain, as_of)
     return with_expected_country(silver, read_table(spark, data_dir, "entities")) if domain == CUSTOMER else silver
@@ -209,8 +231,9 @@ def _standard_grades(spark: SparkSession, data_dir: str, domain: Domain, as_of:
 
 def _sql_grades(spark: SparkSession, data_dir: str, levels: Sequence[str], path: str, as_of: datetime) -> DataFrame:
     rules = [rule for rule in rules_of(spark, data_dir) if rule.check_level in levels]
-    silver, entities = all_silver(spark, data_dir, as_of, spread=False), read_table(spark, data_dir, "entities")
-    graded = run_sql_rules(silver, rules, entities, as_of)
+    with Scratch(spark, "silver") as scratch:
+        silver = _stored_silver(spark, data_dir, scratch.new_path(), as_of)
+        graded = run_sql_rules(silver, rules, read_table(spark, data_dir, "entities"), as_of)
     results = graded.select("entity", "domain", "check_name", "check_category", *GRADE_COLUMNS, "error")
     return store(results.coalesce(1), path).drop("error")
 
