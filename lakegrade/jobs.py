@@ -7,12 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lakegrade.plans import assistant, customers, drills, gold, ingestion, medallion, profiles, quality, reporting
+from lakegrade.plans import (
+    assistant,
+    catalogs,
+    customers,
+    drills,
+    gold,
+    ingestion,
+    medallion,
+    profiles,
+    quality,
+    reporting,
+)
 from lakegrade.streaming import replays
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (medallion, ingestion, quality, gold, reporting, profiles, customers, drills, assistant, replays)
+_MODULES = (medallion, ingestion, quality, gold, reporting, catalogs, profiles, customers, drills, assistant, replays)
 
 
 def _is_job(name: str, member: object, module: str) -> bool:

@@ -1,17 +1,23 @@
 """Rules that bring their own SQL. The hostile statements are made up for the tests."""
 
+import re
+from unittest.mock import Mock
+
 import duckdb
 import pytest
 
 from lakegrade import specifications
 from lakegrade.domains import CLAIMS, CUSTOMER, DOMAINS
+from lakegrade.operators import sql_rules
 from lakegrade.operators.frames import literal_table
-from lakegrade.operators.read_only_sql import RefusedQuery, checked_query
+from lakegrade.operators.read_only_sql import RefusedQuery, checked_query, temporary_views
 from lakegrade.operators.rules import Rule
-from lakegrade.operators.sql_rules import run_sql_rules
-from lakegrade.plans import quality
+from lakegrade.operators.sql_rules import RuleQueries, run_sql_rules
+from lakegrade.plans import catalogs, quality
 from lakegrade.plans.inputs import AS_OF, rules_of
-from tests.support import cleansed, run_sql, specified, tuples
+from lakegrade.sources.parquet import store_by_entity
+from lakegrade.sources.settings import load_rules
+from tests.support import cleansed, data_folder, log_of, plan_of, records, run_sql, specified, tuples, utc
 
 SOUTH = "so'uth \\"
 ERROR = (-1, -1)
@@ -21,6 +27,10 @@ WITHOUT_CUSTOMER = "SELECT COUNT(*) FROM {table} p WHERE NOT EXISTS (SELECT 1 FR
 TEXTS = {
     "select count(1) from {table} where claim_id = '1' ;": (2, 0),
     "SELECT COUNT(*) FROM {table} WHERE claim_id = '1' -- note": (2, 0),
+    "SELECT COUNT(*) FROM {table} WHERE claim_id = '1'; -- it's a note": (2, 0),
+    "SELECT length('; -- b'); /* note */ ;": (6, 6),
+    "SELECT count(*) FROM bystander": ERROR,
+    "SELECT count(*) FROM range(1000000000000)": ERROR,
     "SELECT COUNT(*) FROM {table} WHERE description = '{expected_country}'": (1, 1),
     "SELECT COUNT(*) FROM {table} WHERE '<' || description = '<{expected_country}'": (1, 1),
     "SELECT COUNT(*) FROM {table} WHERE CAST(_ingested_at AS DATE) = {today}": (1, 0),
@@ -136,5 +146,75 @@ def test_drift_lists_exactly_the_disagreements(spark, data_dir):
     by_sql = {row[:2]: row[2] for row in tuples(quality.declared_sql_rules(spark, data_dir), *columns)}
     by_check = [tuple(map(row.get, columns)) for row in specified(data_dir, "quality_run") if row["status"] != "ERROR"]
     expected = sorted((*row, by_sql[row[:2]]) for row in by_check if row[2] != by_sql[row[:2]])
-    drift = quality.rule_sql_drift(spark, data_dir)
+    drift = quality.rule_sql_drift(spark, data_dir).where("finding = 'different_count'")
     assert tuples(drift, "entity", "check_name", "failed_by_check", "failed_by_sql") == expected != []
+
+
+def test_the_standard_pack_does_not_drift_and_broken_sql_is_told_apart(spark, awkward_dir, tmp_path):
+    rules = {rule["check_name"]: rule for rule in records(load_rules(spark))}
+    rules["claims_amount_positive"]["sql_text"] = None
+    rules["claims_amount_extreme"]["sql_text"] = "SELECT count(* FROM {table}"
+    drift = quality.rule_sql_drift(spark, data_folder(spark, tmp_path, like=awkward_dir, quality_rules=rules.values()))
+    findings = set(tuples(drift, "check_name", "finding", "failed_by_sql"))
+    assert findings == {("claims_amount_extreme", "broken_sql", None)}
+
+
+def test_a_local_rule_cannot_read_a_file(spark, sample_dir):
+    text = f"SELECT count(*) FROM parquet.`{sample_dir}/bronze_claims.parquet`"
+    rules = [Rule("peek", "claims", "entity_local", "north", sql_text=text)]
+    entities = literal_table(spark, [], "entity string, country string")
+    [row] = records(run_sql_rules({CLAIMS: cleansed(spark, CLAIMS, [{}])}, rules, entities, AS_OF))
+    assert row["status"] == "ERROR" and "may be read" in row["error"]
+
+
+def test_a_raising_rule_alone_leaves_the_shared_scan(spark, monkeypatch):
+    apart = Mock(wraps=sql_rules._count_by_entity)
+    monkeypatch.setattr(sql_rules, "_count_by_entity", apart)
+    conditions = ["int(claim_id) > 0", *[f"row_id > {number}" for number in range(5)]]
+    rules = [Rule(each, "claims", sql_text=f"SELECT count(*) FROM {{table}} WHERE {each}") for each in conditions]
+    entities = literal_table(spark, [], "entity string, country string")
+    results = run_sql_rules({CLAIMS: cleansed(spark, CLAIMS, [{"claim_id": "x"}])}, rules, entities, AS_OF)
+    assert [failed for _, failed in tuples(results, "check_name", "rows_failed")] == [-1, 1, 0, 0, 0, 0]
+    assert [call.args[1] for call in apart.call_args_list] == rules[:1]
+
+
+def test_a_query_for_one_entity_reads_only_its_folder(spark, tmp_path):
+    stored = store_by_entity(cleansed(spark, CLAIMS, [{}, {"source_entity": "south"}]), str(tmp_path))
+    with temporary_views(spark, {"claims": stored}) as views:
+        rule = Rule("any", "claims", sql_text="SELECT max(row_id) FROM {table}")
+        plan = plan_of(RuleQueries(spark, views, AS_OF.date()).for_entity(rule, "north", ""))
+    assert re.search(r"PartitionFilters: \[[^\]]*= north", plan)
+
+
+def test_the_register_of_rules(spark, tmp_path):
+    texts = {
+        "sound": "SELECT max(int(claim_id)) FROM {table} WHERE status <> '{expected_country}'; -- fails only on rows",
+        "blank": " \n",
+        "no_column": "SELECT count(broker) FROM {table}",
+        "other_table": "SELECT count(*) FROM claims",
+        "text": "SELECT max(status) FROM {table}",
+        "two_columns": "SELECT 1, 2",
+        "writes": "DELETE FROM {table}",
+    }
+    rules = [{"check_name": name, "domain": "claims", "sql_text": text} for name, text in texts.items()]
+    rules.append({"check_name": "stray", "domain": "brokers", "sql_text": "SELECT 0", "fail_threshold": 0.5})
+    log = [
+        *[{"check_name": "sound", "status": "FAIL"}] * 2,
+        {"check_name": "sound", "status": "ERROR", "run_id": "r2", "executed_at": utc(2024, 1, 9)},
+        {"check_name": "gone"},
+    ]
+    folder = data_folder(spark, tmp_path, quality_rules=rules, quality_log=records(log_of(spark, log)))
+    register = catalogs.rule_catalog(spark, folder, f"{tmp_path}/out")
+    rows = {row[0]: row[1:] for row in tuples(register.drop("check_level"))}
+
+    assert rows.pop("sound") == ("active", "claims", "Unknown", 0, 0.05, "valid", 2, 2, 1, utc(2024, 1, 9))
+    assert rows.pop("gone") == ("retired", *[None] * 5, 1, 0, 0, utc(2024, 1, 1))
+    assert rows.pop("blank")[5] == "absent"
+    assert rows["stray"] == ("unused", "brokers", "Unknown", 0, 0.5, "invalid", 0, 0, 0, None)
+    explained = spark.read.parquet(f"{tmp_path}/out/rule_catalog").where("sql_fault IS NOT NULL")
+    assert tuples(explained, "check_name", "sql_state") == [(name, "invalid") for name in rows]
+
+
+def test_without_rules_of_its_own_the_register_lists_the_valid_standard_pack(spark, tmp_path):
+    log_of(spark, []).write.parquet(f"{tmp_path}/quality_log.parquet")
+    assert tuples(catalogs.rule_catalog(spark, str(tmp_path)), "state", "sql_state") == [("unused", "valid")] * 20
