@@ -141,11 +141,15 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Send each node to a `tile` for every block that it has to meet in some bucket, its own included."""
-    members = blocks.select("node", "component", "block", F.inline("buckets"))
-    present = members.groupBy("bucket", "block").agg(F.bool_or("outsider").alias("outsider"))
-    meetings = present.where("outsider").join(present.select("bucket", F.col("block").alias("other")), "bucket")
-    both_ways = meetings.select("bucket", "block", "other").union(meetings.select("bucket", "other", "block")).distinct()
+    """Send each node to a `tile` for every block that it has to meet in some bucket, its own included.
+
+    The nodes of one anchor in one block travel as a party, so the joins here grow with blocks and not with nodes.
+    """
+    members = blocks.select("anchor", "block", F.inline("buckets"))
+    parties = members.groupBy("bucket", "anchor", "block").agg(F.bool_or("outsider").alias("outsider"))
+    present = parties.groupBy("bucket", F.col("block").alias("other")).agg(F.bool_or("outsider").alias("has_outsider"))
+    meetings = parties.where("outsider").join(present, "bucket")
+    meetings = meetings.union(parties.where(~F.col("outsider")).join(present.where("has_outsider"), "bucket"))
+    sent = blocks.join(meetings.select("anchor", "block", "other").distinct(), ["anchor", "block"])
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    across = (F.col("block") > F.col("other")).alias("across")
-    return members.join(both_ways, ["bucket", "block"]).select("node", tile, "component", across).distinct()
+    return sent.select("node", tile, "component", (F.col("block") > F.col("other")).alias("across"))
