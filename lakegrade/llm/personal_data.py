@@ -31,6 +31,7 @@ OVERLAP = 48
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _WINDOWS_AT_ONCE = 512
+_EXAMPLES_PER_LANE = 16
 _CONTEXT = 40
 _TRAINING_SHAPE = (48, 96)
 # Shapes of numbers that are nobody's data: dates, times, amounts, versions and codes. # is a digit, x a hex digit.
@@ -183,9 +184,11 @@ def _sample_examples(labelled: DataFrame, per_kind: int, seed: int) -> list[Row]
     shifted = F.transform(near, lambda span: F.struct(span["start"] - first, span["end"] - first, span["kind"]))
     excerpt = F.substring("text", (first + 1).cast("int"), (last - first).cast("int"))
     centred = texts.select("*", centres).where(F.col("centre")[0].isNotNull())
-    excerpts = centred.select("kind", excerpt.alias("text"), F.array_sort(shifted).alias("spans")).distinct()
-    sample = first_rows(excerpts, ["kind"], [F.xxhash64(F.lit(seed), "text", "spans")], per_kind)
-    return sorted(sample.select("kind", "text", "spans").collect())
+    excerpts = centred.select("kind", "lot", excerpt.alias("text"), F.array_sort(shifted).alias("spans"))
+    # Drawing a few from each of many lanes leaves no task with more than a few excerpts from each partition.
+    lane = F.pmod(F.xxhash64("lot"), F.lit(max(per_kind // _EXAMPLES_PER_LANE, 1)))
+    sample = first_rows(excerpts.withColumn("lane", lane), ["kind", "lane"], ["lot"], min(per_kind, _EXAMPLES_PER_LANE))
+    return [example for example, _ in groupby(sorted(sample.select("kind", "text", "spans").collect()))]
 
 
 def _training_batches(examples: list[Row], random: Random) -> Iterator[tuple[np.ndarray, np.ndarray]]:
