@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.llm.arrays import owners, ranges
-from lakegrade.llm.broadcasts import share
 from lakegrade.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space, words_of
 from lakegrade.llm.selection import without_ids
 from lakegrade.llm.texts import ids_and_texts, map_texts, or_empty
+from lakegrade.llm.workers import share
 from lakegrade.operators.frames import stack
 from lakegrade.workspace import checkpointed
 

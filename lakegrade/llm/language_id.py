@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegrade.llm.arrays import GOLDEN, mix, owners, tally
-from lakegrade.llm.broadcasts import share
 from lakegrade.llm.reduction import reduce_arrays
 from lakegrade.llm.texts import SPACE, at_every_byte, in_portions, spaced_utf8, text_function
+from lakegrade.llm.workers import share
 from lakegrade.operators.frames import fetch_small, literal_table
 
 UNDETERMINED = "und"

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakegrade.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_starts
-from lakegrade.llm.broadcasts import share
 from lakegrade.llm.reduction import reduce_arrays
 from lakegrade.llm.texts import SPLIT_AT_PUNCTUATION, in_portions, word_hashes
+from lakegrade.llm.workers import share
 
 PASSAGE_WORDS = 32
 TERMS = 2**18

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from lakegrade.llm.arrays import as_binaries, bounds_of, owners, ranges
 from lakegrade.llm.texts import ids_and_texts, map_texts
 from lakegrade.llm.tokenizing import END_ID, ID_TYPE, shared_encoder
+from lakegrade.llm.workers import release_memory
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
@@ -60,6 +61,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed:
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups))
 
     def pack_group(members: pa.Table) -> pa.Table:
+        release_memory()
         members = members.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = first_fit(members["length"].to_pylist(), capacity)
         sequence_ids = np.array(bins) * groups + members["sequence_id"].to_numpy()

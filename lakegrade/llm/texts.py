@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from lakegrade.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges, sums
+from lakegrade.llm.workers import bound_batches, release_memory
 from lakegrade.operators.frames import as_struct
 
 # The work arrays for this much text stay in the processor's cache. A longer text is a portion by itself.
@@ -27,7 +28,8 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """The two columns that every operator reads, with null texts made empty."""
+    """The two columns that every operator reads, with null texts made empty, ready to be sent to Python workers."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
 
 
@@ -48,6 +50,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
     columns = to_arrow_schema(as_struct(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for portion in in_portions(batches):
             yield pa.RecordBatch.from_pydict(work(portion), columns)
 

@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakegrade.llm.arrays import GOLDEN, bounds_of, mix, ranges
-from lakegrade.llm.broadcasts import share
 from lakegrade.llm.texts import SPACE, at_every_byte, utf8
+from lakegrade.llm.workers import release_memory, share
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
@@ -68,6 +68,7 @@ class Encoder:
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
             self._forget()
+            release_memory()
         ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
