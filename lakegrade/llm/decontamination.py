@@ -38,8 +38,9 @@ class LeakRule:
 
     A passage is a candidate if its cosine with a part of an item reaches `min_cosine` in a space of `rank` dimensions,
     and if it holds `min_coverage` of that part's latent vector. The overlap is the share of the item's words that come
-    in order within `stretch` times its length. It has to reach `min_overlap`, or `min_overlap_with_answer` if the answer
-    is near, and to make up `min_common_words` or the whole item. Items under `min_item_words` would match by chance.
+    in order within `stretch` times its length. It has to reach `min_overlap`, or `min_overlap_with_answer` if the
+    answer is near, and to make up `min_common_words` or the whole item. Items under `min_item_words` would match by
+    chance and are not sought.
     """
 
     rank: int = 128
@@ -53,7 +54,11 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), answer: str | None = None, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    answer: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) in it: the ids, `cosine`, `overlap` and `answer_found`.
 
@@ -75,7 +80,7 @@ def find_leaks(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows whose text holds no item of the benchmark, unchanged. Rows are told apart by text, so ids may be null."""
+    """The rows whose text holds no item of the benchmark, unchanged. Their ids may be null or repeat."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias("original"))
     leaks = checkpointed(find_leaks(keyed, benchmark, rule).select("doc_id").distinct())
     return without_ids(keyed.drop("text"), leaks).select("original.*")
@@ -118,7 +123,8 @@ class _ItemIndex:
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
         for cosine, text, start, part in sorted(self._candidates(Passages.sliding(words, bounds)), reverse=True):
             key = (text, int(self.parts.text[part]))
-            if best.get(key, (0,))[0] < 1 and (found := self._check(words[bounds[text] : bounds[text + 1]], start, part)):
+            document, is_settled = words[bounds[text] : bounds[text + 1]], best.get(key, (0,))[0] == 1
+            if not is_settled and (found := self._check(document, start, part)):
                 best[key] = max(best.get(key, ()), (*found, cosine))
         ids = {
             "doc_id": portion["doc_id"].take(np.array([text for text, _ in best], np.int64)),

@@ -92,7 +92,7 @@ def packing_layout(spark: SparkSession, data_dir: str, vocabulary: str | None =
 def stored_token_ids(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Store all documents as compressed token ids, and give each one's place and checksum as read back from the files."""
+    """Store all documents as compressed token ids, and give each one's place and checksum as the files have them."""
     folder = table_folder(spark, output, "token_shards")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_shards(docs, folder, vocabulary or vocabulary_file(STORAGE_VOCABULARY))

@@ -103,7 +103,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         coverage = np.column_stack([shared.value.coverage(texts), np.zeros(len(texts))])
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, coverage.argmax(axis=1), len(names) - 1)
-        return pc.make_struct(names.take(best), coverage[np.arange(len(texts)), best], field_names=["lang_pred", "score"])
+        scores = coverage[np.arange(len(texts)), best]
+        return pc.make_struct(names.take(best), scores, field_names=["lang_pred", "score"])
 
     verdict = text_function(predict, "lang_pred string, score double", "text")
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})

@@ -60,7 +60,9 @@ class Passages(NamedTuple):
     terms: Sparse
 
     @classmethod
-    def cut(cls, words: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> Passages:
+    def cut(
+        cls, words: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> Passages:
         """The given stretches, of `PASSAGE_WORDS` at most, of the words between `bounds`. A term is a hashed word."""
         terms = np.append((words % np.uint64(TERMS)).astype(np.int32), np.zeros(PASSAGE_WORDS, np.int32))
         grid = np.lib.stride_tricks.sliding_window_view(terms, PASSAGE_WORDS)[bounds[text] + start]
@@ -127,7 +129,8 @@ def fit_latent_space(texts: DataFrame, queries: Passages, rank: int) -> LatentSp
     found_range = np.linalg.qr(query_range + np.sqrt(corpus_weight) * space.idf[:, None] * corpus_range).Q
 
     reduced = rows.times(found_range, n_queries)
-    gram = reduced.T @ reduced + corpus_weight * _corpus_gram(texts, replace(space, basis=found_range.astype(np.float32)))
+    corpus_gram = _corpus_gram(texts, replace(space, basis=found_range.astype(np.float32)))
+    gram = reduced.T @ reduced + corpus_weight * corpus_gram
     values, vectors = (each[..., ::-1][..., :rank] for each in np.linalg.eigh(gram))
     return replace(space, basis=(found_range @ vectors).astype(np.float32), singular_values=np.sqrt(np.abs(values)))
 

@@ -30,7 +30,9 @@ _SHINGLES_PER_NODE = 1024
 _SALTS = 64
 
 
-def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, rule: Resemblance = Resemblance(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, the least id that links lead to as `component_id`, and `kept`.
 
     A document is kept if that id is its own. One without words or without an id is linked with nothing, and is kept.
@@ -42,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance(), bl
             map_texts(texts, rule.describe, "doc_id long, n_shingles long, fingerprint binary, sketch binary")
         )
         linkable = described.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        nodes = scratch.store(linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(F.min("doc_id").alias("node")))
+        equal_sets = linkable.groupBy("fingerprint", "n_shingles", "sketch")
+        nodes = scratch.store(equal_sets.agg(F.min("doc_id").alias("node")))
         labels = _label_nodes(texts, scratch.store(_candidates(nodes, rule)), rule, block_nodes, scratch)
 
         lowest = with_group_values(labels, ["component"], "node", lowest=F.min("node"))
@@ -68,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _candidates(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """The nodes that may have a link, with the `buckets` that they stay in and the lowest node there as `anchor`."""
-    bands = [F.xxhash64(F.lit(band), F.substring("sketch", 1 + band * BAND_BYTES, BAND_BYTES)) for band in range(rule.bands)]
+    starts = range(1, rule.bands * BAND_BYTES, BAND_BYTES)
+    bands = [F.xxhash64(F.lit(start), F.substring("sketch", start, BAND_BYTES)) for start in starts]
     salt = F.pmod(F.hash("node"), F.lit(_SALTS)).alias("salt")
     members = nodes.select("node", "n_shingles", salt, F.explode(F.array(*bands)).alias("bucket"))
     # The salts of a bucket are gathered as bits, which keeps this largest aggregation a plain hash table.
@@ -90,13 +94,17 @@ def _candidates(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _label_nodes(texts: DataFrame, candidates: DataFrame, rule: Resemblance, block_nodes: int, scratch: Scratch) -> DataFrame:
+def _label_nodes(
+    texts: DataFrame, candidates: DataFrame, rule: Resemblance, block_nodes: int, scratch: Scratch
+) -> DataFrame:
     """The `component` of each `node` that has a link."""
     wanted = joined_by_id(texts, candidates.select(F.col("node").alias("doc_id"))).distinct()
-    sets = scratch.store(map_texts(wanted.toDF("node", "text"), rule.describe, "node long, shingles binary, sketch binary"))
+    sets = map_texts(wanted.toDF("node", "text"), rule.describe, "node long, shingles binary, sketch binary")
+    sets = scratch.store(sets)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return tiles.join(sets, "node").groupBy("tile").applyInArrow(lambda tile: rule.spanning_links(tile), "a long, b long")
+        filled = tiles.join(sets, "node").groupBy("tile")
+        return filled.applyInArrow(lambda tile: rule.spanning_links(tile), "a long, b long")
 
     blocks = scratch.store(_in_blocks(candidates, block_nodes))
     # The blocks of one anchor overlap in a ring, so that a large group comes out connected.
@@ -118,7 +126,8 @@ def _in_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
     pooled = nodes.withColumn("pool", F.pmod(F.xxhash64("anchor"), F.lit(ceil(2 * total / block_nodes))))
     cut = with_group_values(pooled, ["pool"], "node", slices=F.ceil(F.sum("weight") / block_nodes))
     own = F.pmod(F.xxhash64("node"), F.col("slices"))
-    return cut.withColumns({"block": F.xxhash64("pool", own), "next_block": F.xxhash64("pool", (own + 1) % F.col("slices"))})
+    following = (own + 1) % F.col("slices")
+    return cut.withColumns({"block": F.xxhash64("pool", own), "next_block": F.xxhash64("pool", following)})
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine: a graph built by NN-descent (Dong, Charikar and Li, 2011), searched greedily.
+"""Approximate nearest neighbours by cosine: greedy search on a graph from NN-descent (Dong, Charikar and Li, 2011).
 
 A neighbour's neighbour is likely a neighbour. Starting from small groups of vectors that random hyperplanes put
 together, each round joins every node's neighbours with their vectors, compares them with each other, and keeps what is
@@ -68,7 +68,9 @@ class NeighbourGraph:
             doors = checkpointed(cells.groupBy("cell").agg(F.array(F.min("node")).alias("others")))
         return cls(rows, nodes, doors, dimension, degree, cell_bits, seed)
 
-    def search(self, queries: DataFrame, k: int = 5, beam_width: int = BEAM_WIDTH, skip_own_id: bool = True) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 5, beam_width: int = BEAM_WIDTH, skip_own_id: bool = True
+    ) -> DataFrame:
         """The `k` nearest rows found for each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id`, `score`.
 
         The score is the cosine in double precision, and ties go to the smaller id. A query that could not be indexed
@@ -117,7 +119,8 @@ class NeighbourGraph:
             finished.append(moved.where(F.size("open") == 0))
             walking = moved.where(F.size("open") > 0)
             visits = walking.select("node", F.explode("open").alias("visited"))
-            offers, count = visits.join(self.nodes.select(F.col("node").alias("visited"), "others"), "visited"), walking.count()
+            offers = visits.join(self.nodes.select(F.col("node").alias("visited"), "others"), "visited")
+            count = walking.count()
         return stack(finished)
 
 
@@ -180,10 +183,11 @@ def _cells(dimension: int, bits: int, seed: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
 def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
-    return _usable(vectors).where(F.size("embedding") == dimension).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    fitting = _usable(vectors).where(F.size("embedding") == dimension)
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))

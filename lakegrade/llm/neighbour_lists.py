@@ -77,7 +77,7 @@ def introduce(lists: pa.Table, known: pa.Table, degree: int) -> pa.Table:
 
 
 def keep_nearest(lists: pa.Table, degree: int) -> pa.Table:
-    """Each node's `degree` nearest, and the same edges `reversed`, of which no node gets more than that from a block."""
+    """Each node's `degree` nearest, and the same edges `reversed`, of which no node gets more from one block."""
     kept = Edges.of(lists).best(degree)
     both = (kept.to_lists(), kept._replace(node=kept.other, other=kept.node).best(degree).to_lists())
     return pa.concat_tables(both).append_column("reversed", pa.array(np.repeat([False, True], [*map(len, both)])))
@@ -106,10 +106,12 @@ def advance(rows: pa.Table, known: pa.Table, width: int, patience: int) -> pa.Ta
         beam, score = (queries[name][number].values.to_numpy() for name in ("beam", "scores"))
         new, held = np.setdiff1d(offered, beam), len(beam)
         if len(new):
-            cosines = (units[np.searchsorted(ids, new)] * to_unit_rows(queries["embedding"][number : number + 1])).sum(axis=1)
+            query = to_unit_rows(queries["embedding"][number : number + 1])
+            cosines = (units[np.searchsorted(ids, new)] * query).sum(axis=1)
             beam, score = np.append(beam, new), np.append(score, cosines)
         order = np.lexsort((beam, -score))[:width]
         beams.append(beam[order])
         scores.append(score[order])
         opened.append(beam[order[order >= held]] if (order[:patience] >= held).any() else beam[:0])
-    return pa.table([queries["node"], queries["embedding"], beams, scores, opened], ["node", "embedding", "beam", "scores", "open"])
+    moved = {"beam": beams, "scores": scores, "open": opened}
+    return pa.table({"node": queries["node"], "embedding": queries["embedding"], **moved})

@@ -206,7 +206,7 @@ def _training_batches(examples: list[Row], random: Random) -> Iterator[tuple[np.
 
 
 def _varied(example: Row, random: Random) -> Iterator[tuple[str, int | None]]:
-    """An example's parts with their kinds. Some spans are respelled or set in marks, and a harmless number may follow."""
+    """An example's parts with their kinds. Spans may be respelled or set in marks, and a harmless number may follow."""
     position = random.randrange(max(example.spans[0][0], 0) + 1) if example.spans else 0
     for start, end, name in example.spans:
         kind, value = KINDS.index(name), example.text[max(start, position) : end]

@@ -38,7 +38,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row per whole text: its size, its word lengths, how it repeats itself, and the shares of kinds of byte."""
     data, byte_bounds = utf8(texts)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
-    counts = [np.diff(np.searchsorted(np.flatnonzero(kinds == kind + 1), byte_bounds)) for kind in range(len(_BYTE_KINDS))]
+    places = [np.flatnonzero(kinds == kind) for kind, _ in enumerate(_BYTE_KINDS, 1)]
+    counts = [np.diff(np.searchsorted(own, byte_bounds)) for own in places]
     byte_shares = np.array(counts) / np.maximum(np.diff(byte_bounds), 1)
 
     words, lengths, bounds = word_hashes(texts, SPLIT_AT_WHITE_SPACE)

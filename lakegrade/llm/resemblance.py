@@ -86,8 +86,8 @@ class Resemblance:
         """
         sketches = np.array([np.frombuffer(each, set_sketch.REGISTER_TYPE) for each in tile["sketch"].to_pylist()])
         sets = [np.frombuffer(each, np.uint64) for each in tile["shingles"].to_pylist()]
-        sizes, bands, across = np.array([len(each) for each in sets]), sketches.view(np.uint64), tile["across"].to_numpy()
-        known = tile["component"].to_numpy()
+        sizes, bands = np.array([len(each) for each in sets]), sketches.view(np.uint64)
+        known, across = tile["component"].to_numpy(), tile["across"].to_numpy()
         labels, shared_bands, least_estimate = known.copy(), self.shared_bands, self.least_estimate
         for row in np.flatnonzero(~across):
             others = np.flatnonzero((across if across.any() else np.arange(len(sets)) > row) & (labels != labels[row]))

@@ -35,7 +35,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+        [concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, greatest(len(words) - 1, 2))]
+    ) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -60,7 +61,8 @@ WITH split AS (
 ), lines AS (
     SELECT doc_id, source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
 ), counted AS (
-    SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare, count(DISTINCT page) OVER (PARTITION BY source, bare) AS pages
+    SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare,
+           count(DISTINCT page) OVER (PARTITION BY source, bare) AS pages
     FROM lines
 ), hosts AS (
     SELECT source, count(DISTINCT page) AS total FROM split GROUP BY source

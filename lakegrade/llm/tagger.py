@@ -36,7 +36,7 @@ class Tagger(NamedTuple):
 
     @classmethod
     def untrained(cls, kinds: int, hidden: int, embedded: int, random: np.random.Generator) -> Tagger:
-        """Random weights. Letters start out alike, and so do signs, which helps with those that training rarely sees."""
+        """Random weights. Letters start out alike, as do signs, which helps with those that training rarely sees."""
         embedding = random.normal(0, 0.7, (embedded, _SYMBOLS)) + random.normal(0, 0.5, (embedded, 1))
         letters = [*string.ascii_letters.encode(), _BEYOND_ASCII]
         embedding[:, letters] = 0.3 * embedding[:, letters] + random.normal(0, 1, (embedded, 1))

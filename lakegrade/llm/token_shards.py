@@ -57,7 +57,7 @@ def write_token_shards(
 def read_token_shards(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
     """Each stored document's `doc_id`, `start` in the whole corpus, `n_tokens` and `ids` as little-endian 32 bits.
 
-    With `between`, only documents from its first id to its last are read, and only their stretch of a shard is expanded.
+    With `between`, only the documents from its first id to its last are read, and only their ids are expanded.
     """
     shards = _stored_shards(spark, folder)
     if between:

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakegrade.llm import set_sketch
 from lakegrade.llm.arrays import bounds_of, mix
@@ -80,7 +81,7 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
 
 def test_odd_rows_stay_and_a_repeated_row_stays_once(spark, odd_docs):
     rows = records(odd_docs)
-    near_copy = odd_docs.where("doc_id = 3").withColumns({"doc_id": odd_docs.doc_id + 50, "text": odd_docs.text[9:10**6]})
+    near_copy = odd_docs.where("doc_id = 3").withColumns({"doc_id": F.lit(53), "text": F.substr("text", F.lit(9))})
     assert_same_rows(drop_near_duplicates(odd_docs.union(near_copy)), rows[:-1])
 
 

@@ -24,7 +24,8 @@ from tests.support import records, tuples
 
 # Whatever a tokenizer may treat specially beside a cut.
 PARTS = [
-    *"     \n\n\t\r\x0b\x1c\x85\xa0 ᠎   　\0\x7f.,.,!?#%'\"()<|>0019²٣aAbzéÀàßİΣ̸́漢😀",
+    *"     \n\n\t\r\x0b\x1c\x85\xa0 ᠎   　\0\x7f",
+    *".,.,!?#%'\"()<|>0019²٣aAbzéÀàßİΣ̸́漢😀",
     *["'s", "'LL", "the", "The", "word", "extraordinarily" * 2, "<|endoftext|>", "<|startoftext|>"],
 ]
 
