@@ -55,6 +55,8 @@ def is_plausible(kind: int, value: str) -> bool:
     match KINDS[kind]:
         case "email":
             return bool(re.search(r"\w\W{0,2}(@|[\[({]at[\])}])\W{0,2}\w", value, re.IGNORECASE))
+        case _ if any(map(str.isalpha, value)):
+            return False
         case "ip":
             return len(parts := re.findall("[0-9]+", value)) == 4 and all(map(_is_octet, parts))
         case "card":

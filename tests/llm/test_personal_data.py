@@ -95,7 +95,7 @@ def test_a_span_is_whole_wherever_the_windows_end(tagger):
 
 def test_other_spellings_are_added_and_harmless_numbers_are_not(spark, tagger):
     hidden = ["anna.berg [at] example.org", "10[.]20[.]30[.]40", "4539.1488.0343.6467", "(202) 555-0143"]
-    harmless = ["2024-02-01 10:15:00", "1,250,000.00", "3.12.1", "d720805319a5f323fa112187331997c7863f0ec8"]
+    harmless = ["2024-02-01 10:15:00", "1,250,000.00", "3.12.1", "d720805319a5f323fa1121873", "4539148a03436467"]
     docs = documents(spark, [f"é😀 see {value} for more" for value in [*hidden, *harmless, "ann@example.org"]])
     found = find_personal_data(docs, tagger)
     added = [[{"kind": k, "start": 7, "end": 7 + len(v), "by_pattern": False}] for k, v in zip(KINDS, hidden)]
