@@ -1,7 +1,8 @@
-"""Windows along long histories that never put a whole history into one task.
+"""Windows along long histories, in which the rows of one task are bounded by the calendar and not by the runs.
 
 There are few entities and checks, so a window over all rows of one of them would not scale. Here each history is cut
 into days. What can be settled within a day is settled there, and only the rows at the edges of the days meet again.
+A check that runs only a few times a day has nothing but such rows, so its short history does meet in one task.
 """
 
 from __future__ import annotations

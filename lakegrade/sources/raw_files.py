@@ -35,14 +35,14 @@ def split_records(files: DataFrame) -> DataFrame:
     A file without data records keeps one row, with a null `record_no`, so that it can still be reported.
     """
     texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    parsed = F.transform(texts, lambda record: F.struct(record.alias("record"), _cells(record).alias("cells")))
-    bodies = files.select("path", parsed.alias("records")).select(
+    bodies = files.select("path", texts.alias("records")).select(
         "path",
-        F.coalesce(F.get("records", 0)["cells"], F.array()).alias("header"),
+        F.coalesce(_cells(F.get("records", 0)), F.array()).alias("header"),
         F.slice("records", 2, F.size("records")).alias("body"),
     )
-    records = bodies.select("path", "header", F.posexplode_outer("body").alias("index", "parsed"))
-    return records.select("path", "header", (F.col("index") + 1).cast("long").alias("record_no"), "parsed.*")
+    records = bodies.select("path", "header", F.posexplode_outer("body").alias("index", "record"))
+    record_no = (F.col("index") + 1).cast("long").alias("record_no")
+    return records.select("path", "header", record_no, "record", _cells(F.col("record")).alias("cells"))
 
 
 def accepted_records(
