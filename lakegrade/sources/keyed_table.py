@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakegrade.operators.frames import as_struct, literal_table
+from lakegrade.operators.frames import as_struct, broadcast_if_small, literal_table
 from lakegrade.operators.skew import join_null_safe, newest_rows
 from lakegrade.sources import folders
 from lakegrade.sources.parquet import read_parquet, write_partitions
@@ -104,7 +104,7 @@ class KeyedTable:
             return plain
         oldest = self._scan({bucket: own[:1] for bucket, own in changed.items()})
         changes = self._scan({bucket: own[1:] for bucket, own in changed.items()})
-        unchanged = join_null_safe(oldest, changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = join_null_safe(oldest, broadcast_if_small(changes.select(*self.keys)), self.keys, "left_anti")
         return plain.union(unchanged).union(newest_rows(changes, self.keys, ["_write"]))
 
     def _scan(self, layers: Layers) -> DataFrame:

@@ -13,6 +13,7 @@ from lakegrade.operators.skew import join_in_tiles, once_per_value, with_group_v
 from lakegrade.operators.vector_index import index_vectors
 from lakegrade.operators.vector_search import nearest_neighbours
 from lakegrade.plans.inputs import silver_of
+from lakegrade.sources.keyed_table import KeyedTable
 from lakegrade.sources.tables import read_table
 from lakegrade.sources.warehouse import to_export_types
 from tests.support import plan_of, tuples
@@ -97,6 +98,14 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark, shuffling):
     assert sum(sizes) == joined.distinct().count() == 90_100 and max(sizes) < 25_000
 
 
+def test_a_few_changes_shuffle_none_of_a_tables_stored_rows(spark, shuffling, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.replace(spark.range(1000))
+    table.upsert(spark.range(990, 1010))
+    plan = plan_of(table.read())
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan) and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_only_measured_tables_are_broadcast(spark, shuffling):
     for size, is_broadcast in ((10, True), (11, False)):
         joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
