@@ -39,8 +39,8 @@ class LeakRule:
     A passage is a candidate if its cosine with a part of an item reaches `min_cosine` in a space of `rank` dimensions,
     and if it holds `min_coverage` of that part's latent vector. The overlap is the share of the item's words that come
     in order within `stretch` times its length. It has to reach `min_overlap`, or `min_overlap_with_answer` if the
-    answer is near, and to make up `min_common_words` or the whole item. Items under `min_item_words` would match by
-    chance and are not sought.
+    answer is near, and to make up `min_common_words` or the whole item. A quotation of `quote_words` in a row counts
+    however long the item is. Items under `min_item_words` would match by chance and are not sought.
     """
 
     rank: int = 128
@@ -50,6 +50,7 @@ class LeakRule:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_common_words: int = 8
+    quote_words: int = 20
     min_item_words: int = 4
 
 
@@ -148,18 +149,27 @@ class _ItemIndex:
         return found
 
     def _check(self, document: np.ndarray, start: int, part: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is near, if the whole item is around the passage at `start`."""
+        """The overlap and whether the answer is near, if the item has leaked around the passage at `start`."""
         rule, number, before = self.rule, self.parts.text[part], self.parts.start[part]
         item, answer = self.words[number], self.answers[number]
         first = max(0, start - _PART_WORDS - ceil(rule.stretch * before))
         last = start + PASSAGE_WORDS + ceil(rule.stretch * (len(item) - before))
         needed = max(min(rule.min_common_words, len(item)), rule.min_overlap_with_answer * len(item))
-        common = _most_in_order(item.tolist(), document[first:last].tolist(), ceil(rule.stretch * len(item)), needed)
-        if common < needed:
+        around, least = document[first:last], min(needed, rule.quote_words)
+        common = _most_in_order(item.tolist(), around.tolist(), ceil(rule.stretch * len(item)), least)
+        if common < least:
             return None
         near = document[first : last + len(answer) + PASSAGE_WORDS]
         answered = (answer if len(answer) else item[-_CLOSING_WORDS:]).tobytes() in near.tobytes()
-        return (common / len(item), answered) if answered or common >= rule.min_overlap * len(item) else None
+        reworded = common >= needed and (answered or common >= rule.min_overlap * len(item))
+        return (common / len(item), answered) if reworded or _quotes(around, item, rule.quote_words) else None
+
+
+def _quotes(words: np.ndarray, item: np.ndarray, length: int) -> bool:
+    def runs(text: np.ndarray) -> set[bytes]:
+        return {text[first : first + length].tobytes() for first in range(len(text) - length + 1)}
+
+    return not runs(words).isdisjoint(runs(item))
 
 
 def _most_in_order(item: list[int], words: list[int], span: int, needed: float) -> int:

@@ -79,6 +79,13 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     assert tuples(leaks, "doc_id", "item_id", "answer_found") == [(0, 7, True)]
 
 
+def test_a_long_quotation_from_a_much_longer_item_counts(spark):
+    random = Random(6)
+    item = prose(random, 400).split()
+    texts = [" ".join([prose(random, 50), *item[100 : 100 + length], prose(random, 50)]) for length in (30, 19)]
+    assert tuples(find_leaks(documents(spark, texts), benchmark_of(spark, [" ".join(item)])), "doc_id") == [(0,)]
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     long, without_id = odd_rows()[5]["text"], odd_rows()[7]["text"]
     items = [None, "", "the", " ".join(long.split()[-20:]), without_id, without_id]
