@@ -27,8 +27,10 @@ DEGREE = 32
 BEAM_WIDTH = 256
 
 _HASH_TABLES = 4
-# A block fetches no more vector components than this, even if its lists have no member in common.
-_BLOCK_COMPONENTS = 2**24
+# About the most vector components that a block fetches, which is when its lists have no member in common. A search
+# can afford more, since it makes no scaled copy of them.
+_BUILD_COMPONENTS = 2**24
+_SEARCH_COMPONENTS = 2**25
 _BELOW_ANY_COSINE = -2.0
 _TABLES = ("rows", "nodes", "doors")
 _SETTINGS = "dimension long, degree long, cell_bits long, seed long"
@@ -58,7 +60,8 @@ class NeighbourGraph:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = checkpointed(_one_per_id(vectors, dimension))
-        cell_bits, blocks = int(log2(max(count / (2 * degree), 1))), _block_count(rows, count, 2 * degree * dimension)
+        cell_bits = int(log2(max(count / (2 * degree), 1)))
+        blocks = _block_count(rows, count * 2 * degree * dimension / _BUILD_COMPONENTS)
         with Scratch(vectors.sparkSession, "neighbour-graph") as scratch:
             points = rows.groupBy("embedding").agg(F.min("vec_id").alias("node"))
             points = scratch.store(points.withColumn("cells", _cells(dimension, cell_bits, seed)))
@@ -113,7 +116,7 @@ class NeighbourGraph:
         count, vectors = walking.count(), self.nodes.drop("others")
         while count or not finished:
             rows = walking.unionByName(offers.select("node", "others"), allowMissingColumns=True)
-            blocks = _block_count(rows, count, width * self.degree * self.dimension)
+            blocks = _block_count(rows, count * width * self.degree * self.dimension / _SEARCH_COMPONENTS)
             moved = _with_vectors(rows, vectors, blocks, lambda own, known: advance(own, known, width, patience), BEAMS)
             moved = scratch.store(moved)
             finished.append(moved.where(F.size("open") == 0))
@@ -167,8 +170,8 @@ def _block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("node"), F.lit(blocks))
 
 
-def _block_count(rows: DataFrame, lists: int, components_each: int) -> int:
-    return max(2 * rows.sparkSession.sparkContext.defaultParallelism, ceil(lists * components_each / _BLOCK_COMPONENTS))
+def _block_count(rows: DataFrame, needed: float) -> int:
+    return max(2 * rows.sparkSession.sparkContext.defaultParallelism, ceil(needed))
 
 
 def _cells(dimension: int, bits: int, seed: int) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lakegrade.llm.arrays import as_lists, bounds_of, owners, ranges, run_starts
-from lakegrade.operators.matrices import to_unit_rows
+from lakegrade.operators.matrices import to_matrix, to_unit_rows
 
 LISTS = "node long, others array<long>, scores array<float>, fresh array<boolean>"
 BEAMS = "node long, embedding array<float>, beam array<long>, scores array<double>, open array<long>"
@@ -94,12 +94,13 @@ def advance(rows: pa.Table, known: pa.Table, width: int, patience: int) -> pa.Ta
 
     The newcomers are `open` for the next step, unless none of them is among the first `patience`.
     """
-    known, queries = known.sort_by("node"), rows.filter(pc.field("embedding").is_valid()).sort_by("node")
+    queries = rows.filter(pc.field("embedding").is_valid()).sort_by("node")
     offers = rows.filter(pc.field("others").is_valid()).sort_by("node")
     offered_to = np.searchsorted(queries["node"].to_numpy(), offers["node"].to_numpy())
     sizes = pc.list_value_length(offers["others"]).to_numpy()
     bounds = bounds_of(np.bincount(offered_to[owners(sizes)], minlength=len(queries)))
-    ids, units = known["node"].to_numpy(), to_unit_rows(known["embedding"])
+    by_id, vectors = np.argsort(known["node"].to_numpy()), to_matrix(known["embedding"])
+    ids = known["node"].to_numpy()[by_id]
 
     beams, scores, opened = [], [], []
     for number, offered in enumerate(np.split(pc.list_flatten(offers["others"]).to_numpy(), bounds[1:-1])):
@@ -107,7 +108,8 @@ def advance(rows: pa.Table, known: pa.Table, width: int, patience: int) -> pa.Ta
         new, held = np.setdiff1d(offered, beam), len(beam)
         if len(new):
             query = to_unit_rows(queries["embedding"][number : number + 1])
-            cosines = (units[np.searchsorted(ids, new)] * query).sum(axis=1)
+            theirs = vectors[by_id[np.searchsorted(ids, new)]].astype(np.float64)
+            cosines = (theirs * query).sum(axis=1) / np.linalg.norm(theirs, axis=1)
             beam, score = np.append(beam, new), np.append(score, cosines)
         order = np.lexsort((beam, -score))[:width]
         beams.append(beam[order])
