@@ -22,7 +22,10 @@ _FEW_ROWS = 1000
 
 _LITERAL = re.compile(r"""('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`)|--[^\n]*+|/\*.*?\*/""", re.DOTALL)
 # The parser lets none of these through. They only tell an attempt to write from a mistake.
-_WRITES = re.compile(r"(?i)(^|[;)])\s*(insert|update|delete|merge|create|replace|drop|alter|truncate|grant)\s")
+_WRITES = re.compile(
+    r"(^|[;)])\s*(insert|update|delete|merge|create|replace|drop|alter|truncate|grant)\s|\sinto\s+\S+\s+from\s",
+    re.IGNORECASE,
+)
 
 
 class RefusedQuery(ValueError):

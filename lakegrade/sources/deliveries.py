@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakegrade.concurrency import for_each
+from lakegrade.concurrency import for_each, together
 from lakegrade.domains import DOMAINS, Domain
 from lakegrade.functions.text import null_if_in
 from lakegrade.operators.frames import as_struct, literal_table, stack
@@ -57,16 +57,18 @@ class Deliveries:
 
     def take_in(self, spark: SparkSession, domain: Domain, path: str) -> DataFrame:
         """Replace the table at `path` by what all entities delivered for a domain, and return its bronze rows."""
-        paths, seen = self._paths(spark, domain), Observation()
-        layouts = _files_by_header(spark, paths)
+        layouts = _files_by_header(spark, self._paths(spark, domain))
         parsed = [self._parse(spark, domain, header, files) for header, files in layouts.items()]
         records = stack(parsed or [literal_table(spark, [], _stored_schema(domain))])
         if not self.numbered:
             records = records.withColumn("row_id", F.monotonically_increasing_id())
-        records.observe(seen, F.count("overlong").alias("overlong")).write.parquet(path, "overwrite")
-        if parsed and seen.get["overlong"]:
-            logger.warning("%d overlong %s records are set aside in %s", seen.get["overlong"], domain.name, path)
-        return stored_bronze(spark, path, domain)
+        records.write.parquet(path, "overwrite")
+        bronze, overlong = together(
+            spark, lambda: stored_bronze(spark, path, domain), lambda: overlong_deliveries(spark, path, domain).count()
+        )
+        if overlong:
+            logger.warning("%d overlong %s records are set aside in %s", overlong, domain.name, path)
+        return bronze
 
     def _paths(self, spark: SparkSession, *domains: Domain) -> list[str]:
         names = ",".join(f"{domain.name},{domain.name}.csv,domain={domain.name}" for domain in domains)
@@ -118,7 +120,7 @@ def stored_bronze(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
 def overlong_deliveries(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
     """The records that were set aside there, as delivered: `source_entity`, `file` and `record`."""
     stored = read_parquet(spark, path, _stored_schema(domain))
-    return stored.where(F.isnotnull("overlong")).select("source_entity", "overlong.*")
+    return stored.where(F.isnotnull("overlong.file")).select("source_entity", "overlong.*")
 
 
 def _stored_schema(domain: Domain) -> StructType:

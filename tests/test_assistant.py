@@ -149,6 +149,7 @@ def test_only_bounded_reads_of_the_offered_tables_run(spark, sample_dir, tmp_pat
         "Without selections I cannot tell.": ("missing", [None]),
         "SELECT 1 -- since the last update of the log": ("refused", [None]),
         "WITH one AS (SELECT 1) INSERT\nINTO gold.checks SELECT * FROM gold.checks": ("refused", [None]),
+        "SELECT * INTO gold.copy FROM gold.checks": ("refused", [None]),
         "SELECT * FROM IDENTIFIER('pri' || 'vate')": ("refused", [None]),
         "SELECT count(*) FROM range(1000000000000)": ("refused", [None]),
         "SELECT (SELECT count(*) FROM gold.checks a, gold.checks b WHERE a.entity < b.entity)": ("refused", [None]),

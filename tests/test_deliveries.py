@@ -83,6 +83,16 @@ def test_columns_load_by_name_and_overlong_records_are_reported(spark, tmp_path,
     assert "2 overlong policies records" in caplog.text
 
 
+def test_no_overlong_record_slips_through_a_large_file(spark, tmp_path):
+    note = '"a ""long"",\r\nnote' + " and more" * 9 + '"'
+    shapes = [f"whole,{note},EUR", f"overlong,{note},12,5", f"short,{note}"]
+    content = "\r\n".join(["policy_id,status,currency", *shapes * 15_000])
+    bronze = policies_from(spark, tmp_path, {"north/policies.csv": content})
+    counts = tuples(bronze.groupBy("policy_id", "currency").count())
+    assert counts == [("short", None, 15_000), ("whole", "EUR", 15_000)]
+    assert tuples(overlong_deliveries(spark, f"{tmp_path}/bronze", POLICIES), "record") == [(shapes[1],)] * 15_000
+
+
 def test_a_file_without_line_breaks_in_its_cells_is_split_between_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
