@@ -2,6 +2,10 @@
 
 Frequency is relative to the host. A footer on all ten pages of a small site goes, while a sentence that ten pages of a
 huge site happen to share stays, and so does a line that is boilerplate only elsewhere.
+
+A null text stays null and an empty one empty, and a very long one is cleaned whole. A ratio right at the limit does not
+exceed it. Repeated rows count as one page and all stay, and rows without a host form one host. Other columns pass
+through, except `lines_dropped`, which is replaced. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ def drop_boilerplate(
     A line goes if it is on more than `max_ratio` of its host's pages, and on `min_pages` at least, because on a tiny
     host every line has a high ratio. Lines are compared without padding, and blank ones always stay. Equal texts of a
     host count as one page, so that copies and repeated rows are left to duplicate removal and do not wipe each other
-    out. Rows without a host form one host. A null text stays null; a page of nothing but boilerplate becomes empty.
+    out. A page of nothing but boilerplate becomes empty.
     """
     lists = checkpointed(_boilerplate_by_host(docs, host, max_ratio, min_pages))
     size = lists.agg(F.sum(_BYTES_PER_HOST + 8 * F.size("boilerplate"))).first()[0] or 0

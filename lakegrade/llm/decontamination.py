@@ -3,6 +3,10 @@
 Passages of the documents and parts of the items are compared by cosine in a latent semantic space. Wherever one comes
 close, the words around it are checked against the whole item: by their longest common subsequence, which tolerates
 replaced, added and dropped words, and by whether the item's answer is there too. No text is shuffled.
+
+A null or empty text neither holds nor is an item, and a very long one is searched to its end. A repeated item counts
+once; a repeated document, or one without an id, is reported each time. Of several places where an item stands, the
+greatest overlap is reported. Other columns are not read. If either table is empty, nothing is found.
 """
 
 from __future__ import annotations
@@ -63,9 +67,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) in it: the ids, `cosine`, `overlap` and `answer_found`.
 
-    `answer` names the benchmark's column of answers. An item without one is taken to end in its answer. Null and empty
-    texts hold nothing and are found nowhere; repeated rows are found repeatedly. The benchmark is searched in blocks
-    of about `block_bytes`, each against all documents, so that what is broadcast stays bounded.
+    `answer` names the benchmark's column of answers. An item without one is taken to end in its answer. The benchmark
+    is searched in blocks of about `block_bytes`, each against all documents, so that what is broadcast stays bounded.
     """
     answers = or_empty(answer or F.lit(None)).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text"), answers).distinct()

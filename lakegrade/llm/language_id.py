@@ -3,6 +3,10 @@
 Each language has a Bloom filter of its n-grams. All filters use the same hash functions and are stored side by side,
 one bit of each in a byte, so a few lookups give a mask of all languages that hold an n-gram. Counting the set bits of
 each language over a whole text, less the hits that a filter of its fill gives by chance, decides.
+
+A text that is null or has no letter is `und`, and a very long one is counted whole. Rows without a language are not
+learned from, and repeated rows count each time. Other columns pass through, except `lang_pred` and `score`, which are
+replaced. An empty table gives filters that know no language.
 """
 
 from __future__ import annotations

@@ -8,6 +8,10 @@ Listing the pairs of a bucket would be quadratic, so pairs exist only inside tas
 3. Nodes that meet the same lowest node are compared in blocks of bounded size. That finds nearly all links.
 4. A bucket whose nodes are now connected, or have been compared, is settled. In the others, whatever lies outside
    the largest component is compared with all the rest, block against block. No bucket or candidate is dropped.
+
+A document without words or without an id is linked with nothing, and a very long one is shingled whole. A similarity
+right at the threshold is a link. Repeated rows are copies of each other. Other columns are not read. An empty table
+gives no rows.
 """
 
 from __future__ import annotations

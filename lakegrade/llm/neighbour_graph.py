@@ -4,6 +4,9 @@ A neighbour's neighbour is likely a neighbour. Starting from small groups of vec
 together, each round joins every node's neighbours with their vectors, compares them with each other, and keeps what is
 nearer. Equal vectors are one node, and a node keeps a bounded number of those that choose it, so no list grows with
 the data. Lists travel in blocks, to each of which a vector is sent once. Every round is stored in the shared folder.
+
+Rows without an id or a usable vector take no part, and repeated rows count once. Equal cosines rank by id. Other
+columns are not read. An empty table gives an empty graph, in which a search finds nothing.
 """
 
 from __future__ import annotations

@@ -3,6 +3,10 @@
 The tagger learns from labelled spans. Where nobody has labelled any, the patterns' own matches serve. Training respells
 some of the spans, so the tagger also finds what no pattern does: `ann [at] example.org`, or a phone number without its
 country code. A text is tagged in overlapping windows, whose findings are then reconciled over the whole text.
+
+A null or empty text has no spans, and a very long one is tagged to its end. Every row keeps its own result, whether its
+id is null or repeats. Other columns pass through, except one named `spans`, which is replaced. An empty table gives no
+tagger and no rows.
 """
 
 from __future__ import annotations
@@ -66,7 +70,7 @@ def fit_tagger(
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """Add the `spans` of each row's whole `text`, by kind and then start. A null or empty text has none.
+    """Add the `spans` of each row's whole `text`, by kind and then start.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and `by_pattern`. All matches of the patterns
     are there. The tagger adds spans that overlap none of those and hold a plausible value.

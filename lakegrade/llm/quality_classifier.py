@@ -3,6 +3,10 @@
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is a linear one whose
 normal equations each partition sums by itself. Isotonic regression then maps ridge scores to the share of good
 documents. It is fitted on scores from models that had not seen the scored rows. All labelled rows take part.
+
+A null text scores like an empty one, and a very long one is measured whole. Equal texts get equal scores, and a score
+right at the threshold is kept. A repeated row is a repeated example, and one without an id is scored but not learned
+from. Other columns pass through. An empty table gives a model that scores 0.5.
 """
 
 from __future__ import annotations

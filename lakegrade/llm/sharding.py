@@ -2,6 +2,10 @@
 
 A key's shard depends on nothing but the key and the number of shards, so there is no table to keep. When a shard is
 appended to `n` others, it takes one row in `n + 1`, and no row moves between the old ones.
+
+Texts are not read, so they may be null, empty or very long. Null keys share a shard. Repeated rows get the same shard
+and neighbouring slots. Other columns pass through, except `shard` and `slot`, which are replaced. An empty table gives
+no rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -59,6 +59,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
 
 def text_function(work: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """The column that `work` computes from portions of texts, one value for each."""
+    bound_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

@@ -6,6 +6,10 @@ A stored corpus is a folder of two Parquet tables:
   columns `alphabet`, `rules`, `lengths` and `sequence` hold its Re-Pair grammar (see `Grammar.to_bytes`). The shards of
   one file form a `part`, and `start` counts the ids before a shard within its part.
 - `parts` counts the ids before each part. It is written last, so a corpus that has it is complete.
+
+A null or empty text is stored as the end id, and a very long one whole. Repeated rows and rows without an id are all
+stored. Of pairs that are equally frequent, the one with the lower symbols is replaced first. Other columns are not
+read. An empty table gives a corpus without shards.
 """
 
 from __future__ import annotations
@@ -37,8 +41,8 @@ def write_token_shards(
 ) -> None:
     """Encode every whole text, end it with `end_id` and store it in a `folder` that holds no corpus yet.
 
-    A null or empty text is the end id alone. Rows without an id come first, and rows that share one are all stored, in
-    the order of their texts. A document is never split, so a very long one makes a larger shard.
+    Rows without an id come first, and those that share one follow the order of their texts. A document is never split,
+    so a very long one makes a larger shard.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, vocabulary, end_id)
