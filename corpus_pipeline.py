@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the one before it kept, and the corpus folder with the labels and the
 benchmark. All but the last return the columns that they were given, further ones included. The cheap filter comes
 first, and boilerplate goes before duplicates are sought, because it hides copies and makes unrelated pages look alike.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Nulls may stand in any column.
+Repeated rows are treated alike until the third stage keeps one of them.
 """
 
 from __future__ import annotations
