@@ -18,6 +18,7 @@ from lakegrade.llm.arrays import as_binaries, bounds_of, owners, ranges
 from lakegrade.llm.texts import ids_and_texts, map_texts
 from lakegrade.llm.tokenizing import END_ID, ID_TYPE, shared_encoder
 from lakegrade.llm.workers import release_memory
+from lakegrade.operators.skew import shuffle_width
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
@@ -58,7 +59,7 @@ def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed:
     """
     pieces = pieces.drop("sequence_id", "offset")
     # A document has one piece at most that shares its sequence. Its full ones are scattered, however many they are.
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups)).cast("int")
 
     def pack_group(members: pa.Table) -> pa.Table:
         release_memory()
@@ -69,8 +70,9 @@ def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed:
         return placed.append_column("offset", pa.array(offsets))
 
     schema = StructType(pieces.schema.toNullable().fields).add("sequence_id", "long").add("offset", "long")
-    # A group is named by the id of its first sequence.
-    return pieces.withColumn("sequence_id", group).groupBy("sequence_id").applyInArrow(pack_group, schema)
+    # A group is named by the id of its first sequence. Dealt out in turn, groups load tasks more evenly than hashed.
+    dealt = pieces.withColumn("sequence_id", group).repartitionById(min(groups, shuffle_width(pieces)), "sequence_id")
+    return dealt.groupBy("sequence_id").applyInArrow(pack_group, schema)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
