@@ -2,6 +2,10 @@
 
 Documents are dealt at random into groups, and each group is packed by itself in one task. A group of some thousand
 documents mixes long and short ones as well as the whole corpus does, so its padding is nearly as small.
+
+A null or empty text is one piece that holds the end id, and a very long one becomes many full sequences. Repeated rows
+and rows without an id are packed like any other. Other columns of the documents are not read. An empty table gives no
+sequences.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ def cut_into_pieces(
     """Encode every whole text, end it with `end_id`, and cut it only where it is longer than a sequence.
 
     A piece has `doc_id`, its `start` in the document, its `length`, the `doc_tokens` of the whole document and its
-    `ids` as little-endian 32 bits. A null or empty text is the end id alone. Every row counts, even a repeated one.
+    `ids` as little-endian 32 bits.
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
