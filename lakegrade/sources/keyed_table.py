@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from itertools import count
+from operator import itemgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ class KeyedTable:
 
     A bucket is a few layers, each in a folder: its rows, then their changes. A write fills folders that are not in use
     and then lists them in a note. After `max_batches`, a bucket's changes are folded into one layer, and into its rows
-    only if they have grown to a quarter of those. `bucket_by` is a part of the `keys`, by default all of them. It and
-    the number of `buckets` must stay the same for a table's life.
+    only if they have grown to a quarter of those. `bucket_by` is a part of the `keys`, by default all of them. A new
+    table gets as many `buckets` as the cluster has cores, unless told otherwise, and keeps that number for life.
     """
 
     def __init__(
@@ -42,12 +43,13 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         bucket_by: Sequence[str] = (),
-        buckets: int = 8,
+        buckets: int | None = None,
         max_batches: int = 16,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, as_struct(schema), list(keys)
-        self.buckets, self.max_batches = buckets, max_batches
-        self._bucket = F.pmod(F.xxhash64(*bucket_by or keys), F.lit(buckets)).cast("int").alias("_bucket")
+        self.buckets = self._note().get("buckets") or buckets or spark.sparkContext.defaultParallelism
+        self.max_batches = max_batches
+        self._bucket = F.pmod(F.xxhash64(*bucket_by or keys), F.lit(self.buckets)).cast("int").alias("_bucket")
 
     def version(self) -> str:
         """A text that changes with every write. Later versions sort after earlier ones."""
@@ -73,11 +75,14 @@ class KeyedTable:
             below = {bucket: spared.get(bucket, []) for bucket in full}
             self._write(folded.where(~F.col(DELETED) | F.col("_bucket").isin(*spared)), onto={**layers, **below})
 
-    def _state(self) -> tuple[str, Layers]:
+    def _note(self) -> dict:
         """Two notes are written in turn, so one is whole even if a stop has cut the other short."""
         notes = [folders.read_note(self.spark, f"{self.path}/_layers-{turn}") or "" for turn in (0, 1)]
-        version, layers = max((json.loads(note) for note in notes if note.endswith("\n")), default=("0-", []))
-        return version, dict(layers)
+        return max((json.loads(note) for note in notes if note.endswith("}")), key=itemgetter("version"), default={})
+
+    def _state(self) -> tuple[str, Layers]:
+        note = self._note()
+        return note.get("version", "0-"), dict(note.get("layers", []))
 
     def _write(self, rows: DataFrame, onto: Layers) -> Layers:
         """Store rows as a new layer on those given, and make that the table."""
@@ -87,14 +92,14 @@ class KeyedTable:
         free = [next(slot for slot in count() if slot not in dict(current.get(b, []))) for b in range(self.buckets)]
         deleted = (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED)
         marked = rows.select(*self.schema.names, deleted, F.lit(version).alias("_write"), self._bucket)
-        placed = marked.withColumn("_slot", F.lit(free)[F.col("_bucket")]).hint("rebalance", "_bucket")
-        write_partitions(placed, self.path, "_slot", "_bucket", keep_others=True)
+        placed = marked.withColumn("_slot", F.expr(f"array({', '.join(map(str, free))})[_bucket]"))
+        write_partitions(placed.hint("rebalance", "_bucket"), self.path, "_slot", "_bucket", keep_others=True)
 
         written = self._scan({b: [[slot, 0]] for b, slot in enumerate(free)}).where(F.col("_write") == version)
         added = {b: [*onto.get(b, []), [free[b], size]] for b, size in written.groupBy("_bucket").count().collect()}
         layers = {**onto, **added}
-        note = json.dumps([version, [*layers.items()]])
-        folders.write_note(self.spark, f"{self.path}/_layers-{number % 2}", f"{note}\n")
+        note = json.dumps({"version": version, "buckets": self.buckets, "layers": [*layers.items()]})
+        folders.write_note(self.spark, f"{self.path}/_layers-{number % 2}", note)
         return layers
 
     def _merged(self, layers: Layers) -> DataFrame:

@@ -47,7 +47,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], suffix: str) -> DataFrame:
     if not paths:
         return literal_table(spark, [], f"path string, {_FILE}")
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-    return reader.load([*map(folders.literal, paths)]).drop("length")
+    return reader.load([*map(folders.literal, paths)]).select("path", "modificationTime", "content")
 
 
 def _open(addresses: pa.Array) -> pa.Array:

@@ -100,7 +100,7 @@ def test_a_batch_whose_note_was_cut_short_never_shows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.replace(spark.range(2))
     table.upsert(spark.range(100))
-    folders.write_note(spark, f"{tmp_path}/_layers-0", '["000000000002-')
+    folders.write_note(spark, f"{tmp_path}/_layers-0", '{"version": "000000000002-')
     table.upsert(spark.range(7, 8))
     assert tuples(table.read()) == [(0,), (1,), (7,)]
 
@@ -122,7 +122,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     for step in range(8):
         keys = (None, "a", "bb", "ccc")[step % 2 :: 1 + step % 3]
         changes = [(key, step, (step + len(key or "")) % 3 == 0) for key in keys]
-        table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], buckets=2, max_batches=3)
+        table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], buckets=2 + step, max_batches=3)
         table.upsert(literal_table(spark, changes, "key string, value int, _deleted boolean"))
         model |= {key: None if deleted else value for key, value, deleted in changes}
         assert set(tuples(table.read())) == {(key, value) for key, value in model.items() if value is not None}
