@@ -6,8 +6,9 @@ Listing the pairs of a bucket would be quadratic, so pairs exist only inside tas
 2. Nodes meet in a bucket for each band. Linked nodes share several bands, so each may leave all but one of that many
    buckets and still meet all its partners. It leaves the most crowded, which are those of common passages.
 3. Nodes that meet the same lowest node are compared in blocks of bounded size. That finds nearly all links.
-4. A bucket whose nodes are now connected, or have been compared, is settled. In the others, whatever lies outside
-   the largest component is compared with all the rest, block against block. No bucket or candidate is dropped.
+4. A bucket whose nodes are now connected, or have been compared, is settled. A node leaves the others if it provably
+   has too many shingles of its own for a link there, as pages do that only share a template.
+5. Whatever still lies outside a bucket's largest component is compared with all the rest, block against block.
 
 A document without words or without an id is linked with nothing, and a very long one is shingled whole. A similarity
 right at the threshold is a link. Repeated rows are copies of each other. Other columns are not read. An empty table
@@ -21,6 +22,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.llm.private_shingles import count_private
 from lakegrade.llm.resemblance import BAND_BYTES, Resemblance
 from lakegrade.llm.selection import joined_by_id, without_ids
 from lakegrade.llm.texts import ids_and_texts, map_texts
@@ -120,7 +122,8 @@ def _label_nodes(
     unsettled = scratch.store(_unsettled(labelled))
     if unsettled.isEmpty():
         return labels
-    further = scratch.store(links_in(_block_pairs(scratch.store(_in_blocks(unsettled, block_nodes)))))
+    regrouped = scratch.store(_regrouped(_able_to_link(unsettled, sets, rule, scratch)))
+    further = scratch.store(links_in(_block_pairs(scratch.store(_in_blocks(regrouped, block_nodes)))))
     return labels if further.isEmpty() else connected_components(further.union(labels))
 
 
@@ -135,7 +138,7 @@ def _in_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
-    """The nodes of buckets that span several components and blocks, with those `buckets` and a new `anchor`."""
+    """The members of the buckets that span several components and blocks, with each one's `largest` component."""
     members = labelled.select("node", "weight", "component", "block", F.explode("buckets").alias("bucket"))
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.min("block").alias("first"), F.max("block").alias("last")
@@ -145,8 +148,23 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
         F.max(F.struct("size", "component"))["component"].alias("largest"),
         ((F.count("*") > 1) & (F.min("first") != F.max("last"))).alias("open"),
     )
-    inside = look_up(members, buckets.where("open"), "bucket", "node").where("open")
-    marked = inside.withColumn("outsider", F.col("component") != F.col("largest"))
+    return look_up(members, buckets.where("open"), "bucket", "node").where("open")
+
+
+def _able_to_link(members: DataFrame, sets: DataFrame, rule: Resemblance, scratch: Scratch) -> DataFrame:
+    """A pair has at most one's `shared` shingles in common, and its union also holds the `private` ones of both."""
+    own = sets.join(members, "node", "left_semi").select("node", "shingles", F.xxhash64("shingles").alias("set"))
+    own = scratch.store(own.withColumn("size", F.shiftright(F.length("shingles"), 3)))
+    counted = own.join(count_private(own, own.agg(F.sum("size")).first()[0]), "set", "left").fillna({"private": 0})
+    shared = F.max(F.col("size") - F.col("private")).alias("shared")
+    bounded = members.join(counted.groupBy("node").agg(shared, F.min("private").alias("private")), "node")
+    paired = with_group_values(bounded, ["bucket"], "node", fewest=F.min("private"))
+    return paired.where(100 * F.col("shared") >= rule.percent * (F.col("shared") + F.col("private") + F.col("fewest")))
+
+
+def _regrouped(members: DataFrame) -> DataFrame:
+    """Each node with its `buckets`, and an `anchor` that keeps a large component and its outsiders in blocks apart."""
+    marked = members.withColumn("outsider", F.col("component") != F.col("largest"))
     return marked.groupBy("node", "weight", "component").agg(
         F.collect_list(F.struct("bucket", "outsider")).alias("buckets"),
         F.max_by(F.xxhash64("largest", "outsider"), F.struct("crowd", "bucket")).alias("anchor"),

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakegrade.llm import set_sketch
+from lakegrade.llm import near_duplicates, set_sketch
 from lakegrade.llm.arrays import bounds_of, mix
 from lakegrade.llm.jobs import near_duplicate_components
 from lakegrade.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from lakegrade.llm.private_shingles import count_private
 from lakegrade.llm.resemblance import Resemblance
 from lakegrade.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
+from lakegrade.operators.frames import literal_table
 from tests.llm.support import documents, edited, prose, stated
 from tests.support import assert_same_rows, records, tuples
 
@@ -70,6 +72,22 @@ def test_groups_equal_comparing_all_pairs(spark, rule, block_nodes):
     assert tuples(near_duplicate_groups(documents(spark, texts), rule, block_nodes)) == brute_force(texts, rule)
 
 
+def test_private_shingles_are_counted_across_batches_and_ranges(spark):
+    members = {1: range(100), 2: range(90, 130), 3: range(95, 99), 4: [7, 500]}
+    rows = [(key, mix(np.array(own, np.uint64)).tobytes()) for key, own in members.items()]
+    sets = literal_table(spark, rows, "set long, shingles binary").repartition(3)
+    assert tuples(count_private(sets, most_shingles=5 * 2**20)) == [(1, 89), (2, 30), (4, 1)]
+
+
+def test_pages_that_only_share_a_template_are_never_paired(spark, monkeypatch):
+    sent, pair_blocks = [], near_duplicates._block_pairs
+    monkeypatch.setattr(near_duplicates, "_block_pairs", lambda nodes: sent.append(nodes.count()) or pair_blocks(nodes))
+    random = Random(2)
+    template = prose(random, 100)
+    docs = documents(spark, [f"{template} {prose(random, 20)}" for _ in range(1500)])
+    assert near_duplicate_groups(docs).where("kept").count() == 1500 and sent == [0]
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     def text(group, length):
         return " ".join(f"{group}-{place}" for place in range(length))
