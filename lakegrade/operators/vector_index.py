@@ -42,7 +42,9 @@ class Cells:
 
         Seen from the centre, the directions to a member and to the query have a cosine of `reach` at most. With 1 that
         always holds, and the bound is the triangle inequality. In many dimensions far less is nearly always true.
+        In fewer than 64, chance alone aligns directions more, so the reach is widened in proportion.
         """
+        reach = min(1, reach * max(1, 8 / np.sqrt(queries.shape[1])))
         along = np.clip(queries @ self.centres.T, -1, 1)
         across = reach * np.sqrt(1 - along**2)
         best = np.hypot(along, across) * np.cos(np.maximum(np.arctan2(across, along) - self.radii, 0))
@@ -97,7 +99,9 @@ def _fit_centres(vectors: DataFrame) -> np.ndarray:
     count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return np.zeros((0, 0))
-    points = vectors.select(array_to_vector("embedding").alias("point"))
+    # The first centres are drawn by position, so the rows are put in an order that is the same on every run.
+    ordered = vectors.repartition("id").sortWithinPartitions("id")
+    points = ordered.select(array_to_vector("embedding").alias("point"))
     units = Normalizer(inputCol="point", outputCol="features").transform(points)
     cells = max(2, min(isqrt(count), MAX_CENTRE_BYTES // (8 * width)))
     # Only the row solver copes with fewer distinct directions than cells.

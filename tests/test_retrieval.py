@@ -155,9 +155,9 @@ def test_a_refresh_encodes_only_new_text(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
-def clustered(chance, count):
-    centres = np.random.default_rng(0).normal(size=(12, 16))
-    return np.round(4 * (centres[chance.integers(12, size=count)] + 0.3 * chance.normal(size=(count, 16))))
+def clustered(chance, count, width=16):
+    centres = np.random.default_rng(0).normal(size=(12, width))
+    return np.round(4 * (centres[chance.integers(12, size=count)] + 0.3 * chance.normal(size=(count, width))))
 
 
 def vector_tables(spark, questions, vectors):
@@ -185,9 +185,10 @@ def test_exact_search_in_small_tiles_equals_brute_force(spark, size, k):
     assert tuples(hits, "question_id", "hit_rank", "id") == expected
 
 
-def test_a_stored_structure_serves_later_batches_from_few_cells(spark, tmp_path):
+@pytest.mark.parametrize("width", [16, 64])
+def test_a_stored_structure_serves_later_batches_from_few_cells(spark, tmp_path, width):
     chance = np.random.default_rng(2)
-    vectors, later = clustered(chance, 2000), clustered(chance, 200)
+    vectors, later = clustered(chance, 2000, width), clustered(chance, 200, width)
     asked, stored = vector_tables(spark, later, vectors)
     stored_vector_index(stored, "first", str(tmp_path))
 
