@@ -4,8 +4,8 @@ Frequency is relative to the host. A footer on all ten pages of a small site goe
 huge site happen to share stays, and so does a line that is boilerplate only elsewhere.
 
 A null text stays null and an empty one empty, and a very long one is cleaned whole. A ratio right at the limit does not
-exceed it. Repeated rows count as one page and all stay, and rows without a host form one host. Other columns pass
-through, except `lines_dropped`, which is replaced. An empty table gives no rows.
+exceed it. Copies and near copies count as one page and all stay, and rows without a host form one host. Other columns
+pass through, except `lines_dropped`, which is replaced. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegrade.llm.near_duplicates import near_duplicate_groups
+from lakegrade.llm.texts import or_empty
 from lakegrade.operators.frames import MAX_BROADCAST_BYTES
 from lakegrade.operators.skew import look_up, with_group_values
 from lakegrade.workspace import checkpointed
@@ -39,9 +41,9 @@ def drop_boilerplate(
     """Every row, with its `text` cleaned and the number of `lines_dropped`.
 
     A line goes if it is on more than `max_ratio` of its host's pages, and on `min_pages` at least, because on a tiny
-    host every line has a high ratio. Lines are compared without padding, and blank ones always stay. Equal texts of a
-    host count as one page, so that copies and repeated rows are left to duplicate removal and do not wipe each other
-    out. A page of nothing but boilerplate becomes empty.
+    host every line has a high ratio. Lines are compared without padding, and blank ones always stay. A group of near
+    duplicates counts as one page of a host, which has the lines of all its members there. So copies, edited or not, are
+    left to duplicate removal and do not wipe each other out. A page of nothing but boilerplate becomes empty.
     """
     lists = checkpointed(_boilerplate_by_host(docs, host, max_ratio, min_pages))
     size = lists.agg(F.sum(_BYTES_PER_HOST + 8 * F.size("boilerplate"))).first()[0] or 0
@@ -67,11 +69,16 @@ def _line_key(line: Column) -> Column:
 
 def _boilerplate_by_host(docs: DataFrame, host: Column | str, max_ratio: float, min_pages: int) -> DataFrame:
     """The hashes of each host's boilerplate: fewer than the lines of its average page divided by `max_ratio`."""
-    keys = F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_key))
-    pages = docs.select(F.xxhash64(host).alias("host"), F.xxhash64("text"), keys.alias("keys")).distinct()
+    texts = docs.select(F.xxhash64(host).alias("host"), or_empty("text").alias("text"))
+    # A text is known by its hash, because the rows' own ids may be null or repeat.
+    texts = texts.withColumn("doc_id", F.xxhash64("text"))
+    copies = near_duplicate_groups(texts).where(~F.col("kept")).select("doc_id", "component_id").distinct()
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    pages = texts.select("host", "doc_id", keys.alias("keys")).distinct().join(copies, "doc_id", "left")
+    page = F.coalesce("component_id", "doc_id").alias("page")
     # Every page is given one blank line, whose count is then the host's number of pages.
     blank = _line_key(F.lit(""))
-    lines = pages.select("host", F.explode(F.array_union("keys", F.array(blank))).alias("line"))
+    lines = pages.select(F.explode(F.array_union("keys", F.array(blank))).alias("line"), page, "host").distinct()
     repeated = lines.groupBy("line", "host").count().where(F.col("count") >= min_pages)
     rated = with_group_values(checkpointed(repeated), ["host"], "line", pages=F.max("count"))
     frequent = rated.where((F.col("count") / F.col("pages") > max_ratio) & (F.col("line") != blank))

@@ -55,9 +55,34 @@ SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS ke
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-TEXTS_WITHOUT_BOILERPLATE_SQL = """
-WITH split AS (
-    SELECT doc_id, source, md5(coalesce(text, '')) AS page, string_split(text, chr(10)) AS parts FROM documents
+TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT DISTINCT md5(coalesce(text, '')) AS id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT id, unnest([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+        FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT id, count(*) AS n_shingles FROM shingles GROUP BY id
+), common AS (
+    SELECT one.id AS a, other.id AS b, count(*) AS shared
+    FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM common JOIN sizes AS one ON one.id = a JOIN sizes AS other ON other.id = b
+    WHERE 100 * shared >= 80 * (one.n_shingles + other.n_shingles - shared)
+), reached(id, other) AS (
+    SELECT id, id FROM texts
+    UNION
+    SELECT id, b FROM reached JOIN links ON a = other
+), grouped AS (
+    SELECT id, min(other) AS page FROM reached GROUP BY id
+), split AS (
+    SELECT doc_id, source, page, string_split(text, chr(10)) AS parts
+    FROM documents JOIN grouped ON grouped.id = md5(coalesce(text, ''))
 ), lines AS (
     SELECT doc_id, source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
 ), counted AS (

@@ -1,11 +1,13 @@
 """Lines that a host repeats. The sites are made up for the tests."""
 
+from random import Random
+
 import pytest
 
 from lakegrade.llm.boilerplate import drop_boilerplate, host_of
 from lakegrade.llm.jobs import texts_without_boilerplate
 from lakegrade.llm.statements import TEXTS_WITHOUT_BOILERPLATE_SQL
-from tests.llm.support import documents, stated
+from tests.llm.support import documents, edited, prose, stated
 from tests.support import assert_same_rows, plan_of, records, tuples, values
 
 
@@ -28,6 +30,14 @@ def test_frequency_is_relative_to_the_host(spark, max_broadcast_bytes):
     assert values(cleaned, "lines_dropped", by="doc_id")[:4] == [2, 1, 1, 0]
 
 
+def test_near_copies_keep_their_body_and_lose_the_footer(spark):
+    random = Random(1)
+    original = "\n".join(prose(random, 40) for _ in range(10))
+    bodies = [original, *[edited(random, original, 1) for _ in range(5)], prose(random, 50), prose(random, 50)]
+    docs = documents(spark, [{"doc_id": None, "source": "site", "text": f"{body}\nFoot"} for body in bodies])
+    assert_same_rows(drop_boilerplate(docs).select("text"), [{"text": body} for body in bodies])
+
+
 def test_hosts_from_addresses(spark):
     addresses = ["http://www.Site.example/a", "https://site.example:8080/b?c", "https://site.example", "not an address"]
     docs = documents(spark, [{"source": url, "text": f"Home\n{url}"} for url in addresses])

@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from random import Random
 
 import pytest
 
@@ -9,7 +10,8 @@ import corpus_pipeline
 from lakegrade.llm import jobs
 from lakegrade.llm.resemblance import Resemblance
 from lakegrade.llm.tables import read_corpus_table
-from tests.llm.support import token_ids
+from lakegrade.workspace import checkpointed
+from tests.llm.support import documents, edited, prose, token_ids
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_token_ids import as_bytes
 from tests.support import assert_same_rows, records, tuples
@@ -56,6 +58,22 @@ def test_the_last_stage_packs_all_that_is_left(outputs):
     assert found == {row["doc_id"]: as_bytes(ids) for row, ids in zip(outputs[3], whole)}
 
 
+def test_one_whole_member_of_a_group_of_near_copies_is_packed(spark, empty_corpus_dir):
+    # The texts and their edits are made up for the test.
+    random = Random(1)
+    original = "\n".join(prose(random, 40) for _ in range(10))
+    whole = [prose(random, 50), prose(random, 50), original]
+    texts = [*whole, *[edited(random, original, 1) for _ in range(5)]]
+    docs = documents(spark, [{"source": "site", "text": f"{text}\nFoot"} for text in texts])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = checkpointed(stage(spark, docs, empty_corpus_dir))
+    expected = map(as_bytes, token_ids(jobs.PACKING_VOCABULARY, whole))
+    found = {}
+    for doc_id, _, ids in tuples(docs, "doc_id", "start", "ids"):
+        found[doc_id] = found.get(doc_id, b"") + ids
+    assert found == dict(enumerate(expected))
+
+
 def test_lost_executors_change_nothing(spark, sample_dir, outputs):
     with losing_executors(spark, every_seconds=2.5):
         assert_same_rows(corpus_pipeline.run(spark, sample_dir), outputs[4])
