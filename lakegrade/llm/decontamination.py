@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegrade.llm.arrays import owners, ranges
+from lakegrade.llm.arrays import bounds_of, owners, portions, ranges, run_starts, sums
 from lakegrade.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space, words_of
 from lakegrade.llm.selection import without_ids
 from lakegrade.llm.texts import ids_and_texts, map_texts, or_empty
@@ -34,22 +34,26 @@ _LEAK = "doc_id long, item_id long, cosine double, overlap double, answer_found
 _PART_WORDS = 24
 _CLOSING_WORDS = 4
 _SCORES_AT_ONCE = 2**19
+_LIMB_WORDS = 64
+_LIMBS_AT_ONCE = 2**12
+_POOLED_WORDS = 128
+_MASKS = 2**21
+_MOST_SLOTS = 2**12
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak.
 
-    A passage is a candidate if its cosine with a part of an item reaches `min_cosine` in a space of `rank` dimensions,
-    and if it holds `min_coverage` of that part's latent vector. The overlap is the share of the item's words that come
-    in order within `stretch` times its length. It has to reach `min_overlap`, or `min_overlap_with_answer` if the
-    answer is near, and to make up `min_common_words` or the whole item. A quotation of `quote_words` in a row counts
-    however long the item is. Items under `min_item_words` would match by chance and are not sought.
+    A passage is a candidate if its cosine with a part of an item reaches `min_cosine` in a space of `rank` dimensions.
+    The overlap is the share of the item's words that come in order within `stretch` times its length. It has to reach
+    `min_overlap`, or `min_overlap_with_answer` if the answer is near, and to make up `min_common_words` or the whole
+    item. A quotation of `quote_words` in a row counts however long the item is. Items under `min_item_words` would
+    match by chance and are not sought.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
-    min_coverage: float = 0.35
     stretch: float = 1.5
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
@@ -102,6 +106,55 @@ def common_subsequence(masks: list[int], length: int) -> int:
     return length - row.bit_count()
 
 
+class _Ceilings:
+    """Upper bounds on the common subsequences of many items and stretches of text at once.
+
+    This is `common_subsequence` on arrays, with an item cut into limbs that fit a machine word and with words hashed
+    into slots. Adding up limbs and taking the words of a slot for equal can only lengthen a subsequence.
+    """
+
+    def __init__(self, words: np.ndarray, sizes: np.ndarray) -> None:
+        self.counts = -(-sizes // _LIMB_WORDS)
+        self.firsts = bounds_of(self.counts)
+        self.slots = int(np.clip(_MASKS // max(self.firsts[-1], 1), _LIMB_WORDS, _MOST_SLOTS))
+        limb, bit = np.divmod(ranges(self.firsts[:-1] * _LIMB_WORDS, sizes), _LIMB_WORDS)
+        self.masks = np.zeros(self.firsts[-1] * self.slots, np.uint64)
+        np.bitwise_or.at(self.masks, limb * self.slots + self._slot(words), np.uint64(1) << bit.astype(np.uint64))
+
+    def of(self, items: np.ndarray, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """For each item, no less than the number of its words that come in order in `words[first:last]`."""
+        slots, counts, found = self._slot(words), self.counts[items], np.zeros(len(items), np.int64)
+        # The longest stretches come first, so those that are still being read are always a prefix.
+        order = np.argsort((first - last) * len(self.counts) + items)
+        for some in (order[rows] for rows in portions(counts[order], _LIMBS_AT_ONCE)):
+            own, offsets = np.repeat(some, counts[some]), ranges(self.firsts[items[some]], counts[some]) * self.slots
+            starts, lengths, rows = first[own], last[own] - first[own], ~np.zeros(len(own), np.uint64)
+            for step, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+                row = rows[:count]
+                matched = row & self.masks.take(offsets[:count] + slots[step:].take(starts[:count]))
+                np.bitwise_or(row + matched, row - matched, out=row)
+            found[some] = sums(np.bitwise_count(~rows), bounds_of(counts[some]), np.int64)
+        return found
+
+    def reaching(
+        self, least: np.ndarray, items: np.ndarray, words: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> np.ndarray:
+        """The places of the stretches whose ceiling reaches their item's `least`.
+
+        An item's stretches that begin close together are first read as one, which rules out nearly all of them.
+        """
+        pools = items * len(words) + first // _POOLED_WORDS
+        order = np.argsort(pools)
+        starts = np.flatnonzero(run_starts(pools[order]))
+        spans = np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts)
+        pooled = items[order[starts]]
+        left = order[np.repeat(self.of(pooled, words, *spans) >= least[pooled], np.diff(starts, append=len(order)))]
+        return left[self.of(items[left], words, first[left], last[left]) >= least[items[left]]]
+
+    def _slot(self, words: np.ndarray) -> np.ndarray:
+        return (words % np.uint64(self.slots)).astype(np.int16)
+
+
 class _ItemIndex:
     """A block of items, cut into parts and placed in the latent space that they span with the corpus."""
 
@@ -111,24 +164,24 @@ class _ItemIndex:
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.words, self.answers = np.split(words, bounds[1:-1]), np.split(answers, answer_bounds[1:-1])
 
-        sizes = np.diff(bounds)
+        self.sizes = sizes = np.diff(bounds)
+        self.needed = np.maximum(np.minimum(rule.min_common_words, sizes), rule.min_overlap_with_answer * sizes)
+        self.ceilings = _Ceilings(words, sizes)
         counts = np.where(sizes >= rule.min_item_words, -(-sizes // _PART_WORDS), 0)
         item, number = owners(counts), ranges(0, counts)
         start, end = (each * sizes[item] // counts[item] for each in (number, number + 1))
         self.parts = Passages.cut(words, bounds, item, start, end)
         self.space = fit_latent_space(texts, self.parts, rule.rank) if len(item) else None
         if self.space:
-            vectors = self.space.project(self.parts)
-            self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
-            self.directions = np.ascontiguousarray(vectors.T / self.lengths)
+            self.directions = np.ascontiguousarray(_unit_rows(self.space.project(self.parts)).T)
 
     def leaks_in(self, portion: pa.RecordBatch) -> dict:
         words, bounds = words_of(portion["text"])
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for cosine, text, start, part in sorted(self._candidates(Passages.sliding(words, bounds)), reverse=True):
-            key = (text, int(self.parts.text[part]))
+        for cosine, text, item, first, last in sorted(self._candidates(words, bounds), reverse=True):
+            key = (text, item)
             document, is_settled = words[bounds[text] : bounds[text + 1]], best.get(key, (0,))[0] == 1
-            if not is_settled and (found := self._check(document, start, part)):
+            if not is_settled and (found := self._check(document, item, first, last)):
                 best[key] = max(best.get(key, ()), (*found, cosine))
         ids = {
             "doc_id": portion["doc_id"].take(np.array([text for text, _ in best], np.int64)),
@@ -137,27 +190,38 @@ class _ItemIndex:
         names = ("overlap", "answer_found", "cosine")
         return ids | {name: [figures[place] for figures in best.values()] for place, name in enumerate(names)}
 
-    def _candidates(self, passages: Passages) -> list[tuple[float, int, int, int]]:
-        """The cosine, the text, the passage's first word and the part, for every passage that is close to a part."""
-        if not self.space:
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[float, int, int, int, int]]:
+        """The cosine, the text, the item and the bounds of the words to check, for passages that are close to a part.
+
+        Only those are left out that provably have too few of the item's words in order to pass `_check`.
+        """
+        if not self.space or not len(words):
             return []
-        vectors, found = self.space.project(passages), []
-        step = max(1, _SCORES_AT_ONCE // len(self.lengths))
+        passages = Passages.sliding(words, bounds)
+        cosines, rows, parts = self._close(passages)
+        text, start = passages.text[rows], passages.start[rows]
+        item, before = self.parts.text[parts], self.parts.start[parts]
+        back, ahead = (np.ceil(self.rule.stretch * each).astype(int) for each in (before, self.sizes[item] - before))
+        first = np.maximum(start - _PART_WORDS - back, 0)
+        last = np.minimum(start + PASSAGE_WORDS + ahead, np.diff(bounds)[text])
+        least = np.minimum(self.needed, self.rule.quote_words)
+        possible = self.ceilings.reaching(least, item, words, bounds[text] + first, bounds[text] + last)
+        return list(zip(*(each[possible].tolist() for each in (cosines, text, item, first, last))))
+
+    def _close(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cosine, the passage and the part, for every pair that reaches `min_cosine`."""
+        vectors, parts, cosines, cells = _unit_rows(self.space.project(passages)), len(self.parts.text), [], []
+        step = max(1, _SCORES_AT_ONCE // parts)
         for first in range(0, len(vectors), step):
-            along = vectors[first : first + step] @ self.directions
-            rows, parts = np.divmod(np.flatnonzero(along >= self.rule.min_coverage * self.lengths), len(self.lengths))
-            cosines = along[rows, parts] / np.linalg.norm(vectors[first + rows], axis=1)
-            columns = (np.minimum(cosines, 1), passages.text[first + rows], passages.start[first + rows], parts)
-            found += zip(*(each[cosines >= self.rule.min_cosine].tolist() for each in columns))
-        return found
-
-    def _check(self, document: np.ndarray, start: int, part: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is near, if the item has leaked around the passage at `start`."""
-        rule, number, before = self.rule, self.parts.text[part], self.parts.start[part]
-        item, answer = self.words[number], self.answers[number]
-        first = max(0, start - _PART_WORDS - ceil(rule.stretch * before))
-        last = start + PASSAGE_WORDS + ceil(rule.stretch * (len(item) - before))
-        needed = max(min(rule.min_common_words, len(item)), rule.min_overlap_with_answer * len(item))
+            scores = vectors[first : first + step] @ self.directions
+            close = np.flatnonzero(scores >= self.rule.min_cosine)
+            cosines.append(np.minimum(scores.take(close), 1))
+            cells.append(first * parts + close)
+        return np.concatenate(cosines), *np.divmod(np.concatenate(cells), parts)
+
+    def _check(self, document: np.ndarray, number: int, first: int, last: int) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is near, if the item has leaked into `document[first:last]`."""
+        rule, item, answer, needed = self.rule, self.words[number], self.answers[number], self.needed[number]
         around, least = document[first:last], min(needed, rule.quote_words)
         common = _most_in_order(item.tolist(), around.tolist(), ceil(rule.stretch * len(item)), least)
         if common < least:
@@ -168,6 +232,10 @@ class _ItemIndex:
         return (common / len(item), answered) if reworded or _quotes(around, item, rule.quote_words) else None
 
 
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 def _quotes(words: np.ndarray, item: np.ndarray, length: int) -> bool:
     def runs(text: np.ndarray) -> set[bytes]:
         return {text[first : first + length].tobytes() for first in range(len(text) - length + 1)}

@@ -1,5 +1,8 @@
 """Benchmark leaks. The items and their rewordings are made up for the tests."""
 
+import re
+from collections import Counter
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -8,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakegrade.llm.decontamination import LeakRule, common_subsequence, drop_contaminated, find_leaks
+from lakegrade.llm.decontamination import LeakRule, _Ceilings, common_subsequence, drop_contaminated, find_leaks
 from lakegrade.llm.jobs import benchmark_contamination
 from lakegrade.llm.latent_space import Passages, fit_latent_space, words_of
 from lakegrade.llm.tables import read_corpus_table
@@ -34,6 +37,21 @@ def test_the_bitwise_subsequence_equals_the_table(one, other):
     assert common_subsequence(masks, len(one)) == row[-1]
 
 
+def test_a_ceiling_is_never_under_the_subsequence():
+    random, sizes = np.random.default_rng(2), np.array([0, 1, 5, 30, 63, 64, 65, 200])
+    items, words = [random.integers(9, size=size) for size in sizes], random.integers(9, size=150)
+    numbers, (first, last) = random.integers(1, len(sizes), 200), np.sort(random.integers(151, size=(2, 200)), axis=0)
+    table = _Ceilings(np.concatenate(items).view(np.uint64), sizes)
+    stretches, least = (numbers, words.view(np.uint64), first, last), 0.4 * sizes
+    ceilings = table.of(*stretches)
+    assert sorted(table.reaching(least, *stretches)) == np.flatnonzero(ceilings >= least[numbers]).tolist()
+    for number, start, end, ceiling in zip(numbers, first, last, ceilings):
+        item = items[number]
+        masks = [sum(1 << place for place in np.flatnonzero(item == word).tolist()) for word in words[start:end]]
+        exact = common_subsequence(masks, len(item))
+        assert ceiling == exact if len(item) <= 64 else ceiling >= exact
+
+
 def test_the_distributed_decomposition_agrees_with_a_dense_one(spark):
     random = Random(3)
     topics = [prose(random, 9).split() for _ in range(5)]
@@ -75,10 +93,36 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     loose = " ".join(word if place % 2 else "else" for place, word in enumerate(question))
     docs = documents(spark, [f"{loose}? It is Forty two.", f"{loose}? Nobody knows.", "forty two"])
     benchmark = literal_table(spark, [(7, " ".join(question), "forty two")], "item_id int, text string, key string")
-    leaks = find_leaks(docs, benchmark, LeakRule(min_overlap=0.7, min_coverage=0.2), answer="key")
+    leaks = find_leaks(docs, benchmark, LeakRule(min_overlap=0.7), answer="key")
     assert tuples(leaks, "doc_id", "item_id", "answer_found") == [(0, 7, True)]
 
 
+@pytest.mark.parametrize(
+    ("share", "answer"),
+    [
+        pytest.param(0.4, "forty two", marks=pytest.mark.xfail(strict=True, reason="one stays under min_cosine")),
+        (0.5, "forty two"),
+        (0.6, ""),
+    ],
+)
+def test_rewordings_that_replace_the_rare_words_are_found(spark, sample_dir, sample_texts, share, answer):
+    def words(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def reworded(item):
+        count = max(ceil(share * len(item)), LeakRule().min_common_words)
+        kept = sorted(range(len(item)), key=lambda place: -counts[item[place]])[:count]
+        return " ".join([*[word if place in kept else "else" for place, word in enumerate(item)], answer])
+
+    items = [words(text) for (text,) in tuples(read_corpus_table(spark, sample_dir, "benchmark"), "text")]
+    counts = Counter(word for text in sample_texts.values() for word in words(text))
+    rows = [(number, " ".join(item), "forty two") for number, item in enumerate(items)]
+    benchmark = literal_table(spark, rows, "item_id int, text string, key string")
+    leaks = find_leaks(documents(spark, [*map(reworded, items), *sample_texts.values()]), benchmark, answer="key")
+    planted = leaks.where(f"doc_id < {len(items)}")
+    assert tuples(planted, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
+
+
 def test_a_long_quotation_from_a_much_longer_item_counts(spark):
     random = Random(6)
     item = prose(random, 400).split()
