@@ -10,6 +10,9 @@ pass through, except `lines_dropped`, which is replaced. An empty table gives no
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,25 +60,30 @@ def drop_boilerplate(
     split = pages.withColumn("lines", F.split("row.text", "\n"))
     # Passing the page's own boilerplate through a generator keeps Spark from working it out again for every line.
     split = split.select("row", "lines", F.explode(F.array(found)).alias("found"))
-    kept = split.withColumn("kept", F.filter("lines", lambda line: ~F.array_contains("found", _line_key(line))))
+    others = F.filter("lines", lambda line: ~F.array_contains("found", _line_key(line)))
+    kept = split.withColumn("kept", F.when(F.array_size("found") > 0, others).otherwise(F.col("lines")))
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     cleaned = F.col("row").withField("text", F.array_join("kept", "\n")).withField("lines_dropped", dropped)
     return kept.select(cleaned.alias("row")).select("row.*")
 
 
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+    # Trimming given characters allocates eight times a line's size, so it is kept for the lines that need it.
+    padded = reduce(or_, [has(each) for each in _PADDING for has in (line.startswith, line.endswith)])
+    return F.xxhash64(F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(line))
 
 
 def _boilerplate_by_host(docs: DataFrame, host: Column | str, max_ratio: float, min_pages: int) -> DataFrame:
     """The hashes of each host's boilerplate: fewer than the lines of its average page divided by `max_ratio`."""
-    texts = docs.select(F.xxhash64(host).alias("host"), or_empty("text").alias("text"))
-    # A text is known by its hash, because the rows' own ids may be null or repeat.
-    texts = texts.withColumn("doc_id", F.xxhash64("text"))
-    copies = near_duplicate_groups(texts).where(~F.col("kept")).select("doc_id", "component_id").distinct()
+    texts = docs.select(F.xxhash64(host).alias("host"), "doc_id", or_empty("text").alias("text"))
+    # Ids alone may be null or repeat, and the text's hash alone would send all its copies to one task.
+    texts = texts.withColumn("digest", F.xxhash64("text")).withColumn("doc_id", F.xxhash64("digest", "doc_id"))
+    wordless = F.col("n_shingles") == 0
+    copies = near_duplicate_groups(texts).where(~F.col("kept") | wordless).distinct()
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    pages = texts.select("host", "doc_id", keys.alias("keys")).distinct().join(copies, "doc_id", "left")
-    page = F.coalesce("component_id", "doc_id").alias("page")
+    pages = texts.select("host", "doc_id", "digest", keys.alias("keys")).distinct().join(copies, "doc_id", "left")
+    # Texts without words are linked with nothing, but equal ones are still one page.
+    page = F.when(wordless, F.col("digest")).otherwise(F.coalesce("component_id", "doc_id")).alias("page")
     # Every page is given one blank line, whose count is then the host's number of pages.
     blank = _line_key(F.lit(""))
     lines = pages.select(F.explode(F.array_union("keys", F.array(blank))).alias("line"), page, "host").distinct()

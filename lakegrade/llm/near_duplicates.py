@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.llm.private_shingles import count_private
-from lakegrade.llm.resemblance import BAND_BYTES, Resemblance
+from lakegrade.llm.resemblance import Resemblance
 from lakegrade.llm.selection import joined_by_id, without_ids
+from lakegrade.llm.shared_buckets import members_of_shared_buckets
 from lakegrade.llm.texts import ids_and_texts, map_texts
 from lakegrade.operators.components import connected_components
 from lakegrade.operators.skew import look_up, with_group_values
@@ -77,15 +78,12 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _candidates(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """The nodes that may have a link, with the `buckets` that they stay in and the lowest node there as `anchor`."""
-    starts = range(1, rule.bands * BAND_BYTES, BAND_BYTES)
-    bands = [F.xxhash64(F.lit(start), F.substring("sketch", start, BAND_BYTES)) for start in starts]
-    salt = F.pmod(F.hash("node"), F.lit(_SALTS)).alias("salt")
-    members = nodes.select("node", "n_shingles", salt, F.explode(F.array(*bands)).alias("bucket"))
+    members = members_of_shared_buckets(nodes, rule.bands).withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
     # The salts of a bucket are gathered as bits, which keeps this largest aggregation a plain hash table.
     salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))).alias("salts")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("node").alias("lowest"), salts)
     used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda each: F.getbit("salts", each) == 1)
-    shared = buckets.where(F.col("crowd") > 1).withColumn("salt", F.explode(used))
+    shared = buckets.withColumn("salt", F.explode(used))
 
     by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "bucket", "lowest")), asc=False)
     meetings = members.join(shared, ["bucket", "salt"]).groupBy("node")

@@ -14,7 +14,6 @@ from lakegrade.llm.arrays import GOLDEN, as_binaries, bounds_of, mix, ranges, ru
 from lakegrade.llm.texts import SPLIT_AT_WHITE_SPACE, word_hashes
 
 BAND_REGISTERS = 4
-BAND_BYTES = BAND_REGISTERS * set_sketch.REGISTER_TYPE.itemsize
 
 
 @dataclass(frozen=True)

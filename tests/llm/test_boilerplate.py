@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from lakegrade.llm import near_duplicates
 from lakegrade.llm.boilerplate import drop_boilerplate, host_of
 from lakegrade.llm.jobs import texts_without_boilerplate
 from lakegrade.llm.statements import TEXTS_WITHOUT_BOILERPLATE_SQL
@@ -38,6 +39,27 @@ def test_near_copies_keep_their_body_and_lose_the_footer(spark):
     assert_same_rows(drop_boilerplate(docs).select("text"), [{"text": body} for body in bodies])
 
 
+def test_one_text_of_many_copies_is_fetched_for_comparison(spark, monkeypatch):
+    fetched, join = [], near_duplicates.joined_by_id
+
+    def counted(texts, wanted):
+        fetched.append(join(texts, wanted).count())
+        return join(texts, wanted)
+
+    monkeypatch.setattr(near_duplicates, "joined_by_id", counted)
+    random = Random(2)
+    original = prose(random, 300)
+    cleaned = drop_boilerplate(documents(spark, [*[original] * 200, edited(random, original, 1)]))
+    assert tuples(cleaned, "lines_dropped") == [(0,)] * 201 and fetched == [2]
+
+
+def test_equal_blank_pages_count_once_and_all_padding_is_ignored(spark):
+    menus = [" Menu", "\tMenu", "\rMenu", "Menu ", "Menu\t", "Menu\r"]
+    texts = [*[f"{menu}\n{number}" for number, menu in enumerate(menus)], *[None, "", " \n"] * 4]
+    cleaned = drop_boilerplate(documents(spark, texts), max_ratio=0.7)
+    assert values(cleaned, "text", by="doc_id") == [*"012345", *texts[6:]]
+
+
 def test_hosts_from_addresses(spark):
     addresses = ["http://www.Site.example/a", "https://site.example:8080/b?c", "https://site.example", "not an address"]
     docs = documents(spark, [{"source": url, "text": f"Home\n{url}"} for url in addresses])

@@ -13,6 +13,7 @@ from lakegrade.llm.jobs import near_duplicate_components
 from lakegrade.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lakegrade.llm.private_shingles import count_private
 from lakegrade.llm.resemblance import Resemblance
+from lakegrade.llm.shared_buckets import members_of_shared_buckets
 from lakegrade.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
 from lakegrade.operators.frames import literal_table
 from tests.llm.support import documents, edited, prose, stated
@@ -79,6 +80,18 @@ def test_private_shingles_are_counted_across_batches_and_ranges(spark):
     assert tuples(count_private(sets, most_shingles=5 * 2**20)) == [(1, 89), (2, 30), (4, 1)]
 
 
+@pytest.mark.parametrize("at_once", [7, 2**18])
+def test_exactly_the_members_of_shared_buckets_become_rows(spark, at_once):
+    bands = np.random.default_rng(3).integers([1, 100, 100, 2**60], size=(90, 4))
+    rows = [(number - 45, number + 1, own.tobytes()) for number, own in enumerate(bands)]
+    nodes = literal_table(spark, rows, "node long, n_shingles long, sketch binary").repartition(3)
+    found = {}
+    for node, n_shingles, bucket in tuples(members_of_shared_buckets(nodes, 4, at_once)):
+        found.setdefault(bucket, []).append((node, n_shingles))
+    buckets = [np.flatnonzero(band == value) for band in bands.T for value in set(band)]
+    assert sorted(found.values()) == sorted([rows[number][:2] for number in own] for own in buckets if len(own) > 1)
+
+
 def test_pages_that_only_share_a_template_are_never_paired(spark, monkeypatch):
     sent, pair_blocks = [], near_duplicates._block_pairs
     monkeypatch.setattr(near_duplicates, "_block_pairs", lambda nodes: sent.append(nodes.count()) or pair_blocks(nodes))
