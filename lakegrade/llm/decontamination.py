@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegrade.llm.arrays import bounds_of, owners, portions, ranges, run_starts, sums
-from lakegrade.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space, words_of
+from lakegrade.llm.latent_space import PASSAGE_WORDS, TERMS, Passages, fit_latent_space, words_of
 from lakegrade.llm.selection import without_ids
 from lakegrade.llm.texts import ids_and_texts, map_texts, or_empty
 from lakegrade.llm.workers import share
@@ -110,7 +110,8 @@ class _Ceilings:
     """Upper bounds on the common subsequences of many items and stretches of text at once.
 
     This is `common_subsequence` on arrays, with an item cut into limbs that fit a machine word and with words hashed
-    into slots. Adding up limbs and taking the words of a slot for equal can only lengthen a subsequence.
+    into slots. Adding up limbs and taking the words of a slot for equal can only lengthen a subsequence, and skipping
+    the words that no item has leaves it as it is.
     """
 
     def __init__(self, words: np.ndarray, sizes: np.ndarray) -> None:
@@ -118,20 +119,28 @@ class _Ceilings:
         self.firsts = bounds_of(self.counts)
         self.slots = int(np.clip(_MASKS // max(self.firsts[-1], 1), _LIMB_WORDS, _MOST_SLOTS))
         limb, bit = np.divmod(ranges(self.firsts[:-1] * _LIMB_WORDS, sizes), _LIMB_WORDS)
+        self.known = np.zeros(TERMS, bool)
+        self.known[words % np.uint64(TERMS)] = True
         self.masks = np.zeros(self.firsts[-1] * self.slots, np.uint64)
         np.bitwise_or.at(self.masks, limb * self.slots + self._slot(words), np.uint64(1) << bit.astype(np.uint64))
 
     def of(self, items: np.ndarray, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """For each item, no less than the number of its words that come in order in `words[first:last]`."""
-        slots, counts, found = self._slot(words), self.counts[items], np.zeros(len(items), np.int64)
-        # The longest stretches come first, so those that are still being read are always a prefix.
-        order = np.argsort((first - last) * len(self.counts) + items)
-        for some in (order[rows] for rows in portions(counts[order], _LIMBS_AT_ONCE)):
+        known = self.known[words % np.uint64(TERMS)]
+        places = bounds_of(known)
+        first, last = places[first], places[last]
+        slots, counts, found = self._slot(words[known]), self.counts[items], np.zeros(len(items), np.int64)
+        # Few items are read at a time, so that their masks stay in the processor's cache.
+        order = np.argsort(items)
+        for portion in (order[rows] for rows in portions(counts[order], _LIMBS_AT_ONCE)):
+            # The longest stretches come first, so those that are still being read are always a prefix.
+            some = portion[np.argsort(first[portion] - last[portion])]
             own, offsets = np.repeat(some, counts[some]), ranges(self.firsts[items[some]], counts[some]) * self.slots
             starts, lengths, rows = first[own], last[own] - first[own], ~np.zeros(len(own), np.uint64)
             for step, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
                 row = rows[:count]
-                matched = row & self.masks.take(offsets[:count] + slots[step:].take(starts[:count]))
+                cells = offsets[:count] + slots[step:].take(starts[:count], mode="wrap")
+                matched = row & self.masks.take(cells, mode="wrap")
                 np.bitwise_or(row + matched, row - matched, out=row)
             found[some] = sums(np.bitwise_count(~rows), bounds_of(counts[some]), np.int64)
         return found

@@ -52,6 +52,17 @@ def test_a_ceiling_is_never_under_the_subsequence():
         assert ceiling == exact if len(item) <= 64 else ceiling >= exact
 
 
+def test_a_ceiling_reads_only_words_that_some_item_has(monkeypatch):
+    table, words = _Ceilings(np.arange(1, 7, dtype=np.uint64), np.array([4, 2])), np.arange(100, 1100, dtype=np.uint64)
+    words[[0, 300, 301, 600, 999]] = [1, 3, 5, 2, 4]
+    read, slot = [], table._slot
+    monkeypatch.setattr(table, "_slot", lambda some: read.extend(some.tolist()) or slot(some))
+    items, first, last = np.array([(0, 0, 1000), (0, 1, 999), (0, 1, 300), (1, 301, 302), (1, 1000, 1000)]).T
+    assert table.of(items, words, first, last).tolist() == [3, 1, 0, 1, 0]
+    assert table.of(items[2:3], words[1:300], np.array([0]), np.array([299])).tolist() == [0]
+    assert read == [1, 3, 5, 2, 4]
+
+
 def test_the_distributed_decomposition_agrees_with_a_dense_one(spark):
     random = Random(3)
     topics = [prose(random, 9).split() for _ in range(5)]
