@@ -8,11 +8,11 @@ from itertools import count
 from operator import itemgetter
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakegrade.operators.frames import as_struct, broadcast_if_small, literal_table
+from lakegrade.operators.frames import MAX_BROADCAST_ROWS, as_struct, broadcast_if_small, literal_table
 from lakegrade.operators.skew import join_null_safe, newest_rows
 from lakegrade.sources import folders
 from lakegrade.sources.parquet import read_parquet, write_partitions
@@ -66,9 +66,13 @@ class KeyedTable:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._write(rows, onto={})
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or update rows by key, at most one per key. A true `_deleted` column removes the key instead."""
-        layers = self._write(changes, onto=self._state()[1])
+    def upsert(self, changes: DataFrame, *, from_stream: bool = False) -> None:
+        """Insert or update rows by key, at most one per key. A true `_deleted` column removes the key instead.
+
+        A batch `from_stream` is counted while it is written and not read back. That takes a session of its own, as a
+        stream has: after an `Observation`, Spark 4.1 cannot serialise a session, which some `pyspark.ml` models need.
+        """
+        layers = self._write(changes, onto=self._state()[1], observe=from_stream)
         if full := {bucket: own for bucket, own in layers.items() if len(own) > self.max_batches}:
             spared = {b: own[:1] for b, own in full.items() if sum(rows for _, rows in own[1:]) < _GROWN * own[0][1]}
             folded = self._merged({bucket: own[bucket in spared :] for bucket, own in full.items()})
@@ -84,7 +88,7 @@ class KeyedTable:
         note = self._note()
         return note.get("version", "0-"), dict(note.get("layers", []))
 
-    def _write(self, rows: DataFrame, onto: Layers) -> Layers:
+    def _write(self, rows: DataFrame, onto: Layers, *, observe: bool = False) -> Layers:
         """Store rows as a new layer on those given, and make that the table."""
         version, current = self._state()
         number = int(version.partition("-")[0]) + 1
@@ -93,15 +97,30 @@ class KeyedTable:
         deleted = (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED)
         marked = rows.select(*self.schema.names, deleted, F.lit(version).alias("_write"), self._bucket)
         placed = marked.withColumn("_slot", F.expr(f"array({', '.join(map(str, free))})[_bucket]"))
-        write_partitions(placed.hint("rebalance", "_bucket"), self.path, "_slot", "_bucket", keep_others=True)
-
-        written = self._scan({b: [[slot, 0]] for b, slot in enumerate(free)}).where(F.col("_write") == version)
-        added = {b: [*onto.get(b, []), [free[b], size]] for b, size in written.groupBy("_bucket").count().collect()}
+        placed = placed.hint("rebalance", "_bucket")
+        if observe:
+            sizes = self._store_and_count(placed)
+        else:
+            write_partitions(placed, self.path, "_slot", "_bucket", keep_others=True)
+            written = self._scan({b: [[slot, 0]] for b, slot in enumerate(free)}).where(F.col("_write") == version)
+            sizes = dict(written.groupBy("_bucket").count().collect())
+
+        added = {b: [*onto.get(b, []), [free[b], size]] for b, size in sizes.items()}
         layers = {**onto, **added}
         note = json.dumps({"version": version, "buckets": self.buckets, "layers": [*layers.items()]})
         folders.write_note(self.spark, f"{self.path}/_layers-{number % 2}", note)
         return layers
 
+    def _store_and_count(self, placed: DataFrame) -> dict[int, int]:
+        """Write rows to their folders and return how many each bucket got."""
+        # With room for every bucket these counts are exact, and their cost per row does not grow with the buckets.
+        sizes = F.expr(f"map_from_entries(approx_top_k(_bucket, {self.buckets}, {self.buckets}))")
+        tally = Observation()
+        observed = placed.observe(tally, F.collect_set("_bucket").alias("buckets"), sizes.alias("sizes"))
+        write_partitions(observed, self.path, "_slot", "_bucket", keep_others=True)
+        written = tally.get
+        return {bucket: written["sizes"][bucket] for bucket in written["buckets"]}
+
     def _merged(self, layers: Layers) -> DataFrame:
         changed = {bucket: own for bucket, own in layers.items() if len(own) > 1}
         plain = self._scan({bucket: own for bucket, own in layers.items() if bucket not in changed})
@@ -109,7 +128,10 @@ class KeyedTable:
             return plain
         oldest = self._scan({bucket: own[:1] for bucket, own in changed.items()})
         changes = self._scan({bucket: own[1:] for bucket, own in changed.items()})
-        unchanged = join_null_safe(oldest, broadcast_if_small(changes.select(*self.keys)), self.keys, "left_anti")
+        restated = changes.select(*self.keys)
+        if sum(rows for own in changed.values() for _, rows in own[1:]) <= MAX_BROADCAST_ROWS:
+            restated = broadcast_if_small(restated)
+        unchanged = join_null_safe(oldest, restated, self.keys, "left_anti")
         return plain.union(unchanged).union(newest_rows(changes, self.keys, ["_write"]))
 
     def _scan(self, layers: Layers) -> DataFrame:

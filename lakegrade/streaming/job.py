@@ -59,7 +59,7 @@ def on_each_update(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
 
 def upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Store the groups of a running aggregation that each batch changes. They are totals, so a replay is harmless."""
-    return on_each_update(totals, lambda batch, _: table.upsert(batch))
+    return on_each_update(totals, lambda batch, _: table.upsert(batch, from_stream=True))
 
 
 def with_key_totals(arrivals: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

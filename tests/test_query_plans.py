@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakegrade.domains import CLAIMS, CUSTOMER, POLICIES
 from lakegrade.jobs import JOBS
-from lakegrade.operators.frames import broadcast_if_small
+from lakegrade.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small, literal_table
 from lakegrade.operators.identity import identity_links
 from lakegrade.operators.skew import join_in_tiles, once_per_value, with_group_values
 from lakegrade.operators.vector_index import index_vectors
@@ -106,6 +107,18 @@ def test_a_few_changes_shuffle_none_of_a_tables_stored_rows(spark, shuffling, tm
     assert re.search("BroadcastHashJoin .* LeftAnti", plan) and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_changes_too_many_to_broadcast_are_not_fetched(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], buckets=1)
+    table.replace(literal_table(spark, [(None, 0), (-1, 0), (-1, 0), (1, 0), (2, 0)], table.schema))
+    many = spark.range(MAX_BROADCAST_ROWS + 1)
+    table.upsert(many.selectExpr("nullif(id, 0) AS id", "1 AS value", "id = 1 AS _deleted"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(many), "toArrow", Mock(side_effect=AssertionError("their number is known")))
+        current = table.read()
+    assert tuples(current.where("id IS NULL OR id < 3")) == [(None, 1), (-1, 0), (-1, 0), (2, 1)]
+    assert current.count() == MAX_BROADCAST_ROWS + 2
+
+
 def test_only_measured_tables_are_broadcast(spark, shuffling):
     for size, is_broadcast in ((10, True), (11, False)):
         joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")

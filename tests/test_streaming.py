@@ -1,15 +1,18 @@
 """Streams that stop at the worst moment: after a batch's output is written, but before the batch is marked as done."""
 
+import json
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from lakegrade.domains import CUSTOMER, POLICIES
 from lakegrade.jobs import JOBS
 from lakegrade.plans.inputs import AS_OF
+from lakegrade.sources import keyed_table
 from lakegrade.sources.tables import read_table
 from lakegrade.streaming import records
-from lakegrade.streaming.job import read_arrivals
+from lakegrade.streaming.job import StreamJob, read_arrivals, upserting
 from lakegrade.streaming.replays import BATCHES, replay
 from tests.support import assert_same_rows, bronze_of, specified, tuples
 
@@ -37,6 +40,36 @@ def test_batch_borders_do_not_matter_and_rows_without_id_go_aside(spark, awkward
     assert tuples(spark.read.parquet(f"{tmp_path}/without_id"), "row_id") == tuples(without_id, "row_id")
 
 
+def test_upserted_batches_are_not_read_back(spark, tmp_path, monkeypatch):
+    arrivals = read_arrivals(spark, f"{tmp_path}/in", POLICIES.bronze_schema)
+    job = records.keep_current_versions(arrivals, POLICIES, f"{tmp_path}/out", AS_OF)
+    monkeypatch.setattr(keyed_table, "read_parquet", reads := Mock(wraps=keyed_table.read_parquet))
+    # The second batch leaves nothing to upsert.
+    for batch in ([(1, "a"), (1, "a"), (2, ""), (3, None)], [(4, None)], [(5, "a"), (6, "b")]):
+        rows = [{"row_id": row_id, "policy_id": policy_id} for row_id, policy_id in batch]
+        bronze_of(spark, POLICIES, rows).write.mode("append").parquet(f"{tmp_path}/in")
+        job.catch_up()
+
+    assert not reads.called
+    assert tuples(job.read(), "policy_id", "row_id", "n_versions") == [("", 2, 1), ("a", 5, 3), ("b", 6, 1)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/without_id"), "row_id") == [(3,), (4,)]
+
+
+def test_a_stream_notes_exact_bucket_sizes_and_leaves_the_session_serialisable(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id", "if(id < 300, id, null) AS owner")
+    rows.write.parquet(f"{tmp_path}/in")
+    path = f"{tmp_path}/table"
+    table = keyed_table.KeyedTable(spark, path, rows.schema, ["id", "owner"], bucket_by=["owner"], buckets=48)
+    writer = upserting(read_arrivals(spark, f"{tmp_path}/in", rows.schema), table)
+    StreamJob(str(tmp_path), {"table": writer}, table.read).catch_up()
+
+    layers = json.loads((tmp_path / "table" / "_layers-1").read_text())["layers"]
+    noted = sorted((bucket, size) for bucket, [(_, size)] in layers)
+    assert noted == tuples(spark.read.parquet(path).groupBy("_bucket").count())
+    assert_same_rows(table.read(), rows)
+    assert spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize(spark._jsparkSession)
+
+
 def test_the_orphan_list_follows_a_running_stream(spark, tmp_path):
     streams = [read_arrivals(spark, f"{tmp_path}/{kind.name}", kind.bronze_schema) for kind in (POLICIES, CUSTOMER)]
     job = records.track_orphans(*streams, POLICIES, f"{tmp_path}/out")
