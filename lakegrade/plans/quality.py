warehouse_log_refresh: cleanse the deliveries once

Symptom: Running the quality checks again after a failed warehouse write cleansed and stored all three silver tables a second time.
Evidence: On 1,060,580 delivered rows, the second build read 1,311,043 rows in four scans and shuffled 69 MB, to store the same tables as the first.
Fix: quality_run takes an optional silver_dir and checks the complete tables stored there. The second attempt passes the first one's, and still runs every rule, stores its own log and report, and publishes.
Effect: at 1 GB of input CPU 953 -> 651 s, shuffle 1.03 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.80 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3286 -> 1968 s, shuffle 13.11 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 22.67 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 949 -> 643 s, shuffle 1.03 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.72 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegrade.concurrency import concurrently, together
+from lakegrade.concurrency import concurrently, for_each, together
 from lakegrade.domains import CLAIMS, CUSTOMER, DELIVERED_BY, DOMAINS, POLICIES, Domain
 from lakegrade.operators.coverage import count_uncovered, match_policies
 from lakegrade.operators.frames import stack
@@ -29,7 +29,8 @@ from lakegrade.operators.sql_rules import run_sql_rules
 from lakegrade.plans.inputs import AS_OF, RUN_ID, all_silver, rules_of, silver_of
 from lakegrade.plans.medallion import Lake
 from lakegrade.plans.stages import build_silver, check_silver, publish_log
-from lakegrade.sources.parquet import read_parquet, store, write_partitions
+from lakegrade.sources import folders
+from lakegrade.sources.parquet import read_parquet, read_silver, store, write_partitions
 from lakegrade.sources.quality_log import LogHistory
 from lakegrade.sources.tables import read_bronze, read_table
 from lakegrade.sources.warehouse import Warehouse
@@ -47,13 +48,18 @@ def quality_run(
     as_of: datetime = AS_OF,
     run_id: str = RUN_ID,
     warehouse: Warehouse | None = None,
+    silver_dir: str | None = None,
 ) -> DataFrame:
     """Store silver, run all group-wide rules on it, replace the log with that run and export the CSV report.
 
     The run is then published to the log of a `warehouse`, if one is given. A failure there is logged and loses nothing.
+    A retry need not cleanse the same deliveries again: given the `silver_dir` of the earlier run, it checks that.
     """
     lake = Lake(output or new_folder(spark, "lake"))
-    silver = _stored_silver(spark, data_dir, lake.silver, as_of)
+    if silver_dir is None:
+        silver = _stored_silver(spark, data_dir, lake.silver, as_of)
+    else:
+        silver = _earlier_silver(spark, silver_dir)
     rules, entities = rules_of(spark, data_dir), read_table(spark, data_dir, "entities")
     log = check_silver(silver, rules, entities, lake.log, lake.report, as_of=as_of, run_id=run_id)
     if warehouse:
@@ -219,6 +225,13 @@ def _stored_silver(spark: SparkSession, data_dir: str, silver_dir: str, as_of: d
     return build_silver(spark, bronze, silver_dir, as_of)
 
 
+def _earlier_silver(spark: SparkSession, silver_dir: str) -> dict[Domain, DataFrame]:
+    # A missing or unfinished table would read as too few rows, and their grades would replace a good log.
+    if not all(folders.exists(spark, f"{silver_dir}/{domain.name}/_SUCCESS") for domain in DOMAINS):
+        raise FileNotFoundError(f"there are no complete silver tables in {silver_dir}")
+    return for_each(spark, DOMAINS, lambda domain: read_silver(spark, silver_dir, domain))
+
+
 def _checkable(spark: SparkSession, data_dir: str, domain: Domain, as_of: datetime) -> DataFrame:
     silver = silver_of(spark, data_dir, domain, as_of)
     return with_expected_country(silver, read_table(spark, data_dir, "entities")) if domain == CUSTOMER else silver

@@ -15,7 +15,7 @@ from lakegrade.plans import quality
 from lakegrade.plans.inputs import AS_OF, silver_of
 from lakegrade.sources.csv_folders import read_report
 from lakegrade.sources.tables import LOG_SCHEMA
-from tests.support import assert_same_rows, cleansed, tuples, values
+from tests.support import assert_same_rows, cleansed, data_files, tuples, values
 
 
 def failures(rows, **named_checks):
@@ -113,6 +113,20 @@ def test_a_run_replaces_the_log_and_the_report(spark, awkward_dir, tmp_path):
     assert_same_rows(read_report(spark, f"{tmp_path}/quality_report", LOG_SCHEMA), log)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_a_retry_checks_the_stored_silver_without_cleansing_again(spark, tmp_path, request, tables):
+    data_dir, first, retry = request.getfixturevalue(tables), tmp_path / "first", tmp_path / "retry"
+    log = quality.quality_run(spark, data_dir, str(first))
+    files = data_files(first)
+    assert_same_rows(quality.quality_run(spark, data_dir, str(retry), silver_dir=f"{first}/silver"), log)
+    assert_same_rows(read_report(spark, f"{retry}/quality_report", LOG_SCHEMA), log)
+    assert not (retry / "silver").exists() and data_files(first) == files
+
+    (first / "silver" / "claims" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="complete silver"):
+        quality.quality_run(spark, data_dir, str(retry), silver_dir=f"{first}/silver")
+
+
 def test_quarantined_and_clean_rows_make_up_silver(spark, sample_dir, tmp_path):
     quality.failed_rows_quarantine(spark, sample_dir, str(tmp_path))
     for domain in DOMAINS:
